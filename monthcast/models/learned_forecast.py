@@ -12,8 +12,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import add_up, array_median, or_zero, share_of
-from monthcast.functions.dates import source_day
+from monthcast.functions.amounts import add_up, array_median, or_zero, share_of, total
+from monthcast.functions.dates import source_day, whole_weeks
 from monthcast.operators.extract import REVENUE, campaign_revenue
 from monthcast.operators.holidays import remove_holiday_effect, with_softener
 from monthcast.periods import DayRange
@@ -35,7 +35,8 @@ def weekday_features(rows: DataFrame) -> DataFrame:
     campaign = Window.partitionBy("campaign_id", "anchor_day")
     level = F.coalesce(F.median(share_of(F.col("last_week"), usual)).over(campaign), F.lit(1.0))
     days_silent = F.min("youngest").over(campaign)
-    outcomes = [or_zero(F.max(F.when(age == -7 * (week + 1), revenue))) for week in range(TRAINING_WEEKS_AHEAD)]
+    week_ahead = whole_weeks("day_date", F.date_add("anchor_day", 1))
+    outcomes = [total(F.when(week_ahead == week, revenue)) for week in range(TRAINING_WEEKS_AHEAD)]
     return (
         rows.groupBy("campaign_id", "anchor_day", source_day("day_date", "anchor_day").alias("source_day"))
         .agg(

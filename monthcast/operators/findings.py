@@ -71,6 +71,7 @@ def row_and_null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def input_findings(daily: DataFrame, dimensions: Sequence[str], faults: Mapping[str, str]) -> DataFrame:
     """The size of an input, and whichever of its ``schema_faults``, bad dates and null dimensions occur."""
     n_rows = F.col("n_rows")
+    dimensions = [name for name in dimensions if f"missing_dimension_{name}" not in faults]
     checks = [
         _finding("extract_rows", n_rows, ERROR, n_rows < MIN_ROWS),
         _fault_count("null_day_date", ERROR),

@@ -151,6 +151,17 @@ def daily_forecast_run(
     return target.read()
 
 
+def gated_publish(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = DEFAULT_RUN_TS, output_dir: str | None = None
+) -> DataFrame:
+    """Run the daily job on the tables without adopting any earlier history, and return what the target holds."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "gated-publish")
+    target = SnapshotFolder(spark, f"{output_dir}/snapshots")
+    rows = revenue_extract(tables, run_ts.date())
+    check_and_publish(rows, tables.calendar, REVENUE_SPEC, run_ts, f"{output_dir}/findings", target)
+    return target.table.read(schema=tables.snapshots.schema)
+
+
 def run_findings(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = DEFAULT_RUN_TS, output_dir: str | None = None
 ) -> DataFrame:

@@ -155,19 +155,24 @@ def feed_gated_publish(
     return findings.select("feed_id", "verdict").join(stored, "feed_id", "left").fillna(0)
 
 
+def control_totals_from_files(tables: Tables, path: str | None = None) -> DataFrame:
+    """Finance's totals, read from the comma-separated files at ``path``.
+
+    Without a path, the data folder's control totals are saved in that form first, as the record of what a run
+    compared against.
+    """
+    if path is None:
+        path = new_folder(tables.spark, "control-totals")
+        write_delimited(tables.control_totals, path)
+    return read_by_header(tables.spark, path, CONTROL_SCHEMA)
+
+
 def reconcile_totals(
     spark: SparkSession, data_dir: str, *, control_files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Reconcile each feed's projected month totals per vertical with finance's, and report which feeds match.
-
-    Finance's totals are read from the comma-separated ``control_files``. Without them, the data folder's
-    control totals are saved in that form first, as the record of what was compared.
-    """
+    """Reconcile each feed's projected month totals per vertical with finance's, and report which feeds match."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "reconciliation")
-    if control_files is None:
-        control_files = new_folder(spark, "control-totals")
-        write_delimited(tables.control_totals, control_files)
-    control = read_by_header(spark, control_files, CONTROL_SCHEMA)
+    control = control_totals_from_files(tables, control_files)
     daily = daily_rollup(type_feed_rows(tables.feeds), ["feed_id", "vertical"], MEASURES)
     forecast = forecast_month(daily, tables.holidays, ["vertical"], MEASURES, PER_FEED, placeholders=False)
     compared = reconcile(forecast, control, ["feed_id", "vertical"], MEASURES)

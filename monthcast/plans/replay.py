@@ -135,9 +135,11 @@ def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_runs(tables.job_runs, tables.facts, tables.holidays)
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def snapshot_backfill(
+    spark: SparkSession, data_dir: str, *, dates_per_step: int = DATES_PER_STEP, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the snapshot history from the run schedule. Given the same folder again, it resumes."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "backfill")
     verdicts = publish_table(run_verdicts(spark, data_dir), f"{output_dir}/verdicts")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
-    return rebuild_snapshots(target, verdicts, tables.facts, tables.holidays)
+    return rebuild_snapshots(target, verdicts, tables.facts, tables.holidays, dates_per_step)

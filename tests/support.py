@@ -1,21 +1,27 @@
 """Helpers for comparing results and for building small input tables."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from monthcast import definitions
+from monthcast.periods import DayRange
+from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources import tables
 
 SCHEMAS = {
@@ -43,6 +49,18 @@ def shared_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def jobs_of(*modules: ModuleType) -> list[Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` that the modules define."""
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    ]
+
+
 def days(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
@@ -100,6 +118,51 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+def modifiers_of(data_dir: str) -> dict[date, float]:
+    return {row["day_date"]: row["h"] for row in defined_rows("holiday_modifiers", data_dir)}
+
+
+def day_by_day(rows: list[dict], modifiers: dict[date, float]) -> list[dict]:
+    """The forecast of one input whose rows have ``day_date``, ``series`` and ``value``."""
+    anchor = max(row["day_date"] for row in rows)
+    month, forecast = DayRange.month_of(anchor), []
+    for day in days(month.first, month.last):
+        source = day
+        while source > anchor:
+            source -= timedelta(7)
+        ahead = day > anchor
+        factor = (modifiers.get(day, 1) if day >= anchor else 1) / (modifiers.get(source, 1) if ahead else 1)
+        copies = [(source if ahead else None, row["series"], row["value"]) for row in rows if row["day_date"] == source]
+        for mapped_from, series, value in copies or [(None, None, 0)] * ahead:
+            labels = {"day_date": day, "mapped_from": mapped_from, "record_type": "Forecast" if ahead else "Actual"}
+            forecast.append(labels | {"series": series, "value": float(value or 0) * factor})
+    return forecast
+
+
+@contextmanager
+def stop_at_commit(n_commits: int, after_it: bool = False) -> Iterator[None]:
+    """Let ``n_commits`` table commits through, then stop the block just before, or just after, the next one."""
+    publish, seen = VersionedTable.publish, count()
+
+    def publish_or_stop(*args: object) -> None:
+        stopping = next(seen) >= n_commits
+        if after_it or not stopping:
+            publish(*args)
+        if stopping:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(VersionedTable, "publish", publish_or_stop)
+        yield
+
+
+def paired(actual: list[dict], expected: list[dict], *keys: str) -> list[tuple[dict, dict]]:
+    """The rows of two results side by side. Both must hold the same keys, once each."""
+    left, right = ({tuple(row[key] for key in keys): row for row in rows} for rows in (actual, expected))
+    assert left.keys() == right.keys() and len(actual) == len(expected) == len(left)
+    return [(left[key], right[key]) for key in left]
+
+
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, (float, int)):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -17,16 +17,19 @@ from monthcast.reports import (
     outlook,
     snapshots,
 )
+from monthcast.stages import checking, forecasting, preparation
 from monthcast.streaming import daily_rollup, intake, live_forecast, readiness
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, defined_rows, jobs_of, rows_of
 
 JOBS = [
     daily_run.daily_forecast_run,
+    daily_run.gated_publish,
     daily_run.run_findings,
     daily_run.daily_extract,
     daily_run.completeness_gate,
     daily_run.month_forecast,
     specs.spec_validation,
+    publishing.snapshot_replace_sink,
     publishing.snapshot_database_publish,
     publishing.overlapping_runs_publish,
     publishing.snapshot_rollback,
@@ -77,6 +80,7 @@ JOBS = [
     readiness.stream_day_readiness,
     intake.stream_fact_intake,
     trend.trend_weekday_regression,
+    *jobs_of(preparation, forecasting, checking),
 ]
 
 
