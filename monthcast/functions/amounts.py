@@ -1,12 +1,11 @@
 """Arithmetic on amounts.
 
-Money is summed as decimals, so totals do not depend on row order or partitioning. It becomes a double only
+Money is summed exactly, so totals do not depend on row order or partitioning. It becomes a double only
 where a factor is applied.
 """
 
 import operator
 from collections.abc import Iterable
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -29,14 +28,23 @@ def add_up(amounts: Iterable[Column | str]) -> Column:
     return reduce(operator.add, map(or_zero, amounts))
 
 
+def add_columns(names: Iterable[str]) -> Column:
+    """``add_up`` for named columns. As one SQL text, a wide sum costs one call to the JVM instead of dozens."""
+    return F.expr(" + ".join(f"coalesce(`{name}`, 0)" for name in names))
+
+
 def total(amount: Column | str) -> Column:
     """A sum over rows that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(amount))
 
 
 def money_total(amount: Column | str) -> Column:
-    """A ``total`` of money, in the one decimal type that all tables use."""
-    return total(amount).cast(MONEY)
+    """A ``total`` of money, in the one decimal type that all tables use.
+
+    It is added up in cents, because Spark boxes every decimal of more than 18 digits. That holds totals up to
+    9e16; beyond them Spark's ANSI mode, which is its default, raises an overflow.
+    """
+    return from_cents(total(to_cents(amount)))
 
 
 def to_money(amount: Column) -> Column:
@@ -44,13 +52,13 @@ def to_money(amount: Column) -> Column:
     return or_zero(amount.try_cast(MONEY))
 
 
-def to_cents(money: Column) -> Column:
+def to_cents(money: Column | str) -> Column:
     """Money as a whole number of cents, which is as exact and much faster to add."""
-    return (money * 100).cast("bigint")
+    return ((F.col(money) if isinstance(money, str) else money) * 100).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+    return (cents * F.expr("0.01BD")).cast(MONEY)
 
 
 def comparable(amount: Column | str, decimals: int = 6) -> Column:
@@ -73,6 +81,11 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT_SHAPE), text.try_cast("decimal(12,2)"))
 
 
+def totals_by_slot(amount: Column, slot: Column, slots: Iterable[int]) -> Column:
+    """An aggregate: an array with the sum in each of a few slots, null where a slot has no rows."""
+    return F.array(*(F.sum(F.when(slot == place, amount)) for place in slots))
+
+
 def array_median(values: Column) -> Column:
     """The median of an array; the mean of the middle two if its size is even, null if it is empty."""
     ordered, size = F.sort_array(values), F.size(values)

@@ -19,4 +19,5 @@ def blank_to_sentinel(label: Column, sentinel: str = MISSING_LABEL) -> Column:
 
 def canonical_labels(label: Column, aliases: Mapping[str, str]) -> Column:
     """Replace each spelling in ``aliases`` by its canonical label; other values pass through."""
-    return F.coalesce(*(F.when(label == spelling, name) for spelling, name in aliases.items()), label)
+    lookup = F.create_map(*(F.lit(text) for alias in aliases.items() for text in alias))
+    return F.coalesce(F.try_element_at(lookup, label), label) if aliases else label

@@ -12,9 +12,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import add_up, array_median, or_zero, share_of, total
+from monthcast.functions.amounts import add_up, array_median, or_zero, share_of, totals_by_slot
 from monthcast.functions.dates import source_day, whole_weeks
-from monthcast.operators.extract import REVENUE, campaign_revenue
+from monthcast.operators.extract import REVENUE, campaign_facts, campaign_revenue
 from monthcast.operators.holidays import remove_holiday_effect, with_softener
 from monthcast.periods import DayRange
 from monthcast.sinks.versioned import publish_table
@@ -23,6 +23,10 @@ from monthcast.storage import materialize, new_folder, write_report
 
 HISTORY_DAYS = 56
 TRAINING_WEEKS_AHEAD = 3
+
+# A last week further above the usual than this is not taken at its word.
+MAX_LEVEL = 3.0
+
 FEATURES = ("usual", "usual_lately", "last_week", "usual_at_current_level", "usual_if_patchy", "usual_if_silent")
 
 
@@ -32,32 +36,33 @@ def weekday_features(rows: DataFrame) -> DataFrame:
     Only days up to the anchor enter a feature. Later days, if there are any, are listed in ``outcomes``.
     """
     age, revenue, usual = F.datediff("anchor_day", "day_date"), F.col("revenue"), F.col("usual")
+    weeks_back, weeks = F.col("weeks_back"), F.col("weeks")
     campaign = Window.partitionBy("campaign_id", "anchor_day")
-    level = F.coalesce(F.median(share_of(F.col("last_week"), usual)).over(campaign), F.lit(1.0))
+    level = F.coalesce(F.median(share_of(weeks[0], usual)).over(campaign), F.lit(1.0))
+    presence = F.sum(F.size(F.array_compact(F.slice(weeks, 1, 2)))).over(campaign) / 14
     days_silent = F.min("youngest").over(campaign)
-    week_ahead = whole_weeks("day_date", F.date_add("anchor_day", 1))
-    outcomes = [total(F.when(week_ahead == week, revenue)) for week in range(TRAINING_WEEKS_AHEAD)]
     return (
-        rows.groupBy("campaign_id", "anchor_day", source_day("day_date", "anchor_day").alias("source_day"))
+        rows.withColumn("weeks_back", whole_weeks("anchor_day", "day_date"))
+        .groupBy("campaign_id", "anchor_day", source_day("day_date", "anchor_day").alias("source_day"))
         .agg(
-            or_zero(array_median(F.collect_list(F.when(age >= 0, revenue)))).alias("usual"),
-            or_zero(array_median(F.collect_list(F.when(age.between(0, 27), revenue)))).alias("usual_lately"),
-            F.max(F.when(age.between(0, 6), revenue)).alias("last_week"),
-            F.count_if(age.between(0, 13)).alias("n_recent"),
+            totals_by_slot(revenue, weeks_back, range(HISTORY_DAYS // 7)).alias("weeks"),
+            totals_by_slot(revenue, weeks_back, range(-TRAINING_WEEKS_AHEAD, 0)).alias("outcomes"),
             F.min(F.when(age >= 0, age)).alias("youngest"),
-            F.array(*outcomes).alias("outcomes"),
         )
-        .withColumns(
-            {
-                "usual_at_current_level": usual * F.least(level, F.lit(3.0)),
-                "usual_if_patchy": usual * (1 - F.sum("n_recent").over(campaign) / 14),
-                "usual_if_silent": F.when(days_silent >= 2, usual).otherwise(0.0),
-                "days_silent": days_silent,
-            }
+        .withColumn("usual", or_zero(array_median(F.array_compact(weeks))))
+        .select(
+            "campaign_id",
+            "source_day",
+            "usual",
+            or_zero(array_median(F.array_compact(F.slice(weeks, 1, 4)))).alias("usual_lately"),
+            or_zero(weeks[0]).alias("last_week"),
+            (usual * F.least(level, F.lit(MAX_LEVEL))).alias("usual_at_current_level"),
+            (usual * (1 - presence)).alias("usual_if_patchy"),
+            F.when(days_silent >= 2, usual).otherwise(0.0).alias("usual_if_silent"),
+            "outcomes",
+            days_silent.alias("days_silent"),
         )
         .where(F.col("days_silent") < 7)
-        .fillna(0.0, ["last_week"])
-        .select("campaign_id", "source_day", *FEATURES, "outcomes")
     )
 
 
@@ -71,7 +76,7 @@ def training_cases(normal: DataFrame, cutoff: date) -> DataFrame:
     next_anchor = F.date_add(day, F.pmod(F.datediff(last_anchor, day), F.lit(HISTORY_DAYS)))
     rows = normal.withColumn("anchor_day", F.explode(F.array(next_anchor, F.date_sub(next_anchor, HISTORY_DAYS))))
     rows = rows.where((F.col("anchor_day") <= last_anchor) & (F.datediff(day, "anchor_day") <= days_ahead))
-    return weekday_features(rows).select(*FEATURES, F.explode("outcomes").alias("label"))
+    return weekday_features(rows).select(*FEATURES, F.explode("outcomes").alias("label")).fillna(0.0, ["label"])
 
 
 def _blend(coefficients: list[float]) -> Column:
@@ -127,11 +132,11 @@ def learned_month_forecast(
     Writes the ``model``, its ``predictions``, and both absolute errors in ``errors.json``.
     """
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "learned-forecast")
-    daily = campaign_revenue(tables.facts)
-    known = remove_holiday_effect(daily.where(F.col("day_date") <= cutoff), tables.holidays, REVENUE)
+    booked = campaign_facts(tables.facts).where(F.col("day_date") <= cutoff)
+    known = remove_holiday_effect(booked, tables.holidays, REVENUE)
     fit_blend(training_cases(known, cutoff)).save(f"{output_dir}/model")
 
-    held_out = daily.where(DayRange.rest_of_month(cutoff + timedelta(1)).contains("day_date"))
+    held_out = campaign_revenue(tables.facts).where(DayRange.rest_of_month(cutoff + timedelta(1)).contains("day_date"))
     scored = (
         predict_month(LinearRegressionModel.load(f"{output_dir}/model"), known, tables.holidays, cutoff)
         .join(held_out, ["campaign_id", "day_date"], "left")

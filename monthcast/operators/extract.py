@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import MONEY
 from monthcast.functions.dates import clock_time
 from monthcast.functions.labels import blank_to_sentinel, canonical_labels
 from monthcast.operators.rollup import additive_measures, daily_rollup, like_filter, trailing_days
@@ -82,32 +81,30 @@ def covered_facts(facts: DataFrame, amounts: Sequence[str] = MEASURES) -> DataFr
     return clean_facts(covered, amounts)
 
 
-def daily_amounts(rows: DataFrame, dimensions: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Roll cleaned facts up to money per day and series."""
-    daily = daily_rollup(rows, dimensions, amounts)
-    return daily.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
-
-
 def extract(
     facts: DataFrame, run_day: date, amounts: Sequence[str] = MEASURES, dimensions: Sequence[str] = SERIES
 ) -> DataFrame:
     """The standard extract: the covered verticals' last 32 days, per day and series."""
-    return daily_amounts(trailing_days(covered_facts(facts, amounts), run_day), dimensions, amounts)
+    return daily_rollup(trailing_days(covered_facts(facts, amounts), run_day), dimensions, amounts)
 
 
 def history(
     facts: DataFrame, run_day: date, amounts: Sequence[str] = MEASURES, dimensions: Sequence[str] = SERIES
 ) -> DataFrame:
     """Like ``extract``, but with every day before the run day."""
-    return daily_amounts(covered_facts(facts, amounts).where(F.col("day_date") < run_day), dimensions, amounts)
+    return daily_rollup(covered_facts(facts, amounts).where(F.col("day_date") < run_day), dimensions, amounts)
+
+
+def campaign_facts(facts: DataFrame) -> DataFrame:
+    """The facts of known campaigns, of all verticals, cleaned and with their revenue."""
+    return clean_facts(facts.where(F.col("campaign_id").isNotNull()), REVENUE)
 
 
 def campaign_revenue(facts: DataFrame) -> DataFrame:
-    """Revenue per day and known campaign, over all verticals. A filter on the day still reaches the scan."""
-    known = facts.where(F.col("campaign_id").isNotNull())
-    return daily_amounts(clean_facts(known, REVENUE), ["campaign_id"], REVENUE)
+    """Revenue per day and known campaign. A filter on the day still reaches the scan."""
+    return daily_rollup(campaign_facts(facts), ["campaign_id"], REVENUE)
 
 
 def channel_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per day and channel, over all verticals. A filter on the day still reaches the scan."""
-    return daily_amounts(clean_facts(facts, REVENUE), ["media_channel"], REVENUE)
+    return daily_rollup(clean_facts(facts, REVENUE), ["media_channel"], REVENUE)

@@ -18,6 +18,9 @@ from monthcast.operators.holidays import scale_measures, with_holiday_factor
 ACTUAL = "Actual"
 FORECAST = "Forecast"
 
+# The schedules of this many inputs are some 300,000 narrow rows, which is safe to broadcast.
+MAX_BROADCAST_INPUTS = 10_000
+
 
 def anchor_days(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per input: its ``anchor_day``, and in ``latest_days`` its newest day of each weekday."""
@@ -62,16 +65,20 @@ def future_dates(anchors: DataFrame) -> DataFrame:
     return period_schedule(anchors).where(F.col("record_type") == FORECAST)
 
 
-def follow_schedule(daily: DataFrame, schedule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def follow_schedule(
+    daily: DataFrame, schedule: DataFrame, by: Sequence[str] = (), n_inputs: int | None = None
+) -> DataFrame:
     """Give every scheduled day the rows of its source day.
 
-    Without ``by`` there is one anchor, whose schedule of at most a quarter's days is broadcast. With it the
-    schedule grows with the inputs and Spark chooses by size; the day in the key spreads a large input out.
+    The schedule is broadcast for a single input, or if ``n_inputs`` is known to be small. Otherwise both sides
+    are shuffled, and the day in the key spreads a large input over many tasks.
     """
     sources = daily.withColumnRenamed("day_date", "source_day")
-    if by:
-        return join_null_safe(sources, schedule, [*by, "source_day"])
-    return sources.join(F.broadcast(schedule), "source_day")
+    if not by:
+        return sources.join(F.broadcast(schedule), "source_day")
+    is_small = n_inputs is not None and n_inputs <= MAX_BROADCAST_INPUTS
+    lookup = schedule.hint("broadcast" if is_small else "shuffle_hash")
+    return join_null_safe(sources, lookup, [*by, "source_day"])
 
 
 def with_placeholders(projection: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -115,6 +122,7 @@ def forecast_month(
     *,
     adjust_anchor: bool = True,
     placeholders: bool = True,
+    n_inputs: int | None = None,
 ) -> DataFrame:
     """The whole month of every series: actuals, then the last week repeated and adjusted for holidays.
 
@@ -123,7 +131,7 @@ def forecast_month(
     """
     schedule = period_schedule(anchor_days(daily, by))
     factors = with_holiday_factor(schedule, holidays, adjust_anchor)
-    rows = follow_schedule(daily.select(*by, "day_date", *dimensions, *measures), factors, by)
+    rows = follow_schedule(daily.select(*by, "day_date", *dimensions, *measures), factors, by, n_inputs)
     rows = scale_measures(rows, measures, F.col("holiday_factor"))
     return output_layout(with_placeholders(rows, schedule) if placeholders else rows, dimensions, measures, by)
 

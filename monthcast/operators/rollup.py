@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import add_up, total
+from monthcast.functions.amounts import add_columns, money_total, total
 from monthcast.functions.dates import parse_day
 from monthcast.periods import EXTRACT_DAYS, DayRange
 
@@ -59,12 +59,18 @@ def like_filter(rows: DataFrame, column: str, pattern: str) -> DataFrame:
 
 def additive_measures(rows: DataFrame, components: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per measure: the sum of its component columns, with null counting as 0."""
-    return rows.withColumns({measure: add_up(parts) for measure, parts in components.items()})
+    return rows.withColumns({measure: add_columns(parts) for measure, parts in components.items()})
+
+
+def _is_money(kind: T.DataType | None) -> bool:
+    return isinstance(kind, T.DecimalType) and kind.scale == 2 and kind.precision <= 28
 
 
 def daily_rollup(rows: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures per day and series. A hot series is reduced before the shuffle."""
-    return rows.groupBy("day_date", *dimensions).agg(*(total(name).alias(name) for name in measures))
+    types = column_types(rows)
+    sums = [(money_total if _is_money(types.get(name.lower())) else total)(name).alias(name) for name in measures]
+    return rows.groupBy("day_date", *dimensions).agg(*sums)
 
 
 def ordered_by_series(daily: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import money_total, total
 from monthcast.functions.dates import whole_weeks
-from monthcast.operators.extract import REVENUE, REVENUE_AND_COST, channel_revenue, clean_facts, daily_amounts
+from monthcast.operators.extract import REVENUE, REVENUE_AND_COST, channel_revenue, clean_facts
 from monthcast.operators.holidays import holiday_adjustment, holidays_of, with_holiday_factor
 from monthcast.operators.projection import (
     FORECAST,
@@ -38,7 +38,7 @@ def campaign_weekday_projection(
 ) -> DataFrame:
     """Fill the month of every campaign with its last week, in exact money and without holiday scaling."""
     recent = trailing_days(clean_facts(Tables(spark, data_dir).facts, REVENUE_AND_COST), run_day)
-    daily = daily_amounts(recent, ["campaign_id"], REVENUE_AND_COST)
+    daily = daily_rollup(recent, ["campaign_id"], REVENUE_AND_COST)
     dow = F.weekday("day_date").alias("dow")
     return weekday_projection(daily, ["campaign_id"], REVENUE_AND_COST).select(
         "campaign_id", "day_date", dow, "mapped_from", "record_type", *REVENUE_AND_COST

@@ -4,19 +4,18 @@ All runs are worked out together from one pass over the facts. A fact is visible
 the facts are first reduced to one row per day, series and first run that sees them, and only then repeated.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import money_total
+from monthcast.functions.amounts import to_cents
 from monthcast.functions.dates import clock_time, day_end
 from monthcast.operators.completeness import check_completeness, count_statuses
-from monthcast.operators.extract import MEASURES, SERIES, covered_facts, daily_amounts
+from monthcast.operators.extract import MEASURES, SERIES, covered_facts
 from monthcast.operators.findings import MIN_ROWS
-from monthcast.operators.projection import forecast_month
+from monthcast.operators.projection import MAX_BROADCAST_INPUTS, forecast_month
 from monthcast.operators.rollup import daily_rollup
 from monthcast.operators.sufficiency import history_sufficiency
 from monthcast.periods import EXTRACT_DAYS, DayRange
@@ -32,10 +31,11 @@ DATES_PER_STEP = 64
 
 
 def extract_days(runs: DataFrame) -> DataFrame:
-    """One row per distinct run time and day of its extract."""
+    """One row per distinct run time and day of its extract, marked for a broadcast if the runs are few."""
     run_day = F.col("run_ts").cast("date")
     days = F.sequence(F.date_sub(run_day, EXTRACT_DAYS), F.date_sub(run_day, 1))
-    return runs.select("run_ts").distinct().withColumn("day_date", F.explode(days))
+    listed = runs.select("run_ts").distinct().withColumn("day_date", F.explode(days))
+    return F.broadcast(listed) if runs.count() <= MAX_BROADCAST_INPUTS else listed
 
 
 def arrivals(facts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -55,29 +55,38 @@ def arrivals(facts: DataFrame, runs: DataFrame) -> DataFrame:
         .join(starts, "load_day", "left")
         .withColumn("seen_from", F.coalesce(next_start, day_end("load_day")))
     )
-    return daily_amounts(seen, [*SERIES, "seen_from"], MEASURES)
+    return daily_rollup(seen, [*SERIES, "seen_from"], MEASURES)
 
 
-def as_seen_by(arrived: DataFrame, runs: DataFrame, dimensions: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Each run's own daily table: the arrivals of its 32 days that were there when it started."""
-    visible = arrived.join(extract_days(runs), "day_date").where(F.col("seen_from") <= F.col("run_ts"))
-    return daily_rollup(visible, [*PER_RUN, *dimensions], amounts)
+def visible_to(arrived: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each arrival once for every run that reads its day and starts after it."""
+    return arrived.join(extract_days(runs), "day_date").where(F.col("seen_from") <= F.col("run_ts"))
 
 
-def judge_runs(runs: DataFrame, facts: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One row per run, with the ``verdict`` of its checks on the facts that were loaded by its start.
+def run_extracts(arrived: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's own extract.
+
+    A running total holds from one arrival to the next, so a run picks one row per day and series, and the
+    repeated rows need no second aggregation.
+    """
+    in_order = Window.partitionBy("day_date", *SERIES).orderBy("seen_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(to_cents(name)).over(so_far) / 100 for name in MEASURES}
+    states = arrived.withColumns(running | {"seen_until": F.lead("seen_from").over(in_order)})
+    until = F.col("seen_until")
+    return visible_to(states, runs).where(until.isNull() | (F.col("run_ts") < until))
+
+
+def judge_runs(runs: DataFrame, arrived: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per run, with the ``verdict`` of its checks on the arrivals that it could see.
 
     The checks need only day totals, so no run's extract is built: a series counts as a row of the extract
     from its first arrival of the day on.
     """
     first_arrival = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("day_date", *SERIES))
-    per_day = (
-        arrivals(facts, runs)
-        .withColumn("is_new_row", first_arrival)
-        .groupBy("day_date", "seen_from")
-        .agg(F.count_if("is_new_row").alias("n_rows"), *(money_total(name).alias(name) for name in MEASURES))
-    )
-    totals = materialize(as_seen_by(per_day, runs, (), ["n_rows", *MEASURES]), "run-totals")
+    amounts = ["n_rows", *MEASURES]
+    per_day = daily_rollup(arrived.withColumn("n_rows", first_arrival.cast("int")), ["seen_from"], amounts)
+    totals = materialize(daily_rollup(visible_to(per_day, runs), PER_RUN, amounts), "run-totals")
     verdict = (
         F.when(F.col("extract_rows") < MIN_ROWS, "EMPTY")
         .when(F.col("n_failed") > 0, "INCOMPLETE")
@@ -108,7 +117,7 @@ def pending_runs(verdicts: DataFrame, stored: DataFrame) -> list[datetime]:
 def rebuild_snapshots(
     target: SnapshotFolder,
     verdicts: DataFrame,
-    facts: DataFrame,
+    arrived: DataFrame,
     holidays: DataFrame,
     dates_per_step: int = DATES_PER_STEP,
 ) -> DataFrame:
@@ -119,9 +128,9 @@ def rebuild_snapshots(
         step = pending[start : start + dates_per_step]
         runs = verdicts.where(F.col("run_ts").isin([clock_time(run_ts) for run_ts in step]))
         days = DayRange(DayRange.before(step[0].date()).first, step[-1].date())
-        daily = as_seen_by(arrivals(facts.where(days.contains("created_day")), runs), runs, SERIES, MEASURES)
+        daily = run_extracts(arrived.where(days.contains("day_date")), runs)
         snapshots = (
-            forecast_month(daily, holidays, SERIES, MEASURES, PER_RUN)
+            forecast_month(daily, holidays, SERIES, MEASURES, PER_RUN, n_inputs=len(step))
             .withColumns({"upload_date": F.col("run_ts").cast("date"), "updated_at": F.col("run_ts")})
             .select(schema.names)
         )
@@ -132,7 +141,7 @@ def rebuild_snapshots(
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every scheduled start by the facts that were loaded at that moment."""
     tables = Tables(spark, data_dir)
-    return judge_runs(tables.job_runs, tables.facts, tables.holidays)
+    return judge_runs(tables.job_runs, arrivals(tables.facts, tables.job_runs), tables.holidays)
 
 
 def snapshot_backfill(
@@ -140,6 +149,7 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Rebuild the snapshot history from the run schedule. Given the same folder again, it resumes."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "backfill")
-    verdicts = publish_table(run_verdicts(spark, data_dir), f"{output_dir}/verdicts")
+    arrived = materialize(arrivals(tables.facts, tables.job_runs), "arrivals")
+    verdicts = publish_table(judge_runs(tables.job_runs, arrived, tables.holidays), f"{output_dir}/verdicts")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
-    return rebuild_snapshots(target, verdicts, tables.facts, tables.holidays, dates_per_step)
+    return rebuild_snapshots(target, verdicts, arrived, tables.holidays, dates_per_step)

@@ -2,35 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import (
-    add_up,
-    comparable,
-    from_cents,
-    money_total,
-    or_zero,
-    share_of,
-    to_cents,
-    total,
-)
+from monthcast.functions.amounts import comparable, from_cents, money_total, or_zero, share_of, to_cents, total
 from monthcast.functions.dates import month_position, source_day, whole_weeks
-from monthcast.operators.extract import (
-    REVENUE,
-    SERIES,
-    channel_revenue,
-    clean_facts,
-    daily_amounts,
-    history,
-)
+from monthcast.operators.extract import REVENUE, SERIES, channel_revenue, clean_facts, history
 from monthcast.operators.holidays import with_magnifier, with_softener
 from monthcast.operators.projection import source_weights
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
 from monthcast.sources.tables import Tables
 
-# A month's projections draw on its own days and on the six before it, counted from its first day.
-_SOURCE_OFFSETS = range(-6, 31)
+# A month's projections draw on its own days and on the six before it.
+_MONTH_SLOTS = 6 + 31
 
 
 def _with_source_week(anchors: DayRange) -> DayRange:
@@ -40,34 +24,32 @@ def _with_source_week(anchors: DayRange) -> DayRange:
 def backtest(daily: DataFrame, holidays: DataFrame, anchors: DayRange) -> DataFrame:
     """Each series' ``projected`` month revenue from every anchor in some whole months, beside the ``actual``.
 
-    A series-month is a vector of 37 daily figures and an anchor is a vector of 37 weights. Their dot product
-    is the projection, so no projected day is ever built.
+    A series-month is a vector of up to 37 daily figures, and an anchor is a vector of 37 weights. Their dot
+    product is the projection, so no projected day is ever built.
     """
-    month, offset = F.col("month"), F.datediff("day_date", "month")
-
-    def vector(value: str) -> Column:
-        entries = F.map_from_entries(F.collect_list(F.struct(offset, F.col(value).cast("double"))))
-        return F.transform(F.lit(list(_SOURCE_OFFSETS)), lambda place: F.try_element_at(entries, place))
-
+    month, revenue = F.col("month"), F.col("revenue")
+    slot = (F.datediff("day_date", month) + 6).alias("slot")
     months = F.array_distinct(F.array(F.trunc("day_date", "month"), F.trunc(F.date_add("day_date", 6), "month")))
     series_months = (
         daily.where(_with_source_week(anchors).contains("day_date"))
         .withColumn("month", F.explode(months))
         .groupBy(*SERIES, "month")
         .agg(
-            vector("revenue").alias("figures"),
-            money_total(F.when(F.col("day_date") >= month, F.col("revenue"))).alias("actual"),
+            F.collect_list(F.struct(slot, revenue.cast("double").alias("revenue"))).alias("days"),
+            money_total(F.when(F.col("day_date") >= month, revenue)).alias("actual"),
             F.max("day_date").alias("last_seen"),
         )
     )
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, "weight")))
+    slots = F.sequence(F.lit(0), F.lit(_MONTH_SLOTS - 1))
     # One row per anchor.
     weights = (
         source_weights(anchors.to_frame(daily.sparkSession, "anchor_day"), holidays)
         .withColumn("month", F.trunc("anchor_day", "month"))
         .groupBy("anchor_day", "month")
-        .agg(vector("weight").alias("weights"))
+        .agg(F.transform(slots, lambda place: or_zero(F.try_element_at(by_slot, place))).alias("weights"))
     )
-    figures, factors = F.col("figures"), F.col("weights")
+    projected = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + day.revenue * F.col("weights")[day.slot])
     return (
         series_months.join(F.broadcast(weights), "month")
         .where(F.col("last_seen") >= F.least(month, F.date_sub("anchor_day", 6)))
@@ -75,7 +57,7 @@ def backtest(daily: DataFrame, holidays: DataFrame, anchors: DayRange) -> DataFr
             "anchor_day",
             *SERIES,
             month_position("anchor_day")["days_left"].alias("days_left"),
-            add_up(figures[place] * factors[place] for place in range(len(_SOURCE_OFFSETS))).alias("projected"),
+            projected.alias("projected"),
             "actual",
         )
     )
@@ -107,7 +89,7 @@ def forecast_error_bands(
     )
 
 
-def copy_errors(daily: DataFrame, holidays: DataFrame, days: DayRange) -> DataFrame:
+def copy_errors(facts: DataFrame, holidays: DataFrame, days: DayRange) -> DataFrame:
     """The errors of copying each ``mapped_from`` to each ``day_date``, summed over the campaigns.
 
     Up to seven anchors make the same copy, so it is scored once here and not once per anchor. A day has at
@@ -117,10 +99,13 @@ def copy_errors(daily: DataFrame, holidays: DataFrame, days: DayRange) -> DataFr
     targets = F.sequence("first_seen", F.date_add("last_seen", 35), F.expr("INTERVAL 7 DAYS"))
     weeks_back = F.sequence(F.lit(1), whole_weeks(day, F.date_sub(F.trunc(day, "month"), 6)))
     copies = (
-        daily.where(_with_source_week(days).contains("day_date"))
+        clean_facts(facts, REVENUE)
+        .where(_with_source_week(days).contains("day_date"))
+        .groupBy("campaign_id", day)
+        .agg(F.sum(to_cents("revenue")).alias("cents"))
         .groupBy("campaign_id", F.weekday(day))
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(day, to_cents(F.col("revenue"))))).alias("cents"),
+            F.map_from_entries(F.collect_list(F.struct(day, cents))).alias("cents"),
             F.min(day).alias("first_seen"),
             F.max(day).alias("last_seen"),
         )
@@ -154,10 +139,9 @@ def forecast_error_by_horizon(
 ) -> DataFrame:
     """How the campaigns' daily error grows with the days ahead, with and without the holiday adjustment."""
     tables = Tables(spark, data_dir)
-    daily = daily_amounts(clean_facts(tables.facts, REVENUE), ["campaign_id"], REVENUE)
     anchors = F.sequence(F.greatest("mapped_from", F.trunc("day_date", "month")), F.date_add("mapped_from", 6))
     return (
-        copy_errors(daily, tables.holidays, DayRange.months_before(run_day))
+        copy_errors(tables.facts, tables.holidays, DayRange.months_before(run_day))
         .withColumn("anchor_day", F.explode(anchors))
         .groupBy(F.datediff("day_date", "anchor_day").alias("days_ahead"), "holiday_involved")
         .agg(

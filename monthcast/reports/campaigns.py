@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import add_up, array_median, comparable
+from monthcast.functions.amounts import add_up, array_median, comparable, totals_by_slot
 from monthcast.functions.dates import day_of_month_bit, source_day, whole_weeks
-from monthcast.operators.extract import REVENUE, campaign_revenue, clean_facts, covered_facts
+from monthcast.operators.extract import REVENUE, campaign_facts, covered_facts
 from monthcast.operators.holidays import remove_holiday_effect
 from monthcast.operators.rollup import trailing_days
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
@@ -46,7 +46,7 @@ def absent_runs(rows: DataFrame, key: str, last_day: date) -> DataFrame:
 
 def campaign_gaps(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every run of days on which a campaign reported nothing, and the forecast days that it loses by that."""
-    rows = clean_facts(Tables(spark, data_dir).facts, ()).where(F.col("campaign_id").isNotNull())
+    rows = campaign_facts(Tables(spark, data_dir).facts)
     source_week, month_end = [run_day - timedelta(back) for back in range(1, 8)], DayRange.month_of(run_day).last
     start, end = F.col("gap_start"), F.col("gap_end")
     lost = add_up(F.when(F.lit(day).between(start, end), (month_end - day).days // 7) for day in source_week)
@@ -70,18 +70,18 @@ def source_week_outliers(
     ``n_spreads`` median absolute deviations and half that median.
     """
     tables = Tables(spark, data_dir)
-    daily = trailing_days(campaign_revenue(tables.facts), run_day, 7 * (history_weeks + 1))
-    judged = source_day("day_date", F.lit(run_day - timedelta(1)))
-    revenue, usual, is_judged = F.col("revenue"), F.col("usual"), F.col("day_date") == judged
+    rows = trailing_days(campaign_facts(tables.facts), run_day, 7 * (history_weeks + 1))
+    anchor, revenue, usual = F.lit(run_day - timedelta(1)), F.col("revenue"), F.col("usual")
+    weeks_back = whole_weeks(anchor, "day_date")
     distance = comparable(F.abs(F.col("normalized_revenue") - usual))
     return (
-        remove_holiday_effect(daily, tables.holidays, REVENUE)
-        .groupBy("campaign_id", judged.alias("judged_day"))
+        remove_holiday_effect(rows, tables.holidays, REVENUE)
+        .groupBy("campaign_id", source_day("day_date", anchor).alias("judged_day"))
         .agg(
-            F.max(F.when(is_judged, revenue)).alias("normalized_revenue"),
-            F.collect_list(F.when(~is_judged, revenue)).alias("past_weeks"),
+            F.sum(F.when(weeks_back == 0, revenue)).alias("normalized_revenue"),
+            F.array_compact(totals_by_slot(revenue, weeks_back, range(1, history_weeks + 1))).alias("past_weeks"),
         )
-        .where(F.size("past_weeks") >= min_history)
+        .where(F.col("normalized_revenue").isNotNull() & (F.size("past_weeks") >= min_history))
         .withColumn("usual", array_median(F.col("past_weeks")))
         .withColumn("distances", F.transform("past_weeks", lambda past: F.abs(past - usual)))
         .withColumn("spread", array_median(F.col("distances")))

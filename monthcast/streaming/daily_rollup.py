@@ -18,8 +18,11 @@ class DailyRollup:
         self.path = path
         self.daily = MonthlyTable(spark, f"{path}/daily")
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
-        rows = covered_facts(facts).withColumns({"n_facts": F.lit(1), "last_loaded_at": F.col("loaded_at")})
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        counters = F.lit(1).alias("n_facts"), F.col("loaded_at").alias("last_loaded_at")
+        return covered_facts(facts).select("day_date", *SERIES, *MEASURES, *counters)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
         totals = [
             *(money_total(name).alias(name) for name in MEASURES),
             F.sum("n_facts").alias("n_facts"),

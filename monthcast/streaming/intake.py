@@ -45,20 +45,23 @@ class FactIntake:
         kind = F.when(F.col("arrival").isin(*QUARANTINE_REASONS), "quarantine").otherwise("accepted")
         self.table = VersionedTable(spark, f"{path}/facts", F.concat_ws("-", kind, "batch_id"))
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        return facts.withColumn("arrival", arrival())
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
         # Ids mostly grow with time, so their range lets the scan skip nearly all that is stored.
-        lowest, highest = facts.agg(F.min("fact_id"), F.max("fact_id")).first()
+        lowest, highest = rows.agg(F.min("fact_id"), F.max("fact_id")).first()
         known = (
-            self.table.read(before=batch_id, schema=facts.select("fact_id", "loaded_at").schema)
+            self.table.read(before=batch_id, schema=rows.select("fact_id", "loaded_at").schema)
             .where(F.col("fact_id").between(lowest, highest))
             .groupBy("fact_id")
             .agg(F.min("loaded_at").alias("replaces"))
         )
         taken = (
-            first_deliveries(facts)
+            first_deliveries(rows)
             .join(known, "fact_id", "left")
             .where(F.col("replaces").isNull() | (F.col("loaded_at") < F.col("replaces")))
-            .withColumns({"arrival": arrival(), "batch_id": F.lit(batch_id).cast("bigint")})
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         self.table.replace(taken, rank=batch_id)
 

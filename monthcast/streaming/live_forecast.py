@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.functions.amounts import MONEY
 from monthcast.functions.dates import clock_time
 from monthcast.operators.completeness import check_completeness, count_statuses
-from monthcast.operators.extract import MEASURES, SERIES, covered_facts, daily_amounts
+from monthcast.operators.extract import MEASURES, SERIES, covered_facts
 from monthcast.operators.projection import forecast_month
-from monthcast.operators.rollup import trailing_days
+from monthcast.operators.rollup import daily_rollup, trailing_days
 from monthcast.periods import DayRange
 from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.tables import Tables
@@ -33,9 +34,13 @@ class LiveForecast:
         self.recent = VersionedTable(spark, f"{path}/recent")
         self.forecast = VersionedTable(spark, f"{path}/forecast")
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
-        now = self._advance_clock(facts, batch_id)
-        daily = trailing_days(self._advance_days(facts, batch_id, now), now.date())
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        """Facts outside the extract stay in, since they move the clock too."""
+        return facts.drop("fact_id", "campaign_id")
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        now = self._advance_clock(rows, batch_id)
+        daily = trailing_days(self._advance_days(rows, batch_id, now), now.date())
         n_warned, n_failed = count_statuses(check_completeness(daily, self.holidays, MEASURES)).first()
         marks = {
             "refreshed_at": clock_time(now),
@@ -54,10 +59,10 @@ class LiveForecast:
 
     def _advance_days(self, facts: DataFrame, batch_id: int, now: datetime) -> DataFrame:
         """Add the batch to the stored days. The clock never goes back, so days before the extract are let go."""
-        arrived = daily_amounts(covered_facts(facts), SERIES, MEASURES)
+        arrived = covered_facts(facts).select("day_date", *SERIES, *(F.col(name).cast(MONEY) for name in MEASURES))
         both = arrived.union(self.recent.read(before=batch_id, schema=arrived.schema))
         needed = both.where(F.col("day_date") >= DayRange.before(now.date()).first)
-        self.recent.replace(daily_amounts(needed, SERIES, MEASURES), rank=batch_id)
+        self.recent.replace(daily_rollup(needed, SERIES, MEASURES), rank=batch_id)
         return self.recent.read()
 
 

@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import comparable, money_total
+from monthcast.functions.amounts import comparable, from_cents, or_zero, to_cents
 from monthcast.operators.completeness import DEFAULT_THRESHOLDS
 from monthcast.operators.extract import REVENUE, covered_facts
 from monthcast.operators.holidays import with_magnifier, with_softener
@@ -19,37 +19,53 @@ from monthcast.streaming.runner import replay_facts
 KEYS = ["day_date", "vertical"]
 READY_SHARE = 1 - DEFAULT_THRESHOLDS.warn
 
+_FIRST_ROW = Window.unboundedPreceding
+
 
 def day_readiness(loads: DataFrame, holidays: DataFrame) -> DataFrame:
-    """From revenue per day, vertical and load time: the day's ``revenue``, ``expected`` and ``ready_at``.
+    """From ``cents`` per day, vertical and load time: the day's ``revenue``, ``expected`` and ``ready_at``.
 
-    A day is expected to bring what it did a week earlier, adjusted for holidays. The running total is built in
-    two levels, over minutes and then within a minute, so that no task sorts all loads of a large vertical.
+    A day is expected to bring what it did a week earlier, adjusted for holidays. Its running total is built over
+    minutes first. Only the minutes in which it may first pass the mark are then followed load by load, so no
+    task sorts all the loads of a large vertical.
     """
-    revenue, loaded_at = F.col("revenue"), F.col("loaded_at")
+    cents, loaded_at, earlier = F.col("cents"), F.col("loaded_at"), F.col("earlier")
     minute = (loaded_at - F.col("day_date").cast("timestamp_ntz")).cast("interval minute").cast("bigint")
     loads = loads.withColumn("minute", minute)
-    by_day = Window.partitionBy("vertical", F.weekday("day_date")).orderBy(F.unix_date("day_date"))
+    by_day = Window.partitionBy("vertical", "dow").orderBy(F.unix_date("day_date"))
+    before = Window.partitionBy("vertical", "dow", "day_date").orderBy("minute").rowsBetween(_FIRST_ROW, -1)
     minutes = (
-        loads.groupBy(*KEYS, "minute")
-        .agg(money_total(revenue).alias("revenue"))
-        .withColumn("earlier", F.sum(revenue).over(Window.partitionBy(*KEYS).orderBy("minute")) - revenue)
-    )
-    days = (
-        minutes.groupBy(*KEYS)
-        .agg(money_total(revenue).alias("day_revenue"))
-        .withColumn("week_before", F.sum("day_revenue").over(by_day.rangeBetween(-7, -7)))
-        .withColumn("mapped_from", F.date_sub("day_date", 7))
+        loads.groupBy(*KEYS, F.weekday("day_date").alias("dow"), "minute")
+        .agg(F.sum(cents).alias("net"), F.sum(F.greatest(cents, F.lit(0))).alias("gained"))
+        .withColumns(
+            {
+                "revenue": from_cents(F.sum("net").over(by_day.rangeBetween(0, 0))),
+                "week_before": F.sum("net").over(by_day.rangeBetween(-7, -7)) / 100,
+                "mapped_from": F.date_sub("day_date", 7),
+                "earlier": F.sum("net").over(before),
+            }
+        )
     )
     expected = F.when(F.col("week_before") > 0, F.col("week_before") * F.col("softener") * F.col("magnifier"))
-    days = with_magnifier(with_softener(days, holidays), holidays).withColumn("expected", expected)
-    is_ready = F.col("earlier") + F.col("in_minute") > comparable(READY_SHARE * F.col("expected"))
+
+    def passes(running: Column) -> Column:
+        return running / 100 > comparable(READY_SHARE * F.col("expected"))
+
+    # A day's first minute always stays, so that a day that never gets ready keeps its row.
+    may_pass_first = earlier.isNull() | (passes(earlier + F.col("gained")) & ~passes(F.col("highest")))
+    candidates = (
+        with_magnifier(with_softener(minutes, holidays), holidays)
+        .withColumns({"expected": expected, "highest": F.max(earlier).over(before.rowsBetween(_FIRST_ROW, 0))})
+        .where(may_pass_first)
+        .select(*KEYS, "minute", "revenue", "expected", earlier)
+    )
+    in_minute = Window.partitionBy(*KEYS, "minute").orderBy(loaded_at)
     return (
-        loads.withColumn("in_minute", F.sum(revenue).over(Window.partitionBy(*KEYS, "minute").orderBy(loaded_at)))
-        .join(minutes.drop("revenue"), [*KEYS, "minute"])
-        .join(days, KEYS)
-        .groupBy(*KEYS, F.col("day_revenue").alias("revenue"), "expected")
-        .agg(F.min(F.when(is_ready, loaded_at)).alias("ready_at"))
+        candidates.hint("shuffle_hash")
+        .join(loads, [*KEYS, "minute"])
+        .withColumn("is_ready", passes(or_zero(earlier) + F.sum(cents).over(in_minute)))
+        .groupBy(*KEYS, "revenue", "expected")
+        .agg(F.min(F.when(F.col("is_ready"), loaded_at)).alias("ready_at"))
     )
 
 
@@ -66,9 +82,11 @@ class DayReadiness:
         self.loads = MonthlyTable(spark, f"{path}/loads")
         self.readiness = MonthlyTable(spark, f"{path}/readiness")
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
-        revenue = money_total("revenue").alias("revenue")
-        touched = self.loads.accumulate(covered_facts(facts, REVENUE), [*KEYS, "loaded_at"], [revenue], batch_id)
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        return covered_facts(facts, REVENUE).select(*KEYS, "loaded_at", to_cents("revenue").alias("cents"))
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        touched = self.loads.accumulate(rows, [*KEYS, "loaded_at"], [F.sum("cents").alias("cents")], batch_id)
         # A fact also moves what is expected a week later, and a week can reach across the end of a month.
         changed = set(touched) | _shifted(touched, 1)
         rows = day_readiness(self.loads.read(changed | _shifted(changed, -1)), self.holidays)

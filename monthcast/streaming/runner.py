@@ -18,8 +18,11 @@ class StreamJob(Protocol):
 
     path: str
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch. Applying a batch twice equals applying it once."""
+    def prepare(self, facts: DataFrame) -> DataFrame:
+        """The job's row-by-row steps. They run in the streaming plan, where they still prune the file scan."""
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one prepared batch. Applying it twice equals applying it once."""
 
 
 def start_stream(
@@ -30,8 +33,9 @@ def start_stream(
     The checkpoint lies beside the job's tables, because the batch numbers in one belong to the other.
     """
     facts = spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    writer = facts.writeStream.foreachBatch(job.apply).option("checkpointLocation", f"{job.path}/checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = job.prepare(facts).writeStream.foreachBatch(job.apply)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{job.path}/checkpoint")
 
 
 def _replay_folder(tables: Tables, path: str, n_batches: int) -> str:

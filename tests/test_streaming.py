@@ -26,7 +26,7 @@ from tests.support import (
 
 
 def apply(spark, job, batch_id, facts):
-    job.apply(frame(spark, facts, FACT_SCHEMA), batch_id)
+    job.apply(job.prepare(frame(spark, facts, FACT_SCHEMA)), batch_id)
     return job.read().collect()
 
 
