@@ -14,7 +14,7 @@ from monthcast.periods import DEFAULT_RUN_DAY
 from monthcast.session import run_together
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import Tables
-from monthcast.storage import cached, materialize, new_folder
+from monthcast.storage import materialize, new_folder
 
 SHARES = tuple(f"share_{name}" for name in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 MIN_DAYS_PER_WEEKDAY = 4
@@ -38,22 +38,18 @@ def cluster_centers(profiles: DataFrame, n_clusters: int, n_starts: int) -> list
 
     Equal profiles enter once, with a weight, so that many copies of one cannot take up several starting points.
     """
-    points = (
-        profiles.groupBy(F.array(*(comparable(name, 12) for name in SHARES)).alias("shares"))
-        .count()
-        .select(array_to_vector(F.col("shares")).alias("features"), "count")
-    )
+    distinct = profiles.groupBy(F.array(*(comparable(name, 12) for name in SHARES)).alias("shares")).count()
+    points = materialize(distinct, "distinct-profiles").withColumn("features", array_to_vector(F.col("shares")))
 
     def fit(seed: int) -> tuple[int, float, list[list[float]]]:
         model = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, maxIter=100, weightCol="count").fit(points)
         n_empty = n_clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return n_empty, model.summary.trainingCost, [center.tolist() for center in model.clusterCenters()]
 
-    with cached(points):
-        if points.count() > n_clusters:
-            *_, centers = min(run_together(profiles.sparkSession, fit, range(n_starts)))
-        else:
-            centers = [point.features.toArray().tolist() for point in points.collect()]
+    if points.count() > n_clusters:
+        *_, centers = min(run_together(profiles.sparkSession, fit, range(n_starts)))
+    else:
+        centers = [point.shares for point in points.take(n_clusters)]
     return sorted(centers, key=lambda center: sum(center[5:]))
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from monthcast.functions.amounts import or_zero
 
+# Rows of a few fixed-width columns: some tens of megabytes at most.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
@@ -22,6 +25,11 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def lookup_side(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """Mark the narrow side of a join: broadcast if it is known to have few rows, otherwise shuffled and hashed."""
+    return rows.hint("broadcast" if n_rows is not None and n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key is a value like any other."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import period_end, source_day
-from monthcast.operators.frames import join_null_safe
+from monthcast.operators.frames import join_null_safe, lookup_side
 from monthcast.operators.holidays import scale_measures, with_holiday_factor
 
 ACTUAL = "Actual"
 FORECAST = "Forecast"
 
-# The schedules of this many inputs are some 300,000 narrow rows, which is safe to broadcast.
-MAX_BROADCAST_INPUTS = 10_000
-
 
 def anchor_days(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per input: its ``anchor_day``, and in ``latest_days`` its newest day of each weekday."""
@@ -76,9 +73,7 @@ def follow_schedule(
     sources = daily.withColumnRenamed("day_date", "source_day")
     if not by:
         return sources.join(F.broadcast(schedule), "source_day")
-    is_small = n_inputs is not None and n_inputs <= MAX_BROADCAST_INPUTS
-    lookup = schedule.hint("broadcast" if is_small else "shuffle_hash")
-    return join_null_safe(sources, lookup, [*by, "source_day"])
+    return join_null_safe(sources, lookup_side(schedule, n_inputs and 31 * n_inputs), [*by, "source_day"])
 
 
 def with_placeholders(projection: DataFrame, schedule: DataFrame) -> DataFrame:

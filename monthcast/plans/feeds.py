@@ -86,7 +86,9 @@ def publish_feeds(
     typed = materialize(typed, "typed-feeds")
     findings = publish_table(judge_feeds(typed, holidays), findings_path)
     passed = findings.where(F.col("verdict") == "PUBLISHED").select("feed_id")
-    forecast = forecast_month(typed.join(passed, "feed_id", "left_semi"), holidays, SERIES, MEASURES, PER_FEED)
+    n_passed = passed.count()
+    cleared = typed.join(lookup_side(passed, n_passed), "feed_id", "left_semi")
+    forecast = forecast_month(cleared, holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_passed)
     target.replace_keys(forecast, passed, run_ts)
     return findings
 
@@ -133,7 +135,8 @@ def feed_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every feed, row by row, to the end of its own month. No check blocks."""
     tables = Tables(spark, data_dir)
-    return forecast_month(type_feed_rows(tables.feeds), tables.holidays, SERIES, MEASURES, PER_FEED)
+    n_feeds = tables.feeds.select("feed_id").distinct().count()
+    return forecast_month(type_feed_rows(tables.feeds), tables.holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_feeds)
 
 
 def feed_gated_publish(

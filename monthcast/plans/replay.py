@@ -15,7 +15,8 @@ from monthcast.functions.dates import clock_time, day_end
 from monthcast.operators.completeness import check_completeness, count_statuses
 from monthcast.operators.extract import MEASURES, SERIES, covered_facts
 from monthcast.operators.findings import MIN_ROWS
-from monthcast.operators.projection import MAX_BROADCAST_INPUTS, forecast_month
+from monthcast.operators.frames import lookup_side
+from monthcast.operators.projection import forecast_month
 from monthcast.operators.rollup import daily_rollup
 from monthcast.operators.sufficiency import history_sufficiency
 from monthcast.periods import EXTRACT_DAYS, DayRange
@@ -35,7 +36,7 @@ def extract_days(runs: DataFrame) -> DataFrame:
     run_day = F.col("run_ts").cast("date")
     days = F.sequence(F.date_sub(run_day, EXTRACT_DAYS), F.date_sub(run_day, 1))
     listed = runs.select("run_ts").distinct().withColumn("day_date", F.explode(days))
-    return F.broadcast(listed) if runs.count() <= MAX_BROADCAST_INPUTS else listed
+    return lookup_side(listed, runs.count() * EXTRACT_DAYS)
 
 
 def arrivals(facts: DataFrame, runs: DataFrame) -> DataFrame:

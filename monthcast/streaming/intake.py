@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.amounts import MONEY
 from monthcast.functions.dates import load_deadline
 from monthcast.operators.extract import REVENUE, clean_facts
+from monthcast.operators.frames import lookup_side
 from monthcast.periods import EXTRACT_DAYS
 from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.tables import Tables
@@ -69,7 +70,8 @@ class FactIntake:
         """The ``accepted`` or the ``quarantine`` facts with all their columns and ``arrival``; by default both."""
         displaced = self.table.read().select("fact_id", F.col("replaces").alias("loaded_at")).dropna()
         rows = self.table.read([name for name in self.table.partitions() if name.startswith(kind)])
-        return rows.join(displaced, ["fact_id", "loaded_at"], "left_anti").drop("replaces", "batch_id")
+        standing = rows.join(lookup_side(displaced, displaced.count()), ["fact_id", "loaded_at"], "left_anti")
+        return standing.drop("replaces", "batch_id")
 
 
 def stream_fact_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
