@@ -47,6 +47,11 @@ def money_total(amount: Column | str) -> Column:
     return from_cents(total(to_cents(amount)))
 
 
+def wide_money_total(amount: Column | str) -> Column:
+    """A slower ``money_total`` that takes the whole range of the type, for amounts that no schema bounds."""
+    return total(amount).cast(MONEY)
+
+
 def to_money(amount: Column) -> Column:
     """A double as money, rounded to cents. NaN and infinities give 0."""
     return or_zero(amount.try_cast(MONEY))

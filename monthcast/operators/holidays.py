@@ -90,7 +90,8 @@ def with_holiday_factor(projection: DataFrame, holidays: DataFrame, adjust_ancho
 
 
 def scale_measures(rows: DataFrame, measures: Sequence[str], factor: Column) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast("double") * factor for name in measures})
+    """Multiply the measures by a double, which makes them doubles too."""
+    return rows.withColumns({name: F.col(name) * factor for name in measures})
 
 
 def holiday_adjustment(
@@ -103,5 +104,5 @@ def holiday_adjustment(
 
 def remove_holiday_effect(daily: DataFrame, holidays: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Turn every day into a normal day, so that days can be compared. Adds ``modifier`` and ``is_holiday``."""
-    normal = {name: F.col(name).cast("double") / F.col("modifier") for name in measures}
+    normal = {name: F.try_divide(name, "modifier") for name in measures}
     return with_modifier(daily, holidays, flag="is_holiday").withColumns(normal)

@@ -21,7 +21,7 @@ FORECAST = "Forecast"
 
 def anchor_days(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per input: its ``anchor_day``, and in ``latest_days`` its newest day of each weekday."""
-    latest = [F.max(F.when(F.weekday("day_date") == weekday, F.col("day_date"))) for weekday in range(7)]
+    latest = [F.expr(f"max(if(weekday(day_date) = {weekday}, day_date, NULL))") for weekday in range(7)]
     days = daily.groupBy(*by).agg(F.array(*latest).alias("latest_days"))
     return days.withColumn("anchor_day", F.array_max("latest_days"))
 

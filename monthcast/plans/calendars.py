@@ -10,13 +10,18 @@ from monthcast.operators.holidays import calendar_horizon, holiday_factor
 from monthcast.operators.projection import FORECAST, anchor_date, period_schedule
 from monthcast.periods import DEFAULT_RUN_DAY
 from monthcast.sinks.versioned import VersionedTable
-from monthcast.sources.calendar_files import accepted_headers, file_separator, parse_calendar_lines
+from monthcast.sources.calendar_files import accepted_headers, file_separator, parse_calendar_lines, read_calendar_lines
 from monthcast.sources.tables import Tables
 from monthcast.storage import materialize, new_folder
 
 NO_CALENDAR = "(none)"
 
 
+def handed_in(tables: Tables, calendar_dir: str | None) -> DataFrame:
+    """The lines of the calendar files in ``calendar_dir``, or else of those that the data folder holds."""
+    return read_calendar_lines(tables.spark, calendar_dir) if calendar_dir else tables.calendar_lines
+
+
 def judge_calendar_files(lines: DataFrame, run_day: date) -> DataFrame:
     """One row per file. A wrong type, a wrong header or any faulty entry rejects it; ``STALE`` only warns."""
     entries = (
@@ -72,28 +77,34 @@ def scenario_schedules(entries: DataFrame, anchor: date | None) -> DataFrame:
     )
 
 
-def calendar_file_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def calendar_file_load(
+    spark: SparkSession, data_dir: str, *, calendar_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Load the handed-in calendars: good entries into a calendar table, faulty lines into a quarantine.
 
     The two are partitions of one table, so one commit publishes both. Every row keeps its line's text.
     """
     partition = F.when(F.col("status") == "OK", "calendar").otherwise("quarantine")
     table = VersionedTable(spark, output_dir or new_folder(spark, "calendars"), partition)
-    table.replace(parse_calendar_lines(Tables(spark, data_dir).calendar_lines), ["calendar", "quarantine"])
+    table.replace(parse_calendar_lines(handed_in(Tables(spark, data_dir), calendar_dir)), ["calendar", "quarantine"])
     return table.read().drop("line_text")
 
 
-def calendar_file_checks(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+def calendar_file_checks(
+    spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, calendar_dir: str | None = None
+) -> DataFrame:
     """Say for each handed-in calendar whether it can be used, and whether it is about to run out."""
-    return judge_calendar_files(Tables(spark, data_dir).calendar_lines, run_day)
+    return judge_calendar_files(handed_in(Tables(spark, data_dir), calendar_dir), run_day)
 
 
-def calendar_scenarios(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+def calendar_scenarios(
+    spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, calendar_dir: str | None = None
+) -> DataFrame:
     """Show where each series' month lands under every handed-in calendar, and under none."""
     tables = Tables(spark, data_dir)
     daily = extract(tables.facts, run_day, REVENUE_AND_COST)
     weights = (
-        scenario_schedules(parse_calendar_lines(tables.calendar_lines), anchor_date(daily))
+        scenario_schedules(parse_calendar_lines(handed_in(tables, calendar_dir)), anchor_date(daily))
         .groupBy("scenario", F.col("source_day").alias("day_date"))
         .agg(F.sum("holiday_factor").alias("weight"), F.count_if("is_adjusted").alias("n_adjusted"))
     )

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ from monthcast.sources.calendar_files import read_calendar_file, write_calendar_
 from monthcast.sources.job_files import run_sql_file
 from monthcast.sources.tables import Tables
 from monthcast.spec import JobSpec
-from monthcast.storage import materialize, new_folder
+from monthcast.storage import new_folder, scratch_table
 
 logger = logging.getLogger(__name__)
 
 REVENUE_SPEC = JobSpec(SERIES, MEASURES, "created_day", "outlook.forecast_snapshots")
-REVENUE_EXTRACT_FILE = f"file://{Path(__file__).resolve().with_name('revenue_extract.sql')}"
+REVENUE_EXTRACT_FILE = resources.files(__package__) / "revenue_extract.sql"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,15 @@ def bind_input(rows: DataFrame, spec: JobSpec) -> DataFrame:
     return bound.select("day_date", *spec.dimensions, *spec.measures)
 
 
+def any_blocks(findings: DataFrame) -> bool:
+    """Log the warnings and errors, of which there is one per check at most, and say whether any is an error."""
+    raised = findings.where(F.col("severity") != checks.OK).collect()
+    for finding in raised:
+        level = logging.ERROR if finding.severity == checks.ERROR else logging.WARNING
+        logger.log(level, "check %s observed %s", finding.check_name, finding.observed)
+    return any(finding.severity == checks.ERROR for finding in raised)
+
+
 def check_and_publish(
     rows: DataFrame,
     calendar: DataFrame,
@@ -68,25 +78,21 @@ def check_and_publish(
     Without a ``target`` this is a dry run. The extract is computed once and stored, so the rows that are
     published are the rows that were checked, even while the source is being loaded.
     """
-    daily = materialize(bind_input(rows, spec), "extract")
-    dated = daily.where(F.col("day_date").isNotNull())
-    holidays = holiday_modifiers(calendar)
-    found = [
-        checks.calendar_findings(calendar, run_ts.date()),
-        checks.input_findings(daily, spec.dimensions, checks.schema_faults(column_types(rows), spec)),
-        checks.history_findings(history_sufficiency(dated)),
-        checks.completeness_findings(check_completeness(dated, holidays, spec.measures, thresholds=thresholds)),
-    ]
-    findings = publish_table(reduce(DataFrame.unionByName, found), report_path)
-
-    raised = findings.where(F.col("severity") != checks.OK).collect()
-    for finding in raised:
-        logger.warning("%s %s: %s", finding.severity, finding.check_name, finding.observed)
-    blocked = any(finding.severity == checks.ERROR for finding in raised)
-    published = target is not None and not blocked
-    if published:
-        forecast = forecast_month(dated, holidays, spec.dimensions, spec.measures, adjust_anchor=adjust_anchor)
-        target.replace(forecast, run_ts)
+    holidays, faults = holiday_modifiers(calendar), checks.schema_faults(column_types(rows), spec)
+    with scratch_table(bind_input(rows, spec), "extract") as daily:
+        dated = daily.where(F.col("day_date").isNotNull())
+        found = [
+            checks.calendar_findings(calendar, run_ts.date()),
+            checks.input_findings(daily, spec.dimensions, faults),
+            checks.history_findings(history_sufficiency(dated)),
+            checks.completeness_findings(check_completeness(dated, holidays, spec.measures, thresholds=thresholds)),
+        ]
+        findings = publish_table(reduce(DataFrame.unionByName, found), report_path)
+        blocked = any_blocks(findings)
+        published = target is not None and not blocked
+        if published:
+            forecast = forecast_month(dated, holidays, spec.dimensions, spec.measures, adjust_anchor=adjust_anchor)
+            target.replace(forecast, run_ts)
     logger.info("run of %s: blocked=%s, published=%s, findings in %s", run_ts, blocked, published, report_path)
     return RunOutcome(findings, blocked, published)
 
@@ -95,7 +101,7 @@ def run_daily_job(
     spark: SparkSession,
     *,
     spec: JobSpec,
-    sql_file: str,
+    sql_file: str | Traversable,
     calendar_file: str,
     publish: bool,
     run_ts: datetime,

@@ -9,6 +9,7 @@ from monthcast.functions.amounts import add_up, total
 from monthcast.operators.completeness import BLOCKING_STATUSES, check_completeness
 from monthcast.operators.extract import MEASURES, REVENUE_MEASURES, SERIES
 from monthcast.operators.findings import ERROR, MIN_ROWS, OK, WARN
+from monthcast.operators.frames import lookup_side
 from monthcast.operators.projection import ACTUAL, FORECAST, forecast_month
 from monthcast.operators.reconciliation import reconcile, reconciliation_summary
 from monthcast.operators.rollup import daily_rollup
@@ -19,7 +20,7 @@ from monthcast.sinks.versioned import VersionedTable, publish_table
 from monthcast.sources.delimited import read_by_header, write_delimited
 from monthcast.sources.feeds import dated_rows, type_feed_rows
 from monthcast.sources.tables import CONTROL_SCHEMA, Tables
-from monthcast.storage import materialize, new_folder
+from monthcast.storage import new_folder, scratch_table
 
 PER_FEED = ("feed_id",)
 
@@ -82,14 +83,14 @@ def publish_feeds(
 
     A feed that is blocked, or absent from this delivery, keeps whatever it published earlier that day.
     """
-    typed = type_feed_rows(delivered).select("feed_id", "day_date", *SERIES, *MEASURES, "n_bad_amounts")
-    typed = materialize(typed, "typed-feeds")
-    findings = publish_table(judge_feeds(typed, holidays), findings_path)
-    passed = findings.where(F.col("verdict") == "PUBLISHED").select("feed_id")
-    n_passed = passed.count()
-    cleared = typed.join(lookup_side(passed, n_passed), "feed_id", "left_semi")
-    forecast = forecast_month(cleared, holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_passed)
-    target.replace_keys(forecast, passed, run_ts)
+    rows = type_feed_rows(delivered).select("feed_id", "day_date", *SERIES, *MEASURES, "n_bad_amounts")
+    with scratch_table(rows, "typed-feeds") as typed:
+        findings = publish_table(judge_feeds(typed, holidays), findings_path)
+        passed = findings.where(F.col("verdict") == "PUBLISHED").select("feed_id")
+        n_passed = passed.count()
+        cleared = typed.join(lookup_side(passed, n_passed), "feed_id", "left_semi")
+        forecast = forecast_month(cleared, holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_passed)
+        target.replace_keys(forecast, passed, run_ts)
     return findings
 
 

@@ -23,7 +23,7 @@ from monthcast.periods import EXTRACT_DAYS, DayRange
 from monthcast.sinks.snapshots import SnapshotFolder
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import SNAPSHOT_SCHEMA, Tables
-from monthcast.storage import materialize, new_folder
+from monthcast.storage import materialize, new_folder, scratch_table
 
 PER_RUN = ("run_ts",)
 
@@ -150,7 +150,7 @@ def snapshot_backfill(
 ) -> DataFrame:
     """Rebuild the snapshot history from the run schedule. Given the same folder again, it resumes."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "backfill")
-    arrived = materialize(arrivals(tables.facts, tables.job_runs), "arrivals")
-    verdicts = publish_table(judge_runs(tables.job_runs, arrived, tables.holidays), f"{output_dir}/verdicts")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
-    return rebuild_snapshots(target, verdicts, arrived, tables.holidays, dates_per_step)
+    with scratch_table(arrivals(tables.facts, tables.job_runs), "arrivals") as arrived:
+        verdicts = publish_table(judge_runs(tables.job_runs, arrived, tables.holidays), f"{output_dir}/verdicts")
+        return rebuild_snapshots(target, verdicts, arrived, tables.holidays, dates_per_step)

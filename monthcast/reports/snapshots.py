@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import add_up, money_total, or_zero, share_of, to_money, total
+from monthcast.functions.amounts import add_up, or_zero, share_of, to_money, total, wide_money_total
 from monthcast.functions.dates import month_position, source_day
 from monthcast.operators.extract import REVENUE, REVENUE_MEASURES, SERIES, history
 from monthcast.operators.frames import join_null_safe
@@ -62,11 +62,11 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sides, ["month_start", "upload_date"])
         .groupBy("month_start", "current_upload", "previous_upload", *SERIES)
         .agg(
-            money_total(F.when(~is_current, revenue)).alias("previous_total"),
-            money_total(F.when(is_current, revenue)).alias("current_total"),
-            money_total(F.when(was_actual, change)).alias("restated"),
-            money_total(F.when(~was_actual & is_actual, change)).alias("realized"),
-            money_total(F.when(~was_actual & ~is_actual, change)).alias("reforecast"),
+            wide_money_total(F.when(~is_current, revenue)).alias("previous_total"),
+            wide_money_total(F.when(is_current, revenue)).alias("current_total"),
+            wide_money_total(F.when(was_actual, change)).alias("restated"),
+            wide_money_total(F.when(~was_actual & is_actual, change)).alias("realized"),
+            wide_money_total(F.when(~was_actual & ~is_actual, change)).alias("reforecast"),
         )
         .withColumnRenamed("current_upload", "upload_date")
     )
@@ -91,14 +91,14 @@ def snapshot_accuracy(spark: SparkSession, data_dir: str, *, run_day: date = DEF
         published_revenue(projected)
         .unionByName(actuals, allowMissingColumns=True)
         .groupBy("upload_date", "day_date", *SERIES)
-        .agg(F.sum("revenue").alias("forecast"), money_total(actual).alias("actual"))
+        .agg(F.sum("revenue").alias("forecast"), wide_money_total(actual).alias("actual"))
         .groupBy("upload_date", "vertical")
         .agg(
             F.count("*").alias("n_cases"),
             F.count_if(forecast.isNull()).alias("n_unforecast"),
-            money_total(forecast).alias("forecast_revenue"),
-            money_total(actual).alias("actual_revenue"),
-            money_total(F.abs(or_zero(forecast) - actual)).alias("abs_error"),
+            wide_money_total(forecast).alias("forecast_revenue"),
+            wide_money_total(actual).alias("actual_revenue"),
+            wide_money_total(F.abs(or_zero(forecast) - actual)).alias("abs_error"),
         )
         .withColumn("error_share", share_of(F.col("abs_error"), F.col("actual_revenue")))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.sinks.versioned import Draft, VersionedTable
-from monthcast.storage import cached
+from monthcast.storage import scratch_table
 
 
 def month_key() -> Column:
@@ -24,22 +24,29 @@ class MonthlyTable(VersionedTable):
         """Rebalance first: small months get one file each, and a large one is split over many tasks."""
         return super().stage(rows.withColumn("month", month_key()).hint("rebalance", "month").drop("month"))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], rank: int) -> list[str]:
-        """Replace the months that ``changes`` touch by ``combine`` of their stored rows. Returns those months.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], rank: int) -> list[str]:
+        """Replace the months that ``changes`` touch by ``combine(stored, changes)``. Returns those months.
 
         The stored rows are those of the ranks below ``rank``. A merge that is repeated after a stop therefore
         starts from the same rows and gives the same table, even if it adds amounts up.
         """
-        with cached(changes):
-            months = sorted(changes.agg(F.collect_set(month_key())).first()[0])
-            self.replace(combine(self.read(months, before=rank, schema=changes.schema)), months, rank)
+        with scratch_table(changes, "changes") as fresh:
+            months = sorted(fresh.agg(F.collect_set(month_key())).first()[0])
+            self.replace(combine(self.read(months, before=rank, schema=fresh.schema), fresh), months, rank)
         return months
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], rank: int) -> list[str]:
         """Insert rows, in place of any stored ones with the same keys."""
-        return self.merge(rows, lambda stored: rows.unionByName(stored.join(rows, list(keys), "left_anti")), rank)
+
+        def prefer_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
+
+        return self.merge(rows, prefer_fresh, rank)
 
     def accumulate(self, rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], rank: int) -> list[str]:
         """Fold rows into the stored ones. ``totals`` are aggregates that also apply to their own results."""
-        changes = rows.groupBy(*keys).agg(*totals)
-        return self.merge(changes, lambda stored: changes.unionByName(stored).groupBy(*keys).agg(*totals), rank)
+
+        def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return fresh.unionByName(stored).groupBy(*keys).agg(*totals)
+
+        return self.merge(rows.groupBy(*keys).agg(*totals), add, rank)

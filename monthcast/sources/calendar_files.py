@@ -8,6 +8,7 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthcast.functions.amounts import MISSING_AMOUNTS
 from monthcast.functions.dates import parse_us_date
@@ -19,6 +20,11 @@ from monthcast.sources.tables import CALENDAR_SCHEMA
 # The accepted file types and their separators.
 SEPARATORS = {".csv": ",", ".txt": "\t"}
 
+ENTRY_SCHEMA = (
+    "file_name string, line_no bigint, status string, "
+    "day_date date, day_comments string, softener double, magnifier double, line_text string"
+)
+
 _MODIFIER_SHAPE = r"\A([0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
@@ -117,5 +123,6 @@ def parse_calendar_lines(lines: DataFrame) -> DataFrame:
         .join(accepted_headers(lines), "file_name")
         .withColumn("fault", fault)
         .withColumns({name: F.when(F.col("fault").isNull(), value) for name, value in entry.items()})
-        .select("file_name", "line_no", status.alias("status"), *entry, "line_text")
+        .withColumn("status", status)
+        .to(T.StructType.fromDDL(ENTRY_SCHEMA))
     )

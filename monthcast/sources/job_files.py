@@ -5,6 +5,7 @@ import logging
 import posixpath
 from collections.abc import Mapping
 from datetime import date
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,16 @@ logger = logging.getLogger(__name__)
 SPEC_FIELDS = ("DIMENSIONS", "MEASURES", "DATE_COL_NAME", "TABLE")
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def _read_text(spark: SparkSession, path: str | Traversable) -> str:
+    """A file on Spark's storage, or one that ships with a package."""
+    if not isinstance(path, str):
+        return path.read_text(encoding="utf-8-sig")
     folder, name = posixpath.split(path)
     return Folder(spark, folder or ".").read_text(name).removeprefix("\ufeff")
 
 
 def run_sql_file(
-    spark: SparkSession, path: str, run_day: date, tables: Mapping[str, DataFrame] | None = None
+    spark: SparkSession, path: str | Traversable, run_day: date, tables: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Run the query in a file, with the run day bound to ``:run_day``.
 

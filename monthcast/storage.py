@@ -73,21 +73,24 @@ def write_report(spark: SparkSession, folder: str, name: str, figures: Mapping[s
     Folder(spark, folder).create_text(name, json.dumps(figures, indent=2, default=str))
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table on shared storage.
 
     Unlike a cache, the table outlives lost executors, and it tells the planner its true size.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions of one block. Lost partitions are recomputed."""
-    rows.persist()
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of one block. The folder that it made is removed afterwards."""
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
     try:
-        yield rows
+        yield _write_and_read(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder._fs.delete(folder._root, True)

@@ -113,8 +113,8 @@ def _money(rng: random.Random, low: int = 50, high: int = 150) -> Decimal:
 
 
 def _facts(rng: random.Random, anchor: date) -> list[dict]:
-    spans = [(date(2023, 10, 20), date(2023, 12, 3)), (date(2024, 2, 20), date(2024, 3, 12)), (date(2024, 7, 20), anchor)]
-    calendar = [day for span in spans for day in days(*span) if day != anchor - timedelta(2)]
+    spans = days(date(2023, 10, 20), date(2023, 12, 3)) + days(date(2024, 2, 20), date(2024, 3, 12))
+    calendar = [day for day in spans + days(date(2024, 7, 20), anchor) if day != anchor - timedelta(2)]
     rows = []
     for campaign in range(24):
         labels = {
@@ -168,10 +168,10 @@ def _feeds(rng: random.Random) -> list[tuple]:
     last_days = [date(2024, 2, 29), date(2024, 11, 1), date(2024, 11, 3), date(2024, 11, 13), date(2024, 10, 30)]
     rows = []
     for feed in range(30):
-        last = last_days[feed % len(last_days)]
+        last, verticals = last_days[feed % len(last_days)], ["a", "", None, "a", 'b,"c"\n'][: 1 + feed % 7]
         for day in days(last - timedelta(rng.choice([0, 4, 7, 31, 31, 31, 400])), last):
             text = rng.choice([day.isoformat(), f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"])
-            for vertical in ["a", "", None, "a", 'b,"c"\n'][: 1 + feed % 7] if day == last or rng.random() > 0.1 else []:
+            for vertical in verticals if day == last or rng.random() > 0.1 else []:
                 amounts = [rng.choice(odd_amounts) if feed % 3 and rng.random() < 0.1 else "25" for _ in MEASURES]
                 rows.append((feed, text, vertical, "web" if feed % 4 else None, *amounts))
     unreadable = [None, "", "Total", "2024-02-30", "2024-1-5", "2024-11-01 ", "2024-11-01T00:00", "0000-01-01"]

@@ -73,7 +73,8 @@ def test_smoothing_equals_the_recurrence(spark, any_data):
         _, alpha, gamma, level, season = next(fit for fit in fits if math.isclose(fit[0], min(fits)[0]))
         for day in days(date(2024, 11, 14), date(2024, 11, 30)):
             forecast = max(0, level + season[day.weekday()]) * modifiers.get(day, 1)
-            expected.append(dict(media_channel=channel, day_date=day, alpha=alpha, gamma=gamma, forecast_revenue=forecast))
+            fit = {"alpha": alpha, "gamma": gamma, "forecast_revenue": forecast}
+            expected.append({"media_channel": channel, "day_date": day} | fit)
     assert_same_rows(rows_of(smoothing_forecast(spark, any_data)), expected, tolerance=0.51e-4)
 
 
@@ -92,7 +93,8 @@ def test_level_shifts_equal_an_exact_search(spark, any_data):
         weekly, first = [Fraction(sum(revenue[start : start + 7])) for start in range(0, 364, 7)], YEAR[0]
         for weeks in split(weekly, scatter(weekly) / 10):
             last, mean = first + timedelta(7 * len(weeks) - 1), float(sum(weeks) / len(weeks))
-            expected.append(dict(media_channel=channel, first_day=first, last_day=last, n_weeks=len(weeks), weekly_revenue=mean))
+            stretch = {"first_day": first, "last_day": last, "n_weeks": len(weeks), "weekly_revenue": mean}
+            expected.append({"media_channel": channel} | stretch)
             first = last + timedelta(1)
     assert_same_rows(rows_of(level_shift_detection(spark, any_data)), expected)
 
@@ -173,7 +175,10 @@ def test_the_learned_forecast_beats_the_run_rate_on_held_out_days(spark, any_dat
     assert_same_rows(without(rows, "predicted"), defined_rows("held_out_campaign_days", any_data))
     assert all(0 <= row["predicted"] < math.inf for row in rows)
     if rows:
-        errors = {f"{name}_error": sum(abs(row[name] - float(row["actual"])) for row in rows) for name in ("predicted", "baseline")}
+        errors = {
+            f"{name}_error": sum(abs(row[name] - float(row["actual"])) for row in rows)
+            for name in ("predicted", "baseline")
+        }
         assert errors["predicted_error"] < errors["baseline_error"]
         assert json.loads((tmp_path / "errors.json").read_text()) == pytest.approx(errors)
 

@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, defined_rows, rows_of, stop_at_commi
 
 @pytest.mark.parametrize("after_it", [False, True])
 @pytest.mark.parametrize(
-    "job", [daily_table.daily_table_refresh, feeds.feed_gated_publish, feeds.reconcile_totals, publishing.snapshot_rollback]
+    "job",
+    [daily_table.daily_table_refresh, feeds.feed_gated_publish, feeds.reconcile_totals, publishing.snapshot_rollback],
 )
 def test_a_job_that_stops_at_its_second_commit_can_be_run_again(spark, sample, tmp_path, job, after_it):
     with stop_at_commit(1, after_it):
@@ -33,12 +34,13 @@ def test_a_backfill_resumes_without_rewriting_finished_dates(spark, sample, tmp_
 
 
 def test_a_second_delivery_replaces_only_its_own_feeds(spark, sample, tmp_path):
-    tables, target, later = Tables(spark, sample), SnapshotFolder(spark, f"{tmp_path}/target"), datetime(2024, 11, 14, 15)
+    tables, target = Tables(spark, sample), SnapshotFolder(spark, f"{tmp_path}/target")
     findings = feeds.publish_feeds(tables.feeds, tables.holidays, target, f"{tmp_path}/findings", DEFAULT_RUN_TS)
     again, broken = (row.feed_id for row in findings.where("verdict = 'PUBLISHED'").take(2))
     before = dict(target.read().groupBy("feed_id").count().collect())
 
-    delivered = tables.feeds.where(F.col("feed_id") == again).union(tables.feeds.where(F.col("feed_id") == broken).limit(1))
+    cut_short = tables.feeds.where(F.col("feed_id") == broken).limit(1)
+    delivered, later = tables.feeds.where(F.col("feed_id") == again).union(cut_short), datetime(2024, 11, 14, 15)
     feeds.publish_feeds(delivered, tables.holidays, target, f"{tmp_path}/findings", later)
     assert dict(target.read().groupBy("feed_id").count().collect()) == before
     assert {row.feed_id for row in target.read().collect() if row.updated_at == later} == {again}

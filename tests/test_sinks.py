@@ -126,7 +126,8 @@ def test_a_refused_insert_takes_the_delete_back_and_reaches_the_caller(spark):
 
 
 def test_rows_that_a_retried_task_stages_twice_are_not_published(spark, monkeypatch):
-    database, append, doubled = SnapshotDatabase(spark, embedded_database(spark), "snapshots"), SnapshotDatabase.append, []
+    database = SnapshotDatabase(spark, embedded_database(spark), "snapshots")
+    append, doubled = SnapshotDatabase.append, []
 
     def append_with_one_retry(self, rows, table=None):
         append(self, rows, table)

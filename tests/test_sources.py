@@ -10,12 +10,7 @@ from monthcast.operators.rollup import bind_date_column, bind_measures
 from monthcast.plans.calendars import calendar_file_load
 from monthcast.plans.feeds import feed_ingest
 from monthcast.sinks.versioned import VersionedTable
-from monthcast.sources.calendar_files import (
-    parse_calendar_lines,
-    read_calendar_file,
-    read_calendar_lines,
-    write_calendar_file,
-)
+from monthcast.sources.calendar_files import read_calendar_file, write_calendar_file
 from monthcast.sources.delimited import read_by_header, write_delimited
 from monthcast.sources.feeds import type_feed_rows
 from monthcast.sources.job_files import read_spec_file, run_sql_file
@@ -45,9 +40,9 @@ def test_an_unreadable_calendar_is_refused(spark, tmp_path, name, text, error):
         read_calendar_file(spark, f"{tmp_path}/{name}").collect()
 
 
-def test_handed_in_files_get_a_status_per_line(spark, tmp_path):
+def test_handed_in_files_get_a_status_per_line(spark, empty, tmp_path):
     (tmp_path / "faulty.csv").write_text("﻿" + "\r\n".join(CALENDAR_FILES["faulty.csv"]) + "\n", "utf-8")
-    entries = parse_calendar_lines(read_calendar_lines(spark, str(tmp_path))).orderBy("line_no").collect()
+    entries = calendar_file_load(spark, empty, calendar_dir=str(tmp_path)).orderBy("line_no").collect()
     statuses = ["DUPLICATE"] * 2 + ["BAD_MODIFIER", "OK", "OK"] + ["MALFORMED"] * 6 + ["BAD_DATE"]
     assert [entry.status for entry in entries] == statuses + ["BAD_MODIFIER"] * 7
     assert [entry.day_comments for entry in entries[:5]] == ['say "hello", twice', None, None, None, " spaces stay "]
@@ -69,15 +64,17 @@ def test_undated_feed_rows_are_quarantined_with_their_text(spark, awkward, tmp_p
 
 def test_any_text_survives_a_delimited_round_trip(spark, tmp_path):
     texts = [*CHANNELS, '"', '""', "\\", '\\"', "\t", "\r", "\r\n", "\x00", "a\x00b", "﻿", "\\N", "\x1a"]
-    rows = frame(spark, [(text, 0.1 + place / 3, text) for place, text in enumerate(texts)], "a string, x double, b string")
+    schema = "a string, x double, b string"
+    rows = frame(spark, [(text, 0.1 + place / 3, text) for place, text in enumerate(texts)], schema)
     write_delimited(rows, f"{tmp_path}/files")
-    assert_same_rows(rows_of(read_by_header(spark, f"{tmp_path}/files", "a string, x double, b string")), rows_of(rows), 0)
+    assert_same_rows(rows_of(read_by_header(spark, f"{tmp_path}/files", schema)), rows_of(rows), 0)
 
 
 def test_feed_columns_are_bound_by_name_in_any_case(spark):
     delivered = frame(spark, [("n/a", "-1.5", "3/1/2024")], "Cost string, SALES string, Booked string")
     typed = type_feed_rows(delivered, "BOOKED", ["sales", "COST"]).first()
-    assert (typed.day_date, typed.sales, typed.cost, typed.n_bad_amounts) == (date(2024, 3, 1), Decimal("-1.5"), None, 1)
+    assert (typed.day_date, typed.sales, typed.cost) == (date(2024, 3, 1), Decimal("-1.5"), None)
+    assert typed.n_bad_amounts == 1
     with pytest.raises(ValueError, match="margin"):
         type_feed_rows(delivered, "booked", ["margin"])
 
