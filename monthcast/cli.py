@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from monthcast.operators.completeness import DEFAULT_THRESHOLDS, Thresholds
 from monthcast.plans.daily_run import run_daily_job
 from monthcast.session import build_session
 from monthcast.sinks.database import DEFAULT_BATCH_SIZE, SnapshotDatabase
@@ -53,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
         help="Parquet table that the query reads as {NAME}; may be repeated",
     )
     run.add_argument("--report-dir", help="where the findings go")
+    run.add_argument("--warn-at", type=float, default=DEFAULT_THRESHOLDS.warn, help="shortfall that warns")
+    run.add_argument("--fail-at", type=float, default=DEFAULT_THRESHOLDS.fail, help="shortfall that blocks")
+    run.add_argument("--keep-anchor", action="store_true", help="do not scale the newest day if it is a holiday")
     target = run.add_mutually_exclusive_group()
     target.add_argument("--warehouse", help="folder in which the spec's table is kept as Parquet")
     target.add_argument("--jdbc-url", help="database that holds the spec's table")
@@ -85,6 +89,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         target=_target(spark, args, spec.target_table),
         tables={name: spark.read.parquet(path) for name, path in args.table},
         report_path=args.report_dir,
+        thresholds=Thresholds(args.warn_at, args.fail_at),
+        adjust_anchor=not args.keep_anchor,
     )
     outcome.findings.orderBy("check_name").show(outcome.findings.count(), truncate=False)
     return BLOCKED if outcome.blocked else 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import share_of, total
 from monthcast.operators.extract import REVENUE, clean_facts
-from monthcast.operators.frames import join_null_safe, stack
+from monthcast.operators.frames import join_null_safe, lookup_side, stack
 from monthcast.operators.holidays import with_holiday_factor
 from monthcast.operators.projection import schedule_between
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
@@ -50,6 +50,14 @@ def scenario_weights(holidays: DataFrame, anchors: list[date], days_left: int) -
     )
 
 
+def _positive_part(amount: Column) -> Column:
+    return F.greatest(amount, F.lit(0.0))
+
+
+def _ratio_or_one(part: Column, whole: Column) -> Column:
+    return F.coalesce(share_of(part, whole), F.lit(1.0))
+
+
 def leaf_draws(cases: DataFrame, n_scenarios: int) -> DataFrame:
     """Each leaf's month revenue in each scenario: what is booked, plus its projection times a past ratio.
 
@@ -57,28 +65,30 @@ def leaf_draws(cases: DataFrame, n_scenarios: int) -> DataFrame:
     did not have then follows its vertical. The leaves are then scaled to their vertical's ratio, which unlike
     theirs includes the campaigns that started or ended.
     """
-    scenario, projected, actual = F.col("scenario"), F.col("projected"), F.col("actual")
-    zero, one, vertical_ratio = F.lit(0.0), F.lit(1.0), F.col("vertical_ratio")
-    past, keys = cases.where(scenario > 0), ["vertical", "scenario"]
-    ratios = past.groupBy(*keys).agg(share_of(F.sum(actual), F.sum(projected)).alias("vertical_ratio"))
-    size_now, size_then = F.greatest("remaining", zero), F.greatest(projected, zero)
-    growth = F.greatest(size_now - size_then, zero)
-    own_ratio = F.coalesce(share_of(F.greatest(actual, zero) + growth * vertical_ratio, size_then + growth), one)
+    keys = ["vertical", "scenario"]
+    past = cases.where(F.col("scenario") > 0)
+    present = cases.where(F.col("scenario") == 0).withColumnsRenamed({"actual": "booked", "projected": "remaining"})
+    n_ratios = present.select("vertical").distinct().count() * n_scenarios
+    ratios = past.groupBy(*keys).agg(share_of(F.sum("actual"), F.sum("projected")).alias("vertical_ratio"))
+
+    size_now, size_then = _positive_part(F.col("remaining")), _positive_part(F.col("projected"))
+    growth = _positive_part(size_now - size_then)
+    own_ratio = _ratio_or_one(_positive_part(F.col("actual")) + growth * F.col("vertical_ratio"), size_then + growth)
     unscaled = (
-        cases.where(scenario == 0)
-        .select(*LEAF, actual.alias("booked"), projected.alias("remaining"))
-        .withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(n_scenarios))))
+        present.withColumn("scenario", F.explode(F.sequence(F.lit(1), F.lit(n_scenarios))))
         .transform(join_null_safe, past, [*LEAF, "scenario"], "left")
-        .join(ratios, keys, "left")
+        .join(lookup_side(ratios, n_ratios), keys, "left")
         .fillna(1.0, ["vertical_ratio"])
-        .select(*LEAF, "scenario", "booked", "remaining", vertical_ratio, (size_now * own_ratio).alias("ahead"))
-    )
-    scales = unscaled.groupBy(*keys).agg(
-        F.coalesce(share_of(F.sum(size_now * vertical_ratio), F.sum("ahead")), one).alias("scale")
+        .withColumn("ahead", size_now * own_ratio)
     )
-    draw = F.col("booked") + F.least("remaining", zero) + F.col("ahead") * F.col("scale")
-    return unscaled.join(scales, keys).select(
-        *LEAF, "scenario", "booked", (F.col("booked") + F.col("remaining")).alias("projected"), draw.alias("draw")
+    scale = _ratio_or_one(F.sum(size_now * F.col("vertical_ratio")), F.sum("ahead"))
+    scales = unscaled.groupBy(*keys).agg(scale.alias("scale"))
+
+    # A projection below zero is a copied refund, which no ratio applies to.
+    booked, remaining = F.col("booked"), F.col("remaining")
+    draw = booked + (remaining - size_now) + F.col("ahead") * F.col("scale")
+    return unscaled.join(lookup_side(scales, n_ratios), keys).select(
+        *LEAF, "scenario", booked, (booked + remaining).alias("projected"), draw.alias("draw")
     )
 
 

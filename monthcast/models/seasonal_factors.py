@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from monthcast.functions.dates import US_FORMAT, date_text, day_of_month_bit
 from monthcast.operators.extract import campaign_revenue
 from monthcast.operators.holidays import with_modifier
-from monthcast.periods import DEFAULT_RUN_DAY
+from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS
 from monthcast.sources.calendar_files import write_calendar_file
 from monthcast.sources.tables import Tables
 from monthcast.storage import materialize, new_folder, write_report
 
 logger = logging.getLogger(__name__)
 
-_MONTH_DAYS = 31
 _FACTOR_SCHEMA = pa.schema(
     [("factor_kind", pa.string()), ("factor_key", pa.string()), ("n_cells", pa.int64()), ("factor", pa.float64())]
 )
@@ -69,7 +68,7 @@ def _second_moments(patterns: DataFrame, months: list[date], day_factors: np.nda
         sums = {}
         for batch in batches:
             for month, rows in batch.groupby("month"):
-                shares = ((rows.present.to_numpy()[:, None] >> np.arange(_MONTH_DAYS)) & 1) * factors_of[month]
+                shares = ((rows.present.to_numpy()[:, None] >> np.arange(MAX_MONTH_DAYS)) & 1) * factors_of[month]
                 shares /= shares.sum(axis=1, keepdims=True)
                 sums[month] = sums.get(month, 0.0) + (shares.T * rows.revenue.to_numpy()) @ shares
         for month, moments in sums.items():
@@ -82,9 +81,21 @@ def _second_moments(patterns: DataFrame, months: list[date], day_factors: np.nda
         .agg(F.sum("col").alias("moment"))
         .toArrow()
     )
-    moments = np.zeros((len(months), _MONTH_DAYS * _MONTH_DAYS))
+    moments = np.zeros((len(months), MAX_MONTH_DAYS * MAX_MONTH_DAYS))
     moments[totals["month"].to_numpy(), totals["pos"].to_numpy()] = totals["moment"].to_numpy()
-    return moments.reshape(len(months), _MONTH_DAYS, _MONTH_DAYS)
+    return moments.reshape(len(months), MAX_MONTH_DAYS, MAX_MONTH_DAYS)
+
+
+def _newton_step(design: np.ndarray, moments: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, float]:
+    """The change to the factors' logarithms, and the largest relative gap between the sums before it."""
+    fitted = design * moments.sum(axis=2, keepdims=True)
+    gap = 1 - fitted.sum(axis=(0, 1)) / observed
+    curvature = np.einsum("mdi,mdj->ij", design, fitted - moments @ design) / observed[:, None]
+    # The levels absorb any common scale, so the system is singular; least squares picks one solution.
+    step = np.linalg.lstsq(curvature, gap, rcond=1e-10)[0]
+    # Damping by the step's spread makes every step an improvement, and fades out near the solution.
+    spread = max(np.ptp(design @ step), np.finfo(float).tiny)
+    return step * (np.log1p(spread) / spread), float(np.abs(gap).max())
 
 
 def _factor_keys(day: date, is_holiday: bool) -> list[tuple[str, str]]:
@@ -101,7 +112,7 @@ def fit_seasonal_factors(
     keys = sorted({key for day in days for key in _factor_keys(day.day_date, day.is_holiday)})
 
     # design[month, day of month, factor] is 1 where the factor applies to the day.
-    design = np.zeros((len(months), _MONTH_DAYS, len(keys)))
+    design = np.zeros((len(months), MAX_MONTH_DAYS, len(keys)))
     observed, n_cells = np.zeros(len(keys)), np.zeros(len(keys), dtype=np.int64)
     for day in days:
         applying = [keys.index(key) for key in _factor_keys(day.day_date, day.is_holiday)]
@@ -109,18 +120,13 @@ def fit_seasonal_factors(
         observed[applying] += day.revenue
         n_cells[applying] += day.n_cells
 
-    log_factors, mismatch, iterations = np.zeros(len(keys)), np.inf if keys else 0.0, 0
+    log_factors, iterations = np.zeros(len(keys)), 0
+    mismatch = np.inf if keys else 0.0
     while mismatch > tolerance and iterations < max_iterations:
         moments = _second_moments(patterns, months, np.exp(design @ log_factors))
-        fitted = design * moments.sum(axis=2, keepdims=True)
-        gap = observed - fitted.sum(axis=(0, 1))
-        curvature = np.einsum("mdi,mdj->ij", design, fitted - moments @ design)
-        # The levels absorb any common scale, so the system is singular; least squares picks one solution.
-        step = np.linalg.lstsq(curvature / observed[:, None], gap / observed, rcond=1e-10)[0]
-        # Damping by the step's spread makes every step an improvement, and fades out near the solution.
-        spread = max(np.ptp(design @ step), np.finfo(float).tiny)
-        log_factors += step * np.log1p(spread) / spread
-        mismatch, iterations = float(np.abs(gap / observed).max()), iterations + 1
+        step, mismatch = _newton_step(design, moments, observed)
+        log_factors += step
+        iterations += 1
 
     factors, is_weekday = np.exp(log_factors), np.array([kind == "weekday" for kind, _ in keys], dtype=bool)
     if keys:

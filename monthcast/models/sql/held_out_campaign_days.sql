@@ -7,6 +7,7 @@ WITH days AS (
     )) AS campaign_id
     FROM past_schedules WHERE anchor_day = DATE '2024-10-13' AND ahead > 0
 )
-SELECT d.campaign_id, d.day_date, coalesce(booked.revenue, 0) AS actual, coalesce(copied.revenue, 0) * factor AS baseline
+SELECT d.campaign_id, d.day_date, coalesce(booked.revenue, 0) AS actual,
+    coalesce(copied.revenue, 0) * factor AS baseline
 FROM days d LEFT JOIN campaign_days booked USING (campaign_id, day_date)
 LEFT JOIN campaign_days copied ON copied.campaign_id = d.campaign_id AND copied.day_date = source_day

@@ -30,6 +30,11 @@ def lookup_side(rows: DataFrame, n_rows: int | None) -> DataFrame:
     return rows.hint("broadcast" if n_rows is not None and n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
+def counted_lookup(rows: DataFrame) -> DataFrame:
+    """``lookup_side`` for rows that are cheap to count. It spares the large side a shuffle on a few hot keys."""
+    return lookup_side(rows, rows.count())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key is a value like any other."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from monthcast.functions.dates import period_end, source_day
 from monthcast.operators.frames import join_null_safe, lookup_side
 from monthcast.operators.holidays import scale_measures, with_holiday_factor
+from monthcast.operators.rollup import trailing_days
+from monthcast.periods import MAX_MONTH_DAYS, DayRange
 
 ACTUAL = "Actual"
 FORECAST = "Forecast"
@@ -73,7 +75,8 @@ def follow_schedule(
     sources = daily.withColumnRenamed("day_date", "source_day")
     if not by:
         return sources.join(F.broadcast(schedule), "source_day")
-    return join_null_safe(sources, lookup_side(schedule, n_inputs and 31 * n_inputs), [*by, "source_day"])
+    n_rows = None if n_inputs is None else n_inputs * MAX_MONTH_DAYS
+    return join_null_safe(sources, lookup_side(schedule, n_rows), [*by, "source_day"])
 
 
 def with_placeholders(projection: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def forecast_month(
     """The whole month of every series: actuals, then the last week repeated and adjusted for holidays.
 
     Rows are copied, never merged, and the measures come back as unrounded doubles. The holiday factors are
-    looked up once per scheduled day, not once per row.
+    looked up once per scheduled day, not once per row. ``n_inputs``, if known, is the number of ``by`` keys.
     """
     schedule = period_schedule(anchor_days(daily, by))
     factors = with_holiday_factor(schedule, holidays, adjust_anchor)
@@ -142,3 +145,16 @@ def source_weights(anchors: DataFrame, holidays: DataFrame) -> DataFrame:
         .groupBy("anchor_day", F.col("source_day").alias("day_date"))
         .agg(F.sum("holiday_factor").alias("weight"))
     )
+
+
+def with_month_weight(rows: DataFrame, holidays: DataFrame, run_day: date) -> tuple[DataFrame, date]:
+    """Add each row's ``weight`` in the projected month, null if it plays no part, and give the anchor.
+
+    Without an anchor there is no month to speak of, and no rows come back.
+    """
+    anchor = anchor_date(trailing_days(rows, run_day))
+    if anchor is None:
+        rows, anchor = rows.limit(0), run_day
+    weights = source_weights(DayRange(anchor, anchor).to_frame(rows.sparkSession, "anchor_day"), holidays)
+    # One row per day of the extract at most.
+    return rows.join(F.broadcast(trailing_days(weights, run_day)), "day_date", "left"), anchor

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 DEFAULT_RUN_TS = datetime(2024, 11, 14, 12)
 DEFAULT_RUN_DAY = DEFAULT_RUN_TS.date()
 
+MAX_MONTH_DAYS = 31
+
 # An extract reaches far enough back for any whole month and for four earlier days of one weekday.
 EXTRACT_DAYS = 32
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators.extract import REVENUE_AND_COST, SERIES, extract
+from monthcast.operators.frames import lookup_side
 from monthcast.operators.holidays import calendar_horizon, holiday_factor
 from monthcast.operators.projection import FORECAST, anchor_date, period_schedule
-from monthcast.periods import DEFAULT_RUN_DAY
+from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS
 from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.calendar_files import accepted_headers, file_separator, parse_calendar_lines, read_calendar_lines
 from monthcast.sources.tables import Tables
@@ -51,16 +52,16 @@ def judge_calendar_files(lines: DataFrame, run_day: date) -> DataFrame:
     )
 
 
-def scenario_schedules(entries: DataFrame, anchor: date | None) -> DataFrame:
-    """The month's schedule under each calendar file and under none, with each day's ``holiday_factor``."""
-    modifiers = materialize(
-        entries.where(F.col("day_date").isNotNull())
-        .groupBy(F.col("file_name").alias("scenario"), "day_date")
-        .agg(F.min("softener").alias("softener")),
-        "calendar-scenarios",
-    )
+def scenario_modifiers(entries: DataFrame) -> DataFrame:
+    """Each file as a ``scenario``, with the smallest ``softener`` of each day that it lists."""
+    dated = entries.where(F.col("day_date").isNotNull())
+    return dated.groupBy(F.col("file_name").alias("scenario"), "day_date").agg(F.min("softener").alias("softener"))
+
+
+def scenario_schedules(modifiers: DataFrame, anchor: date | None) -> DataFrame:
+    """The month's schedule under each scenario and under no calendar, with each day's ``holiday_factor``."""
     sources = modifiers.toDF("scenario", "mapped_from", "source_softener")
-    no_calendar = entries.sparkSession.range(1, numPartitions=1).select(F.lit(NO_CALENDAR))
+    no_calendar = modifiers.sparkSession.range(1, numPartitions=1).select(F.lit(NO_CALENDAR))
     scenarios = modifiers.select("scenario").distinct().union(no_calendar)
     softener, source_softener = F.col("softener"), F.col("source_softener")
     return (
@@ -103,13 +104,15 @@ def calendar_scenarios(
     """Show where each series' month lands under every handed-in calendar, and under none."""
     tables = Tables(spark, data_dir)
     daily = extract(tables.facts, run_day, REVENUE_AND_COST)
+    modifiers = materialize(scenario_modifiers(parse_calendar_lines(handed_in(tables, calendar_dir))), "scenarios")
+    n_scenarios = modifiers.select("scenario").distinct().count() + 1
     weights = (
-        scenario_schedules(parse_calendar_lines(handed_in(tables, calendar_dir)), anchor_date(daily))
+        scenario_schedules(modifiers, anchor_date(daily))
         .groupBy("scenario", F.col("source_day").alias("day_date"))
         .agg(F.sum("holiday_factor").alias("weight"), F.count_if("is_adjusted").alias("n_adjusted"))
     )
     return (
-        daily.join(weights, "day_date")
+        daily.join(lookup_side(weights, n_scenarios * MAX_MONTH_DAYS), "day_date")
         .groupBy("scenario", *SERIES)
         .agg(
             *(F.sum(F.col(name) * F.col("weight")).alias(f"month_{name}") for name in REVENUE_AND_COST),

@@ -49,7 +49,7 @@ def bind_input(rows: DataFrame, spec: JobSpec) -> DataFrame:
     rows = lower_case_columns(rows)
     named = (spec.date_column, *spec.dimensions, *spec.measures)
     rows = rows.withColumns({name: F.lit(None).cast("string") for name in named if name not in rows.columns})
-    bound = bind_measures(bind_date_column(rows, spec.date_column), spec.measures)
+    bound = bind_measures(bind_date_column(rows, spec.date_column, spec.date_format), spec.measures)
     return bound.select("day_date", *spec.dimensions, *spec.measures)
 
 
@@ -108,6 +108,8 @@ def run_daily_job(
     target: SnapshotTarget | None = None,
     tables: Mapping[str, DataFrame] | None = None,
     report_path: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    adjust_anchor: bool = True,
 ) -> RunOutcome:
     """One run of the daily job from its files. With ``publish`` off, only the findings are written."""
     required = dict(spec=spec, sql_file=sql_file, calendar_file=calendar_file, publish=publish, run_ts=run_ts)
@@ -115,10 +117,16 @@ def run_daily_job(
         required["target"] = target
     if missing := [name for name, value in required.items() if value is None or value == ""]:
         raise ValueError(f"the daily job needs {', '.join(missing)}")
-    calendar = read_calendar_file(spark, calendar_file)
-    rows = run_sql_file(spark, sql_file, run_ts.date(), tables)
-    report_path = report_path or new_folder(spark, "findings")
-    return check_and_publish(rows, calendar, spec, run_ts, report_path, target if publish else None)
+    return check_and_publish(
+        run_sql_file(spark, sql_file, run_ts.date(), tables),
+        read_calendar_file(spark, calendar_file),
+        spec,
+        run_ts,
+        report_path or new_folder(spark, "findings"),
+        target if publish else None,
+        thresholds=thresholds,
+        adjust_anchor=adjust_anchor,
+    )
 
 
 def revenue_extract(tables: Tables, run_day: date) -> DataFrame:

@@ -3,6 +3,7 @@
 WITH labelled AS (
     SELECT
         * EXCEPT (vertical, media_channel),
+        -- Second spellings of verticals, and the label that each stands for.
         CASE vertical
             WHEN 'Auto Insurance' THEN 'Insurance, Auto'
             WHEN 'Home Insurance' THEN 'Insurance, Home'

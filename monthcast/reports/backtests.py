@@ -10,11 +10,11 @@ from monthcast.functions.dates import month_position, source_day, whole_weeks
 from monthcast.operators.extract import REVENUE, SERIES, channel_revenue, clean_facts, history
 from monthcast.operators.holidays import with_magnifier, with_softener
 from monthcast.operators.projection import source_weights
-from monthcast.periods import DEFAULT_RUN_DAY, DayRange
+from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS, DayRange
 from monthcast.sources.tables import Tables
 
 # A month's projections draw on its own days and on the six before it.
-_MONTH_SLOTS = 6 + 31
+_MONTH_SLOTS = 6 + MAX_MONTH_DAYS
 
 
 def _with_source_week(anchors: DayRange) -> DayRange:

@@ -24,6 +24,7 @@ from monthcast.operators.projection import (
     forecast_month,
     record_type,
     source_weights,
+    with_month_weight,
 )
 from monthcast.operators.rollup import trailing_days
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
@@ -66,19 +67,6 @@ def cumulative_month_curve(spark: SparkSession, data_dir: str, *, run_day: date
     )
 
 
-def with_month_weight(rows: DataFrame, holidays: DataFrame, run_day: date) -> tuple[DataFrame, date]:
-    """Add each fact's ``weight`` in the projected month, null if it plays no part, and give the anchor.
-
-    Without an anchor there is no month to speak of, and no rows come back.
-    """
-    anchor = anchor_date(trailing_days(rows, run_day))
-    if anchor is None:
-        rows, anchor = rows.limit(0), run_day
-    weights = source_weights(DayRange(anchor, anchor).to_frame(rows.sparkSession, "anchor_day"), holidays)
-    # One row per day of the extract at most.
-    return rows.join(F.broadcast(trailing_days(weights, run_day)), "day_date", "left"), anchor
-
-
 def period_comparison(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each series' projected revenue beside the previous month and the same month a year earlier."""
     tables = Tables(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.amounts import add_up, or_zero, share_of, to_money, total, wide_money_total
 from monthcast.functions.dates import month_position, source_day
 from monthcast.operators.extract import REVENUE, REVENUE_MEASURES, SERIES, history
-from monthcast.operators.frames import join_null_safe
+from monthcast.operators.frames import counted_lookup, join_null_safe, lookup_side
 from monthcast.operators.projection import ACTUAL, FORECAST
 from monthcast.periods import DEFAULT_RUN_DAY
 from monthcast.sources.tables import Tables
@@ -59,7 +59,7 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     was_actual, is_actual = (F.col("day_date") <= F.col(anchor) for anchor in ("previous_anchor", "current_anchor"))
     return (
         published_revenue(snapshots)
-        .join(sides, ["month_start", "upload_date"])
+        .join(counted_lookup(sides), ["month_start", "upload_date"])
         .groupBy("month_start", "current_upload", "previous_upload", *SERIES)
         .agg(
             wide_money_total(F.when(~is_current, revenue)).alias("previous_total"),
@@ -79,11 +79,12 @@ def snapshot_accuracy(spark: SparkSession, data_dir: str, *, run_day: date = DEF
     """
     tables = Tables(spark, data_dir)
     projected = tables.snapshots.where((F.col("record_type") == FORECAST) & (F.col("day_date") < run_day))
-    first_day = F.lit(projected.agg(F.min("day_date")).first()[0]).cast("date")
+    scored_days = projected.select("upload_date", "day_date").distinct()
+    n_scored, first_day = scored_days.agg(F.count("*"), F.min("day_date")).first()
     actuals = (
         history(tables.facts, run_day, REVENUE)
         .where(F.col("day_date") >= first_day)
-        .join(projected.select("upload_date", "day_date").distinct(), "day_date")
+        .join(lookup_side(scored_days, n_scored), "day_date")
         .withColumnRenamed("revenue", "actual")
     )
     forecast, actual = F.col("forecast"), F.col("actual")

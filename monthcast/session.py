@@ -13,13 +13,17 @@ Result = TypeVar("Result")
 MAX_JOBS_AT_ONCE = 8
 
 SETTINGS = {
-    # Joins on keys that grow with the data carry no hint; measured sizes decide, and hot keys are split.
+    # Shuffled joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles more than the default 100 classes, which a stream would compile again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream and session would otherwise get a class loader, and a copy of those classes, of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -14,8 +14,8 @@ from monthcast.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-# The header of a spec file.
-SPEC_FIELDS = ("DIMENSIONS", "MEASURES", "DATE_COL_NAME", "TABLE")
+# The header of a spec file. The last field is optional.
+SPEC_FIELDS = ("DIMENSIONS", "MEASURES", "DATE_COL_NAME", "TABLE", "DATE_FORMAT")
 
 
 def _read_text(spark: SparkSession, path: str | Traversable) -> str:

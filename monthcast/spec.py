@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 
 def _names(text: str | None) -> tuple[str, ...]:
@@ -12,21 +12,30 @@ def _names(text: str | None) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class JobSpec:
-    """Column names are in lower case, and match the input's in any case."""
+    """Column names are in lower case, and match the input's in any case.
+
+    ``date_format`` is needed only for text dates that are written neither ``yyyy-MM-dd`` nor ``M/d/yyyy``.
+    """
 
     dimensions: tuple[str, ...]
     measures: tuple[str, ...]
     date_column: str
     target_table: str
+    date_format: str | None = None
 
     def __post_init__(self) -> None:
-        empty = [field.name for field in fields(self) if not getattr(self, field.name)]
-        if empty:
+        required = ("dimensions", "measures", "date_column", "target_table")
+        if empty := [name for name in required if not getattr(self, name)]:
             raise ValueError(f"the job spec names no {', '.join(empty)}")
 
     @classmethod
     def from_text(
-        cls, dimensions: str | None, measures: str | None, date_column: str | None, target_table: str | None
+        cls,
+        dimensions: str | None,
+        measures: str | None,
+        date_column: str | None,
+        target_table: str | None,
+        date_format: str | None = None,
     ) -> JobSpec:
         """Build a spec from hand-written fields. Lists split at commas, and a repeated name counts once."""
         return cls(
@@ -34,4 +43,5 @@ class JobSpec:
             _names(measures),
             (date_column or "").strip(" ").lower(),
             (target_table or "").strip(" "),
+            date_format or None,
         )

@@ -21,6 +21,16 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[str]:
+        """The path of a folder under a new random name, which is removed when the block ends."""
+        folder = cls(spark, new_folder(spark, purpose))
+        try:
+            yield folder.path
+        finally:
+            folder._fs.delete(folder._root, True)
+
     def names(self) -> list[str]:
         """The names in the folder, without those that Spark takes as hidden; none if there is no folder."""
         if not self._fs.isDirectory(self._root):
@@ -88,9 +98,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of one block. The folder that it made is removed afterwards."""
-    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder._fs.delete(folder._root, True)
+    """``materialize`` for the length of one block."""
+    with Folder.scratch(rows.sparkSession, purpose) as path:
+        yield _write_and_read(rows, path)

@@ -1,12 +1,12 @@
 """Take in each fact once, and set aside those that no extract can use."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import MONEY
 from monthcast.functions.dates import load_deadline
-from monthcast.operators.extract import REVENUE, clean_facts
-from monthcast.operators.frames import lookup_side
+from monthcast.operators.extract import REVENUE, clean_facts, first_deliveries
+from monthcast.operators.frames import counted_lookup
 from monthcast.periods import EXTRACT_DAYS
 from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.tables import Tables
@@ -28,12 +28,6 @@ def arrival() -> Column:
     )
 
 
-def first_deliveries(facts: DataFrame) -> DataFrame:
-    """One row of each fact's earliest delivery. Every task drops its own repeats before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("fact_id").orderBy("loaded_at"))
-    return facts.withColumn("place", place).where(F.col("place") == 1).drop("place")
-
-
 class FactIntake:
     """Each batch adds an ``accepted`` and a ``quarantine`` partition under one commit, and rewrites nothing.
 
@@ -70,7 +64,7 @@ class FactIntake:
         """The ``accepted`` or the ``quarantine`` facts with all their columns and ``arrival``; by default both."""
         displaced = self.table.read().select("fact_id", F.col("replaces").alias("loaded_at")).dropna()
         rows = self.table.read([name for name in self.table.partitions() if name.startswith(kind)])
-        standing = rows.join(lookup_side(displaced, displaced.count()), ["fact_id", "loaded_at"], "left_anti")
+        standing = rows.join(counted_lookup(displaced), ["fact_id", "loaded_at"], "left_anti")
         return standing.drop("replaces", "batch_id")
 
 

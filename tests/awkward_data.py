@@ -19,8 +19,8 @@ CHANNELS = [
     " padded ",
     'a,"quoted"\\ name',
     "two\nlines\r\nand\ra return",
-    "#café \U0001f4b0",
-    "#café \U0001f4b0",
+    "#caf\u00e9 \U0001f4b0",
+    "#cafe\u0301 \U0001f4b0",
     "long " * 1000,
 ]
 VERTICALS = [
@@ -30,7 +30,7 @@ VERTICALS = [
     "Life Insurance ",
     'Pet "Plus" Insurance',
     "auto insurance",
-    "İnsurance",
+    "\u0130nsurance",
     "Home Loans",
     "",
     None,
@@ -164,7 +164,7 @@ def _snapshots(rng: random.Random) -> list[tuple]:
 
 
 def _feeds(rng: random.Random) -> list[tuple]:
-    odd_amounts = [None, "", "NaN", "n/a", "1,204.50", " 5", "5\n", "1.234", "1.", "+1", "٥", "12345678901", "-0"]
+    odd_amounts = [None, "", "NaN", "n/a", "1,204.50", " 5", "5\n", "1.234", "1.", "+1", "\u0665", "12345678901", "-0"]
     last_days = [date(2024, 2, 29), date(2024, 11, 1), date(2024, 11, 3), date(2024, 11, 13), date(2024, 10, 30)]
     rows = []
     for feed in range(30):

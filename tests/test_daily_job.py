@@ -1,5 +1,6 @@
 """The daily job from its files and from the command line."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -56,6 +57,12 @@ def test_every_error_is_reported_and_stops_the_write(spark, tmp_path, inputs, er
     assert raised == dict.fromkeys(errors, "ERROR")
 
 
+def test_a_spec_can_name_the_format_of_its_dates(spark, tmp_path):
+    sales = [(day.replace("-", ""), *rest) for day, *rest in SALES]
+    outcome, raised = run(spark, tmp_path, sales, spec=replace(SPEC, date_format="yyyyMMdd"))
+    assert outcome.published and not raised
+
+
 def test_missing_arguments_are_refused(spark):
     with pytest.raises(ValueError, match="sql_file, run_ts, target"):
         run_daily_job(spark, spec=SPEC, sql_file="", calendar_file="holidays.csv", publish=True, run_ts=None)

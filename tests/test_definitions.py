@@ -11,6 +11,7 @@ from monthcast.reports import (
     arrivals,
     backtests,
     campaigns,
+    corrections,
     fact_quality,
     gate,
     holiday_effects,
@@ -71,6 +72,8 @@ JOBS = [
     campaigns.source_week_outliers,
     arrivals.load_completion_curve,
     arrivals.late_revenue_nowcast,
+    corrections.repeated_delivery_impact,
+    corrections.late_fact_correction,
     snapshots.snapshot_latest_view,
     snapshots.snapshot_revisions,
     snapshots.snapshot_accuracy,

@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast.operators.extract import first_deliveries
 from monthcast.operators.holidays import holidays_of
 from monthcast.operators.projection import forecast_month
 from monthcast.plans import daily_run, feeds, projections
 from monthcast.reports import arrivals, backtests, campaigns, fact_quality, gate, outlook, snapshots
 from monthcast.sources.tables import Tables
 from monthcast.storage import scratch_table
-from monthcast.streaming.intake import first_deliveries
 from tests.support import jobs_of
 
 

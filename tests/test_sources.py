@@ -41,7 +41,7 @@ def test_an_unreadable_calendar_is_refused(spark, tmp_path, name, text, error):
 
 
 def test_handed_in_files_get_a_status_per_line(spark, empty, tmp_path):
-    (tmp_path / "faulty.csv").write_text("﻿" + "\r\n".join(CALENDAR_FILES["faulty.csv"]) + "\n", "utf-8")
+    (tmp_path / "faulty.csv").write_text("\ufeff" + "\r\n".join(CALENDAR_FILES["faulty.csv"]) + "\n", "utf-8")
     entries = calendar_file_load(spark, empty, calendar_dir=str(tmp_path)).orderBy("line_no").collect()
     statuses = ["DUPLICATE"] * 2 + ["BAD_MODIFIER", "OK", "OK"] + ["MALFORMED"] * 6 + ["BAD_DATE"]
     assert [entry.status for entry in entries] == statuses + ["BAD_MODIFIER"] * 7
@@ -63,7 +63,7 @@ def test_undated_feed_rows_are_quarantined_with_their_text(spark, awkward, tmp_p
 
 
 def test_any_text_survives_a_delimited_round_trip(spark, tmp_path):
-    texts = [*CHANNELS, '"', '""', "\\", '\\"', "\t", "\r", "\r\n", "\x00", "a\x00b", "﻿", "\\N", "\x1a"]
+    texts = [*CHANNELS, '"', '""', "\\", '\\"', "\t", "\r", "\r\n", "\x00", "a\x00b", "\ufeff", "\\N", "\x1a"]
     schema = "a string, x double, b string"
     rows = frame(spark, [(text, 0.1 + place / 3, text) for place, text in enumerate(texts)], schema)
     write_delimited(rows, f"{tmp_path}/files")
