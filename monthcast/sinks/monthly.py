@@ -1,6 +1,6 @@
 """Tables of daily rows that take changes by rewriting only the months in which they fall."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,13 @@ def month_key() -> Column:
     return F.trunc("day_date", "month").cast("string")
 
 
+def shift_months(keys: Iterable[str], months_later: int) -> set[str]:
+    """The keys of earlier or later months. A stray fact of the year 9999 rules out Python's dates here."""
+    parts = (key.rsplit("-", 2) for key in keys)
+    shifted = (divmod(int(year) * 12 + int(month) - 1 + months_later, 12) for year, month, _ in parts)
+    return {f"{year:04d}-{month + 1:02d}-01" for year, month in shifted}
+
+
 class MonthlyTable(VersionedTable):
     """A versioned table with one partition per month of ``day_date``."""
 

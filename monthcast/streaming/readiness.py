@@ -1,8 +1,5 @@
 """When each vertical's day was loaded far enough to pass the gate without a warning."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +7,7 @@ from monthcast.functions.amounts import comparable, from_cents, or_zero, to_cent
 from monthcast.operators.completeness import DEFAULT_THRESHOLDS
 from monthcast.operators.extract import REVENUE, covered_facts
 from monthcast.operators.holidays import with_magnifier, with_softener
-from monthcast.periods import month_start
-from monthcast.sinks.monthly import MonthlyTable, month_key
+from monthcast.sinks.monthly import MonthlyTable, month_key, shift_months
 from monthcast.sources.tables import Tables
 from monthcast.storage import new_folder
 from monthcast.streaming.runner import replay_facts
@@ -69,10 +65,6 @@ def day_readiness(loads: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def _shifted(months: Iterable[str], months_later: int) -> set[str]:
-    return {month_start(date.fromisoformat(month), months_later).isoformat() for month in months}
-
-
 class DayReadiness:
     """Keeps the revenue of every load, and from it the readiness of the days that a batch can change."""
 
@@ -88,8 +80,8 @@ class DayReadiness:
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         touched = self.loads.accumulate(rows, [*KEYS, "loaded_at"], [F.sum("cents").alias("cents")], batch_id)
         # A fact also moves what is expected a week later, and a week can reach across the end of a month.
-        changed = set(touched) | _shifted(touched, 1)
-        rows = day_readiness(self.loads.read(changed | _shifted(changed, -1)), self.holidays)
+        changed = set(touched) | shift_months(touched, 1)
+        rows = day_readiness(self.loads.read(changed | shift_months(changed, -1)), self.holidays)
         self.readiness.replace(rows.where(month_key().isin(sorted(changed))), changed, batch_id)
 
     def read(self) -> DataFrame:

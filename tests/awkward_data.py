@@ -135,6 +135,9 @@ def _facts(rng: random.Random, anchor: date) -> list[dict]:
         rows += [row] * rng.randrange(3) + [again] * (rng.randrange(3) if again["loaded_at"] < DEFAULT_RUN_TS else 0)
     undated_and_ahead = [None, date(2024, 11, 14), date(2024, 11, 20)]
     rows += [fact(day, media_channel="only odd days", loaded_at=DEFAULT_RUN_TS) for day in undated_and_ahead]
+    largest = dict.fromkeys(AMOUNT_COLUMNS, Decimal("9999999999.99")) | {"loaded_at": DEFAULT_RUN_TS}
+    rows.append(fact(None, created_day=date.min, fact_id=-(2**63), campaign_id=-(2**63), **largest))
+    rows.append(fact(None, created_day=date.max, fact_id=2**63 - 1, campaign_id=2**63 - 1, **largest))
     rng.shuffle(rows)
     return rows
 
@@ -153,7 +156,7 @@ def _snapshots(rng: random.Random) -> list[tuple]:
                 amounts = [round(rng.uniform(-10, 100), 2) + 0.001 for _ in MEASURES]
                 rows.append((written.date(), written, *figures, *amounts))
                 if day_of_month in (8, 14) and rng.random() < 0.3:
-                    amounts[1] = rng.choice([amounts[1], math.nan, math.inf, 1.0])
+                    amounts[1] = rng.choice([amounts[1], math.nan, math.inf, 1e18])
                     rows += [(written.date(), written + timedelta(hours=rng.randrange(2)), *figures, *amounts)] * 2
     no_actuals, edited = datetime(2024, 11, 7), datetime(2024, 11, 13, 6)
     return rows + [
