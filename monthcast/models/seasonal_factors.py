@@ -23,6 +23,7 @@ from monthcast.functions.dates import US_FORMAT, date_text, day_of_month_bit
 from monthcast.operators.extract import campaign_revenue
 from monthcast.operators.holidays import with_modifier
 from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS
+from monthcast.sinks.versioned import publish_table
 from monthcast.sources.calendar_files import write_calendar_file
 from monthcast.sources.tables import Tables
 from monthcast.storage import materialize, new_folder, write_report
@@ -132,7 +133,8 @@ def fit_seasonal_factors(
     if keys:
         factors[is_weekday] /= factors[is_weekday].mean()
     table = pa.table([[kind for kind, _ in keys], [key for _, key in keys], n_cells, factors], schema=_FACTOR_SCHEMA)
-    return SeasonalFit(cells.sparkSession.createDataFrame(table), mismatch <= tolerance, iterations, mismatch)
+    fitted = cells.sparkSession.createDataFrame(table).coalesce(1)
+    return SeasonalFit(fitted, mismatch <= tolerance, iterations, mismatch)
 
 
 def proposed_calendar(factors: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def proposed_calendar(factors: DataFrame) -> DataFrame:
 def seasonal_factor_fit(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the factors on the whole history, and write ``proposed_calendar.csv`` and ``convergence.json``."""
+    """Fit the ``factors`` on the whole history, and write ``proposed_calendar.csv`` and ``convergence.json``."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "seasonal-factors")
     cells = campaign_revenue(tables.facts).where((F.col("day_date") < run_day) & (F.col("revenue") > 0))
     fit = fit_seasonal_factors(cells, tables.holidays)
@@ -155,5 +157,5 @@ def seasonal_factor_fit(
         logger.warning("the seasonal fit stopped after %d iterations with sums off by %g", fit.iterations, fit.mismatch)
     report = {"converged": fit.converged, "iterations": fit.iterations, "mismatch": fit.mismatch}
     write_report(spark, output_dir, "convergence.json", report)
-    write_calendar_file(proposed_calendar(fit.factors).coalesce(1), f"{output_dir}/proposed_calendar.csv")
-    return fit.factors
+    write_calendar_file(proposed_calendar(fit.factors), f"{output_dir}/proposed_calendar.csv")
+    return publish_table(fit.factors, f"{output_dir}/factors")
