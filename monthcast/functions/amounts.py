@@ -86,9 +86,9 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT_SHAPE), text.try_cast("decimal(12,2)"))
 
 
-def totals_by_slot(amount: Column, slot: Column, slots: Iterable[int]) -> Column:
+def totals_by_slot(amount: str, slot: str, slots: Iterable[int]) -> Column:
     """An aggregate: an array with the sum in each of a few slots, null where a slot has no rows."""
-    return F.array(*(F.sum(F.when(slot == place, amount)) for place in slots))
+    return F.array(*(F.expr(f"sum(`{amount}`) FILTER (WHERE `{slot}` = {place})") for place in slots))
 
 
 def array_median(values: Column) -> Column:

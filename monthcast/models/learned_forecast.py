@@ -35,8 +35,8 @@ def weekday_features(rows: DataFrame) -> DataFrame:
 
     Only days up to the anchor enter a feature. Later days, if there are any, are listed in ``outcomes``.
     """
-    age, revenue, usual = F.datediff("anchor_day", "day_date"), F.col("revenue"), F.col("usual")
-    weeks_back, weeks = F.col("weeks_back"), F.col("weeks")
+    age = F.datediff("anchor_day", "day_date")
+    weeks, usual = F.col("weeks"), F.col("usual")
     campaign = Window.partitionBy("campaign_id", "anchor_day")
     level = F.coalesce(F.median(share_of(weeks[0], usual)).over(campaign), F.lit(1.0))
     presence = F.sum(F.size(F.array_compact(F.slice(weeks, 1, 2)))).over(campaign) / 14
@@ -45,8 +45,8 @@ def weekday_features(rows: DataFrame) -> DataFrame:
         rows.withColumn("weeks_back", whole_weeks("anchor_day", "day_date"))
         .groupBy("campaign_id", "anchor_day", source_day("day_date", "anchor_day").alias("source_day"))
         .agg(
-            totals_by_slot(revenue, weeks_back, range(HISTORY_DAYS // 7)).alias("weeks"),
-            totals_by_slot(revenue, weeks_back, range(-TRAINING_WEEKS_AHEAD, 0)).alias("outcomes"),
+            totals_by_slot("revenue", "weeks_back", range(HISTORY_DAYS // 7)).alias("weeks"),
+            totals_by_slot("revenue", "weeks_back", range(-TRAINING_WEEKS_AHEAD, 0)).alias("outcomes"),
             F.min(F.when(age >= 0, age)).alias("youngest"),
         )
         .withColumn("usual", or_zero(array_median(F.array_compact(weeks))))

@@ -1,72 +1,93 @@
 """How well the projection would have done, from the days of the last twelve whole months."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import comparable, from_cents, money_total, or_zero, share_of, to_cents, total
+from monthcast.functions.amounts import (
+    add_up,
+    comparable,
+    from_cents,
+    money_total,
+    or_zero,
+    share_of,
+    to_cents,
+    total,
+    totals_by_slot,
+)
 from monthcast.functions.dates import month_position, source_day, whole_weeks
-from monthcast.operators.extract import REVENUE, SERIES, channel_revenue, clean_facts, history
-from monthcast.operators.holidays import with_magnifier, with_softener
-from monthcast.operators.projection import source_weights
+from monthcast.operators.extract import REVENUE, SERIES, channel_revenue, clean_facts, covered_facts
+from monthcast.operators.holidays import with_holiday_factor
+from monthcast.operators.projection import future_dates, source_weights
 from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS, DayRange
 from monthcast.sources.tables import Tables
 
-# A month's projections draw on its own days and on the six before it.
-_MONTH_SLOTS = 6 + MAX_MONTH_DAYS
+# The source week of a month's first day reaches this far into the month before.
+_LEAD_DAYS = 6
 
 
-def _with_source_week(anchors: DayRange) -> DayRange:
-    return DayRange(anchors.first - timedelta(6), anchors.last)
+def _slot(day: str) -> Column:
+    return F.datediff(day, "month") + _LEAD_DAYS
 
 
-def backtest(daily: DataFrame, holidays: DataFrame, anchors: DayRange) -> DataFrame:
-    """Each series' ``projected`` month revenue from every anchor in some whole months, beside the ``actual``.
+def month_vectors(rows: DataFrame, keys: Sequence[str], months: DayRange) -> DataFrame:
+    """Per key and ``month``, the revenue in ``cents`` of every day that a projection of that month can draw on.
 
-    A series-month is a vector of up to 37 daily figures, and an anchor is a vector of 37 weights. Their dot
-    product is the projection, so no projected day is ever built.
+    The array starts six days before the month, and is null for a day without facts. With it, all of a month's
+    anchors can be replayed within one row, and the facts are shuffled once.
     """
-    month, revenue = F.col("month"), F.col("revenue")
-    slot = (F.datediff("day_date", month) + 6).alias("slot")
-    months = F.array_distinct(F.array(F.trunc("day_date", "month"), F.trunc(F.date_add("day_date", 6), "month")))
-    series_months = (
-        daily.where(_with_source_week(anchors).contains("day_date"))
-        .withColumn("month", F.explode(months))
-        .groupBy(*SERIES, "month")
+    served = F.array_distinct(F.array(*(F.trunc(F.date_add("day_date", days), "month") for days in (0, _LEAD_DAYS))))
+    return (
+        rows.where(DayRange(months.first - timedelta(_LEAD_DAYS), months.last).contains("day_date"))
+        .select(*keys, "day_date", to_cents("revenue").alias("cents"))
+        .withColumn("month", F.explode(served))
+        .withColumn("slot", _slot("day_date"))
+        .groupBy(*keys, "month")
         .agg(
-            F.collect_list(F.struct(slot, revenue.cast("double").alias("revenue"))).alias("days"),
-            money_total(F.when(F.col("day_date") >= month, revenue)).alias("actual"),
+            totals_by_slot("cents", "slot", range(_LEAD_DAYS + MAX_MONTH_DAYS)).alias("cents"),
             F.max("day_date").alias("last_seen"),
         )
     )
-    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, "weight")))
-    slots = F.sequence(F.lit(0), F.lit(_MONTH_SLOTS - 1))
+
+
+def backtest(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataFrame:
+    """Each series' ``projected`` month revenue from every day of some whole months, beside the ``actual``.
+
+    A projection is what was booked before the source week plus a weighted sum of that week, so no projected day
+    is ever built.
+    """
     # One row per anchor.
-    weights = (
-        source_weights(anchors.to_frame(daily.sparkSession, "anchor_day"), holidays)
-        .withColumn("month", F.trunc("anchor_day", "month"))
-        .groupBy("anchor_day", "month")
-        .agg(F.transform(slots, lambda place: or_zero(F.try_element_at(by_slot, place))).alias("weights"))
+    anchors = (
+        source_weights(months.to_frame(rows.sparkSession, "anchor_day"), holidays)
+        .withColumn("age", F.datediff("anchor_day", "day_date"))
+        .groupBy("anchor_day", F.trunc("anchor_day", "month").alias("month"))
+        .agg(totals_by_slot("weight", "age", range(7)).alias("weights"))
+        .withColumns({"slot": _slot("anchor_day"), **month_position("anchor_day")})
     )
-    projected = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + day.revenue * F.col("weights")[day.slot])
+    # running[n] is the revenue of the month's first n days.
+    running = F.aggregate(
+        F.slice("cents", _LEAD_DAYS + 1, MAX_MONTH_DAYS),
+        F.lit([0]).cast("array<bigint>"),
+        lambda so_far, cents: F.array_append(so_far, F.element_at(so_far, -1) + or_zero(cents)),
+    )
+    before_week = F.col("running")[F.greatest(F.col("days_elapsed") - 7, F.lit(0))]
+    week = add_up(F.col("cents")[F.col("slot") - age] * F.col("weights")[age] for age in range(7))
     return (
-        series_months.join(F.broadcast(weights), "month")
-        .where(F.col("last_seen") >= F.least(month, F.date_sub("anchor_day", 6)))
-        .select(
-            "anchor_day",
-            *SERIES,
-            month_position("anchor_day")["days_left"].alias("days_left"),
-            projected.alias("projected"),
-            "actual",
-        )
+        month_vectors(rows, SERIES, months)
+        .withColumn("running", running)
+        .withColumn("actual", from_cents(F.element_at("running", -1)))
+        .join(F.broadcast(anchors), "month")
+        .where(F.col("last_seen") >= F.least("month", F.date_sub("anchor_day", 6)))
+        .select("anchor_day", *SERIES, "days_left", ((before_week + week) / 100).alias("projected"), "actual")
     )
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Replay the projection from every day of the past year, and set it beside what each month came to."""
     tables = Tables(spark, data_dir)
-    cases = backtest(history(tables.facts, run_day, REVENUE), tables.holidays, DayRange.months_before(run_day))
+    cases = backtest(covered_facts(tables.facts, REVENUE), tables.holidays, DayRange.months_before(run_day))
     return cases.withColumn("ratio", F.try_divide("projected", "actual"))
 
 
@@ -89,48 +110,37 @@ def forecast_error_bands(
     )
 
 
-def copy_errors(facts: DataFrame, holidays: DataFrame, days: DayRange) -> DataFrame:
-    """The errors of copying each ``mapped_from`` to each ``day_date``, summed over the campaigns.
+def copy_errors(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataFrame:
+    """The errors of each copy of one day to another that some anchor makes, summed over the campaigns.
 
-    Up to seven anchors make the same copy, so it is scored once here and not once per anchor. A day has at
-    most five possible sources, all on its weekday, and a group holds one entry per week.
+    Up to seven anchors make the same copy, so it is scored once, and ``horizons`` lists their days ahead.
     """
-    day, cents = F.col("day_date"), F.col("cents")
-    targets = F.sequence("first_seen", F.date_add("last_seen", 35), F.expr("INTERVAL 7 DAYS"))
-    weeks_back = F.sequence(F.lit(1), whole_weeks(day, F.date_sub(F.trunc(day, "month"), 6)))
+    involved = (F.col("softener") != 1) | (F.col("magnifier") != 1)
+    # At most five rows per day: one for each earlier week that it can be copied from.
     copies = (
-        clean_facts(facts, REVENUE)
-        .where(_with_source_week(days).contains("day_date"))
-        .groupBy("campaign_id", day)
-        .agg(F.sum(to_cents("revenue")).alias("cents"))
-        .groupBy("campaign_id", F.weekday(day))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(day, cents))).alias("cents"),
-            F.min(day).alias("first_seen"),
-            F.max(day).alias("last_seen"),
-        )
-        .withColumn("day_date", F.explode(targets))
-        .where(days.contains("day_date") & (F.dayofmonth(day) > 1))
-        .withColumn("actual", F.try_element_at(cents, day))
-        .withColumn("weeks_back", F.explode(weeks_back))
-        .withColumn("mapped_from", F.date_sub(day, 7 * F.col("weeks_back")))
-        .withColumn("source", F.try_element_at(cents, "mapped_from"))
-        .where(F.coalesce("actual", "source").isNotNull())
+        with_holiday_factor(future_dates(months.to_frame(rows.sparkSession, "anchor_day")), holidays)
+        .withColumns({"month": F.trunc("anchor_day", "month"), "holiday_involved": involved})
+        .withColumns({"target": _slot("day_date"), "source": _slot("mapped_from")})
+        .groupBy("month", "target", "source", "holiday_factor", "holiday_involved")
+        .agg(F.collect_list(F.datediff("day_date", "anchor_day")).alias("horizons"))
     )
-    actual, source = or_zero("actual"), or_zero("source")
-    softener, magnifier = F.col("softener"), F.col("magnifier")
-    projected = source * softener * magnifier
+    on_target, on_source = (F.col("cents")[F.col(slot)] for slot in ("target", "source"))
+    actual, copied = or_zero(on_target), or_zero(on_source)
+    projected = copied * F.col("holiday_factor")
     return (
-        with_magnifier(with_softener(copies, holidays), holidays)
-        .groupBy("day_date", "mapped_from", ((softener != 1) | (magnifier != 1)).alias("holiday_involved"))
+        month_vectors(rows, ["campaign_id"], months)
+        .join(F.broadcast(copies), "month")
+        .where(on_target.isNotNull() | on_source.isNotNull())
+        .groupBy("month", "target", "source")
         .agg(
             F.count("*").alias("n_cases"),
             from_cents(F.sum(actual)).alias("actual"),
             from_cents(F.sum(F.abs(actual))).alias("abs_actual"),
             (F.sum(projected) / 100).alias("projected"),
             (F.sum(F.abs(projected - actual)) / 100).alias("abs_error"),
-            from_cents(F.sum(F.abs(source - actual))).alias("abs_error_unadjusted"),
+            from_cents(F.sum(F.abs(copied - actual))).alias("abs_error_unadjusted"),
         )
+        .join(F.broadcast(copies), ["month", "target", "source"])
     )
 
 
@@ -139,11 +149,10 @@ def forecast_error_by_horizon(
 ) -> DataFrame:
     """How the campaigns' daily error grows with the days ahead, with and without the holiday adjustment."""
     tables = Tables(spark, data_dir)
-    anchors = F.sequence(F.greatest("mapped_from", F.trunc("day_date", "month")), F.date_add("mapped_from", 6))
     return (
-        copy_errors(tables.facts, tables.holidays, DayRange.months_before(run_day))
-        .withColumn("anchor_day", F.explode(anchors))
-        .groupBy(F.datediff("day_date", "anchor_day").alias("days_ahead"), "holiday_involved")
+        copy_errors(clean_facts(tables.facts, REVENUE), tables.holidays, DayRange.months_before(run_day))
+        .withColumn("days_ahead", F.explode("horizons"))
+        .groupBy("days_ahead", "holiday_involved")
         .agg(
             F.sum("n_cases").alias("n_cases"),
             money_total("actual").alias("actual"),

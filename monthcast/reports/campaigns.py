@@ -72,14 +72,14 @@ def source_week_outliers(
     tables = Tables(spark, data_dir)
     rows = trailing_days(campaign_facts(tables.facts), run_day, 7 * (history_weeks + 1))
     anchor, revenue, usual = F.lit(run_day - timedelta(1)), F.col("revenue"), F.col("usual")
-    weeks_back = whole_weeks(anchor, "day_date")
     distance = comparable(F.abs(F.col("normalized_revenue") - usual))
     return (
         remove_holiday_effect(rows, tables.holidays, REVENUE)
+        .withColumn("weeks_back", whole_weeks(anchor, "day_date"))
         .groupBy("campaign_id", source_day("day_date", anchor).alias("judged_day"))
         .agg(
-            F.sum(F.when(weeks_back == 0, revenue)).alias("normalized_revenue"),
-            F.array_compact(totals_by_slot(revenue, weeks_back, range(1, history_weeks + 1))).alias("past_weeks"),
+            F.sum(F.when(F.col("weeks_back") == 0, revenue)).alias("normalized_revenue"),
+            F.array_compact(totals_by_slot("revenue", "weeks_back", range(1, history_weeks + 1))).alias("past_weeks"),
         )
         .where(F.col("normalized_revenue").isNotNull() & (F.size("past_weeks") >= min_history))
         .withColumn("usual", array_median(F.col("past_weeks")))

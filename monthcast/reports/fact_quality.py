@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import money_total, or_zero, total
+from monthcast.functions.amounts import from_cents, money_total, or_zero, to_cents, total
 from monthcast.functions.labels import is_blank
 from monthcast.operators.extract import AMOUNT_COLUMNS, COVERED_WORD, REVENUE, clean_facts, clean_vertical
 from monthcast.sources.tables import Tables
@@ -97,9 +97,10 @@ def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows of one fact and load time are equal, so a first delivery's group is its original and copies of it.
     has_original, is_repeated = F.col("first_delivery_of").isNotNull(), F.col("is_repeated")
     n_extra = F.when(is_repeated, F.col("n_rows") - has_original.cast("int"))
-    extra_revenue = F.when(is_repeated, F.col("revenue") - or_zero(F.when(has_original, F.col("one_copy"))))
+    extra_cents = F.when(is_repeated, F.col("cents") - or_zero(F.when(has_original, F.col("one_copy"))))
     return (
         clean_facts(facts, REVENUE)
+        .withColumn("cents", to_cents("revenue"))
         .join(materialize(repeated, "repeated-facts"), "fact_id", "left")
         .groupBy(
             "created_day",
@@ -109,16 +110,16 @@ def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.count("*").alias("n_rows"),
-            F.sum("revenue").alias("revenue"),
-            F.max("revenue").alias("one_copy"),
+            F.sum("cents").alias("cents"),
+            F.max("cents").alias("one_copy"),
             F.max("loaded_at").alias("loaded_at"),
         )
         .groupBy("created_day", "media_channel")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(n_extra).alias("n_extra"),
-            money_total("revenue").alias("revenue"),
-            money_total(extra_revenue).alias("extra_revenue"),
+            from_cents(F.sum("cents")).alias("revenue"),
+            from_cents(F.sum(extra_cents)).alias("extra_revenue"),
             F.max(F.when(n_extra > 0, F.col("loaded_at"))).alias("last_repeat_at"),
         )
         .where(F.col("n_extra") > 0)
