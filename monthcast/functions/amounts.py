@@ -25,14 +25,13 @@ def or_zero(amount: Column | str) -> Column:
 
 def add_up(amounts: Iterable[Column | str]) -> Column:
     """The sum of several columns of one row, with null counting as 0."""
+    amounts = list(amounts)
+    if all(isinstance(amount, str) for amount in amounts):
+        # As one SQL text, a wide sum costs one call to the JVM instead of dozens.
+        return F.expr(" + ".join(f"coalesce(`{name}`, 0)" for name in amounts))
     return reduce(operator.add, map(or_zero, amounts))
 
 
-def add_columns(names: Iterable[str]) -> Column:
-    """``add_up`` for named columns. As one SQL text, a wide sum costs one call to the JVM instead of dozens."""
-    return F.expr(" + ".join(f"coalesce(`{name}`, 0)" for name in names))
-
-
 def total(amount: Column | str) -> Column:
     """A sum over rows that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(amount))

@@ -71,7 +71,8 @@ def leaf_draws(cases: DataFrame, n_scenarios: int) -> DataFrame:
     n_ratios = present.select("vertical").distinct().count() * n_scenarios
     ratios = past.groupBy(*keys).agg(share_of(F.sum("actual"), F.sum("projected")).alias("vertical_ratio"))
 
-    size_now, size_then = _positive_part(F.col("remaining")), _positive_part(F.col("projected"))
+    size_now = _positive_part(F.col("remaining"))
+    size_then = _positive_part(F.col("projected"))
     growth = _positive_part(size_now - size_then)
     own_ratio = _ratio_or_one(_positive_part(F.col("actual")) + growth * F.col("vertical_ratio"), size_then + growth)
     unscaled = (
@@ -95,7 +96,8 @@ def leaf_draws(cases: DataFrame, n_scenarios: int) -> DataFrame:
 def _quantile(ordered: Column, n_draws: int, percent: int) -> Column:
     """The value that one more draw falls below with the given chance, interpolated between ranks."""
     rank = min(max(percent / 100 * (n_draws + 1) - 1, 0), n_draws - 1)
-    below, above = ordered[math.floor(rank)], ordered[math.ceil(rank)]
+    below = ordered[math.floor(rank)]
+    above = ordered[math.ceil(rank)]
     return below + (above - below) * (rank % 1)
 
 

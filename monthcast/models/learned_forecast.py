@@ -115,7 +115,8 @@ def predict_month(model: LinearRegressionModel, normal: DataFrame, holidays: Dat
         .agg(F.map_from_entries(readings).alias("week"))
         .withColumn("day_date", DayRange.rest_of_month(cutoff + timedelta(1)).each_day())
     )
-    reading, softener = F.try_element_at("week", source_day("day_date", F.lit(cutoff))), F.col("softener")
+    reading = F.try_element_at("week", source_day("day_date", F.lit(cutoff)))
+    softener = F.col("softener")
     return with_softener(days, holidays).select(
         "campaign_id",
         "day_date",
@@ -131,7 +132,8 @@ def learned_month_forecast(
 
     Writes the ``model``, its ``predictions``, and both absolute errors in ``errors.json``.
     """
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "learned-forecast")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "learned-forecast")
     booked = campaign_facts(tables.facts).where(F.col("day_date") <= cutoff)
     known = remove_holiday_effect(booked, tables.holidays, REVENUE)
     fit_blend(training_cases(known, cutoff)).save(f"{output_dir}/model")

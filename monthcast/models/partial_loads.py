@@ -42,7 +42,8 @@ def channel_mornings(facts: DataFrame, holidays: DataFrame, days: DayRange) -> D
     Amounts are in cents. ``settled`` and ``final`` are outcomes; all else rests on facts loaded by the deadline.
     """
     day, cents, loaded_at = F.col("day_date"), F.col("cents"), F.col("loaded_at")
-    on_time, settled = loaded_at <= load_deadline(day), loaded_at <= load_deadline(F.date_add(day, SETTLING_DAYS))
+    on_time = loaded_at <= load_deadline(day)
+    settled = loaded_at <= load_deadline(F.date_add(day, SETTLING_DAYS))
     sums = {
         "n_seen": F.count_if(on_time),
         "n_settled": F.count_if(settled),
@@ -122,7 +123,8 @@ def partial_load_classifier(
     Writes the ``model``, and in ``errors.json`` its mean squared error beside that of the best constant guess.
     Without any morning to learn from there is no model, and the probability is the missing share of revenue.
     """
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "partial-loads")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "partial-loads")
     held_out = DayRange.months_before(run_day, held_out_months)
     days = DayRange(held_out.first - timedelta(TRAINING_DAYS), held_out.last)
     mornings = with_features(materialize(channel_mornings(tables.facts, tables.holidays, days), "mornings"))

@@ -114,7 +114,8 @@ def fit_seasonal_factors(
 
     # design[month, day of month, factor] is 1 where the factor applies to the day.
     design = np.zeros((len(months), MAX_MONTH_DAYS, len(keys)))
-    observed, n_cells = np.zeros(len(keys)), np.zeros(len(keys), dtype=np.int64)
+    observed = np.zeros(len(keys))
+    n_cells = np.zeros(len(keys), dtype=np.int64)
     for day in days:
         applying = [keys.index(key) for key in _factor_keys(day.day_date, day.is_holiday)]
         design[months.index(day.month), day.day_date.day - 1, applying] = 1
@@ -129,7 +130,8 @@ def fit_seasonal_factors(
         log_factors += step
         iterations += 1
 
-    factors, is_weekday = np.exp(log_factors), np.array([kind == "weekday" for kind, _ in keys], dtype=bool)
+    factors = np.exp(log_factors)
+    is_weekday = np.array([kind == "weekday" for kind, _ in keys], dtype=bool)
     if keys:
         factors[is_weekday] /= factors[is_weekday].mean()
     table = pa.table([[kind for kind, _ in keys], [key for _, key in keys], n_cells, factors], schema=_FACTOR_SCHEMA)
@@ -150,7 +152,8 @@ def seasonal_factor_fit(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the ``factors`` on the whole history, and write ``proposed_calendar.csv`` and ``convergence.json``."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "seasonal-factors")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "seasonal-factors")
     cells = campaign_revenue(tables.facts).where((F.col("day_date") < run_day) & (F.col("revenue") > 0))
     fit = fit_seasonal_factors(cells, tables.holidays)
     if not fit.converged:

@@ -48,7 +48,8 @@ def _fit_batch(slots: pd.Series, amounts: pd.Series) -> pd.DataFrame:
 
 def smoothing_forecast(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Forecast each channel's revenue for the rest of the month from its last 52 weeks, net of holidays."""
-    tables, year = Tables(spark, data_dir), DayRange.before(run_day, HISTORY_DAYS)
+    tables = Tables(spark, data_dir)
+    year = DayRange.before(run_day, HISTORY_DAYS)
     daily = channel_revenue(tables.facts).where(year.contains("day_date"))
     normal = remove_holiday_effect(daily, tables.holidays, REVENUE)
     fit = F.pandas_udf(_fit_batch, "alpha double, gamma double, week array<double>")

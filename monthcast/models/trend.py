@@ -45,7 +45,8 @@ def trend_weekday_regression(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, n_weeks: int = 13, min_days: int = 28
 ) -> DataFrame:
     """Project the rest of the month from each campaign's recent trend and weekday effects, net of holidays."""
-    tables, ahead = Tables(spark, data_dir), DayRange.rest_of_month(run_day)
+    tables = Tables(spark, data_dir)
+    ahead = DayRange.rest_of_month(run_day)
     daily = trailing_days(campaign_revenue(tables.facts), run_day, 7 * n_weeks)
     trends = fit_trends(remove_holiday_effect(daily, tables.holidays, REVENUE), run_day, min_days)
     normal_day = F.col("intercepts")[F.weekday("day_date")] + F.col("slope") * ahead.offset("day_date")

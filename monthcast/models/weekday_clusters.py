@@ -71,7 +71,8 @@ def weekday_profile_clusters(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give each campaign its weekly profile and cluster, and write each cluster's size and mean profile."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "weekday-clusters")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "weekday-clusters")
     daily = campaign_revenue(tables.facts).where(F.col("day_date") < run_day)
     profiles = materialize(weekday_profiles(remove_holiday_effect(daily, tables.holidays, REVENUE)), "profiles")
     clustered = profiles.withColumn("cluster_id", nearest_center(cluster_centers(profiles, n_clusters, n_starts)))

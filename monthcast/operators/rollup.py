@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import add_columns, money_total, total
+from monthcast.functions.amounts import add_up, money_total, total
 from monthcast.functions.dates import parse_day
 from monthcast.periods import EXTRACT_DAYS, DayRange
 
@@ -59,7 +59,7 @@ def like_filter(rows: DataFrame, column: str, pattern: str) -> DataFrame:
 
 def additive_measures(rows: DataFrame, components: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per measure: the sum of its component columns, with null counting as 0."""
-    return rows.withColumns({measure: add_columns(parts) for measure, parts in components.items()})
+    return rows.withColumns({measure: add_up(parts) for measure, parts in components.items()})
 
 
 def _is_money(kind: T.DataType | None) -> bool:

@@ -78,7 +78,8 @@ def check_and_publish(
     Without a ``target`` this is a dry run. The extract is computed once and stored, so the rows that are
     published are the rows that were checked, even while the source is being loaded.
     """
-    holidays, faults = holiday_modifiers(calendar), checks.schema_faults(column_types(rows), spec)
+    holidays = holiday_modifiers(calendar)
+    faults = checks.schema_faults(column_types(rows), spec)
     with scratch_table(bind_input(rows, spec), "extract") as daily:
         dated = daily.where(F.col("day_date").isNotNull())
         found = [
@@ -146,7 +147,8 @@ def daily_forecast_run(
 
     The run works from a calendar file that is saved first, so later edits to the calendar cannot reach it.
     """
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "daily-run")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "daily-run")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
     target.adopt(tables.snapshots)
     calendar_file = f"{new_folder(spark, 'calendar')}/holidays.csv"
@@ -169,7 +171,8 @@ def gated_publish(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = DEFAULT_RUN_TS, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job on the tables without adopting any earlier history, and return what the target holds."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "gated-publish")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "gated-publish")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
     rows = revenue_extract(tables, run_ts.date())
     check_and_publish(rows, tables.calendar, REVENUE_SPEC, run_ts, f"{output_dir}/findings", target)
@@ -180,7 +183,8 @@ def run_findings(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = DEFAULT_RUN_TS, output_dir: str | None = None
 ) -> DataFrame:
     """Dry-run the daily job, and return every calendar, input, history and completeness check."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "dry-run")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "dry-run")
     rows = revenue_extract(tables, run_ts.date())
     return check_and_publish(rows, tables.calendar, REVENUE_SPEC, run_ts, f"{output_dir}/findings").findings
 

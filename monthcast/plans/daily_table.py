@@ -19,7 +19,8 @@ def label_changes(after: DataFrame, before: DataFrame, first_restated: date) ->
 
     Only the restated days are joined; the frozen history passes through without a shuffle.
     """
-    restated, figures = F.col("day_date") >= first_restated, F.struct(*MEASURES)
+    restated = F.col("day_date") >= first_restated
+    figures = F.struct(*MEASURES)
     change = (
         F.when(F.col("earlier").isNull(), "INSERTED")
         .when(F.col("earlier") == figures, "UNCHANGED")

@@ -144,7 +144,8 @@ def feed_gated_publish(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = DEFAULT_RUN_TS, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job for every feed, and return its verdict beside what the target now holds for it."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "feed-publish")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "feed-publish")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
     findings = publish_feeds(tables.feeds, tables.holidays, target, f"{output_dir}/findings", run_ts)
     stored = (
@@ -175,7 +176,8 @@ def reconcile_totals(
     spark: SparkSession, data_dir: str, *, control_files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Reconcile each feed's projected month totals per vertical with finance's, and report which feeds match."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "reconciliation")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "reconciliation")
     control = control_totals_from_files(tables, control_files)
     daily = daily_rollup(type_feed_rows(tables.feeds), ["feed_id", "vertical"], MEASURES)
     forecast = forecast_month(daily, tables.holidays, ["vertical"], MEASURES, PER_FEED, placeholders=False)

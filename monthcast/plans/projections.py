@@ -53,7 +53,8 @@ def shipment_forecast(
     modifiers: Mapping[date, float] = SHIPPING_HOLIDAYS,
 ) -> DataFrame:
     """Forecast shipped revenue and quantity per return flag and line status, from the order lines."""
-    dimensions, measures = ["l_returnflag", "l_linestatus"], ["revenue", "quantity"]
+    dimensions = ["l_returnflag", "l_linestatus"]
+    measures = ["revenue", "quantity"]
     lines = Tables(spark, data_dir).read("lineitem")
     lines = lines.withColumnsRenamed({"l_extendedprice": "revenue", "l_quantity": "quantity"})
     recent = trailing_days(bind_date_column(bind_measures(lines, measures), "l_shipdate"), run_day)

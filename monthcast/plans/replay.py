@@ -31,40 +31,48 @@ PER_RUN = ("run_ts",)
 DATES_PER_STEP = 64
 
 
-def extract_days(runs: DataFrame) -> DataFrame:
-    """One row per distinct run time and day of its extract, marked for a broadcast if the runs are few."""
-    run_day = F.col("run_ts").cast("date")
-    days = F.sequence(F.date_sub(run_day, EXTRACT_DAYS), F.date_sub(run_day, 1))
-    listed = runs.select("run_ts").distinct().withColumn("day_date", F.explode(days))
-    return lookup_side(listed, runs.count() * EXTRACT_DAYS)
+class RunTimes:
+    """The distinct start times of some runs, as lookups that are broadcast if the runs are few."""
 
+    def __init__(self, runs: DataFrame):
+        self.runs = runs
+        self._times = runs.select("run_ts", F.col("run_ts").cast("date").alias("run_day")).distinct()
+        self._n_runs = runs.count()
 
-def arrivals(facts: DataFrame, runs: DataFrame) -> DataFrame:
+    def extract_days(self) -> DataFrame:
+        """One row per ``run_ts`` and ``day_date`` of its extract."""
+        days = F.sequence(F.date_sub("run_day", EXTRACT_DAYS), F.date_sub("run_day", 1))
+        return lookup_side(self._times.select("run_ts", F.explode(days).alias("day_date")), self._n_runs * EXTRACT_DAYS)
+
+    def starts_by_date(self) -> DataFrame:
+        """The ``starts`` of each date, which is named ``load_day`` for the join with the facts."""
+        by_date = self._times.groupBy(F.col("run_day").alias("load_day"))
+        return lookup_side(by_date.agg(F.collect_list("run_ts").alias("starts")), self._n_runs)
+
+
+def arrivals(facts: DataFrame, times: RunTimes) -> DataFrame:
     """The measures per day, series and ``seen_from``, for the days that some run reads.
 
     ``seen_from`` is the load time, moved on to the next start of that date or else to the next midnight. No
     run starts in between, so every run sees the same facts as before, but far fewer times are distinct.
     """
-    starts = runs.groupBy(F.col("run_ts").cast("date").alias("load_day")).agg(
-        F.collect_set("run_ts").alias("starts")
-    )
     next_start = F.array_min(F.filter("starts", lambda start: start >= F.col("loaded_at")))
     seen = (
         covered_facts(facts)
-        .join(extract_days(runs), "day_date", "left_semi")
+        .join(times.extract_days(), "day_date", "left_semi")
         .withColumn("load_day", F.col("loaded_at").cast("date"))
-        .join(starts, "load_day", "left")
+        .join(times.starts_by_date(), "load_day", "left")
         .withColumn("seen_from", F.coalesce(next_start, day_end("load_day")))
     )
     return daily_rollup(seen, [*SERIES, "seen_from"], MEASURES)
 
 
-def visible_to(arrived: DataFrame, runs: DataFrame) -> DataFrame:
+def visible_to(arrived: DataFrame, times: RunTimes) -> DataFrame:
     """Each arrival once for every run that reads its day and starts after it."""
-    return arrived.join(extract_days(runs), "day_date").where(F.col("seen_from") <= F.col("run_ts"))
+    return arrived.join(times.extract_days(), "day_date").where(F.col("seen_from") <= F.col("run_ts"))
 
 
-def run_extracts(arrived: DataFrame, runs: DataFrame) -> DataFrame:
+def run_extracts(arrived: DataFrame, times: RunTimes) -> DataFrame:
     """Each run's own extract.
 
     A running total holds from one arrival to the next, so a run picks one row per day and series, and the
@@ -75,10 +83,10 @@ def run_extracts(arrived: DataFrame, runs: DataFrame) -> DataFrame:
     running = {name: F.sum(to_cents(name)).over(so_far) / 100 for name in MEASURES}
     states = arrived.withColumns(running | {"seen_until": F.lead("seen_from").over(in_order)})
     until = F.col("seen_until")
-    return visible_to(states, runs).where(until.isNull() | (F.col("run_ts") < until))
+    return visible_to(states, times).where(until.isNull() | (F.col("run_ts") < until))
 
 
-def judge_runs(runs: DataFrame, arrived: DataFrame, holidays: DataFrame) -> DataFrame:
+def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per run, with the ``verdict`` of its checks on the arrivals that it could see.
 
     The checks need only day totals, so no run's extract is built: a series counts as a row of the extract
@@ -87,7 +95,7 @@ def judge_runs(runs: DataFrame, arrived: DataFrame, holidays: DataFrame) -> Data
     first_arrival = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("day_date", *SERIES))
     amounts = ["n_rows", *MEASURES]
     per_day = daily_rollup(arrived.withColumn("n_rows", first_arrival.cast("int")), ["seen_from"], amounts)
-    totals = materialize(daily_rollup(visible_to(per_day, runs), PER_RUN, amounts), "run-totals")
+    totals = materialize(daily_rollup(visible_to(per_day, times), PER_RUN, amounts), "run-totals")
     verdict = (
         F.when(F.col("extract_rows") < MIN_ROWS, "EMPTY")
         .when(F.col("n_failed") > 0, "INCOMPLETE")
@@ -96,7 +104,7 @@ def judge_runs(runs: DataFrame, arrived: DataFrame, holidays: DataFrame) -> Data
         .otherwise("PUBLISHED")
     )
     return (
-        runs.join(totals.groupBy("run_ts").agg(F.sum("n_rows").alias("extract_rows")), "run_ts", "left")
+        times.runs.join(totals.groupBy("run_ts").agg(F.sum("n_rows").alias("extract_rows")), "run_ts", "left")
         .join(history_sufficiency(totals, PER_RUN), "run_ts", "left")
         .join(count_statuses(check_completeness(totals, holidays, MEASURES, PER_RUN), PER_RUN), "run_ts", "left")
         .fillna(0, ["extract_rows", "n_warned", "n_failed"])
@@ -127,9 +135,9 @@ def rebuild_snapshots(
     pending = pending_runs(verdicts, target.table.read(schema=schema))
     for start in range(0, len(pending), dates_per_step):
         step = pending[start : start + dates_per_step]
-        runs = verdicts.where(F.col("run_ts").isin([clock_time(run_ts) for run_ts in step]))
+        times = RunTimes(verdicts.where(F.col("run_ts").isin([clock_time(run_ts) for run_ts in step])))
         days = DayRange(DayRange.before(step[0].date()).first, step[-1].date())
-        daily = run_extracts(arrived.where(days.contains("day_date")), runs)
+        daily = run_extracts(arrived.where(days.contains("day_date")), times)
         snapshots = (
             forecast_month(daily, holidays, SERIES, MEASURES, PER_RUN, n_inputs=len(step))
             .withColumns({"upload_date": F.col("run_ts").cast("date"), "updated_at": F.col("run_ts")})
@@ -142,15 +150,18 @@ def rebuild_snapshots(
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every scheduled start by the facts that were loaded at that moment."""
     tables = Tables(spark, data_dir)
-    return judge_runs(tables.job_runs, arrivals(tables.facts, tables.job_runs), tables.holidays)
+    times = RunTimes(tables.job_runs)
+    return judge_runs(times, arrivals(tables.facts, times), tables.holidays)
 
 
 def snapshot_backfill(
     spark: SparkSession, data_dir: str, *, dates_per_step: int = DATES_PER_STEP, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the snapshot history from the run schedule. Given the same folder again, it resumes."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "backfill")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "backfill")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
-    with scratch_table(arrivals(tables.facts, tables.job_runs), "arrivals") as arrived:
-        verdicts = publish_table(judge_runs(tables.job_runs, arrived, tables.holidays), f"{output_dir}/verdicts")
+    times = RunTimes(tables.job_runs)
+    with scratch_table(arrivals(tables.facts, times), "arrivals") as arrived:
+        verdicts = publish_table(judge_runs(times, arrived, tables.holidays), f"{output_dir}/verdicts")
         return rebuild_snapshots(target, verdicts, arrived, tables.holidays, dates_per_step)

@@ -151,7 +151,8 @@ def spec_driven_forecasts(
 
     The specs run side by side, and each scans only the columns and days that it names.
     """
-    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "spec-forecasts")
+    tables = Tables(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "spec-forecasts")
     source, holidays = spec_source(tables), tables.holidays
     specs = valid_specs(tables.job_specs, source)
 

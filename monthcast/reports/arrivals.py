@@ -63,7 +63,8 @@ def late_revenue_nowcast(spark: SparkSession, data_dir: str, *, run_ts: datetime
     A day's loaded revenue is divided by the share that settled days had reached at the same age.
     """
     run_day = run_ts.date()
-    is_recent, revenue = DayRange.before(run_day).contains("day_date"), F.col("revenue")
+    is_recent = DayRange.before(run_day).contains("day_date")
+    revenue = F.col("revenue")
     # A fact's age is the number of days until a run at this time of day first sees it.
     load_day = F.col("loaded_at").cast("date")
     missed_run = F.col("loaded_at") > load_day.cast("timestamp_ntz") + (run_ts - datetime.combine(run_day, time()))

@@ -170,7 +170,8 @@ def method_predictions(daily: DataFrame, anchors: DataFrame) -> DataFrame:
     A channel with no facts near any anchor keeps one row of zeros, under a null anchor.
     """
     day, anchor, revenue = F.col("day_date"), F.col("anchor_day"), F.col("revenue")
-    month_start, age = F.trunc(anchor, "month"), F.datediff(anchor, day)
+    month_start = F.trunc(anchor, "month")
+    age = F.datediff(anchor, day)
     # Fewer than sixty rows per anchor.
     near = anchors.withColumn(
         "day_date", F.explode(F.sequence(F.least(month_start, F.date_sub(anchor, 27)), F.last_day(anchor)))

@@ -47,7 +47,8 @@ def absent_runs(rows: DataFrame, key: str, last_day: date) -> DataFrame:
 def campaign_gaps(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every run of days on which a campaign reported nothing, and the forecast days that it loses by that."""
     rows = campaign_facts(Tables(spark, data_dir).facts)
-    source_week, month_end = [run_day - timedelta(back) for back in range(1, 8)], DayRange.month_of(run_day).last
+    source_week = [run_day - timedelta(back) for back in range(1, 8)]
+    month_end = DayRange.month_of(run_day).last
     start, end = F.col("gap_start"), F.col("gap_end")
     lost = add_up(F.when(F.lit(day).between(start, end), (month_end - day).days // 7) for day in source_week)
     return absent_runs(rows, "campaign_id", source_week[0]).withColumns(
@@ -71,7 +72,9 @@ def source_week_outliers(
     """
     tables = Tables(spark, data_dir)
     rows = trailing_days(campaign_facts(tables.facts), run_day, 7 * (history_weeks + 1))
-    anchor, revenue, usual = F.lit(run_day - timedelta(1)), F.col("revenue"), F.col("usual")
+    anchor = F.lit(run_day - timedelta(1))
+    revenue = F.col("revenue")
+    usual = F.col("usual")
     distance = comparable(F.abs(F.col("normalized_revenue") - usual))
     return (
         remove_holiday_effect(rows, tables.holidays, REVENUE)

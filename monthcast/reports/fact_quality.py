@@ -95,7 +95,8 @@ def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     first_delivery_of = F.when(F.col("loaded_at") == F.col("first_loaded_at"), F.col("fact_id"))
     # Rows of one fact and load time are equal, so a first delivery's group is its original and copies of it.
-    has_original, is_repeated = F.col("first_delivery_of").isNotNull(), F.col("is_repeated")
+    has_original = F.col("first_delivery_of").isNotNull()
+    is_repeated = F.col("is_repeated")
     n_extra = F.when(is_repeated, F.col("n_rows") - has_original.cast("int"))
     extra_cents = F.when(is_repeated, F.col("cents") - or_zero(F.when(has_original, F.col("one_copy"))))
     return (

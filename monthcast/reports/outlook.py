@@ -105,7 +105,8 @@ def top_margin_movers(
     tables = Tables(spark, data_dir)
     rows, anchor = with_month_weight(covered_facts(tables.facts, REVENUE_AND_COST), tables.holidays, run_day)
     prior = DayRange.month_of(anchor, -1)
-    margin, change = F.col("revenue") - F.col("cost"), F.col("margin_change")
+    margin = F.col("revenue") - F.col("cost")
+    change = F.col("margin_change")
     ranking = Window.partitionBy("vertical", "direction").orderBy(comparable(F.abs(change)).desc(), "media_channel")
     return (
         rows.where(DayRange(prior.first, anchor).contains("day_date"))

@@ -54,7 +54,8 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshots = Tables(spark, data_dir).snapshots.withColumn("month_start", F.trunc("day_date", "month"))
     sides = upload_pairs(snapshots).withColumn("upload_date", F.explode(F.array("previous_upload", "current_upload")))
-    revenue, is_current = F.col("revenue"), F.col("upload_date") == F.col("current_upload")
+    revenue = F.col("revenue")
+    is_current = F.col("upload_date") == F.col("current_upload")
     change = F.when(is_current, revenue).otherwise(-revenue)
     was_actual, is_actual = (F.col("day_date") <= F.col(anchor) for anchor in ("previous_anchor", "current_anchor"))
     return (
@@ -108,7 +109,8 @@ def snapshot_accuracy(spark: SparkSession, data_dir: str, *, run_day: date = DEF
 def audit_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per upload date with its faults, and whether it ``passed``. Placeholders are no fault."""
     day, source, anchor, n_rows = F.col("day_date"), F.col("mapped_from"), F.col("anchor_day"), F.col("count")
-    is_actual, is_forecast = F.col("record_type") == ACTUAL, F.col("record_type") == FORECAST
+    is_actual = F.col("record_type") == ACTUAL
+    is_forecast = F.col("record_type") == FORECAST
     placeholder = is_forecast & source.isNull() & F.coalesce(*SERIES).isNull()
     in_month = F.trunc(day, "month") == F.trunc(anchor, "month")
     well_sourced = F.col("is_placeholder") | (source == source_day(day, anchor))

@@ -29,7 +29,8 @@ class MonthlyTable(VersionedTable):
 
     def stage(self, rows: DataFrame) -> Draft:
         """Rebalance first: small months get one file each, and a large one is split over many tasks."""
-        return super().stage(rows.withColumn("month", month_key()).hint("rebalance", "month").drop("month"))
+        keyed = rows.select("*", month_key().alias("table_month"))
+        return super().stage(keyed.hint("rebalance", "table_month").drop("table_month"))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], rank: int) -> list[str]:
         """Replace the months that ``changes`` touch by ``combine(stored, changes)``. Returns those months.

@@ -4,7 +4,7 @@ Spark's overwrite deletes old files before the new ones are in place, so a reade
 table, and it cannot clear a partition with no rows. Here every write goes to a new folder, and becomes visible
 when one small commit file names it::
 
-    <path>/data/<draft>/part=<partition>/*.parquet
+    <path>/data/<draft>/table_part=<partition>/*.parquet
     <path>/commits/<rank>-<number>-<draft>.json
 
 For each partition the commit with the highest *rank* counts, and of equal ranks the later one. Ranks are run
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from monthcast.operators.frames import empty_frame
 from monthcast.storage import Folder
 
+_PARTITION_COLUMN = "table_part"
 _WHOLE_TABLE = "all"
 
 
@@ -51,8 +52,9 @@ class VersionedTable:
         name = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/data/{name}")
         partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
-        rows.withColumn("part", partition).write.partitionBy("part").parquet(folder.path)
-        return Draft(name, frozenset(child.removeprefix("part=") for child in folder.names()), rows.schema)
+        named = rows.select("*", partition.alias(_PARTITION_COLUMN))
+        named.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        return Draft(name, frozenset(child.partition("=")[2] for child in folder.names()), rows.schema)
 
     def publish(self, draft: Draft, partitions: Collection[str] | None = None, rank: int = 0) -> None:
         """Switch ``partitions``, by default those with rows, to the draft. One without rows is cleared."""
@@ -70,7 +72,7 @@ class VersionedTable:
         drafts = {}
         for commit in self._commits(before):
             drafts.update(commit["drafts"])
-        return {key: f"{self.path}/data/{draft}/part={key}" for key, draft in drafts.items() if draft}
+        return {key: self._folder_of(draft, key) for key, draft in drafts.items() if draft}
 
     def read(
         self,
@@ -91,13 +93,16 @@ class VersionedTable:
     def superseded_folders(self, before: int | None = None) -> list[str]:
         """The folders that commits below rank ``before`` have replaced, for a retention policy to expire."""
         published = {
-            f"{self.path}/data/{draft}/part={key}"
+            self._folder_of(draft, key)
             for commit in self._commits(before)
             for key, draft in commit["drafts"].items()
             if draft
         }
         return sorted(published - set(self.partitions(before).values()))
 
+    def _folder_of(self, draft: str, partition: str) -> str:
+        return f"{self.path}/data/{draft}/{_PARTITION_COLUMN}={partition}"
+
     def _commits(self, before: int | None = None) -> list[dict]:
         names = [name for name in self._commit_folder.names() if before is None or int(name[:20]) < before]
         for name in names:

@@ -65,7 +65,8 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
     Spark's CSV parser repairs broken quoting without a word, and here it has to be reported.
     """
-    line, sep = F.col("line_text"), file_separator(F.col("file_name"))
+    line = F.col("line_text")
+    sep = file_separator(F.col("file_name"))
     field = F.format_string(r'\G("(?:[^"]++|"")*+"|[^"%1$s]*+)%1$s', sep)
 
     def unquote(text: Column) -> Column:
@@ -100,7 +101,8 @@ def parse_calendar_lines(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
-    day, modifier = parse_us_date(field("DAY_DATE")), field("HOLIDAY_PCT_MODIFIER")
+    day = parse_us_date(field("DAY_DATE"))
+    modifier = field("HOLIDAY_PCT_MODIFIER")
     number = modifier.try_cast("double")
     softener = F.when(modifier.isin(*MISSING_AMOUNTS), 1.0).when(
         modifier.rlike(_MODIFIER_SHAPE) & is_usable(number), number

@@ -20,7 +20,8 @@ def type_feed_rows(
     and ``delivered`` keeps the text as it came.
     """
     rows = lower_case_columns(delivered)
-    date_column, measures = date_column.lower(), [name.lower() for name in measures]
+    date_column = date_column.lower()
+    measures = [name.lower() for name in measures]
     if missing := [name for name in (date_column, *measures) if name not in rows.columns]:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
     text = F.col("delivered")

@@ -4,6 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# Columns that the job adds, and that no dimension or measure can therefore be called.
+RESERVED_NAMES = (
+    "upload_date",
+    "updated_at",
+    "day_date",
+    "mapped_from",
+    "record_type",
+    "anchor_day",
+    "source_day",
+    "modifier",
+    "softener",
+    "magnifier",
+    "holiday_factor",
+)
+
 
 def _names(text: str | None) -> tuple[str, ...]:
     cleaned = (name.strip(" ").lower() for name in (text or "").split(","))
@@ -27,6 +42,8 @@ class JobSpec:
         required = ("dimensions", "measures", "date_column", "target_table")
         if empty := [name for name in required if not getattr(self, name)]:
             raise ValueError(f"the job spec names no {', '.join(empty)}")
+        if taken := [name for name in (*self.dimensions, *self.measures) if name in RESERVED_NAMES]:
+            raise ValueError(f"rename {', '.join(taken)} in the extract: the job has columns of that name")
 
     @classmethod
     def from_text(

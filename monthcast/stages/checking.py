@@ -70,7 +70,8 @@ def history_sufficiency(spark: SparkSession, data_dir: str, *, run_day: date = D
 def same_weekday_rows(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The rows that the gate looks at: the anchor's and the comparators'."""
     daily = extract(Tables(spark, data_dir).facts, run_day)
-    day, anchor = F.col("day_date"), F.lit(projection.anchor_date(daily)).cast("date")
+    day = F.col("day_date")
+    anchor = F.lit(projection.anchor_date(daily)).cast("date")
     return daily.where(dates.same_weekday(day, anchor)).withColumn("is_anchor", day == anchor)
 
 

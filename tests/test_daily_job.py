@@ -68,6 +68,8 @@ def test_missing_arguments_are_refused(spark):
         run_daily_job(spark, spec=SPEC, sql_file="", calendar_file="holidays.csv", publish=True, run_ts=None)
     with pytest.raises(ValueError, match="dimensions, target_table"):
         JobSpec.from_text(" , ", "units", "sold_on", None)
+    with pytest.raises(ValueError, match="rename record_type"):
+        JobSpec.from_text("Record_Type", "units", "sold_on", "a.b")
 
 
 def test_a_run_with_publishing_off_changes_no_snapshot(spark, sample):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthcast.session import run_together
 from monthcast.sinks.database import SnapshotDatabase, embedded_database
+from monthcast.sinks.monthly import MonthlyTable
 from monthcast.sinks.snapshots import SnapshotFolder
 from monthcast.sinks.text_export import TextExport
 from monthcast.sinks.versioned import VersionedTable
@@ -96,6 +97,14 @@ def test_readers_see_one_whole_snapshot_while_runs_overlap(spark, tmp_path):
     assert look() == max(sizes)
 
 
+def test_columns_with_everyday_names_are_not_mistaken_for_the_partition(spark, tmp_path):
+    rows = forecast_of(spark, 1).withColumns({"part": F.lit("bolt"), "month": F.lit(3)})
+    table = MonthlyTable(spark, str(tmp_path))
+    table.replace(rows)
+    assert table.read().collect() == rows.collect()
+    assert list(table.partitions()) == ["2024-11-01"]
+
+
 def test_rows_that_are_staged_but_not_published_stay_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     draft = table.stage(forecast_of(spark, 2))
