@@ -8,7 +8,7 @@ one set of weights fits campaigns of every size. It minimizes absolute error, by
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +83,7 @@ def _blend(coefficients: list[float]) -> Column:
     return add_up(F.col(name) * coefficient for name, coefficient in zip(FEATURES, coefficients))
 
 
-def fit_blend(cases: DataFrame, n_passes: int = 3) -> LinearRegressionModel:
+def fit_blend(cases: DataFrame, n_passes: int = 3) -> GeneralizedLinearRegressionModel:
     """Fit the feature weights. Each pass over the cases weighs them by the inverse of their last error.
 
     A weak prior, one pseudo-case per feature, holds the weights at "the weekday's median" where the history
@@ -96,7 +96,7 @@ def fit_blend(cases: DataFrame, n_passes: int = 3) -> LinearRegressionModel:
     cases = materialize(cases, "training-cases").unionByName(prior.withColumn("label", _blend(coefficients)))
     cases = cases.withColumn("features", array_to_vector(F.array(*FEATURES)))
     smallest_error = 0.05 * F.abs("usual") + 0.01
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight")
+    regression = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-6, weightCol="weight")
     for _ in range(n_passes):
         error = F.abs(F.col("label") - _blend(coefficients))
         model = regression.fit(cases.withColumn("weight", 1 / F.greatest(error, smallest_error)))
@@ -104,7 +104,9 @@ def fit_blend(cases: DataFrame, n_passes: int = 3) -> LinearRegressionModel:
     return model
 
 
-def predict_month(model: LinearRegressionModel, normal: DataFrame, holidays: DataFrame, cutoff: date) -> DataFrame:
+def predict_month(
+    model: GeneralizedLinearRegressionModel, normal: DataFrame, holidays: DataFrame, cutoff: date
+) -> DataFrame:
     """For each campaign of the last week and each later day of the month: ``baseline`` and ``predicted``."""
     recent = normal.where(DayRange.before(cutoff + timedelta(1), HISTORY_DAYS).contains("day_date"))
     features = weekday_features(recent.withColumn("anchor_day", F.lit(cutoff)))
@@ -130,7 +132,7 @@ def learned_month_forecast(
 ) -> DataFrame:
     """Train on the days up to ``cutoff``, and set the saved model against the run rate on the rest of that month.
 
-    Writes the ``model``, its ``predictions``, and both absolute errors in ``errors.json``.
+    Writes the ``model``, its ``predictions``, and both absolute errors in ``errors.json``, to a new folder.
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "learned-forecast")
@@ -138,9 +140,10 @@ def learned_month_forecast(
     known = remove_holiday_effect(booked, tables.holidays, REVENUE)
     fit_blend(training_cases(known, cutoff)).save(f"{output_dir}/model")
 
+    model = GeneralizedLinearRegressionModel.load(f"{output_dir}/model")
     held_out = campaign_revenue(tables.facts).where(DayRange.rest_of_month(cutoff + timedelta(1)).contains("day_date"))
     scored = (
-        predict_month(LinearRegressionModel.load(f"{output_dir}/model"), known, tables.holidays, cutoff)
+        predict_month(model, known, tables.holidays, cutoff)
         .join(held_out, ["campaign_id", "day_date"], "left")
         .select("campaign_id", "day_date", or_zero("revenue").alias("actual"), "baseline", "predicted")
     )

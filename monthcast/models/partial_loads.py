@@ -6,9 +6,9 @@ missing and not just small, whether the channel is often late, and whether all c
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import array_median, from_cents, share_of, to_cents, total
@@ -36,14 +36,18 @@ def _missing_share(seen: Column, expected: Column) -> Column:
     return F.least(F.greatest(1 - share_of(seen, expected), F.lit(0.0)), F.lit(1.0))
 
 
-def channel_mornings(facts: DataFrame, holidays: DataFrame, days: DayRange) -> DataFrame:
-    """One row per day and channel that was on time in the week before, with what that morning knows of it.
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("media_channel").orderBy(F.unix_date("day_date"))
 
-    Amounts are in cents. ``settled`` and ``final`` are outcomes; all else rests on facts loaded by the deadline.
+
+def channel_loads(facts: DataFrame, days: DayRange) -> DataFrame:
+    """Per channel and day, the rows and cents that were ``seen`` by the deadline, ``settled``, and ``final``.
+
+    Each day with facts is followed by up to a week of empty days, since a morning with nothing is a case too.
     """
-    day, cents, loaded_at = F.col("day_date"), F.col("cents"), F.col("loaded_at")
-    on_time = loaded_at <= load_deadline(day)
-    settled = loaded_at <= load_deadline(F.date_add(day, SETTLING_DAYS))
+    day, cents = F.col("day_date"), F.col("cents")
+    on_time = F.col("loaded_at") <= load_deadline(day)
+    settled = F.col("loaded_at") <= load_deadline(F.date_add(day, SETTLING_DAYS))
     sums = {
         "n_seen": F.count_if(on_time),
         "n_settled": F.count_if(settled),
@@ -51,20 +55,27 @@ def channel_mornings(facts: DataFrame, holidays: DataFrame, days: DayRange) -> D
         "settled": total(F.when(settled, cents)),
         "final": total(cents),
     }
-    by_day = Window.partitionBy("media_channel").orderBy(F.unix_date(day))
-    # A day with facts also stands in for up to a week of empty days after it.
-    last_covered = F.least(F.date_sub(F.lead(day).over(by_day), 1), F.date_add(day, 7))
-    filled = (
+    last_covered = F.least(F.date_sub(F.lead(day).over(_by_day()), 1), F.date_add(day, 7), F.lit(days.last))
+    return (
         clean_facts(facts, REVENUE)
         .where(days.contains("day_date"))
-        .withColumn("cents", to_cents(F.col("revenue")))
+        .withColumn("cents", to_cents("revenue"))
         .groupBy("media_channel", day)
         .agg(*(value.alias(name) for name, value in sums.items()))
         .withColumn("last_covered", last_covered)
         .select("media_channel", *sums, F.posexplode(F.sequence(day, "last_covered")).alias("gap", "day_date"))
         .withColumns({name: F.when(F.col("gap") == 0, F.col(name)).otherwise(0) for name in sums})
+        .drop("gap")
     )
 
+
+def channel_mornings(loads: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The days of channels that were on time in the week before, with what their past leads one to expect.
+
+    The added columns rest only on facts that were loaded by the day's deadline.
+    """
+    by_day = _by_day()
+
     def weeks_ago(value: Column) -> Column:
         """The median over the four earlier days of the weekday that had facts."""
         past = [F.max(F.when(F.col("n_settled") > 0, value)).over(by_day.rangeBetween(-n, -n)) for n in (7, 14, 21, 28)]
@@ -77,12 +88,7 @@ def channel_mornings(facts: DataFrame, holidays: DataFrame, days: DayRange) -> D
         "n_lately": F.max("n_seen").over(by_day.rangeBetween(-7, -1)),
         "late_habit": F.count_if(was_partial).over(by_day.rangeBetween(-SETTLING_DAYS - 27, -SETTLING_DAYS)) / 28,
     }
-    return (
-        with_modifier(filled, holidays)
-        .withColumns(known)
-        .where((F.col("n_lately") > 0) & days.contains("day_date"))
-        .select("media_channel", day, *sums, *known)
-    )
+    return with_modifier(loads, holidays).withColumns(known).where(F.col("n_lately") > 0).drop("modifier")
 
 
 def with_features(mornings: DataFrame) -> DataFrame:
@@ -104,10 +110,11 @@ def with_features(mornings: DataFrame) -> DataFrame:
     return mornings.join(F.broadcast(overall), "day_date").withColumn("features", array_to_vector(features))
 
 
-def fit_classifier(cases: DataFrame) -> LogisticRegressionModel:
-    """Fit on mornings whose settled revenue is known."""
+def fit_classifier(cases: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit a logistic regression on mornings whose settled revenue is known. It takes about ten passes."""
     labelled = cases.select("features", _is_partial(F.col("seen"), F.col("settled")).cast("double").alias("label"))
-    return LogisticRegression(family="binomial", regParam=1e-3, maxIter=40).fit(labelled)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="probability")
+    return regression.fit(labelled)
 
 
 def partial_load_classifier(
@@ -120,14 +127,15 @@ def partial_load_classifier(
 ) -> DataFrame:
     """Train on what was loaded before the last whole months, and estimate for their mornings.
 
-    Writes the ``model``, and in ``errors.json`` its mean squared error beside that of the best constant guess.
+    A new folder gets the ``model``, and ``errors.json`` with its mean squared error and the best constant's.
     Without any morning to learn from there is no model, and the probability is the missing share of revenue.
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "partial-loads")
     held_out = DayRange.months_before(run_day, held_out_months)
     days = DayRange(held_out.first - timedelta(TRAINING_DAYS), held_out.last)
-    mornings = with_features(materialize(channel_mornings(tables.facts, tables.holidays, days), "mornings"))
+    mornings = channel_mornings(channel_loads(tables.facts, days), tables.holidays)
+    mornings = with_features(materialize(mornings, "mornings"))
     # These days had settled before the first held-out day began.
     cases = mornings.where(F.col("day_date") < held_out.first - timedelta(SETTLING_DAYS + 1))
     scored = mornings.where(held_out.contains("day_date"))
@@ -136,7 +144,7 @@ def partial_load_classifier(
     else:
         model = fit_classifier(cases)
         model.save(f"{output_dir}/model")
-        scored = model.transform(scored).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        scored = model.transform(scored)
 
     scored = scored.select(
         "media_channel",
