@@ -1,12 +1,11 @@
 """Tables of daily rows that take changes by rewriting only the months in which they fall."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.sinks.versioned import Draft, VersionedTable
-from monthcast.storage import scratch_table
 
 
 def month_key() -> Column:
@@ -14,6 +13,10 @@ def month_key() -> Column:
     return F.trunc("day_date", "month").cast("string")
 
 
+def months_of(rows: DataFrame) -> list[str]:
+    return [month for (month,) in rows.select(month_key()).distinct().collect()]
+
+
 def shift_months(keys: Iterable[str], months_later: int) -> set[str]:
     """The keys of earlier or later months. A stray fact of the year 9999 rules out Python's dates here."""
     parts = (key.rsplit("-", 2) for key in keys)
@@ -22,7 +25,11 @@ def shift_months(keys: Iterable[str], months_later: int) -> set[str]:
 
 
 class MonthlyTable(VersionedTable):
-    """A versioned table with one partition per month of ``day_date``."""
+    """A versioned table with one partition per month of ``day_date``.
+
+    A change of some ``rank`` builds on the table as the lower ranks left it. One that is repeated after a stop
+    therefore starts from the same rows and gives the same table, even if it adds amounts up.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, month_key())
@@ -32,29 +39,19 @@ class MonthlyTable(VersionedTable):
         keyed = rows.select("*", month_key().alias("table_month"))
         return super().stage(keyed.hint("rebalance", "table_month").drop("table_month"))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], rank: int) -> list[str]:
-        """Replace the months that ``changes`` touch by ``combine(stored, changes)``. Returns those months.
-
-        The stored rows are those of the ranks below ``rank``. A merge that is repeated after a stop therefore
-        starts from the same rows and gives the same table, even if it adds amounts up.
-        """
-        with scratch_table(changes, "changes") as fresh:
-            months = sorted(fresh.agg(F.collect_set(month_key())).first()[0])
-            self.replace(combine(self.read(months, before=rank, schema=fresh.schema), fresh), months, rank)
-        return months
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], rank: int) -> list[str]:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], rank: int) -> None:
         """Insert rows, in place of any stored ones with the same keys."""
-
-        def prefer_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
-
-        return self.merge(rows, prefer_fresh, rank)
+        months = months_of(rows)
+        stored = self.read(months, before=rank, schema=rows.schema)
+        self.replace(rows.unionByName(stored.join(rows, list(keys), "left_anti")), months, rank)
 
     def accumulate(self, rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], rank: int) -> list[str]:
-        """Fold rows into the stored ones. ``totals`` are aggregates that also apply to their own results."""
+        """Fold rows into the stored ones, and return the months that changed.
 
-        def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return fresh.unionByName(stored).groupBy(*keys).agg(*totals)
-
-        return self.merge(rows.groupBy(*keys).agg(*totals), add, rank)
+        ``totals`` are aggregates that also apply to their own results, such as sums and maxima.
+        """
+        months = months_of(rows)
+        schema = rows.groupBy(*keys).agg(*totals).schema
+        both = rows.select(schema.names).union(self.read(months, before=rank, schema=schema))
+        self.replace(both.groupBy(*keys).agg(*totals), months, rank)
+        return months

@@ -14,7 +14,7 @@ from monthcast.operators.rollup import daily_rollup, trailing_days
 from monthcast.periods import DayRange
 from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.tables import Tables
-from monthcast.storage import new_folder
+from monthcast.storage import Folder, new_folder
 from monthcast.streaming.runner import replay_facts
 
 # The clock of a stream that has seen no fact yet.
@@ -30,7 +30,7 @@ class LiveForecast:
     def __init__(self, spark: SparkSession, path: str, holidays: DataFrame):
         self.path = path
         self.holidays = holidays
-        self.clock = VersionedTable(spark, f"{path}/clock")
+        self.clock = Folder(spark, f"{path}/clock")
         self.recent = VersionedTable(spark, f"{path}/recent")
         self.forecast = VersionedTable(spark, f"{path}/forecast")
 
@@ -52,10 +52,14 @@ class LiveForecast:
         return self.forecast.read()
 
     def _advance_clock(self, facts: DataFrame, batch_id: int) -> datetime:
-        times = facts.select("loaded_at")
-        times = times.union(self.clock.read(before=batch_id, schema=times.schema))
-        self.clock.replace(times.agg(F.max("loaded_at").alias("loaded_at")), rank=batch_id)
-        return self.clock.read().first().loaded_at or _NOT_STARTED
+        """The newest load time up to this batch. It is noted in one small file per batch."""
+        if not self.clock.holds(str(batch_id)):
+            newest = facts.agg(F.max("loaded_at")).first()[0] or _NOT_STARTED
+            self.clock.create_text(str(batch_id), max(newest, self._clock_after(batch_id - 1)).isoformat())
+        return self._clock_after(batch_id)
+
+    def _clock_after(self, batch_id: int) -> datetime:
+        return datetime.fromisoformat(self.clock.read_text(str(batch_id))) if batch_id >= 0 else _NOT_STARTED
 
     def _advance_days(self, facts: DataFrame, batch_id: int, now: datetime) -> DataFrame:
         """Add the batch to the stored days. The clock never goes back, so days before the extract are let go."""
