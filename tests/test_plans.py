@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from monthcast.operators.projection import forecast_month
 from monthcast.plans import daily_run, feeds, projections
 from monthcast.reports import arrivals, backtests, campaigns, fact_quality, gate, outlook, snapshots
 from monthcast.sources.tables import Tables
-from monthcast.storage import scratch_table
 from tests.support import jobs_of
 
 
@@ -81,10 +79,3 @@ def test_too_many_inputs_are_shuffled_and_a_hot_one_is_split(spark):
         forecast = forecast_month(daily, holidays_of(spark, {}), [], ["value"], ["feed"], n_inputs=10**6)
         assert len(forecast.toArrow()) == 200_000
         assert "ShuffledHashJoin(skew=true)" in plan_of(forecast)
-
-
-def test_a_scratch_table_lies_in_the_shared_folder_and_is_removed(spark):
-    with scratch_table(spark.range(3), "test") as rows:
-        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
-        assert rows.count() == 3 and folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert folder.parent.exists() and not folder.exists()

@@ -41,6 +41,16 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, awkwar
     assert (tmp_path / "checkpoint" / "commits" / "2").exists()
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
+    table = tmp_path / "data" / "revenue_facts.parquet"
+    table.mkdir(parents=True)
+    for part in range(3):
+        pq.write_table(arrow_table([fact(date(2024, 11, 1), 10)], FACT_SCHEMA), table / f"part-{part}.parquet")
+    daily = stream_daily_rollup(spark, str(table.parent), output_dir=f"{tmp_path}/job")
+    assert [(row.click_revenue, row.n_facts) for row in daily.collect()] == [(30, 3)]
+    assert not (tmp_path / "job" / "landing").exists()
+
+
 def test_a_restarted_stream_takes_only_the_files_that_are_new(spark, tmp_path):
     landing, job = tmp_path / "landing", DailyRollup(spark, f"{tmp_path}/job")
     landing.mkdir()
