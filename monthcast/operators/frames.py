@@ -25,9 +25,13 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def fits_broadcast(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
+
+
 def lookup_side(rows: DataFrame, n_rows: int | None) -> DataFrame:
     """Mark the narrow side of a join: broadcast if it is known to have few rows, otherwise shuffled and hashed."""
-    return rows.hint("broadcast" if n_rows is not None and n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    return rows.hint("broadcast" if fits_broadcast(n_rows) else "shuffle_hash")
 
 
 def counted_lookup(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from monthcast.functions.amounts import from_cents, money_total, or_zero, to_cents, total
 from monthcast.functions.labels import is_blank
 from monthcast.operators.extract import AMOUNT_COLUMNS, COVERED_WORD, REVENUE, clean_facts, clean_vertical
+from monthcast.operators.frames import fits_broadcast, lookup_side
 from monthcast.sources.tables import Tables
 from monthcast.storage import materialize
 
@@ -81,37 +82,46 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deliveries(facts: DataFrame) -> DataFrame:
+    """Each row's day, channel and ``cents``, with the ``first_loaded_at`` of its fact if that has several rows.
+
+    Only the ids are shuffled to find the repeated facts. If they are too many to broadcast, equal copies are
+    first merged into one row with their ``n_copies``, so that a flood of one row does not land in one task.
+    """
+    per_fact = facts.groupBy("fact_id").agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("first_loaded_at"))
+    repeated = materialize(per_fact.where(F.col("n_rows") > 1).drop("n_rows"), "repeated-facts")
+    n_repeated = repeated.count()
+    rows = clean_facts(facts, REVENUE).select(
+        "fact_id", "loaded_at", "created_day", "media_channel", to_cents("revenue").alias("cents")
+    )
+    if fits_broadcast(n_repeated):
+        rows = rows.withColumn("n_copies", F.lit(1))
+    else:
+        rows = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
+    return rows.join(lookup_side(repeated, n_repeated), "fact_id", "left")
+
+
 def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and channels that second deliveries inflate, and by how much.
 
-    One row of a fact's earliest delivery is its original, and all others are extra. Only the ids are shuffled
-    to find the repeated facts. Those are stored, so that Spark picks the join by their measured size.
+    One row of a fact's earliest delivery is its original, and all others are extra.
     """
-    facts = Tables(spark, data_dir).facts
-    repeated = (
-        facts.groupBy("fact_id")
-        .agg(F.count("*").alias("n_deliveries"), F.min("loaded_at").alias("first_loaded_at"))
-        .where(F.col("n_deliveries") > 1)
-    )
     first_delivery_of = F.when(F.col("loaded_at") == F.col("first_loaded_at"), F.col("fact_id"))
     # Rows of one fact and load time are equal, so a first delivery's group is its original and copies of it.
     has_original = F.col("first_delivery_of").isNotNull()
-    is_repeated = F.col("is_repeated")
-    n_extra = F.when(is_repeated, F.col("n_rows") - has_original.cast("int"))
-    extra_cents = F.when(is_repeated, F.col("cents") - or_zero(F.when(has_original, F.col("one_copy"))))
+    n_extra = F.when(F.col("is_repeated"), F.col("n_rows") - has_original.cast("int"))
+    extra_cents = F.when(F.col("is_repeated"), F.col("cents") - or_zero(F.when(has_original, F.col("one_copy"))))
     return (
-        clean_facts(facts, REVENUE)
-        .withColumn("cents", to_cents("revenue"))
-        .join(materialize(repeated, "repeated-facts"), "fact_id", "left")
+        deliveries(Tables(spark, data_dir).facts)
         .groupBy(
             "created_day",
             "media_channel",
-            F.col("n_deliveries").isNotNull().alias("is_repeated"),
+            F.col("first_loaded_at").isNotNull().alias("is_repeated"),
             first_delivery_of.alias("first_delivery_of"),
         )
         .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("cents").alias("cents"),
+            F.sum("n_copies").alias("n_rows"),
+            F.sum(F.col("cents") * F.col("n_copies")).alias("cents"),
             F.max("cents").alias("one_copy"),
             F.max("loaded_at").alias("loaded_at"),
         )

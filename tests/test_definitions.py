@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from monthcast.models import trend
+from monthcast.operators import frames
 from monthcast.plans import calendars, daily_run, daily_table, feeds, projections, publishing, replay, specs
 from monthcast.reports import (
     arrivals,
@@ -99,3 +100,21 @@ def results(request, spark, any_data) -> Iterator[dict[object, Future]]:
 @pytest.mark.parametrize("job", JOBS)
 def test_job_equals_its_definition(job, results, any_data):
     assert_same_rows(results[job].result(), defined_rows(job.__name__, any_data))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        calendars.calendar_scenarios,
+        fact_quality.repeated_delivery_audit,
+        feeds.feed_forecasts,
+        feeds.feed_gated_publish,
+        intake.stream_fact_intake,
+        replay.snapshot_backfill,
+        snapshots.snapshot_accuracy,
+        snapshots.snapshot_revisions,
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(rows_of(job(spark, awkward)), defined_rows(job.__name__, awkward))
