@@ -1,6 +1,7 @@
 """The daily job: extract, check, forecast, and replace the day's snapshot unless a check blocks."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -27,7 +28,7 @@ from monthcast.sources.calendar_files import read_calendar_file, write_calendar_
 from monthcast.sources.job_files import run_sql_file
 from monthcast.sources.tables import Tables
 from monthcast.spec import JobSpec
-from monthcast.storage import new_folder, scratch_table
+from monthcast.storage import new_folder, scratch_table, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +77,8 @@ def check_and_publish(
     """Report every check on an extract, then publish its forecast if none is an error.
 
     Without a ``target`` this is a dry run. The extract is computed once and stored, so the rows that are
-    published are the rows that were checked, even while the source is being loaded.
+    published are the rows that were checked, even while the source is being loaded. ``report_path`` gets the
+    findings as a table, and under ``outcomes`` one file for each run that reached its end.
     """
     holidays = holiday_modifiers(calendar)
     faults = checks.schema_faults(column_types(rows), spec)
@@ -94,7 +96,8 @@ def check_and_publish(
         if published:
             forecast = forecast_month(dated, holidays, spec.dimensions, spec.measures, adjust_anchor=adjust_anchor)
             target.replace(forecast, run_ts)
-    logger.info("run of %s: blocked=%s, published=%s, findings in %s", run_ts, blocked, published, report_path)
+    outcome = {"run_ts": run_ts, "blocked": blocked, "published": published}
+    write_report(rows.sparkSession, f"{report_path}/outcomes", f"{uuid.uuid4().hex}.json", outcome)
     return RunOutcome(findings, blocked, published)
 
 

@@ -1,5 +1,6 @@
 """The daily job from its files and from the command line."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -25,6 +26,8 @@ def run(spark, tmp_path, sales=SALES, calendar=(), spec=SPEC):
     inputs = frame(spark, sales, SALES_SCHEMA), frame(spark, calendar, CALENDAR_SCHEMA)
     outcome = check_and_publish(*inputs, spec, RUN_TS, f"{tmp_path}/findings", target)
     assert outcome.published == bool(target.table.partitions()) == (not outcome.blocked)
+    [noted] = (json.loads(path.read_text()) for path in (tmp_path / "findings" / "outcomes").glob("*.json"))
+    assert noted == {"run_ts": str(RUN_TS), "blocked": outcome.blocked, "published": outcome.published}
     raised = outcome.findings.where("severity <> 'OK' AND check_name <> 'calendar_days_ahead'")
     return outcome, {row.check_name: row.severity for row in raised.collect()}
 
