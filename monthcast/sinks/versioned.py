@@ -38,7 +38,7 @@ class Draft:
 
 
 class VersionedTable:
-    """``partition`` names a row's partition, in letters, digits and dashes. Without it there is only one."""
+    """``partition`` names a row's partition, as text that is safe in a path. Without it there is only one."""
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark

@@ -38,16 +38,16 @@ class FactIntake:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         kind = F.when(F.col("arrival").isin(*QUARANTINE_REASONS), "quarantine").otherwise("accepted")
-        self.table = VersionedTable(spark, f"{path}/facts", F.concat_ws("-", kind, "batch_id"))
+        self.table = VersionedTable(spark, f"{path}/facts", F.concat_ws("_", kind, "batch"))
 
     def prepare(self, facts: DataFrame) -> DataFrame:
         return facts.withColumn("arrival", arrival())
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        # Ids mostly grow with time, so their range lets the scan skip nearly all that is stored.
         lowest, highest = rows.agg(F.min("fact_id"), F.max("fact_id")).first()
+        nearby = [] if lowest is None else self._partitions_with_ids(lowest, highest, batch_id)
         known = (
-            self.table.read(before=batch_id, schema=rows.select("fact_id", "loaded_at").schema)
+            self.table.read(nearby, before=batch_id, schema=rows.select("fact_id", "loaded_at").schema)
             .where(F.col("fact_id").between(lowest, highest))
             .groupBy("fact_id")
             .agg(F.min("loaded_at").alias("replaces"))
@@ -56,7 +56,7 @@ class FactIntake:
             first_deliveries(rows)
             .join(known, "fact_id", "left")
             .where(F.col("replaces").isNull() | (F.col("loaded_at") < F.col("replaces")))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .withColumn("batch", F.lit(f"{batch_id}_{lowest}_{highest}"))
         )
         self.table.replace(taken, rank=batch_id)
 
@@ -65,7 +65,12 @@ class FactIntake:
         displaced = self.table.read().select("fact_id", F.col("replaces").alias("loaded_at")).dropna()
         rows = self.table.read([name for name in self.table.partitions() if name.startswith(kind)])
         standing = rows.join(counted_lookup(displaced), ["fact_id", "loaded_at"], "left_anti")
-        return standing.drop("replaces", "batch_id")
+        return standing.drop("replaces", "batch")
+
+    def _partitions_with_ids(self, lowest: int, highest: int, before: int) -> list[str]:
+        """A partition's name ends in its batch's id range. Ids mostly grow with time, so few ranges overlap."""
+        ranges = {name: map(int, name.split("_")[-2:]) for name in self.table.partitions(before)}
+        return [name for name, (first, last) in ranges.items() if first <= highest and last >= lowest]
 
 
 def stream_fact_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -95,7 +95,8 @@ def test_an_earlier_delivery_that_is_read_later_moves_its_fact_out_of_quarantine
     assert [row.arrival for row in apply(spark, job, 0, [repeat, repeat])] == ["TOO_LATE"]
     assert job.read("accepted").isEmpty()
     apply(spark, job, 1, [original])
-    apply(spark, job, 2, [repeat, original])
+    apply(spark, job, 2, [])
+    apply(spark, job, 3, [repeat, original])
     assert job.read("quarantine").isEmpty()
     [accepted] = rows_of(job.read("accepted"))
     assert accepted.items() >= (original | {"arrival": "ON_TIME"}).items()
