@@ -4,13 +4,16 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """A folder on any file system that Spark's Hadoop configuration can reach."""
@@ -50,14 +53,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a new file, which appears whole or not at all."""
-        draft = self._hadoop_path(self._root, f"_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._hadoop_path(self._root, name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._hadoop_path(self._root, name), self._hadoop_path(self._root, new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="monthcast-")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,10 +77,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="monthcast-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -96,8 +106,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that works like ``materialize``, but whose tables are removed when the block ends."""
+    with Folder.scratch(spark, purpose) as path:
+        yield lambda rows: _write_and_read(rows, f"{path}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of one block."""
-    with Folder.scratch(rows.sparkSession, purpose) as path:
-        yield _write_and_read(rows, path)
+    with scratch_tables(rows.sparkSession, purpose) as store:
+        yield store(rows)

@@ -14,15 +14,16 @@ def session_without_a_shared_folder(master: str) -> Mock:
     return session
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_root(session_without_a_shared_folder("yarn"))
+        shared_root(session_without_a_shared_folder(master))
 
 
 def test_a_local_session_without_one_gets_a_folder_of_its_own():
     session = session_without_a_shared_folder("local[2]")
-    shared_root(session)
-    assert Path(*session.sparkContext.setCheckpointDir.call_args.args).is_dir()
+    assert Path(shared_root(session)).is_dir()
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_scratch_table_lies_in_the_shared_folder_and_is_removed(spark):
