@@ -37,9 +37,11 @@ WORD_PATTERNS = {
 # The log-odds of a good line before any label is seen, so that an untrained model rejects no text with words.
 PRIOR_LOG_ODDS = 2.0
 
-_TRAINING_CHAIN_LINES = 32
-_TRAINING_STEPS = 60
+_TRAINING_CHAIN_LINES = 64
+_TRAINING_STEPS = 40
 _SHAPE_PENALTY, _WORD_PENALTY = 1.0, 0.3
+# Smaller features need larger weights, which the penalty resists: a line is judged by itself first.
+_NEIGHBOUR_SCALE = 0.25
 
 
 @dataclass(frozen=True)
@@ -77,15 +79,30 @@ class _Lines:
         return cls(bounds, lengths, np.column_stack(shapes), buckets, words.bounds)
 
     def in_context(self, chains: np.ndarray) -> np.ndarray:
-        """Each line's shape beside those of its neighbours. At the end of a chain, a line is its own neighbour."""
+        """Each line's shape beside those of its neighbours. At the end of a chain, a line is its own neighbour.
+
+        A shape says the more, the more words it rests on, so it is scaled by the logarithm of their number.
+        """
         line, chain = np.arange(len(self.shapes)), owners_of(chains)
         before, after = np.maximum(line - 1, chains[chain]), np.minimum(line + 1, chains[chain + 1] - 1)
-        return np.column_stack([self.shapes, self.shapes[before], self.shapes[after], np.ones(len(line))])
+        constant = np.ones(len(line))
+        own = np.column_stack([self.shapes, constant]) * np.log(np.diff(self.word_bounds))[:, None]
+        return np.column_stack([own, _NEIGHBOUR_SCALE * own[before], _NEIGHBOUR_SCALE * own[after], constant])
 
     def word_evidence(self, word_weights: np.ndarray) -> np.ndarray:
         return segment_means(word_weights[self.word_buckets], self.word_bounds)
 
 
+def _training_chains(text_bounds: np.ndarray) -> np.ndarray:
+    """Cut the lines into chains of bounded length. Most end where a text does, as they will when texts are scored.
+
+    No label changes within a text, so every fourth text runs on into the next one. That shows the model what a
+    change between good and bad lines looks like.
+    """
+    ends = np.delete(text_bounds, np.s_[1:-1:4])
+    return np.union1d(ends, np.arange(0, ends[-1], _TRAINING_CHAIN_LINES))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     shape_weights: np.ndarray
@@ -95,14 +112,10 @@ class QualityModel:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray) -> "QualityModel":
-        """Maximize the penalized likelihood, with every line labelled like its text.
-
-        No label changes within a text, so the texts are laid end to end and cut into chains regardless of their
-        borders. That shows the model what a change between good and bad lines looks like.
-        """
+        """Maximize the penalized likelihood, with every line labelled like its text."""
         lines = _Lines.of(texts)
         states = np.repeat(labels, np.diff(lines.bounds))
-        chains = np.append(np.arange(0, len(states), _TRAINING_CHAIN_LINES), len(states))
+        chains = _training_chains(lines.bounds)
         context, n_words = lines.in_context(chains), np.diff(lines.word_bounds)
         sizes = [context.shape[1], WORD_BUCKETS, 4]
         cuts = np.cumsum(sizes)[:-1]
