@@ -8,11 +8,14 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
 
+# Spark keeps a decimal of up to this many digits in one 64-bit integer.
+NARROW_DIGITS = 18
+
 # Texts that stand for a missing amount in a delivered file.
 MISSING_AMOUNTS = ("", "NaN")
 
@@ -37,18 +40,35 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def _unless_too_large(total_or_null: Column) -> Column:
+    return F.coalesce(total_or_null, F.raise_error("a total of money is too large for its type"))
+
+
 def money_total(amount: Column | str) -> Column:
-    """A ``total`` of money, in the one decimal type that all tables use.
+    """A ``total`` of money, in the one decimal type that all tables use. Beyond that type it raises an error."""
+    return _unless_too_large(total(amount).try_cast(MONEY))
 
-    It is added up in cents, because Spark boxes every decimal of more than 18 digits. That holds totals up to
-    9e16; beyond them Spark's ANSI mode, which is its default, raises an overflow.
-    """
-    return from_cents(total(to_cents(amount)))
+
+def cents_total(cents: Column | str, window: WindowSpec | None = None) -> Column:
+    """A sum of whole cents, null if there are none. It raises an error rather than wrap, with or without ANSI mode."""
+    n_added, exact = (value.over(window) if window else value for value in (F.count(cents), F.try_sum(cents)))
+    return F.when(n_added > 0, _unless_too_large(exact))
 
 
-def wide_money_total(amount: Column | str) -> Column:
-    """A slower ``money_total`` that takes the whole range of the type, for amounts that no schema bounds."""
-    return total(amount).cast(MONEY)
+def cents_times(cents: Column | str, n_copies: Column | str) -> Column:
+    """The cents of several copies. Like ``cents_total``, it never wraps."""
+    return _unless_too_large(F.try_multiply(cents, n_copies))
+
+
+def narrow_money_total(name: str) -> Column:
+    """A faster ``money_total`` for a group's amounts of up to ``NARROW_DIGITS`` digits.
+
+    Spark boxes every wider decimal, which a decimal sum is. So the cents are cut in two, and each half is added
+    as a plain integer with room to spare.
+    """
+    cents = f"coalesce(bigint(`{name}` * 100), 0)"
+    halves = f"try_sum({cents} >> 28) * {1 << 28}BD + try_sum({cents} & {(1 << 28) - 1})"
+    return _unless_too_large(from_cents(F.expr(halves)))
 
 
 def to_money(amount: Column) -> Column:

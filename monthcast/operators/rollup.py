@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import add_up, money_total, total
+from monthcast.functions.amounts import NARROW_DIGITS, add_up, money_total, narrow_money_total, total
 from monthcast.functions.dates import parse_day
 from monthcast.periods import EXTRACT_DAYS, DayRange
 
@@ -62,15 +62,22 @@ def additive_measures(rows: DataFrame, components: Mapping[str, Sequence[str]])
     return rows.withColumns({measure: add_up(parts) for measure, parts in components.items()})
 
 
-def _is_money(kind: T.DataType | None) -> bool:
-    return isinstance(kind, T.DecimalType) and kind.scale == 2 and kind.precision <= 28
+def measure_totals(rows: DataFrame, measures: Sequence[str]) -> list[Column]:
+    """One sum per measure, under its name. Decimals with two places become money, and are added exactly."""
+    types = column_types(rows)
+
+    def add(name: str) -> Column:
+        kind = types.get(name.lower())
+        if not (isinstance(kind, T.DecimalType) and kind.scale == 2 and kind.precision <= 28):
+            return total(name)
+        return narrow_money_total(name) if kind.precision <= NARROW_DIGITS else money_total(name)
+
+    return [add(name).alias(name) for name in measures]
 
 
 def daily_rollup(rows: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures per day and series. A hot series is reduced before the shuffle."""
-    types = column_types(rows)
-    sums = [(money_total if _is_money(types.get(name.lower())) else total)(name).alias(name) for name in measures]
-    return rows.groupBy("day_date", *dimensions).agg(*sums)
+    return rows.groupBy("day_date", *dimensions).agg(*measure_totals(rows, measures))
 
 
 def ordered_by_series(daily: DataFrame, dimensions: Sequence[str]) -> DataFrame:

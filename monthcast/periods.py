@@ -5,6 +5,7 @@ No job reads the wall clock. Each takes its run time as an argument, so any run
 
 from __future__ import annotations
 
+from collections.abc import Set
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 DEFAULT_RUN_TS = datetime(2024, 11, 14, 12)
 DEFAULT_RUN_DAY = DEFAULT_RUN_TS.date()
 
+EPOCH = date(1970, 1, 1)
 MAX_MONTH_DAYS = 31
 
 # An extract reaches far enough back for any whole month and for four earlier days of one weekday.
@@ -34,6 +36,21 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def distinct_day_numbers(rows: DataFrame, column: str) -> set[int]:
+    """The dates in a column, as days since 1970. Unlike Python's dates, these also hold a stray far-off year."""
+    return {number for (number,) in rows.select(F.unix_date(column)).dropna().distinct().collect()}
+
+
+def on_days(column: str, numbers: Set[int]) -> Column:
+    """A filter for some days since 1970. Each run of days is a range of literals, so it reaches the file scan."""
+    firsts, lasts = (sorted(number for number in numbers if number + step not in numbers) for step in (-1, 1))
+    ranges = [
+        f"`{column}` BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in zip(firsts, lasts)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Consecutive days, both ends included."""

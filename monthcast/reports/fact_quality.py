@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import from_cents, money_total, or_zero, to_cents, total
+from monthcast.functions.amounts import cents_times, cents_total, from_cents, money_total, or_zero, to_cents, total
 from monthcast.functions.labels import is_blank
 from monthcast.operators.extract import AMOUNT_COLUMNS, COVERED_WORD, REVENUE, clean_facts, clean_vertical
 from monthcast.operators.frames import fits_broadcast, lookup_side
@@ -121,7 +121,7 @@ def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.sum("n_copies").alias("n_rows"),
-            F.sum(F.col("cents") * F.col("n_copies")).alias("cents"),
+            cents_total(cents_times("cents", "n_copies")).alias("cents"),
             F.max("cents").alias("one_copy"),
             F.max("loaded_at").alias("loaded_at"),
         )
@@ -129,8 +129,8 @@ def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(n_extra).alias("n_extra"),
-            from_cents(F.sum("cents")).alias("revenue"),
-            from_cents(F.sum(extra_cents)).alias("extra_revenue"),
+            from_cents(cents_total("cents")).alias("revenue"),
+            from_cents(cents_total(extra_cents)).alias("extra_revenue"),
             F.max(F.when(n_extra > 0, F.col("loaded_at"))).alias("last_repeat_at"),
         )
         .where(F.col("n_extra") > 0)

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import add_up, or_zero, share_of, to_money, total, wide_money_total
+from monthcast.functions.amounts import add_up, money_total, or_zero, share_of, to_money, total
 from monthcast.functions.dates import month_position, source_day
 from monthcast.operators.extract import REVENUE, REVENUE_MEASURES, SERIES, history
 from monthcast.operators.frames import counted_lookup, join_null_safe, lookup_side
 from monthcast.operators.projection import ACTUAL, FORECAST
-from monthcast.periods import DEFAULT_RUN_DAY
+from monthcast.periods import DEFAULT_RUN_DAY, on_days
 from monthcast.sources.tables import Tables
 
 
@@ -20,16 +20,23 @@ def published_revenue(snapshots: DataFrame) -> DataFrame:
     return snapshots.drop("updated_at").distinct().withColumn("revenue", revenue)
 
 
+def newest_uploads(snapshots: DataFrame) -> dict[int, int]:
+    """The latest upload date with a row for each calendar month, by the month's first day, as days since 1970."""
+    month = F.unix_date(F.trunc("day_date", "month"))
+    return dict(snapshots.groupBy(month).agg(F.unix_date(F.max("upload_date"))).dropna().collect())
+
+
 def snapshot_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month as its newest upload has it, with only the last write of each day and series.
 
-    The last write is found by an aggregate and a join, which split a hot series where a window would not.
+    Only those uploads are read. The last write is found by an aggregate and a join, which split a hot series where
+    a window would not.
     """
     snapshots = Tables(spark, data_dir).snapshots
-    rows = snapshots.withColumn("month_start", F.trunc("day_date", "month"))
-    newest = rows.groupBy("month_start").agg(F.max("upload_date").alias("upload_date"))
-    # One row per calendar month.
-    current = rows.join(F.broadcast(newest), ["month_start", "upload_date"], "left_semi")
+    newest = newest_uploads(snapshots)
+    by_month = F.create_map(*(F.lit(day) for pair in newest.items() for day in pair)).cast("map<int,int>")
+    is_newest = by_month[F.unix_date(F.trunc("day_date", "month"))] == F.unix_date("upload_date")
+    current = snapshots.where(on_days("upload_date", set(newest.values())) & is_newest)
     last_writes = current.groupBy("day_date", *SERIES).agg(F.max("updated_at").alias("updated_at"))
     return join_null_safe(current, last_writes, last_writes.columns, "left_semi").select(snapshots.columns).distinct()
 
@@ -63,11 +70,11 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counted_lookup(sides), ["month_start", "upload_date"])
         .groupBy("month_start", "current_upload", "previous_upload", *SERIES)
         .agg(
-            wide_money_total(F.when(~is_current, revenue)).alias("previous_total"),
-            wide_money_total(F.when(is_current, revenue)).alias("current_total"),
-            wide_money_total(F.when(was_actual, change)).alias("restated"),
-            wide_money_total(F.when(~was_actual & is_actual, change)).alias("realized"),
-            wide_money_total(F.when(~was_actual & ~is_actual, change)).alias("reforecast"),
+            money_total(F.when(~is_current, revenue)).alias("previous_total"),
+            money_total(F.when(is_current, revenue)).alias("current_total"),
+            money_total(F.when(was_actual, change)).alias("restated"),
+            money_total(F.when(~was_actual & is_actual, change)).alias("realized"),
+            money_total(F.when(~was_actual & ~is_actual, change)).alias("reforecast"),
         )
         .withColumnRenamed("current_upload", "upload_date")
     )
@@ -93,14 +100,14 @@ def snapshot_accuracy(spark: SparkSession, data_dir: str, *, run_day: date = DEF
         published_revenue(projected)
         .unionByName(actuals, allowMissingColumns=True)
         .groupBy("upload_date", "day_date", *SERIES)
-        .agg(F.sum("revenue").alias("forecast"), wide_money_total(actual).alias("actual"))
+        .agg(F.sum("revenue").alias("forecast"), money_total(actual).alias("actual"))
         .groupBy("upload_date", "vertical")
         .agg(
             F.count("*").alias("n_cases"),
             F.count_if(forecast.isNull()).alias("n_unforecast"),
-            wide_money_total(forecast).alias("forecast_revenue"),
-            wide_money_total(actual).alias("actual_revenue"),
-            wide_money_total(F.abs(or_zero(forecast) - actual)).alias("abs_error"),
+            money_total(forecast).alias("forecast_revenue"),
+            money_total(actual).alias("actual_revenue"),
+            money_total(F.abs(or_zero(forecast) - actual)).alias("abs_error"),
         )
         .withColumn("error_share", share_of(F.col("abs_error"), F.col("actual_revenue")))
     )
