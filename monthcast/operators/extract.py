@@ -81,10 +81,14 @@ def clean_facts(facts: DataFrame, amounts: Sequence[str] = MEASURES) -> DataFram
     return additive_measures(labelled, {name: _AMOUNTS[name] for name in amounts})
 
 
+def covered_verticals(rows: DataFrame) -> DataFrame:
+    """The rows whose raw label the forecast covers."""
+    return like_filter(rows, "vertical", f"%{COVERED_WORD}%")
+
+
 def covered_facts(facts: DataFrame, amounts: Sequence[str] = MEASURES) -> DataFrame:
-    """The dated facts of the covered verticals, cleaned. The filter sees the raw label."""
-    covered = like_filter(facts, "vertical", f"%{COVERED_WORD}%").where(F.col("created_day").isNotNull())
-    return clean_facts(covered, amounts)
+    """The dated facts of the covered verticals, cleaned."""
+    return clean_facts(covered_verticals(facts).where(F.col("created_day").isNotNull()), amounts)
 
 
 def extract(

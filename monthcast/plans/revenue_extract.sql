@@ -1,38 +1,16 @@
--- The standard extract of the daily job: the insurance verticals' last 32 days, per day and series.
--- Copy this file to forecast something else. The job binds the run day and the fact table.
-WITH labelled AS (
-    SELECT
-        * EXCEPT (vertical, media_channel),
-        -- Second spellings of verticals, and the label that each stands for.
-        CASE vertical
-            WHEN 'Auto Insurance' THEN 'Insurance, Auto'
-            WHEN 'Home Insurance' THEN 'Insurance, Home'
-            WHEN 'Motorcycle Insurance' THEN 'Insurance, Motorcycle'
-            WHEN 'Small Business Insurance' THEN 'Insurance, Small Business'
-            WHEN 'Health Insurance' THEN 'Insurance, Health'
-            WHEN 'Life Insurance' THEN 'Insurance, Life'
-            ELSE vertical
-        END AS vertical,
-        ifnull(nullif(media_channel, ''), 'NULL') AS media_channel
-    FROM {revenue_facts}
-    WHERE created_day BETWEEN date_sub(:run_day, 32) AND date_sub(:run_day, 1)
-        AND contains(vertical, 'Insurance')
-)
+-- The standard extract of the daily job: the covered facts of the extract's days, per day and series.
+-- Copy this file to forecast something else. The job binds the days, and the facts under the labels and measures
+-- that all reports use.
 SELECT
-    created_day,
+    day_date AS created_day,
     vertical,
     media_channel,
-    sum(zeroifnull(call_cost_media) + zeroifnull(call_cost_center)) AS call_cost,
-    sum(zeroifnull(call_revenue_net) + zeroifnull(call_revenue_center)) AS call_revenue,
-    sum(
-        zeroifnull(click_cost_media) + zeroifnull(click_cost_cpa) + zeroifnull(click_cost_ppc)
-        + zeroifnull(click_cost_cpc) + zeroifnull(click_cost_display)
-    ) AS click_cost,
-    sum(
-        zeroifnull(click_revenue_net) + zeroifnull(click_revenue_cpa)
-        + zeroifnull(click_revenue_cpc) + zeroifnull(click_revenue_display)
-    ) AS click_revenue,
-    sum(zeroifnull(lead_cost_commission)) AS lead_cost,
-    sum(zeroifnull(lead_revenue_net)) AS lead_revenue
-FROM labelled
+    sum(call_cost) AS call_cost,
+    sum(call_revenue) AS call_revenue,
+    sum(click_cost) AS click_cost,
+    sum(click_revenue) AS click_revenue,
+    sum(lead_cost) AS lead_cost,
+    sum(lead_revenue) AS lead_revenue
+FROM {covered_facts}
+WHERE day_date BETWEEN :first_day AND date_sub(:run_day, 1)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 """Holiday calendar files.
 
-``read_calendar_file`` is for the calendar in use, and fails on a line it cannot read. ``parse_calendar_lines``
-is for files that were handed in: it gives every line a status, so that the author can be told what to fix.
+``parse_calendar_lines`` is for files that were handed in: it gives every line a status, so that the author can be
+told what to fix. ``read_calendar_file`` is for the calendar in use, and leaves its faults to the run's checks. Both
+split a line with ``_fields``, so a file that passes the one is read alike by the other.
 """
 
 import posixpath
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthcast.functions.amounts import MISSING_AMOUNTS
-from monthcast.functions.dates import parse_us_date
+from monthcast.functions.dates import US_FORMAT, parse_us_date
 from monthcast.operators.frames import upper_case_columns
 from monthcast.operators.holidays import is_usable
-from monthcast.sources.delimited import read_by_header, write_delimited
+from monthcast.sources.delimited import write_delimited
 from monthcast.sources.tables import CALENDAR_SCHEMA
 
 # The accepted file types and their separators.
@@ -27,6 +28,12 @@ ENTRY_SCHEMA = (
 
 _MODIFIER_SHAPE = r"\A([0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
+# A line that is not empty, together with any that a quoted comment runs on into.
+_RECORD = r'(?:"[^"]*+"|[^\r\n])++'
+
+# Stands for a modifier that is no number. No check accepts it, and no forecast applies it.
+_UNREADABLE = float("-inf")
+
 
 def _separator_of(path: str) -> str:
     extension = posixpath.splitext(path.rstrip("/"))[1]
@@ -35,10 +42,63 @@ def _separator_of(path: str) -> str:
     return SEPARATORS[extension]
 
 
-def read_calendar_file(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
-    """Read a calendar by its header. The separator follows the file type unless ``sep`` is given."""
+def _file_texts(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.text(path, wholetext=True)
+    return files.select("_metadata.file_name", F.regexp_replace("value", "\\A\ufeff", "").alias("text"))
+
+
+def _fields(line: Column, sep: Column) -> Column:
+    """The unquoted fields of a line, or null if its quoting is broken. A field of nothing at all is null.
+
+    Spark's CSV parser repairs broken quoting without a word, and here it has to be reported.
+    """
+    field = F.format_string(r'\G("(?:[^"]++|"")*+"|[^"\Q%1$s\E]*+)\Q%1$s\E', sep)
+    fields = F.regexp_extract_all(F.concat(line, sep), field)
+
+    def unquote(text: Column) -> Column:
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inner).when(text != "", text)
+
+    return F.when(F.call_function("array_join", fields, sep) == line, F.transform(fields, unquote))
+
+
+def _field(name: str) -> Column:
+    """Of a row's ``fields``, the one that its ``header`` names so."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
+def _is_malformed() -> Column:
+    return ~F.array_size("fields").eqNullSafe(F.array_size("header"))
+
+
+def read_calendar_file(
+    spark: SparkSession, path: str, sep: str | None = None, date_format: str | None = None
+) -> DataFrame:
+    """Read a calendar by its header, in any case. The separator follows the file type unless ``sep`` is given.
+
+    Days that the file writes in another ``date_format`` come back as ``M/d/yyyy``. A malformed line comes back
+    without a day and a worded modifier as an impossible one, so that the run reports them instead of crashing.
+    """
     by_type = _separator_of(path)
-    return read_by_header(spark, path, CALENDAR_SCHEMA, sep or by_type, optional=("day_comments",))
+    separator, records = F.lit(sep or by_type), F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    names = F.transform(_fields(F.get(records, 0), separator), lambda name: F.upper(name))
+    files = _file_texts(spark, path).withColumn("header", names)
+    for (header,) in files.select("header").collect() or [(None,)]:
+        if missing := [name.lower() for name in ("DAY_DATE", "HOLIDAY_PCT_MODIFIER") if name not in (header or [])]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    day, modifier = _field("DAY_DATE"), _field("HOLIDAY_PCT_MODIFIER")
+    if date_format:
+        day = F.date_format(F.try_to_date(day, date_format), US_FORMAT)
+    number = F.when(modifier != "", F.coalesce(modifier.try_cast("double"), F.lit(_UNREADABLE)))
+    entry = {"day_date": day, "day_comments": _field("DAY_COMMENTS"), "holiday_pct_modifier": number}
+    return (
+        files.select("header", F.posexplode(records).alias("place", "record"))
+        .where(F.col("place") > 0)
+        .withColumn("fields", _fields(F.col("record"), separator))
+        .withColumns({name: F.when(~_is_malformed(), value) for name, value in entry.items()})
+        .to(T.StructType.fromDDL(CALENDAR_SCHEMA))
+    )
 
 
 def write_calendar_file(calendar: DataFrame, path: str) -> None:
@@ -48,11 +108,8 @@ def write_calendar_file(calendar: DataFrame, path: str) -> None:
 
 def read_calendar_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of every file in a folder."""
-    files = spark.read.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", "\\A\ufeff", ""), "\r\n|\r|\n")
-    return files.select("_metadata.file_name", F.posexplode(lines)).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line_text")
-    )
+    lines = _file_texts(spark, path).select("file_name", F.posexplode(F.split("text", "\r\n|\r|\n")))
+    return lines.select("file_name", F.col("pos").cast("bigint") + 1, "col").toDF("file_name", "line_no", "line_text")
 
 
 def file_separator(file_name: Column) -> Column:
@@ -61,24 +118,9 @@ def file_separator(file_name: Column) -> Column:
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    """Add the unquoted ``fields`` of each line, null if its quoting is broken.
-
-    Spark's CSV parser repairs broken quoting without a word, and here it has to be reported.
-    """
-    line = F.col("line_text")
+    """Add ``fields`` to the lines of the files of accepted types."""
     sep = file_separator(F.col("file_name"))
-    field = F.format_string(r'\G("(?:[^"]++|"")*+"|[^"%1$s]*+)%1$s', sep)
-
-    def unquote(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), inner).otherwise(text)
-
-    covers_line = F.call_function("array_join", F.col("fields"), sep) == line
-    return (
-        lines.where(sep.isNotNull())
-        .withColumn("fields", F.regexp_extract_all(F.concat(line, sep), field))
-        .withColumn("fields", F.when(covers_line, F.transform("fields", unquote)))
-    )
+    return lines.where(sep.isNotNull()).withColumn("fields", _fields(F.col("line_text"), sep))
 
 
 def accepted_headers(lines: DataFrame) -> DataFrame:
@@ -97,24 +139,20 @@ def parse_calendar_lines(lines: DataFrame) -> DataFrame:
     The status is ``MALFORMED``, ``BAD_DATE``, ``BAD_MODIFIER``, ``DUPLICATE`` or ``OK``. Only the last two
     carry a day, a comment and the two factors. A blank modifier means a normal day.
     """
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    day = parse_us_date(field("DAY_DATE"))
-    modifier = field("HOLIDAY_PCT_MODIFIER")
+    day = parse_us_date(_field("DAY_DATE"))
+    modifier = _field("HOLIDAY_PCT_MODIFIER")
     number = modifier.try_cast("double")
-    softener = F.when(modifier.isin(*MISSING_AMOUNTS), 1.0).when(
+    softener = F.when(modifier.isNull() | modifier.isin(*MISSING_AMOUNTS), 1.0).when(
         modifier.rlike(_MODIFIER_SHAPE) & is_usable(number), number
     )
     fault = (
-        F.when(~F.array_size("fields").eqNullSafe(F.array_size("header")), "MALFORMED")
+        F.when(_is_malformed(), "MALFORMED")
         .when(day.isNull(), "BAD_DATE")
         .when(softener.isNull(), "BAD_MODIFIER")
     )
     entry = {
         "day_date": day,
-        "day_comments": F.nullif(field("DAY_COMMENTS"), F.lit("")),
+        "day_comments": F.nullif(_field("DAY_COMMENTS"), F.lit("")),
         "softener": softener,
         "magnifier": 1 / softener,
     }

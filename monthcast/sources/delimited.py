@@ -1,6 +1,8 @@
 """Delimited text files in one dialect, in which any text survives a round trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +14,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty field as null too, unless some other text is declared to mean null.
-_NULL_TEXT = "\uffff"
+# Spark reads a quoted empty field as null too, unless some other text is declared to mean null. No file holds this one.
+_NULL_TEXT = uuid.uuid4().hex
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:
@@ -21,28 +23,31 @@ def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:
     rows.write.csv(path, sep=sep, lineSep="\n", **_DIALECT)
 
 
+def _typed(field: T.StructField) -> Column:
+    """A column of text in its declared type. An empty number is null, whether it is quoted or not."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text))
+    return F.when(text != "", F.coalesce(text.try_cast(field.dataType), refusal)).alias(field.name)
+
+
+def _read_texts(spark: SparkSession, path: str, header: list[str], sep: str) -> DataFrame:
+    """Quoted fields may hold line breaks, so Spark cannot split a file: deliver a large table as several."""
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    strict = {"multiLine": True, "nullValue": _NULL_TEXT, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, texts, sep=sep, **strict, **_DIALECT)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read files whose header matches ``schema``. A line that does not fit it fails the read."""
-    return spark.read.csv(
-        path,
-        schema,
-        sep=sep,
-        multiLine=True,
-        nullValue=_NULL_TEXT,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_DIALECT,
-    )
-
-
-def read_by_header(
-    spark: SparkSession, path: str, schema: str, sep: str = ",", optional: tuple[str, ...] = ()
-) -> DataFrame:
+    return _read_texts(spark, path, schema.names, sep).select([_typed(field) for field in schema])
+
+
+def read_by_header(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read the columns of ``schema`` from files that hold them in any order and case, among others."""
-    declared = {field.name: field.dataType for field in T.StructType.fromDDL(schema)}
+    declared = T.StructType.fromDDL(schema)
     header = [name.lower() for name in spark.read.csv(path, sep=sep, **_DIALECT).columns]
-    if missing := [name for name in declared if name not in header and name not in optional]:
+    if missing := [name for name in declared.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    in_file = T.StructType([T.StructField(name, declared.get(name, T.StringType())) for name in header])
-    absent = {name: F.lit(None).cast(kind) for name, kind in declared.items() if name not in header}
-    return read_delimited(spark, path, in_file, sep).withColumns(absent).select(*declared)
+    return _read_texts(spark, path, header, sep).select([_typed(field) for field in declared])

@@ -1,14 +1,18 @@
 """The two small files that define a job: its SQL extract and its spec."""
 
 import csv
+import io
 import logging
 import posixpath
+import re
 from collections.abc import Mapping
 from datetime import date
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthcast.operators.extract import covered_facts
+from monthcast.periods import DayRange
 from monthcast.spec import JobSpec
 from monthcast.storage import Folder
 
@@ -29,20 +33,32 @@ def _read_text(spark: SparkSession, path: str | Traversable) -> str:
 def run_sql_file(
     spark: SparkSession, path: str | Traversable, run_day: date, tables: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Run the query in a file, with the run day bound to ``:run_day``.
+    """Run the query in a file, with the run day bound to ``:run_day`` and the extract's first day to ``:first_day``.
 
-    The query reads catalog tables by name, and any of ``tables`` as ``{name}``. Those leave no view behind
-    in the session, so runs that overlap cannot see each other's input.
+    The query reads catalog tables by name, and any of ``tables`` as ``{name}``; all other braces are its own. Those
+    tables leave no view behind in the session, so runs that overlap cannot see each other's input. Where
+    ``revenue_facts`` is among them, ``{covered_facts}`` is that table under the standard labels and measures.
     """
-    return spark.sql(_read_text(spark, path), args={"run_day": run_day}, **(tables or {}))
+    query, tables = _read_text(spark, path), dict(tables or {})
+    if "{covered_facts}" in query and "revenue_facts" in tables:
+        tables.setdefault("covered_facts", covered_facts(tables["revenue_facts"]))
+    aliases = {f"{{{name}}}": f"table_{number}" for number, name in enumerate(tables)}
+    if aliases:
+        # Given tables, Spark formats the text as Python would, for which a brace that is to stay must be doubled.
+        braces = re.compile("|".join([*map(re.escape, aliases), "[{}]"]))
+        query = braces.sub(lambda found: f"{{{aliases[found[0]]}}}" if found[0] in aliases else found[0] * 2, query)
+    days = {"run_day": run_day, "first_day": DayRange.before(run_day).first}
+    return spark.sql(query, args=days, **dict(zip(aliases.values(), tables.values())))
 
 
 def read_spec_file(spark: SparkSession, path: str) -> JobSpec:
-    """Read a spec from a comma- or tab-separated file: a header, in any case and order, and one row."""
-    lines = [line for line in _read_text(spark, path).splitlines() if line]
-    if len(lines) < 2:
-        raise ValueError(f"{path} must hold a header and a row")
-    header, row = csv.reader(lines[:2], delimiter="\t" if "\t" in lines[0] else ",")
+    """Read a spec from a comma- or tab-separated file: a header, in any case and order, and exactly one row."""
+    text = _read_text(spark, path).lstrip("\r\n")
+    lines = csv.reader(io.StringIO(text, newline=""), delimiter="\t" if "\t" in text.partition("\n")[0] else ",")
+    rows = [fields for fields in lines if "".join(fields).strip()]
+    if len(rows) != 2:
+        raise ValueError(f"{path} must hold a header and exactly one row")
+    header, row = rows
     given = dict(zip((name.strip().upper() for name in header), row))
     if unknown := [name for name in given if name not in SPEC_FIELDS]:
         logger.warning("%s has fields that no spec uses: %s", path, ", ".join(unknown))

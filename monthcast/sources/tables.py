@@ -30,6 +30,7 @@ SPEC_SCHEMA = (
     "spec_id bigint, dimension_list string, measure_list string, date_col_name string, target_table string"
 )
 RUN_SCHEMA = "run_id bigint, run_ts timestamp_ntz, push_to_db boolean"
+BUDGET_SCHEMA = "budget_id bigint, budget_month date, vertical string, media_channel string, amount decimal(12,2)"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,11 @@ class Tables:
         """Finance's month totals per feed and vertical."""
         return self.read("control_totals", CONTROL_SCHEMA)
 
+    @property
+    def budgets(self) -> DataFrame:
+        """Finance's revenue plan, in lines that add up per month and vertical."""
+        return self.read("revenue_budgets", BUDGET_SCHEMA)
+
     @property
     def calendar_lines(self) -> DataFrame:
         """The lines of the calendar files that users handed in."""

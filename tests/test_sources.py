@@ -6,17 +6,24 @@ from decimal import Decimal
 
 import pytest
 
+from monthcast.operators.findings import calendar_findings
+from monthcast.operators.holidays import holiday_modifiers
 from monthcast.operators.rollup import bind_date_column, bind_measures
-from monthcast.plans.calendars import calendar_file_load
+from monthcast.plans.calendars import calendar_file_load, judge_calendar_files
 from monthcast.plans.feeds import feed_ingest
 from monthcast.sinks.versioned import VersionedTable
-from monthcast.sources.calendar_files import read_calendar_file, write_calendar_file
+from monthcast.sources.calendar_files import (
+    parse_calendar_lines,
+    read_calendar_file,
+    read_calendar_lines,
+    write_calendar_file,
+)
 from monthcast.sources.delimited import read_by_header, write_delimited
 from monthcast.sources.feeds import type_feed_rows
 from monthcast.sources.job_files import read_spec_file, run_sql_file
 from monthcast.sources.tables import CALENDAR_SCHEMA
 from tests.awkward_data import CALENDAR, CALENDAR_FILES, CHANNELS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 
 @pytest.mark.parametrize("name", ["holidays.csv", "holidays.txt"])
@@ -31,7 +38,7 @@ def test_a_calendar_survives_a_round_trip_with_its_faults(spark, tmp_path, name)
     [
         ("holidays.tsv", "DAY_DATE\tHOLIDAY_PCT_MODIFIER\n", r"\.csv or \.txt"),
         ("holidays.csv", "DAY_DATE,FACTOR\n", "holiday_pct_modifier"),
-        ("holidays.csv", "DAY_DATE,HOLIDAY_PCT_MODIFIER\n1/1/2025,half\n", "FAILED_READ_FILE"),
+        ("holidays.csv", "", "day_date"),
     ],
 )
 def test_an_unreadable_calendar_is_refused(spark, tmp_path, name, text, error):
@@ -63,13 +70,38 @@ def test_undated_feed_rows_are_quarantined_with_their_text(spark, awkward, tmp_p
 
 
 def test_any_text_survives_a_delimited_round_trip(spark, tmp_path):
-    texts = [*CHANNELS, '"', '""', "\\", '\\"', "\t", "\r", "\r\n", "\x00", "a\x00b", "\ufeff", "\\N", "\x1a"]
+    texts = [*CHANNELS, '"', '""', "\\", '\\"', "\t", "\r", "\r\n", "\x00", "a\x00b", "\ufeff", "\\N", "\x1a", "\uffff"]
     schema = "a string, x double, b string"
     rows = frame(spark, [(text, 0.1 + place / 3, text) for place, text in enumerate(texts)], schema)
     write_delimited(rows, f"{tmp_path}/files")
     assert_same_rows(rows_of(read_by_header(spark, f"{tmp_path}/files", schema)), rows_of(rows), 0)
 
 
+def test_a_quoted_empty_number_is_null_and_a_worded_one_is_refused(spark, tmp_path):
+    (tmp_path / "totals.csv").write_text('"NAME","AMOUNT"\n"",""\n,"1.50"\n')
+    schema = "name string, amount decimal(12,2)"
+    assert read_by_header(spark, f"{tmp_path}/totals.csv", schema).collect() == [("", None), (None, Decimal("1.5"))]
+    (tmp_path / "worded.csv").write_text("NAME,AMOUNT\na,lots\n")
+    with pytest.raises(Exception, match="amount is no decimal.*lots"):
+        read_by_header(spark, f"{tmp_path}/worded.csv", schema).collect()
+
+
+def test_every_calendar_that_is_called_usable_is_read_alike_by_the_daily_job(spark, sample, tmp_path):
+    for line in sorted(table_rows(sample, "calendar_lines"), key=lambda line: line["line_no"]):
+        with (tmp_path / line["file_name"]).open("a", encoding="utf-8") as file:
+            file.write(line["line_text"] + "\n")
+    (tmp_path / "quoted_empty.csv").write_text('X,X,"DAY_DATE","HOLIDAY_PCT_MODIFIER"\n,"y","12/24/2024",""\n')
+    lines = read_calendar_lines(spark, str(tmp_path))
+    usable = [row.file_name for row in judge_calendar_files(lines, date(2024, 11, 14)).where("usable").collect()]
+    vetted = parse_calendar_lines(lines).collect()
+    assert "quoted_empty.csv" in usable
+    for name in usable:
+        calendar = read_calendar_file(spark, f"{tmp_path}/{name}")
+        assert calendar_findings(calendar, date(2024, 11, 14)).where("severity = 'ERROR'").isEmpty()
+        expected = {entry.day_date: entry.softener for entry in vetted if entry.file_name == name}
+        assert dict(holiday_modifiers(calendar).collect()) == expected
+
+
 def test_feed_columns_are_bound_by_name_in_any_case(spark):
     delivered = frame(spark, [("n/a", "-1.5", "3/1/2024")], "Cost string, SALES string, Booked string")
     typed = type_feed_rows(delivered, "BOOKED", ["sales", "COST"]).first()
@@ -92,6 +124,18 @@ def test_a_sql_file_reads_catalog_tables_by_name(spark, tmp_path):
     assert tuple(result.first()) == (3, date(2024, 11, 14), "{kept}")
 
 
+def test_a_sql_file_keeps_its_own_braces_when_a_table_is_bound(spark, tmp_path):
+    (tmp_path / "extract.sql").write_text("SELECT id, '{{x} {}' FROM {my-years} WHERE string(id) RLIKE '^[0-9]{4}'")
+    result = run_sql_file(spark, f"{tmp_path}/extract.sql", date(2024, 11, 14), {"my-years": spark.range(999, 1001)})
+    assert result.collect() == [(1000, "{{x} {}")]
+
+
+def test_a_spec_file_with_a_second_row_is_refused(spark, tmp_path):
+    (tmp_path / "spec.csv").write_text("DIMENSIONS,MEASURES,DATE_COL_NAME,TABLE\na,b,c,d.e\n\nf,g,h,i.j\n")
+    with pytest.raises(ValueError, match="exactly one row"):
+        read_spec_file(spark, f"{tmp_path}/spec.csv")
+
+
 def test_a_spec_file_without_a_field_is_refused(spark, tmp_path):
     (tmp_path / "spec.txt").write_text("DIMENSIONS\tMEASURE\tDATE_COL_NAME\tTABLE\na, b\tc\td\te.f\n")
     with pytest.raises(ValueError, match="measures"):
