@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 from monthcast.operators.completeness import DEFAULT_THRESHOLDS, Thresholds
 from monthcast.plans.daily_run import run_daily_job
 from monthcast.session import build_session
+from monthcast.sinks.catalog import SnapshotCatalogTable
 from monthcast.sinks.database import DEFAULT_BATCH_SIZE, SnapshotDatabase
-from monthcast.sinks.snapshots import SnapshotFolder, SnapshotTarget
+from monthcast.sinks.snapshots import AUDIT_COLUMNS, AuditColumns, SnapshotFolder, SnapshotTarget
 from monthcast.sources.job_files import read_spec_file
 
-# The exit status of a run that a check stopped. Python exits with 1 on a crash and 2 on wrong arguments.
-BLOCKED = 3
+# The exit status of a run that a check stopped, and of one whose date a later run had published already.
+# Python exits with 1 on a crash and 2 on wrong arguments.
+BLOCKED, SUPERSEDED = 3, 4
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -43,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--spec", required=True, help="file that names dimensions, measures, date column and table")
     run.add_argument("--sql", required=True, help="file with the extract query")
     run.add_argument("--calendar", required=True, help="holiday calendar, .csv or tab-separated .txt")
+    run.add_argument("--calendar-date-format", help="pattern of the calendar's days, if not M/d/yyyy")
     run.add_argument("--publish", required=True, choices=["true", "false"], type=str.lower)
     run.add_argument("--run-ts", required=True, type=_clock, help="the run's clock, such as 2024-11-14T06:00")
     run.add_argument(
@@ -58,8 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fail-at", type=float, default=DEFAULT_THRESHOLDS.fail, help="shortfall that blocks")
     run.add_argument("--keep-anchor", action="store_true", help="do not scale the newest day if it is a holiday")
     target = run.add_mutually_exclusive_group()
+    target.add_argument("--catalog", action="store_true", help="publish to the spec's table in Spark's catalog")
     target.add_argument("--warehouse", help="folder in which the spec's table is kept as Parquet")
     target.add_argument("--jdbc-url", help="database that holds the spec's table")
+    run.add_argument("--date-column", default=AUDIT_COLUMNS.date, help="the table's column for the run's date")
+    run.add_argument("--time-column", default=AUDIT_COLUMNS.time, help="the table's column for the run's time")
     run.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, driver and the like")
     run.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert; 0 for all")
 
@@ -71,10 +77,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _target(spark: SparkSession, args: argparse.Namespace, table: str) -> SnapshotTarget | None:
+    audit = AuditColumns(args.date_column, args.time_column)
+    if args.catalog:
+        return SnapshotCatalogTable(spark, table, audit)
     if args.jdbc_url:
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        return SnapshotDatabase(spark, args.jdbc_url, table, properties, args.batch_size)
-    return SnapshotFolder(spark, f"{args.warehouse}/{table}") if args.warehouse else None
+        return SnapshotDatabase(spark, args.jdbc_url, table, properties, args.batch_size, audit=audit)
+    return SnapshotFolder(spark, f"{args.warehouse}/{table}", audit) if args.warehouse else None
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -84,6 +93,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         spec=spec,
         sql_file=args.sql,
         calendar_file=args.calendar,
+        calendar_date_format=args.calendar_date_format,
         publish=args.publish == "true",
         run_ts=args.run_ts,
         target=_target(spark, args, spec.target_table),
@@ -93,7 +103,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         adjust_anchor=not args.keep_anchor,
     )
     outcome.findings.orderBy("check_name").show(outcome.findings.count(), truncate=False)
-    return BLOCKED if outcome.blocked else 0
+    return BLOCKED if outcome.blocked else SUPERSEDED if outcome.superseded else 0
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -109,8 +119,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "run" and args.publish == "true" and not (args.warehouse or args.jdbc_url):
-        parser.error("--publish true needs --warehouse or --jdbc-url")
+    if args.command == "run" and args.publish == "true" and not (args.catalog or args.warehouse or args.jdbc_url):
+        parser.error("--publish true needs --catalog, --warehouse or --jdbc-url")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("monthcast").setLevel(logging.INFO)
     command = _run if args.command == "run" else _job

@@ -30,8 +30,11 @@ def fits_broadcast(n_rows: int | None) -> bool:
 
 
 def lookup_side(rows: DataFrame, n_rows: int | None) -> DataFrame:
-    """Mark the narrow side of a join: broadcast if it is known to have few rows, otherwise shuffled and hashed."""
-    return rows.hint("broadcast" if fits_broadcast(n_rows) else "shuffle_hash")
+    """Mark the narrow side of a join for broadcast if it is known to have few rows.
+
+    Otherwise the join is left to Spark, whose sort-merge join can spill and splits hot keys.
+    """
+    return F.broadcast(rows) if fits_broadcast(n_rows) else rows
 
 
 def counted_lookup(rows: DataFrame) -> DataFrame:

@@ -120,14 +120,16 @@ def forecast_month(
     *,
     adjust_anchor: bool = True,
     placeholders: bool = True,
+    anchors: DataFrame | None = None,
     n_inputs: int | None = None,
 ) -> DataFrame:
     """The whole month of every series: actuals, then the last week repeated and adjusted for holidays.
 
     Rows are copied, never merged, and the measures come back as unrounded doubles. The holiday factors are
     looked up once per scheduled day, not once per row. ``n_inputs``, if known, is the number of ``by`` keys.
+    If ``daily`` is costly to read, pass its stored ``anchor_days`` as ``anchors``, and it is read just once more.
     """
-    schedule = period_schedule(anchor_days(daily, by))
+    schedule = period_schedule(anchor_days(daily, by) if anchors is None else anchors)
     factors = with_holiday_factor(schedule, holidays, adjust_anchor)
     rows = follow_schedule(daily.select(*by, "day_date", *dimensions, *measures), factors, by, n_inputs)
     rows = scale_measures(rows, measures, F.col("holiday_factor"))

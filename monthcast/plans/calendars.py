@@ -1,23 +1,42 @@
 """Calendars that users hand in: load them, judge them, and see what they would do before one is adopted."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators.extract import REVENUE_AND_COST, SERIES, extract
+from monthcast.operators.extract import COST_MEASURES, REVENUE_AND_COST, REVENUE_MEASURES, SERIES, extract
 from monthcast.operators.frames import lookup_side
-from monthcast.operators.holidays import calendar_horizon, holiday_factor
-from monthcast.operators.projection import FORECAST, anchor_date, period_schedule
-from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS
+from monthcast.operators.holidays import calendar_horizon, holiday_factor, holiday_modifiers, with_modifier
+from monthcast.operators.projection import FORECAST, anchor_date, forecast_month, period_schedule
+from monthcast.operators.rollup import additive_measures, daily_rollup
+from monthcast.periods import DEFAULT_RUN_DAY, DEFAULT_RUN_TS, MAX_MONTH_DAYS
+from monthcast.plans.daily_run import REVENUE_EXTRACT_FILE, REVENUE_SPEC, run_daily_job
+from monthcast.session import run_together
 from monthcast.sinks.versioned import VersionedTable
-from monthcast.sources.calendar_files import accepted_headers, file_separator, parse_calendar_lines, read_calendar_lines
+from monthcast.sources.calendar_files import (
+    accepted_headers,
+    file_separator,
+    parse_calendar_lines,
+    read_calendar_file,
+    read_calendar_lines,
+)
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize, new_folder
+from monthcast.storage import materialize, new_folder, scratch_table
 
 NO_CALENDAR = "(none)"
 
 
+class CalendarFile(NamedTuple):
+    """A calendar, and the pattern of its days if that is not ``M/d/yyyy``."""
+
+    path: str
+    date_format: str | None = None
+
+
 def handed_in(tables: Tables, calendar_dir: str | None) -> DataFrame:
     """The lines of the calendar files in ``calendar_dir``, or else of those that the data folder holds."""
     return read_calendar_lines(tables.spark, calendar_dir) if calendar_dir else tables.calendar_lines
@@ -78,6 +97,46 @@ def scenario_schedules(modifiers: DataFrame, anchor: date | None) -> DataFrame:
     )
 
 
+def try_calendars(
+    facts: DataFrame, calendars: Mapping[str, CalendarFile], run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Dry-run the daily job with each named calendar, from one pass over the facts.
+
+    There is a row per ``scenario`` and day of the month, with the day's modifier, revenue and cost, and with how
+    many days the calendar lists, how many of its dates cannot be read, and whether the run is ``blocked``.
+    """
+    spark = facts.sparkSession
+    with scratch_table(extract(facts, run_ts.date()), "extract") as daily:
+        amounts = additive_measures(daily, {"revenue": REVENUE_MEASURES, "cost": COST_MEASURES})
+        totals = daily_rollup(amounts, [], REVENUE_AND_COST)
+
+        def trial(scenario: str) -> DataFrame:
+            path, date_format = calendars[scenario]
+            outcome = run_daily_job(
+                spark,
+                spec=REVENUE_SPEC,
+                sql_file=REVENUE_EXTRACT_FILE,
+                calendar_file=path,
+                calendar_date_format=date_format,
+                publish=False,
+                run_ts=run_ts,
+                tables={"covered_facts": daily},
+            )
+            n_bad_dates = outcome.findings.where(F.col("check_name") == "calendar_bad_dates").first().observed
+            holidays = holiday_modifiers(read_calendar_file(spark, path, date_format=date_format))
+            return with_modifier(forecast_month(totals, holidays, [], REVENUE_AND_COST), holidays).select(
+                F.lit(scenario).alias("scenario"),
+                "day_date",
+                "modifier",
+                *REVENUE_AND_COST,
+                F.lit(holidays.count()).cast("bigint").alias("n_listed_days"),
+                F.lit(n_bad_dates).cast("bigint").alias("n_bad_dates"),
+                F.lit(outcome.blocked).alias("blocked"),
+            )
+
+        return materialize(reduce(DataFrame.union, run_together(spark, trial, calendars)), "calendar-trials")
+
+
 def calendar_file_load(
     spark: SparkSession, data_dir: str, *, calendar_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

@@ -38,11 +38,15 @@ REVENUE_EXTRACT_FILE = resources.files(__package__) / "revenue_extract.sql"
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """A run's findings as they were reported, whether any of them blocks, and whether it wrote a snapshot."""
+    """A run's findings as they were reported, whether any of them blocks, and whether its rows are in the target.
+
+    A run is ``superseded`` if it passed its checks, but its date already held the rows of a run with a later clock.
+    """
 
     findings: DataFrame
     blocked: bool
     published: bool
+    superseded: bool
 
 
 def bind_input(rows: DataFrame, spec: JobSpec) -> DataFrame:
@@ -92,13 +96,14 @@ def check_and_publish(
         ]
         findings = publish_table(reduce(DataFrame.unionByName, found), report_path)
         blocked = any_blocks(findings)
-        published = target is not None and not blocked
-        if published:
+        published = superseded = False
+        if target is not None and not blocked:
             forecast = forecast_month(dated, holidays, spec.dimensions, spec.measures, adjust_anchor=adjust_anchor)
-            target.replace(forecast, run_ts)
-    outcome = {"run_ts": run_ts, "blocked": blocked, "published": published}
+            published = target.replace(forecast, run_ts)
+            superseded = not published
+    outcome = {"run_ts": run_ts, "blocked": blocked, "published": published, "superseded": superseded}
     write_report(rows.sparkSession, f"{report_path}/outcomes", f"{uuid.uuid4().hex}.json", outcome)
-    return RunOutcome(findings, blocked, published)
+    return RunOutcome(findings, blocked, published, superseded)
 
 
 def run_daily_job(
@@ -111,11 +116,15 @@ def run_daily_job(
     run_ts: datetime,
     target: SnapshotTarget | None = None,
     tables: Mapping[str, DataFrame] | None = None,
+    calendar_date_format: str | None = None,
     report_path: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     adjust_anchor: bool = True,
 ) -> RunOutcome:
-    """One run of the daily job from its files. With ``publish`` off, only the findings are written."""
+    """One run of the daily job from its files. With ``publish`` off, only the findings are written.
+
+    ``calendar_date_format`` is the pattern of the calendar's days, if that is not ``M/d/yyyy``.
+    """
     required = dict(spec=spec, sql_file=sql_file, calendar_file=calendar_file, publish=publish, run_ts=run_ts)
     if publish:
         required["target"] = target
@@ -123,7 +132,7 @@ def run_daily_job(
         raise ValueError(f"the daily job needs {', '.join(missing)}")
     return check_and_publish(
         run_sql_file(spark, sql_file, run_ts.date(), tables),
-        read_calendar_file(spark, calendar_file),
+        read_calendar_file(spark, calendar_file, date_format=calendar_date_format),
         spec,
         run_ts,
         report_path or new_folder(spark, "findings"),

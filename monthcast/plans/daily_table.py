@@ -51,4 +51,6 @@ def daily_table_refresh(
     if not table.partitions():
         table.replace(history(loaded_by(facts, built_at), built_at.date()), rank=clock_rank(built_at))
     table.upsert(extract(facts, run_ts.date()), KEYS, rank)
-    return label_changes(table.read(), table.read(before=rank), DayRange.before(run_ts.date()).first)
+    after = table.read()
+    before = table.read(version=table.version(before=rank), schema=after.schema)
+    return label_changes(after, before, DayRange.before(run_ts.date()).first)

@@ -10,17 +10,18 @@ from monthcast.operators.completeness import BLOCKING_STATUSES, check_completene
 from monthcast.operators.extract import MEASURES, REVENUE_MEASURES, SERIES
 from monthcast.operators.findings import ERROR, MIN_ROWS, OK, WARN
 from monthcast.operators.frames import lookup_side
-from monthcast.operators.projection import ACTUAL, FORECAST, forecast_month
+from monthcast.operators.holidays import scale_measures
+from monthcast.operators.projection import ACTUAL, FORECAST, anchor_days, forecast_month, source_weights
 from monthcast.operators.reconciliation import reconcile, reconciliation_summary
 from monthcast.operators.rollup import daily_rollup
 from monthcast.operators.sufficiency import history_sufficiency
-from monthcast.periods import DEFAULT_RUN_TS
+from monthcast.periods import DEFAULT_RUN_TS, MAX_MONTH_DAYS
 from monthcast.sinks.snapshots import SnapshotFolder
 from monthcast.sinks.versioned import VersionedTable, publish_table
 from monthcast.sources.delimited import read_by_header, write_delimited
 from monthcast.sources.feeds import dated_rows, type_feed_rows
 from monthcast.sources.tables import CONTROL_SCHEMA, Tables
-from monthcast.storage import new_folder, scratch_table
+from monthcast.storage import materialize, new_folder, scratch_table
 
 PER_FEED = ("feed_id",)
 
@@ -81,7 +82,8 @@ def publish_feeds(
 ) -> DataFrame:
     """Check every feed, record the findings, and publish the feeds that pass. Returns the findings.
 
-    A feed that is blocked, or absent from this delivery, keeps whatever it published earlier that day.
+    A feed that is blocked, or absent from this delivery, keeps whatever it published earlier that day. One that
+    a run with a later clock has published already keeps those rows, and its verdict becomes ``SUPERSEDED``.
     """
     rows = type_feed_rows(delivered).select("feed_id", "day_date", *SERIES, *MEASURES, "n_bad_amounts")
     with scratch_table(rows, "typed-feeds") as typed:
@@ -90,8 +92,11 @@ def publish_feeds(
         n_passed = passed.count()
         cleared = typed.join(lookup_side(passed, n_passed), "feed_id", "left_semi")
         forecast = forecast_month(cleared, holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_passed)
-        target.replace_keys(forecast, passed, run_ts)
-    return findings
+        lost = target.replace_keys(forecast, passed, run_ts)
+    if lost.isEmpty():
+        return findings
+    marked = findings.join(lost.withColumn("outcome", F.lit("SUPERSEDED")), "feed_id", "left")
+    return publish_table(marked.withColumn("verdict", F.coalesce("outcome", "verdict")).drop("outcome"), findings_path)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -136,8 +141,9 @@ def feed_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every feed, row by row, to the end of its own month. No check blocks."""
     tables = Tables(spark, data_dir)
-    n_feeds = tables.feeds.select("feed_id").distinct().count()
-    return forecast_month(type_feed_rows(tables.feeds), tables.holidays, SERIES, MEASURES, PER_FEED, n_inputs=n_feeds)
+    typed = type_feed_rows(tables.feeds)
+    anchors = materialize(anchor_days(typed, PER_FEED), "feed-anchors")
+    return forecast_month(typed, tables.holidays, SERIES, MEASURES, PER_FEED, anchors=anchors, n_inputs=anchors.count())
 
 
 def feed_gated_publish(
@@ -172,6 +178,16 @@ def control_totals_from_files(tables: Tables, path: str | None = None) -> DataFr
     return read_by_header(tables.spark, path, CONTROL_SCHEMA)
 
 
+def month_shares(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """What each stored row adds to its feed's projected month, as an actual and through all of its copies."""
+    anchors = daily.groupBy("feed_id").agg(F.max("day_date").alias("anchor_day"))
+    n_feeds, n_anchor_days = anchors.agg(F.count("*"), F.count_distinct("anchor_day")).first()
+    weights = source_weights(anchors.select("anchor_day").distinct(), holidays)
+    anchored = daily.join(lookup_side(anchors, n_feeds), "feed_id")
+    weighted = anchored.join(lookup_side(weights, n_anchor_days * MAX_MONTH_DAYS), ["anchor_day", "day_date"])
+    return scale_measures(weighted, MEASURES, F.col("weight"))
+
+
 def reconcile_totals(
     spark: SparkSession, data_dir: str, *, control_files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -180,8 +196,8 @@ def reconcile_totals(
     output_dir = output_dir or new_folder(spark, "reconciliation")
     control = control_totals_from_files(tables, control_files)
     daily = daily_rollup(type_feed_rows(tables.feeds), ["feed_id", "vertical"], MEASURES)
-    forecast = forecast_month(daily, tables.holidays, ["vertical"], MEASURES, PER_FEED, placeholders=False)
-    compared = reconcile(forecast, control, ["feed_id", "vertical"], MEASURES)
-    compared = publish_table(compared, f"{output_dir}/totals")
+    with scratch_table(daily, "feed-days") as stored:
+        compared = reconcile(month_shares(stored, tables.holidays), control, ["feed_id", "vertical"], MEASURES)
+        compared = publish_table(compared, f"{output_dir}/totals")
     publish_table(reconciliation_summary(compared, PER_FEED), f"{output_dir}/feeds")
     return compared

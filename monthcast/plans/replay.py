@@ -5,12 +5,13 @@ the facts are first reduced to one row per day, series and first run that sees t
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import to_cents
+from monthcast.functions.amounts import cents_total, to_cents
 from monthcast.functions.dates import clock_time, day_end
 from monthcast.operators.completeness import check_completeness, count_statuses
 from monthcast.operators.extract import MEASURES, SERIES, covered_facts
@@ -19,11 +20,11 @@ from monthcast.operators.frames import lookup_side
 from monthcast.operators.projection import forecast_month
 from monthcast.operators.rollup import daily_rollup
 from monthcast.operators.sufficiency import history_sufficiency
-from monthcast.periods import EXTRACT_DAYS, DayRange
+from monthcast.periods import EXTRACT_DAYS, distinct_day_numbers, on_days
 from monthcast.sinks.snapshots import SnapshotFolder
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import SNAPSHOT_SCHEMA, Tables
-from monthcast.storage import materialize, new_folder, scratch_table
+from monthcast.storage import Store, materialize, new_folder, scratch_tables
 
 PER_RUN = ("run_ts",)
 
@@ -39,6 +40,11 @@ class RunTimes:
         self._times = runs.select("run_ts", F.col("run_ts").cast("date").alias("run_day")).distinct()
         self._n_runs = runs.count()
 
+    def reads(self, column: str) -> Column:
+        """A filter, fit for the file scan, for the days that are in the extract of any run."""
+        run_days = distinct_day_numbers(self._times, "run_day")
+        return on_days(column, {run_day - age for run_day in run_days for age in range(1, EXTRACT_DAYS + 1)})
+
     def extract_days(self) -> DataFrame:
         """One row per ``run_ts`` and ``day_date`` of its extract."""
         days = F.sequence(F.date_sub("run_day", EXTRACT_DAYS), F.date_sub("run_day", 1))
@@ -59,7 +65,7 @@ def arrivals(facts: DataFrame, times: RunTimes) -> DataFrame:
     next_start = F.array_min(F.filter("starts", lambda start: start >= F.col("loaded_at")))
     seen = (
         covered_facts(facts)
-        .join(times.extract_days(), "day_date", "left_semi")
+        .where(times.reads("day_date"))
         .withColumn("load_day", F.col("loaded_at").cast("date"))
         .join(times.starts_by_date(), "load_day", "left")
         .withColumn("seen_from", F.coalesce(next_start, day_end("load_day")))
@@ -80,13 +86,13 @@ def run_extracts(arrived: DataFrame, times: RunTimes) -> DataFrame:
     """
     in_order = Window.partitionBy("day_date", *SERIES).orderBy("seen_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.sum(to_cents(name)).over(so_far) / 100 for name in MEASURES}
+    running = {name: cents_total(to_cents(name), so_far) / 100 for name in MEASURES}
     states = arrived.withColumns(running | {"seen_until": F.lead("seen_from").over(in_order)})
     until = F.col("seen_until")
     return visible_to(states, times).where(until.isNull() | (F.col("run_ts") < until))
 
 
-def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame) -> DataFrame:
+def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
     """One row per run, with the ``verdict`` of its checks on the arrivals that it could see.
 
     The checks need only day totals, so no run's extract is built: a series counts as a row of the extract
@@ -95,7 +101,7 @@ def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame) -> Data
     first_arrival = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("day_date", *SERIES))
     amounts = ["n_rows", *MEASURES]
     per_day = daily_rollup(arrived.withColumn("n_rows", first_arrival.cast("int")), ["seen_from"], amounts)
-    totals = materialize(daily_rollup(visible_to(per_day, times), PER_RUN, amounts), "run-totals")
+    totals = store(daily_rollup(visible_to(per_day, times), PER_RUN, amounts))
     verdict = (
         F.when(F.col("extract_rows") < MIN_ROWS, "EMPTY")
         .when(F.col("n_failed") > 0, "INCOMPLETE")
@@ -112,15 +118,14 @@ def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame) -> Data
     )
 
 
-def pending_runs(verdicts: DataFrame, stored: DataFrame) -> list[datetime]:
+def pending_runs(verdicts: DataFrame, target: SnapshotFolder) -> list[datetime]:
     """The last published start of each date whose snapshot is not stored yet: one time per date at most."""
     standing = (
         verdicts.where(F.col("verdict") == "PUBLISHED")
         .groupBy(F.col("run_ts").cast("date").alias("upload_date"))
         .agg(F.max("run_ts").alias("updated_at"))
     )
-    pending = standing.join(stored.select("updated_at").distinct(), "updated_at", "left_anti")
-    return sorted(row.updated_at for row in pending.collect())
+    return sorted(row.updated_at for row in standing.collect() if not target.holds_run(row.updated_at))
 
 
 def rebuild_snapshots(
@@ -132,12 +137,11 @@ def rebuild_snapshots(
 ) -> DataFrame:
     """Write the snapshots that the verdicts call for and the target lacks, and return the target."""
     schema = T.StructType.fromDDL(SNAPSHOT_SCHEMA)
-    pending = pending_runs(verdicts, target.table.read(schema=schema))
+    pending = pending_runs(verdicts, target)
     for start in range(0, len(pending), dates_per_step):
         step = pending[start : start + dates_per_step]
         times = RunTimes(verdicts.where(F.col("run_ts").isin([clock_time(run_ts) for run_ts in step])))
-        days = DayRange(DayRange.before(step[0].date()).first, step[-1].date())
-        daily = run_extracts(arrived.where(days.contains("day_date")), times)
+        daily = run_extracts(arrived.where(times.reads("day_date")), times)
         snapshots = (
             forecast_month(daily, holidays, SERIES, MEASURES, PER_RUN, n_inputs=len(step))
             .withColumns({"upload_date": F.col("run_ts").cast("date"), "updated_at": F.col("run_ts")})
@@ -151,7 +155,7 @@ def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every scheduled start by the facts that were loaded at that moment."""
     tables = Tables(spark, data_dir)
     times = RunTimes(tables.job_runs)
-    return judge_runs(times, arrivals(tables.facts, times), tables.holidays)
+    return judge_runs(times, arrivals(tables.facts, times), tables.holidays, partial(materialize, purpose="run-totals"))
 
 
 def snapshot_backfill(
@@ -162,6 +166,7 @@ def snapshot_backfill(
     output_dir = output_dir or new_folder(spark, "backfill")
     target = SnapshotFolder(spark, f"{output_dir}/snapshots")
     times = RunTimes(tables.job_runs)
-    with scratch_table(arrivals(tables.facts, times), "arrivals") as arrived:
-        verdicts = publish_table(judge_runs(times, arrived, tables.holidays), f"{output_dir}/verdicts")
+    with scratch_tables(spark, "arrivals") as store:
+        arrived = store(arrivals(tables.facts, times))
+        verdicts = publish_table(judge_runs(times, arrived, tables.holidays, store), f"{output_dir}/verdicts")
         return rebuild_snapshots(target, verdicts, arrived, tables.holidays, dates_per_step)

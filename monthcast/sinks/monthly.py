@@ -1,6 +1,6 @@
 """Tables of daily rows that take changes by rewriting only the months in which they fall."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,41 +17,23 @@ def months_of(rows: DataFrame) -> list[str]:
     return [month for (month,) in rows.select(month_key()).distinct().collect()]
 
 
-def shift_months(keys: Iterable[str], months_later: int) -> set[str]:
-    """The keys of earlier or later months. A stray fact of the year 9999 rules out Python's dates here."""
-    parts = (key.rsplit("-", 2) for key in keys)
-    shifted = (divmod(int(year) * 12 + int(month) - 1 + months_later, 12) for year, month, _ in parts)
-    return {f"{year:04d}-{month + 1:02d}-01" for year, month in shifted}
-
-
 class MonthlyTable(VersionedTable):
     """A versioned table with one partition per month of ``day_date``.
 
     A change of some ``rank`` builds on the table as the lower ranks left it. One that is repeated after a stop
-    therefore starts from the same rows and gives the same table, even if it adds amounts up.
+    therefore starts from the same rows and gives the same table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, month_key())
 
-    def stage(self, rows: DataFrame) -> Draft:
+    def stage(self, rows: DataFrame, partition: Column | None = None) -> Draft:
         """Rebalance first: small months get one file each, and a large one is split over many tasks."""
         keyed = rows.select("*", month_key().alias("table_month"))
-        return super().stage(keyed.hint("rebalance", "table_month").drop("table_month"))
+        return super().stage(keyed.hint("rebalance", "table_month").drop("table_month"), partition)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], rank: int) -> None:
         """Insert rows, in place of any stored ones with the same keys."""
         months = months_of(rows)
-        stored = self.read(months, before=rank, schema=rows.schema)
+        stored = self.read(months, self.version(before=rank), rows.schema)
         self.replace(rows.unionByName(stored.join(rows, list(keys), "left_anti")), months, rank)
-
-    def accumulate(self, rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], rank: int) -> list[str]:
-        """Fold rows into the stored ones, and return the months that changed.
-
-        ``totals`` are aggregates that also apply to their own results, such as sums and maxima.
-        """
-        months = months_of(rows)
-        schema = rows.groupBy(*keys).agg(*totals).schema
-        both = rows.select(schema.names).union(self.read(months, before=rank, schema=schema))
-        self.replace(both.groupBy(*keys).agg(*totals), months, rank)
-        return months

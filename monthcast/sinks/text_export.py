@@ -1,7 +1,8 @@
 """Forecasts as comma-separated files, for loaders outside the cluster.
 
-Each export is a new numbered folder that takes the place of the one before. A loader takes the highest number
-that holds ``_SUCCESS``, so files never change or vanish while it reads them.
+Each export is a new numbered subfolder. Once it is complete, the earlier ones are retired: they get a leading
+underscore and their files lose the ``.csv`` ending, so a reader of the whole folder finds each row once. They are
+kept, for a retention policy to expire.
 """
 
 import re
@@ -41,9 +42,12 @@ class TextExport:
 
     def replace(self, forecast: DataFrame) -> str:
         """Export a forecast under upper-case headers, and return the folder of its files."""
-        number = max((int(name[-8:]) for name in self._exports()), default=0) + 1
+        earlier = self._exports()
+        number = max((int(name[-8:]) for name in earlier), default=0) + 1
         path = f"{self._folder.path}/export-{number:08d}"
         write_delimited(upper_case_columns(as_text(forecast, self._dimensions).select(self._schema.names)), path)
+        for name in earlier:
+            self._retire(name)
         return path
 
     def read(self) -> DataFrame:
@@ -53,5 +57,13 @@ class TextExport:
                 return read_delimited(self._spark, f"{self._folder.path}/{name}", self._schema)
         raise FileNotFoundError(f"{self._folder.path} holds no complete export")
 
+    def _retire(self, name: str) -> None:
+        """The folder is renamed last, so that the next export finishes what a stop leaves undone."""
+        export = Folder(self._spark, f"{self._folder.path}/{name}")
+        for file_name in export.names():
+            if file_name.endswith(".csv"):
+                export.rename(file_name, f"{file_name}.retired")
+        self._folder.rename(name, f"_{name}")
+
     def _exports(self) -> list[str]:
         return [name for name in self._folder.names() if _EXPORT_NAME.fullmatch(name)]

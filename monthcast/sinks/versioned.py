@@ -2,20 +2,20 @@
 
 Spark's overwrite deletes old files before the new ones are in place, so a reader or a crash can meet half a
 table, and it cannot clear a partition with no rows. Here every write goes to a new folder, and becomes visible
-when one small commit file names it::
+when a small commit file names it::
 
     <path>/data/<draft>/table_part=<partition>/*.parquet
-    <path>/commits/<rank>-<number>-<draft>.json
+    <path>/commits/<number>.json
 
-For each partition the commit with the highest *rank* counts, and of equal ranks the later one. Ranks are run
-times or batch numbers, so a slow or repeated writer never undoes a newer one and no lock is needed. Nothing is
-deleted, so a reader keeps the version that it opened.
+A commit describes the whole table, so opening it reads one file. Only one writer can create a number, and the
+others try again; like a streaming checkpoint, that needs a file system with an atomic rename. Nothing is deleted,
+so a reader keeps the version that it opened.
 """
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from monthcast.storage import Folder
 _PARTITION_COLUMN = "table_part"
 _WHOLE_TABLE = "all"
 
+Entries = dict[str, dict]
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -37,6 +39,26 @@ class Draft:
     schema: T.StructType
 
 
+@dataclass(frozen=True)
+class Version:
+    """A commit: the ``draft`` and ``rank`` of each partition with rows, and the highest rank so far.
+
+    Ranks are run times or batch numbers. They keep a slow or repeated writer from undoing a newer one.
+    """
+
+    number: int = 0
+    rank: int = -1
+    schema: dict | None = None
+    entries: Entries = field(default_factory=dict)
+
+    def rank_of(self, partition: str) -> int:
+        return self.entries[partition]["rank"] if partition in self.entries else -1
+
+
+def _data_folder(partition: str, entry: dict) -> str:
+    return f"data/{entry['draft']}/{_PARTITION_COLUMN}={partition}"
+
+
 class VersionedTable:
     """``partition`` names a row's partition, as text that is safe in a path. Without it there is only one."""
 
@@ -44,75 +66,125 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._partition = partition
-        self._commit_folder = Folder(spark, f"{path}/commits")
-        self._parsed: dict[str, dict] = {}
+        self._commits = Folder(spark, f"{path}/commits")
+        self._latest = Version()
 
-    def stage(self, rows: DataFrame) -> Draft:
-        """Write rows where no reader looks yet."""
+    def stage(self, rows: DataFrame, partition: Column | None = None) -> Draft:
+        """Write rows where no reader looks yet. ``partition`` stands in for the table's own."""
         name = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/data/{name}")
-        partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
+        partition = next(rule for rule in (partition, self._partition, F.lit(_WHOLE_TABLE)) if rule is not None)
         named = rows.select("*", partition.alias(_PARTITION_COLUMN))
         named.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         return Draft(name, frozenset(child.partition("=")[2] for child in folder.names()), rows.schema)
 
-    def publish(self, draft: Draft, partitions: Collection[str] | None = None, rank: int = 0) -> None:
-        """Switch ``partitions``, by default those with rows, to the draft. One without rows is cleared."""
+    def publish(
+        self, draft: Draft, partitions: Collection[str] | None = None, rank: int = 0, based_on: Version | None = None
+    ) -> bool:
+        """Switch ``partitions``, by default those with rows, to the draft. One without rows is cleared.
+
+        Nothing changes, and the result is false, if one of them has a higher rank or has changed since ``based_on``.
+        """
         if partitions is None:
             partitions = [_WHOLE_TABLE] if self._partition is None else draft.partitions
-        drafts = {partition: draft.name if partition in draft.partitions else None for partition in partitions}
-        name = f"{rank:020d}-{len(self._commit_folder.names()):010d}-{draft.name}.json"
-        self._commit_folder.create_text(name, json.dumps({"drafts": drafts, "schema": draft.schema.jsonValue()}))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, rank: int = 0) -> None:
-        self.publish(self.stage(rows), partitions, rank)
-
-    def partitions(self, before: int | None = None) -> dict[str, str]:
-        """The folder of each partition that has rows; with ``before``, as the lower ranks left them."""
-        drafts = {}
-        for commit in self._commits(before):
-            drafts.update(commit["drafts"])
-        return {key: self._folder_of(draft, key) for key, draft in drafts.items() if draft}
+        def switched(now: Version) -> Entries | None:
+            expected = (based_on or now).entries
+            if any(now.rank_of(key) > rank or now.entries.get(key) != expected.get(key) for key in partitions):
+                return None
+            others = {key: entry for key, entry in now.entries.items() if key not in partitions}
+            return others | {key: {"draft": draft.name, "rank": rank} for key in partitions if key in draft.partitions}
+
+        return self.commit(switched, draft.schema.jsonValue(), rank)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, rank: int = 0) -> bool:
+        return self.publish(self.stage(rows), partitions, rank)
+
+    def commit(self, change: Callable[[Version], Entries | None], schema: dict | None, rank: int = 0) -> bool:
+        """Add the version that ``change`` makes of the latest one, unless it declines."""
+        while (entries := change(now := self.version())) is not None:
+            following = Version(now.number + 1, max(now.rank, rank), schema, entries)
+            try:
+                self._commits.create_text(f"{following.number}.json", json.dumps(asdict(following)))
+            except FileExistsError:
+                continue
+            return True
+        return False
+
+    def version(self, before: int | None = None) -> Version:
+        """The latest version; with ``before``, the last one that only lower ranks have written."""
+        version = self._latest
+        number, step = version.number, 1
+        while step:
+            found = self._commits.holds(f"{number + step}.json")
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > version.number:
+            version = self._latest = self._load(number)
+        while before is not None and version.rank >= before:
+            version = self._load(version.number - 1)
+        return version
+
+    def partitions(self, version: Version | None = None) -> dict[str, str]:
+        """The folder of each partition that has rows."""
+        return {key: self._locate(key, entry) for key, entry in (version or self.version()).entries.items()}
 
     def read(
         self,
         partitions: Collection[str] | None = None,
-        before: int | None = None,
+        version: Version | None = None,
         schema: T.StructType | None = None,
     ) -> DataFrame:
         """The published rows. A table that was never written reads as empty if ``schema`` is given."""
+        version = version or self.version()
         if schema is None:
-            commits = self._commits()
-            if not commits:
+            if version.schema is None:
                 raise FileNotFoundError(f"nothing has been published to {self.path}")
-            schema = T.StructType.fromJson(commits[-1]["schema"])
-        stored = self.partitions(before)
+            schema = T.StructType.fromJson(version.schema)
+        stored = self.partitions(version)
         folders = [folder for key, folder in stored.items() if partitions is None or key in partitions]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
-    def superseded_folders(self, before: int | None = None) -> list[str]:
-        """The folders that commits below rank ``before`` have replaced, for a retention policy to expire."""
-        published = {
-            self._folder_of(draft, key)
-            for commit in self._commits(before)
-            for key, draft in commit["drafts"].items()
-            if draft
+    def move_to(self, other: "VersionedTable", partitions: Collection[str]) -> None:
+        """Hand partitions and their files to a table on the same file system. A repeat finishes a stopped move.
+
+        ``other`` first takes them in where they lie, so they are whole in one table or both at every moment.
+        """
+        own = self.version()
+        offered = {key: own.entries[key] | {"origin": self.path} for key in partitions}
+        other.commit(lambda now: now.entries | offered, own.schema)
+        moving = {
+            key: {"draft": entry["draft"], "rank": entry["rank"]}
+            for key, entry in other.version().entries.items()
+            if entry.get("origin") == self.path
         }
-        return sorted(published - set(self.partitions(before).values()))
+        self.commit(lambda now: {key: kept for key, kept in now.entries.items() if kept != moving.get(key)}, own.schema)
+        for key, entry in moving.items():
+            if Folder(self.spark, self.path).holds(folder := _data_folder(key, entry)):
+                Folder(self.spark, f"{self.path}/{folder}").move_to(f"{other.path}/{folder}")
+        other.commit(lambda now: now.entries | moving, own.schema)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later commits have replaced, for a retention policy to expire. This reads every commit."""
+        latest, root = self.version(), Folder(self.spark, self.path)
+        earlier = {_data_folder(*item) for old in map(self._load, range(latest.number)) for item in old.entries.items()}
+        replaced = earlier - {_data_folder(*item) for item in latest.entries.items()}
+        return sorted(f"{self.path}/{folder}" for folder in replaced if root.holds(folder))
 
-    def _folder_of(self, draft: str, partition: str) -> str:
-        return f"{self.path}/data/{draft}/{_PARTITION_COLUMN}={partition}"
+    def _locate(self, partition: str, entry: dict) -> str:
+        folder = _data_folder(partition, entry)
+        on_its_way = "origin" in entry and not Folder(self.spark, self.path).holds(folder)
+        return f"{entry['origin'] if on_its_way else self.path}/{folder}"
 
-    def _commits(self, before: int | None = None) -> list[dict]:
-        names = [name for name in self._commit_folder.names() if before is None or int(name[:20]) < before]
-        for name in names:
-            if name not in self._parsed:
-                self._parsed[name] = json.loads(self._commit_folder.read_text(name))
-        return [self._parsed[name] for name in names]
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._commits.read_text(f"{number}.json"))) if number else Version()
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a whole table and return it as read back. Publishing to the same path again is safe."""
+    """Replace a whole table and return it as read back. Publishing to the same path again is safe.
+
+    The result is this call's own rows, even if another call has replaced them since.
+    """
     table = VersionedTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+    draft = table.stage(rows)
+    table.publish(draft)
+    return table.read(None, Version(entries=dict.fromkeys(draft.partitions, {"draft": draft.name})), rows.schema)

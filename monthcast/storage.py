@@ -2,6 +2,8 @@
 
 import json
 import logging
+import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -32,7 +34,11 @@ class Folder:
         try:
             yield folder.path
         finally:
-            folder._fs.delete(folder._root, True)
+            folder.discard()
+
+    def discard(self) -> None:
+        """Remove the folder. Only for one that the caller has just made, under a random name of its own."""
+        self._fs.delete(self._root, True)
 
     def names(self) -> list[str]:
         """The names in the folder, without those that Spark takes as hidden; none if there is no folder."""
@@ -52,18 +58,33 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a new file, which appears whole or not at all."""
-        draft = f"_{uuid.uuid4().hex}"
-        stream = self._fs.create(self._hadoop_path(self._root, draft), False)
+        """Add a new file, which appears whole or not at all. A second writer of the name gets ``FileExistsError``."""
+        draft_name = f"_{uuid.uuid4().hex}"
+        draft = self._hadoop_path(self._root, draft_name)
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            if (address := self._fs.makeQualified(self._root).toUri()).getScheme() == "file":
+                # A local rename would replace the other writer's file, where a link is refused.
+                os.link(f"{address.getPath()}/{draft_name}", f"{address.getPath()}/{name}")
+            else:
+                self.rename(draft_name, name)
+        finally:
+            self._fs.delete(draft, False)
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._hadoop_path(self._root, name), self._hadoop_path(self._root, new_name)):
-            raise OSError(f"could not create {self.path}/{new_name}")
+            raise (FileExistsError if self.holds(new_name) else OSError)(f"could not create {self.path}/{new_name}")
+
+    def move_to(self, path: str) -> None:
+        """Give the folder an unused path on the same file system."""
+        target = self._hadoop_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._root, target):
+            raise OSError(f"could not move {self.path} to {path}")
 
 
 @cache
@@ -87,6 +108,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/monthcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """The next numbered subfolder ``run-NNNN``, so that a job can be repeated into one ``output_dir``."""
+    folder = Folder(spark, output_dir or new_folder(spark, purpose))
+    numbers = [int(found[1]) for name in folder.names() if (found := re.fullmatch("run-([0-9]+)", name))]
+    return f"{folder.path}/run-{max(numbers, default=0) + 1:04d}"
+
+
 def write_report(spark: SparkSession, folder: str, name: str, figures: Mapping[str, object]) -> None:
     """Log a few figures about a run, and keep them as a new JSON file."""
     logger.info("%s/%s: %s", folder, name, figures)
@@ -116,5 +144,5 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 @contextmanager
 def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of one block."""
-    with scratch_tables(rows.sparkSession, purpose) as store:
-        yield store(rows)
+    with Folder.scratch(rows.sparkSession, purpose) as path:
+        yield _write_and_read(rows, path)

@@ -1,7 +1,6 @@
 """Jobs that keep tables current as fact files arrive.
 
 Facts come weeks late and none may be dropped, so no watermark could ever release state. These jobs therefore
-keep their state in the versioned tables that they publish, and nothing in the executors' state stores. A batch
-is a pure function of its rows and of those tables as the earlier batches left them, so a batch that runs again
-after a stop changes nothing.
+keep their state in the tables that they publish, and nothing in the executors' state stores. Each table knows the
+last batch that it took, so a batch that runs again after a stop changes nothing.
 """

@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import money_total
 from monthcast.operators.extract import MEASURES, SERIES, covered_facts
-from monthcast.sinks.monthly import MonthlyTable
+from monthcast.operators.rollup import measure_totals
+from monthcast.sinks.layers import LayeredTable
 from monthcast.sources.tables import Tables
 from monthcast.storage import new_folder
 from monthcast.streaming.runner import replay_facts
 
 
+def _per_day_and_series(rows: DataFrame) -> DataFrame:
+    counters = F.sum("n_facts").alias("n_facts"), F.max("last_loaded_at").alias("last_loaded_at")
+    return rows.groupBy("day_date", *SERIES).agg(*measure_totals(rows, MEASURES), *counters)
+
+
 class DailyRollup:
-    """Adds each batch to the stored totals of its days and series."""
+    """Each batch writes what it adds to its own days and series, and readers get the sum of all batches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.daily = MonthlyTable(spark, f"{path}/daily")
+        self.daily = LayeredTable(spark, f"{path}/daily", _per_day_and_series)
 
     def prepare(self, facts: DataFrame) -> DataFrame:
         counters = F.lit(1).alias("n_facts"), F.col("loaded_at").alias("last_loaded_at")
         return covered_facts(facts).select("day_date", *SERIES, *MEASURES, *counters)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        totals = [
-            *(money_total(name).alias(name) for name in MEASURES),
-            F.sum("n_facts").alias("n_facts"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        ]
-        self.daily.accumulate(rows, ["day_date", *SERIES], totals, batch_id)
+        self.daily.append(_per_day_and_series(rows), batch_id)
 
     def read(self) -> DataFrame:
-        return self.daily.read()
+        return self.daily.merged()
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

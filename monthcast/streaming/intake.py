@@ -8,7 +8,7 @@ from monthcast.functions.dates import load_deadline
 from monthcast.operators.extract import REVENUE, clean_facts, first_deliveries
 from monthcast.operators.frames import counted_lookup
 from monthcast.periods import EXTRACT_DAYS
-from monthcast.sinks.versioned import VersionedTable
+from monthcast.sinks.layers import LayeredTable
 from monthcast.sources.tables import Tables
 from monthcast.storage import new_folder
 from monthcast.streaming.runner import replay_facts
@@ -29,7 +29,7 @@ def arrival() -> Column:
 
 
 class FactIntake:
-    """Each batch adds an ``accepted`` and a ``quarantine`` partition under one commit, and rewrites nothing.
+    """Each batch adds an ``accepted`` and a ``quarantine`` layer under one commit.
 
     When a fact's earlier delivery is read after a later one, it is added too, and names in ``replaces`` the load
     time of the row that it displaces. Readers leave displaced rows out.
@@ -38,17 +38,17 @@ class FactIntake:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         kind = F.when(F.col("arrival").isin(*QUARANTINE_REASONS), "quarantine").otherwise("accepted")
-        self.table = VersionedTable(spark, f"{path}/facts", F.concat_ws("_", kind, "batch"))
+        self.table = LayeredTable(spark, f"{path}/facts", lambda rows: rows.orderBy("fact_id"), kind)
 
     def prepare(self, facts: DataFrame) -> DataFrame:
         return facts.withColumn("arrival", arrival())
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        lowest, highest = rows.agg(F.min("fact_id"), F.max("fact_id")).first()
-        nearby = [] if lowest is None else self._partitions_with_ids(lowest, highest, batch_id)
+        ids = tuple(bound or 0 for bound in rows.agg(F.min("fact_id"), F.max("fact_id")).first())
+        # Ids mostly grow with time, so few layers overlap.
         known = (
-            self.table.read(nearby, before=batch_id, schema=rows.select("fact_id", "loaded_at").schema)
-            .where(F.col("fact_id").between(lowest, highest))
+            self.table.read(self.table.layers(overlapping=ids), schema=rows.select("fact_id", "loaded_at").schema)
+            .where(F.col("fact_id").between(*ids))
             .groupBy("fact_id")
             .agg(F.min("loaded_at").alias("replaces"))
         )
@@ -56,21 +56,14 @@ class FactIntake:
             first_deliveries(rows)
             .join(known, "fact_id", "left")
             .where(F.col("replaces").isNull() | (F.col("loaded_at") < F.col("replaces")))
-            .withColumn("batch", F.lit(f"{batch_id}_{lowest}_{highest}"))
         )
-        self.table.replace(taken, rank=batch_id)
+        self.table.append(taken, batch_id, ids)
 
-    def read(self, kind: str = "") -> DataFrame:
+    def read(self, kind: str | None = None) -> DataFrame:
         """The ``accepted`` or the ``quarantine`` facts with all their columns and ``arrival``; by default both."""
         displaced = self.table.read().select("fact_id", F.col("replaces").alias("loaded_at")).dropna()
-        rows = self.table.read([name for name in self.table.partitions() if name.startswith(kind)])
-        standing = rows.join(counted_lookup(displaced), ["fact_id", "loaded_at"], "left_anti")
-        return standing.drop("replaces", "batch")
-
-    def _partitions_with_ids(self, lowest: int, highest: int, before: int) -> list[str]:
-        """A partition's name ends in its batch's id range. Ids mostly grow with time, so few ranges overlap."""
-        ranges = {name: map(int, name.split("_")[-2:]) for name in self.table.partitions(before)}
-        return [name for name, (first, last) in ranges.items() if first <= highest and last >= lowest]
+        rows = self.table.read(self.table.layers(kind))
+        return rows.join(counted_lookup(displaced), ["fact_id", "loaded_at"], "left_anti").drop("replaces")
 
 
 def stream_fact_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ class LiveForecast:
     def _advance_days(self, facts: DataFrame, batch_id: int, now: datetime) -> DataFrame:
         """Add the batch to the stored days. The clock never goes back, so days before the extract are let go."""
         arrived = covered_facts(facts).select("day_date", *SERIES, *(F.col(name).cast(MONEY) for name in MEASURES))
-        both = arrived.union(self.recent.read(before=batch_id, schema=arrived.schema))
+        both = arrived.union(self.recent.read(version=self.recent.version(before=batch_id), schema=arrived.schema))
         needed = both.where(F.col("day_date") >= DayRange.before(now.date()).first)
         self.recent.replace(daily_rollup(needed, SERIES, MEASURES), rank=batch_id)
         return self.recent.read()

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import comparable, from_cents, or_zero, to_cents
+from monthcast.functions.amounts import cents_total, comparable, from_cents, or_zero, to_cents
 from monthcast.operators.completeness import DEFAULT_THRESHOLDS
 from monthcast.operators.extract import REVENUE, covered_facts
 from monthcast.operators.holidays import with_magnifier, with_softener
-from monthcast.sinks.monthly import MonthlyTable, month_key, shift_months
+from monthcast.periods import distinct_day_numbers, on_days
+from monthcast.sinks.layers import LayeredTable
 from monthcast.sources.tables import Tables
 from monthcast.storage import new_folder
 from monthcast.streaming.runner import replay_facts
@@ -32,13 +33,13 @@ def day_readiness(loads: DataFrame, holidays: DataFrame) -> DataFrame:
     before = Window.partitionBy("vertical", "dow", "day_date").orderBy("minute").rowsBetween(_FIRST_ROW, -1)
     minutes = (
         loads.groupBy(*KEYS, F.weekday("day_date").alias("dow"), "minute")
-        .agg(F.sum(cents).alias("net"), F.sum(F.greatest(cents, F.lit(0))).alias("gained"))
+        .agg(cents_total(cents).alias("net"), cents_total(F.greatest(cents, F.lit(0))).alias("gained"))
         .withColumns(
             {
-                "revenue": from_cents(F.sum("net").over(by_day.rangeBetween(0, 0))),
-                "week_before": F.sum("net").over(by_day.rangeBetween(-7, -7)) / 100,
+                "revenue": from_cents(cents_total("net", by_day.rangeBetween(0, 0))),
+                "week_before": cents_total("net", by_day.rangeBetween(-7, -7)) / 100,
                 "mapped_from": F.date_sub("day_date", 7),
-                "earlier": F.sum("net").over(before),
+                "earlier": cents_total("net", before),
             }
         )
     )
@@ -57,35 +58,48 @@ def day_readiness(loads: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     in_minute = Window.partitionBy(*KEYS, "minute").orderBy(loaded_at)
     return (
-        candidates.hint("shuffle_hash")
-        .join(loads, [*KEYS, "minute"])
-        .withColumn("is_ready", passes(or_zero(earlier) + F.sum(cents).over(in_minute)))
+        candidates.join(loads, [*KEYS, "minute"])
+        .withColumn("is_ready", passes(or_zero(earlier) + cents_total(cents, in_minute)))
         .groupBy(*KEYS, "revenue", "expected")
         .agg(F.min(F.when(F.col("is_ready"), loaded_at)).alias("ready_at"))
     )
 
 
+def _per_load(rows: DataFrame) -> DataFrame:
+    """Sorted by day, so that reading a few days skips most of a large layer."""
+    totals = cents_total("cents").alias("cents"), F.max("batch").alias("batch")
+    return rows.groupBy(*KEYS, "loaded_at").agg(*totals).sortWithinPartitions("day_date")
+
+
+def _newest_verdicts(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("revenue", "expected", "ready_at", "batch"), "batch")
+    return rows.groupBy(*KEYS).agg(newest.alias("newest")).select(*KEYS, "newest.*")
+
+
 class DayReadiness:
-    """Keeps the revenue of every load, and from it the readiness of the days that a batch can change."""
+    """Keeps the revenue of every load, and judges again just the days that a batch can change."""
 
     def __init__(self, spark: SparkSession, path: str, holidays: DataFrame):
         self.path = path
         self.holidays = holidays
-        self.loads = MonthlyTable(spark, f"{path}/loads")
-        self.readiness = MonthlyTable(spark, f"{path}/readiness")
+        self.loads = LayeredTable(spark, f"{path}/loads", _per_load)
+        self.readiness = LayeredTable(spark, f"{path}/readiness", _newest_verdicts)
 
     def prepare(self, facts: DataFrame) -> DataFrame:
         return covered_facts(facts, REVENUE).select(*KEYS, "loaded_at", to_cents("revenue").alias("cents"))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        touched = self.loads.accumulate(rows, [*KEYS, "loaded_at"], [F.sum("cents").alias("cents")], batch_id)
-        # A fact also moves what is expected a week later, and a week can reach across the end of a month.
-        changed = set(touched) | shift_months(touched, 1)
-        rows = day_readiness(self.loads.read(changed | shift_months(changed, -1)), self.holidays)
-        self.readiness.replace(rows.where(month_key().isin(sorted(changed))), changed, batch_id)
+        self.loads.append(_per_load(rows.withColumn("batch", F.lit(batch_id))), batch_id)
+        loads = self.loads.read()
+        touched = distinct_day_numbers(loads.where(F.col("batch") == batch_id), "day_date")
+        # A fact also moves what is expected a week later.
+        changed = touched | {day + 7 for day in touched}
+        needed = loads.where(on_days("day_date", changed | {day - 7 for day in touched}))
+        verdicts = day_readiness(needed, self.holidays).where(on_days("day_date", changed))
+        self.readiness.append(verdicts.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.readiness.read()
+        return self.readiness.merged().drop("batch")
 
 
 def stream_day_readiness(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
 """Feed a folder of fact files to a streaming job."""
 
+import json
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from monthcast.sources.tables import FACT_SCHEMA, Tables
 from monthcast.storage import Folder
 
-REPLAY_BATCHES = 3
+# A replayed batch has one file per core at most, and a file has at most this many rows.
+MAX_FILE_ROWS = 1_000_000
+MIN_REPLAY_BATCHES = 3
 
 
 class StreamJob(Protocol):
@@ -30,7 +36,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Follow ``source_dir`` at an interval such as ``"5 minutes"``, or without one catch up and stop.
 
-    The checkpoint lies beside the job's tables, because the batch numbers in one belong to the other.
+    The checkpoint lies beside the job's tables, because the batch numbers in one belong to the other. For the same
+    reason a job must keep its ``source_dir`` for life.
     """
     facts = spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     writer = job.prepare(facts).writeStream.foreachBatch(job.apply)
@@ -38,22 +45,37 @@ def start_stream(
     return writer.start(checkpointLocation=f"{job.path}/checkpoint")
 
 
-def _replay_folder(tables: Tables, path: str, n_batches: int) -> str:
-    """A folder with the facts in enough files for the batches: the table itself, or else a copy cut to size."""
-    facts = tables.facts
-    if len(facts.inputFiles()) >= n_batches:
-        return tables.path("revenue_facts")
-    landing = Folder(tables.spark, path)
-    if not landing.holds("complete"):
-        name = uuid.uuid4().hex
-        n_files = n_batches * tables.spark.sparkContext.defaultParallelism
-        facts.write.option("maxRecordsPerFile", math.ceil(facts.count() / n_files)).parquet(f"{path}/{name}")
-        landing.create_text("complete", name)
-    return f"{path}/{landing.read_text('complete')}"
-
-
-def replay_facts(tables: Tables, job: StreamJob, n_batches: int = REPLAY_BATCHES) -> None:
-    """Stream a whole fact table through a job in several batches. Called again, it goes on where it stopped."""
-    source_dir = _replay_folder(tables, f"{job.path}/landing", n_batches)
-    n_files = len(tables.spark.read.schema(FACT_SCHEMA).parquet(source_dir).inputFiles())
-    start_stream(tables.spark, source_dir, job, math.ceil(n_files / n_batches)).awaitTermination()
+@contextmanager
+def _delivery(tables: Tables, landing: Folder) -> Iterator[int]:
+    """Cut the table's new files into a new subfolder of ``landing``, and give the files that a batch should take.
+
+    The subfolder appears in one step, with the list of its sources. Its copy of the facts is removed once the
+    block has streamed it; after a stop it stays for the next start.
+    """
+    spark = tables.spark
+    cores = spark.sparkContext.defaultParallelism
+    landed = {source for name in landing.names() for source in json.loads(landing.read_text(f"{name}/sources.json"))}
+    sources = sorted(set(tables.facts.inputFiles()) - landed)
+    if landing.names() and not sources:
+        yield cores
+        return
+
+    facts = spark.read.schema(FACT_SCHEMA).parquet(*map(unquote, sources))
+    name, rows_per_file = uuid.uuid4().hex, min(math.ceil(facts.count() / (MIN_REPLAY_BATCHES * cores)), MAX_FILE_ROWS)
+    facts.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{landing.path}/_{name}/facts")
+    landing.create_text(f"_{name}/sources.json", json.dumps(sources))
+    landing.rename(f"_{name}", f"delivery-{name}")
+    copy = Folder(spark, f"{landing.path}/delivery-{name}/facts")
+    yield min(math.ceil(len(copy.names()) / MIN_REPLAY_BATCHES), cores)
+    copy.discard()
+
+
+def replay_facts(tables: Tables, job: StreamJob) -> None:
+    """Stream a stored fact table through a job, in several batches of bounded size, whatever its files are like.
+
+    Called again, it goes on where it stopped and adds the files that the table has gained. A table whose files
+    already have the size of a batch needs no cutting: follow it in place with ``start_stream``.
+    """
+    landing = Folder(tables.spark, f"{job.path}/landing")
+    with _delivery(tables, landing) as files_per_batch:
+        start_stream(tables.spark, f"{landing.path}/delivery-*/facts", job, files_per_batch).awaitTermination()

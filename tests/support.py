@@ -33,6 +33,7 @@ SCHEMAS = {
     "calendar_lines": tables.CALENDAR_LINE_SCHEMA,
     "job_specs": tables.SPEC_SCHEMA,
     "job_runs": tables.RUN_SCHEMA,
+    "revenue_budgets": tables.BUDGET_SCHEMA,
     "lineitem": (
         "l_shipdate timestamp_ntz, l_returnflag string, l_linestatus string, "
         "l_extendedprice double, l_quantity double"
@@ -110,10 +111,14 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def defined_rows(name: str, data_dir: str) -> list[dict]:
     """The rows of a SQL definition, computed by DuckDB."""
+    return sql_rows(definitions.statement(name), data_dir)
+
+
+def sql_rows(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        result = connection.sql(definitions.statement(name))
+        result = connection.sql(statement)
         columns = result.columns
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
@@ -142,17 +147,17 @@ def day_by_day(rows: list[dict], modifiers: dict[date, float]) -> list[dict]:
 @contextmanager
 def stop_at_commit(n_commits: int, after_it: bool = False) -> Iterator[None]:
     """Let ``n_commits`` table commits through, then stop the block just before, or just after, the next one."""
-    publish, seen = VersionedTable.publish, count()
+    commit, seen = VersionedTable.commit, count()
 
-    def publish_or_stop(*args: object) -> None:
-        stopping = next(seen) >= n_commits
-        if after_it or not stopping:
-            publish(*args)
-        if stopping:
-            raise RuntimeError("stopped by the test")
+    def commit_or_stop(*args: object) -> bool:
+        if next(seen) < n_commits:
+            return commit(*args)
+        if after_it:
+            commit(*args)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(VersionedTable, "publish", publish_or_stop)
+        patch.setattr(VersionedTable, "commit", commit_or_stop)
         yield
 
 

@@ -10,6 +10,7 @@ from monthcast import cli
 from monthcast.plans.daily_run import check_and_publish, daily_extract, daily_forecast_run, run_daily_job
 from monthcast.sinks.database import SnapshotDatabase, embedded_database
 from monthcast.sinks.snapshots import SnapshotFolder
+from monthcast.sinks.versioned import VersionedTable
 from monthcast.sources.tables import CALENDAR_SCHEMA
 from monthcast.spec import JobSpec
 from tests.support import assert_same_rows, days, frame, rows_of, stop_at_commit, table_rows
@@ -27,7 +28,7 @@ def run(spark, tmp_path, sales=SALES, calendar=(), spec=SPEC):
     outcome = check_and_publish(*inputs, spec, RUN_TS, f"{tmp_path}/findings", target)
     assert outcome.published == bool(target.table.partitions()) == (not outcome.blocked)
     [noted] = (json.loads(path.read_text()) for path in (tmp_path / "findings" / "outcomes").glob("*.json"))
-    assert noted == {"run_ts": str(RUN_TS), "blocked": outcome.blocked, "published": outcome.published}
+    assert noted == dict(run_ts=str(RUN_TS), blocked=outcome.blocked, published=outcome.published, superseded=False)
     raised = outcome.findings.where("severity <> 'OK' AND check_name <> 'calendar_days_ahead'")
     return outcome, {row.check_name: row.severity for row in raised.collect()}
 
@@ -118,6 +119,22 @@ def test_command_line_publishes_to_a_database(spark, arguments):
     assert SnapshotDatabase(spark, url, "outlook").read().count() == 30
 
 
+def test_command_line_publishes_to_the_catalog_and_tells_a_superseded_run(spark, tmp_path, arguments):
+    (tmp_path / "holidays.txt").write_text("DAY_DATE\tHOLIDAY_PCT_MODIFIER\n28.11.2024\t0.5\n")
+    arguments += ["--publish=true", "--catalog", "--time-column=written", "--calendar-date-format=dd.MM.yyyy"]
+    assert cli.main([*arguments, f"--run-ts={RUN_TS}"], spark) == 0
+    assert cli.main([*arguments, "--run-ts=2024-11-14T05:00"], spark) == cli.SUPERSEDED
+    assert spark.sql("SELECT written, sum(units) FROM outlook GROUP BY ALL").collect() == [(RUN_TS, 295)]
+
+
+def test_a_worded_modifier_and_a_malformed_line_are_findings(spark, tmp_path, arguments):
+    (tmp_path / "holidays.txt").write_text("DAY_DATE\tHOLIDAY_PCT_MODIFIER\n1/1/2025\thalf\n1/2/2025\n")
+    arguments += ["--publish=false", f"--run-ts={RUN_TS}", f"--report-dir={tmp_path}/report"]
+    assert cli.main(arguments, spark) == cli.BLOCKED
+    errors = VersionedTable(spark, f"{tmp_path}/report").read().where("severity = 'ERROR'")
+    assert dict(errors.drop("severity").collect()) == {"calendar_bad_modifiers": 1, "calendar_bad_dates": 1}
+
+
 def test_command_line_tells_a_blocked_run_from_wrong_arguments(spark, arguments):
     assert cli.main([*arguments, "--publish=false", "--run-ts=2024-10-16T06:00"], spark) == cli.BLOCKED
     for wrong in (["--publish=false"], ["--publish=true", f"--run-ts={RUN_TS}"]):

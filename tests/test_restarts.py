@@ -1,15 +1,18 @@
 """Jobs that are stopped and started again must leave what one undisturbed run leaves."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast.operators.holidays import holidays_of
 from monthcast.periods import DEFAULT_RUN_TS
 from monthcast.plans import daily_table, feeds, publishing, replay
+from monthcast.session import run_together
 from monthcast.sinks.snapshots import SnapshotFolder
-from monthcast.sources.tables import Tables
-from tests.support import assert_same_rows, defined_rows, rows_of, stop_at_commit
+from monthcast.sinks.versioned import VersionedTable
+from monthcast.sources.tables import FEED_SCHEMA, Tables
+from tests.support import assert_same_rows, days, defined_rows, frame, rows_of, stop_at_commit
 
 
 @pytest.mark.parametrize("after_it", [False, True])
@@ -44,3 +47,41 @@ def test_a_second_delivery_replaces_only_its_own_feeds(spark, sample, tmp_path):
     feeds.publish_feeds(delivered, tables.holidays, target, f"{tmp_path}/findings", later)
     assert dict(target.read().groupBy("feed_id").count().collect()) == before
     assert {row.feed_id for row in target.read().collect() if row.updated_at == later} == {again}
+
+
+def delivery(spark, *feed_ids: int):
+    history = days(date(2024, 10, 25), date(2024, 11, 5))
+    return frame(spark, [(feed, str(day), "a", "b", *["1"] * 6) for feed in feed_ids for day in history], FEED_SCHEMA)
+
+
+def test_the_later_clock_wins_feed_by_feed_and_a_losing_feed_is_told(spark, tmp_path):
+    target, holidays = SnapshotFolder(spark, f"{tmp_path}/target"), holidays_of(spark, {})
+    noon, earlier = DEFAULT_RUN_TS, datetime(2024, 11, 14, 11)
+    feeds.publish_feeds(delivery(spark, 1), holidays, target, f"{tmp_path}/findings", noon)
+    findings = feeds.publish_feeds(delivery(spark, 1, 2), holidays, target, f"{tmp_path}/findings", earlier)
+    assert dict(findings.select("feed_id", "verdict").collect()) == {1: "SUPERSEDED", 2: "PUBLISHED"}
+    assert sorted(target.read().groupBy("feed_id", "updated_at").count().collect()) == [(1, noon, 30), (2, earlier, 30)]
+
+
+def test_overlapping_deliveries_of_different_feeds_all_stand(spark, tmp_path):
+    def deliver(feed: int) -> None:
+        keys = spark.range(feed, feed + 1).toDF("feed_id")
+        SnapshotFolder(spark, str(tmp_path)).replace_keys(keys.union(keys), keys, datetime(2024, 11, 14, feed))
+
+    run_together(spark, deliver, range(3))
+    assert dict(SnapshotFolder(spark, str(tmp_path)).read().groupBy("feed_id").count().collect()) == {0: 2, 1: 2, 2: 2}
+
+
+@pytest.mark.parametrize(("n_commits", "after_it"), [(1, False), (1, True), (2, True), (3, False), (3, True)])
+def test_a_stopped_archive_move_keeps_every_snapshot_whole_and_resumes(spark, sample, tmp_path, n_commits, after_it):
+    with stop_at_commit(n_commits, after_it):
+        publishing.snapshot_history_archive(spark, sample, output_dir=str(tmp_path))
+    history = Tables(spark, sample).snapshots
+    target, archive = (VersionedTable(spark, f"{tmp_path}/{name}") for name in ("target", "archive"))
+    kept, moved = (table.read(schema=history.schema).groupBy("upload_date").count() for table in (target, archive))
+    assert set(kept.union(moved).collect()) == set(history.groupBy("upload_date").count().collect())
+
+    both = publishing.snapshot_history_archive(spark, sample, output_dir=str(tmp_path))
+    assert_same_rows(rows_of(both), defined_rows("snapshot_history_archive", sample))
+    assert archive.partitions()
+    assert {str(file.parent) for file in (tmp_path / "target").rglob("*.parquet")} == set(target.partitions().values())

@@ -1,7 +1,9 @@
 """Replacing snapshots: all or nothing, safe to repeat, and whole for every reader."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,11 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from monthcast.session import run_together
+from monthcast.sinks import layers
+from monthcast.sinks.catalog import SnapshotCatalogTable
 from monthcast.sinks.database import SnapshotDatabase, embedded_database
+from monthcast.sinks.layers import LayeredTable
 from monthcast.sinks.monthly import MonthlyTable
-from monthcast.sinks.snapshots import SnapshotFolder
+from monthcast.sinks.snapshots import AuditColumns, SnapshotFolder
 from monthcast.sinks.text_export import TextExport
 from monthcast.sinks.versioned import VersionedTable
+from monthcast.storage import Folder
 
 NOON = datetime(2024, 11, 14, 12)
 EARLIER, YESTERDAY = NOON - timedelta(hours=6), NOON - timedelta(1)
@@ -34,16 +40,28 @@ def execute(spark, url, statement):
     connection.close()
 
 
-@pytest.fixture(params=["folder", "database"])
-def target(request, spark, tmp_path):
-    if request.param == "folder":
-        return SnapshotFolder(spark, str(tmp_path))
-    return SnapshotDatabase(spark, embedded_database(spark), "outlook.snapshots")
+@pytest.fixture
+def table_name() -> str:
+    return f"default.snapshots_{uuid.uuid4().hex}"
+
+
+@pytest.fixture(params=["folder", "database", "catalog"])
+def open_target(request, spark, tmp_path, table_name):
+    return {
+        "folder": partial(SnapshotFolder, spark, str(tmp_path)),
+        "database": partial(SnapshotDatabase, spark, embedded_database(spark), "outlook.snapshots"),
+        "catalog": partial(SnapshotCatalogTable, spark, table_name),
+    }[request.param]
+
+
+@pytest.fixture
+def target(open_target):
+    return open_target()
 
 
 def test_a_run_replaces_only_its_own_date_and_no_rows_clear_it(spark, target):
     for run_ts, n_rows in [(YESTERDAY, 3), (EARLIER, 5), (NOON, 4), (NOON, 4)]:
-        target.replace(forecast_of(spark, n_rows), run_ts)
+        assert target.replace(forecast_of(spark, n_rows), run_ts)
     assert rows_per_run(target.read()) == {YESTERDAY: 3, NOON: 4}
     target.replace(forecast_of(spark, 0), NOON)
     assert rows_per_run(target.read()) == {YESTERDAY: 3}
@@ -57,11 +75,58 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, target):
     assert rows_per_run(target.read()) == {EARLIER: 5}
 
 
-def test_a_slow_run_does_not_undo_a_newer_one(spark, tmp_path):
-    folder = SnapshotFolder(spark, str(tmp_path))
-    folder.replace(forecast_of(spark, 4), NOON)
-    folder.replace(forecast_of(spark, 5), EARLIER)
-    assert rows_per_run(folder.read()) == {NOON: 4}
+def test_a_slow_run_does_not_undo_a_newer_one_and_says_so(spark, open_target):
+    target = open_target(audit=AuditColumns("run_day", "run_time"))
+    assert target.replace(forecast_of(spark, 4), NOON)
+    assert not target.replace(forecast_of(spark, 5), EARLIER)
+    assert target.read().groupBy("run_day", "run_time").count().collect() == [(NOON.date(), NOON, 4)]
+
+
+@pytest.mark.parametrize("storage", ["USING parquet PARTITIONED BY (Run_Day)", "USING orc"])
+def test_a_catalog_table_keeps_its_own_layout_and_plain_sql_sees_the_run(spark, table_name, storage):
+    columns = "note string, VALUE float, day_date date, run_time timestamp_ntz, Run_Day date"
+    spark.sql(f"CREATE TABLE {table_name} ({columns}) {storage}")
+    old_days = "array(NULL, DATE '2024-11-13', DATE '2024-11-14')"
+    spark.sql(f"INSERT INTO {table_name} SELECT 'kept', 1, NULL, NULL, explode({old_days})")
+    layout, audit = spark.table(table_name).schema, AuditColumns("RUN_DAY", "run_time")
+
+    def notes() -> dict:
+        return dict(spark.newSession().sql(f"SELECT note, count(*) FROM {table_name} GROUP BY note").collect())
+
+    with pytest.raises(ValueError, match="lacks the columns shop"):
+        SnapshotCatalogTable(spark, table_name, audit).replace(forecast_of(spark, 4).withColumn("shop", F.lit(1)), NOON)
+    assert notes() == {"kept": 3}
+    for _ in range(2):
+        assert SnapshotCatalogTable(spark, table_name, audit).replace(forecast_of(spark, 4), NOON)
+    assert notes() == {"kept": 2, None: 4} and spark.table(table_name).schema == layout
+
+
+def test_a_commit_is_refused_if_its_partition_has_changed_since_it_was_read(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    base, draft = table.version(), table.stage(forecast_of(spark, 2))
+    VersionedTable(spark, str(tmp_path)).replace(forecast_of(spark, 3))
+    assert not table.publish(draft, based_on=base) and table.read().count() == 3
+
+
+def test_opening_a_table_after_hundreds_of_commits_reads_one(spark, tmp_path, monkeypatch):
+    table, read_text, opened = VersionedTable(spark, str(tmp_path)), Folder.read_text, []
+    draft = table.stage(forecast_of(spark, 2))
+    for rank in range(200):
+        table.publish(draft, rank=rank)
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 2 and opened == ["200.json"]
+
+
+def test_layers_are_merged_as_a_counter_carries_and_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "FAN_IN", 2)
+    table = LayeredTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")))
+    n_layers = []
+    for batch in [0, 1, 1, 2, 3, 4]:
+        table.append(spark.range(10**batch, 10**batch + 1), batch, (-batch, -batch))
+        n_layers.append(len(table.layers()))
+    assert n_layers == [1, 1, 1, 2, 1, 2] and table.merged().first().id == 11111
+    assert table.read(table.layers(overlapping=(-2, -2))).first().id == 1111
 
 
 def test_a_reader_keeps_the_version_that_it_opened_and_other_dates_are_not_rewritten(spark, tmp_path):
@@ -156,5 +221,7 @@ def test_an_export_replaces_the_last_complete_one(spark, tmp_path):
         folder = export.replace(forecast_of(spark, n_rows).withColumns(labels))
     (tmp_path / "export-00000003").mkdir()
     assert [tuple(row)[1:4] for row in export.read().collect()] == [("", "Actual", "")] * 4
+    assert sum(len(path.read_text().splitlines()) - 1 for path in tmp_path.rglob("*.csv")) == 4
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 4
     headers = {path.read_text().splitlines()[0] for path in Path(folder).glob("*.csv")}
     assert headers == {"DAY_DATE,MAPPED_FROM,RECORD_TYPE,SHOP,VALUE"}

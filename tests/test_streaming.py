@@ -1,12 +1,15 @@
 """The order of rows, the cuts between batches and restarts must not change what the streaming jobs leave."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from monthcast.operators.holidays import holidays_of
+from monthcast.sinks import layers
 from monthcast.sources.tables import FACT_SCHEMA
+from monthcast.streaming import runner
 from monthcast.streaming.daily_rollup import DailyRollup, stream_daily_rollup
 from monthcast.streaming.intake import FactIntake, stream_fact_intake
 from monthcast.streaming.live_forecast import LiveForecast, stream_forecast_refresh
@@ -41,14 +44,32 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, awkwar
     assert (tmp_path / "checkpoint" / "commits" / "2").exists()
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
-    table = tmp_path / "data" / "revenue_facts.parquet"
+@pytest.mark.parametrize(
+    "job", [stream_daily_rollup, stream_fact_intake, stream_day_readiness, stream_forecast_refresh]
+)
+def test_a_table_that_gains_a_file_between_starts_gives_what_one_run_gives(spark, awkward, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runner, "MIN_REPLAY_BATCHES", 1)
+    monkeypatch.setattr(layers, "FAN_IN", 2)
+    facts, table = pq.read_table(f"{awkward}/revenue_facts.parquet"), tmp_path / "my data" / "revenue_facts.parquet"
     table.mkdir(parents=True)
+    shutil.copy(f"{awkward}/holiday_calendar.parquet", table.parent)
     for part in range(3):
-        pq.write_table(arrow_table([fact(date(2024, 11, 1), 10)], FACT_SCHEMA), table / f"part-{part}.parquet")
-    daily = stream_daily_rollup(spark, str(table.parent), output_dir=f"{tmp_path}/job")
-    assert [(row.click_revenue, row.n_facts) for row in daily.collect()] == [(30, 3)]
-    assert not (tmp_path / "job" / "landing").exists()
+        pq.write_table(facts[part::3], table / f"part-{part}.parquet")
+        job(spark, str(table.parent), output_dir=f"{tmp_path}/job")
+    unchanged = job(spark, str(table.parent), output_dir=f"{tmp_path}/job")
+    assert_same_rows(rows_of(unchanged), defined_rows(job.__name__, awkward))
+    assert not list((tmp_path / "job" / "landing").rglob("*.parquet"))
+
+
+def test_one_late_fact_rewrites_no_untouched_day(spark, tmp_path):
+    late_day = date(2024, 10, 3)
+    for job in (DailyRollup(spark, str(tmp_path)), DayReadiness(spark, str(tmp_path), holidays_of(spark, {}))):
+        apply(spark, job, 0, map(fact, days(date(2024, 9, 20), date(2024, 10, 31))))
+        before = set(tmp_path.rglob("*.parquet"))
+        apply(spark, job, 1, [fact(late_day)])
+        added = set(tmp_path.rglob("*.parquet")) - before
+        written = {day for file in added for day in pq.read_table(file)["day_date"].to_pylist()}
+        assert {late_day} <= written <= {late_day, late_day + timedelta(7)}
 
 
 def test_a_restarted_stream_takes_only_the_files_that_are_new(spark, tmp_path):
