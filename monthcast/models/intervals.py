@@ -17,9 +17,9 @@ from monthcast.operators.extract import REVENUE, clean_facts
 from monthcast.operators.frames import join_null_safe, lookup_side, stack
 from monthcast.operators.holidays import with_holiday_factor
 from monthcast.operators.projection import schedule_between
-from monthcast.periods import DEFAULT_RUN_DAY, DayRange
+from monthcast.periods import DEFAULT_RUN_DAY, EPOCH, DayRange, distinct_day_numbers
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize
+from monthcast.storage import materialize, scratch_table
 
 LEVELS = {"campaign": "campaign_id", "channel": "media_channel", "vertical": "vertical"}
 LEAF = tuple(LEVELS.values())
@@ -121,21 +121,28 @@ def sum_to_levels(draws: DataFrame, n_scenarios: int) -> DataFrame:
     )
 
 
-def coherent_interval_forecast(
-    spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, history_weeks: int = 48
-) -> DataFrame:
+def past_anchors(days: set[int], days_left: int) -> list[date]:
+    """Every earlier day on the weekday of the newest of ``days`` that can serve as a scenario, newest first.
+
+    It needs all its days left behind it, and a source week that lies within the history and has facts.
+    """
+    newest, oldest = max(days, default=0), min(days, default=0)
+    anchors = range(newest - 7 * math.ceil(days_left / 7), oldest + 5, -7)
+    return [EPOCH + timedelta(anchor) for anchor in anchors if not days.isdisjoint(range(anchor - 6, anchor + 1))]
+
+
+def coherent_interval_forecast(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """The distribution of month revenue for every campaign, channel and vertical, and for the whole business.
 
-    ``projected`` is the run-rate figure and ``draws`` holds one outcome per past week. At each ``level`` these,
-    ``booked`` and ``mean`` add up to the total's; ``p10`` to ``p90`` are quantiles of the draws.
+    ``projected`` is the run-rate figure and ``draws`` holds one outcome for every week of the history. At each
+    ``level`` these, ``booked`` and ``mean`` add up to the total's; ``p10`` to ``p90`` are quantiles of the draws.
     """
     tables = Tables(spark, data_dir)
     rows = clean_facts(tables.facts, REVENUE).where(F.col("day_date") < run_day)
-    oldest, anchor = (day or run_day for day in rows.agg(F.min("day_date"), F.max("day_date")).first())
+    days = distinct_day_numbers(rows, "day_date")
+    anchor = EPOCH + timedelta(max(days)) if days else run_day
     days_left = (DayRange.month_of(anchor).last - anchor).days
-    # A past anchor needs a whole source week before it, and all its days left behind it.
-    past = [anchor - timedelta(weeks=math.ceil(days_left / 7) + week) for week in range(history_weeks)]
-    past = [day for day in past if day - timedelta(6) >= oldest]
+    past = past_anchors(days, days_left)
     first_day = min(anchor.replace(day=1), min([anchor, *past]) - timedelta(6))
     # Fewer than forty rows per scenario.
     weights = F.broadcast(scenario_weights(tables.holidays, [anchor, *past], days_left))
@@ -147,4 +154,5 @@ def coherent_interval_forecast(
         .agg(*(F.sum(F.col("revenue") * F.col(name)).alias(name) for name in ("projected", "actual")))
     )
     n_scenarios = max(len(past), 1)
-    return sum_to_levels(leaf_draws(materialize(cases, "interval-cases"), n_scenarios), n_scenarios)
+    with scratch_table(cases, "interval-cases") as stored:
+        return materialize(sum_to_levels(leaf_draws(stored, n_scenarios), n_scenarios), "intervals")

@@ -19,7 +19,7 @@ from monthcast.operators.holidays import remove_holiday_effect, with_softener
 from monthcast.periods import DayRange
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize, new_folder, write_report
+from monthcast.storage import run_folder, scratch_table, write_report
 
 HISTORY_DAYS = 56
 TRAINING_WEEKS_AHEAD = 3
@@ -84,7 +84,7 @@ def _blend(coefficients: list[float]) -> Column:
 
 
 def fit_blend(cases: DataFrame, n_passes: int = 3) -> GeneralizedLinearRegressionModel:
-    """Fit the feature weights. Each pass over the cases weighs them by the inverse of their last error.
+    """Fit the feature weights. Each pass over the stored cases weighs them by the inverse of their last error.
 
     A weak prior, one pseudo-case per feature, holds the weights at "the weekday's median" where the history
     says nothing about them.
@@ -93,7 +93,7 @@ def fit_blend(cases: DataFrame, n_passes: int = 3) -> GeneralizedLinearRegressio
     prior = cases.sparkSession.range(len(FEATURES), numPartitions=1).select(
         *((F.col("id") == place).cast("double").alias(name) for place, name in enumerate(FEATURES))
     )
-    cases = materialize(cases, "training-cases").unionByName(prior.withColumn("label", _blend(coefficients)))
+    cases = cases.unionByName(prior.withColumn("label", _blend(coefficients)))
     cases = cases.withColumn("features", array_to_vector(F.array(*FEATURES)))
     smallest_error = 0.05 * F.abs("usual") + 0.01
     regression = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-6, weightCol="weight")
@@ -132,22 +132,23 @@ def learned_month_forecast(
 ) -> DataFrame:
     """Train on the days up to ``cutoff``, and set the saved model against the run rate on the rest of that month.
 
-    Writes the ``model``, its ``predictions``, and both absolute errors in ``errors.json``, to a new folder.
+    The next ``run-NNNN`` folder gets the ``model``, its ``predictions``, and both absolute errors in ``errors.json``.
     """
     tables = Tables(spark, data_dir)
-    output_dir = output_dir or new_folder(spark, "learned-forecast")
+    folder = run_folder(spark, output_dir, "learned-forecast")
     booked = campaign_facts(tables.facts).where(F.col("day_date") <= cutoff)
     known = remove_holiday_effect(booked, tables.holidays, REVENUE)
-    fit_blend(training_cases(known, cutoff)).save(f"{output_dir}/model")
+    with scratch_table(training_cases(known, cutoff), "training-cases") as cases:
+        fit_blend(cases).save(f"{folder}/model")
 
-    model = GeneralizedLinearRegressionModel.load(f"{output_dir}/model")
+    model = GeneralizedLinearRegressionModel.load(f"{folder}/model")
     held_out = campaign_revenue(tables.facts).where(DayRange.rest_of_month(cutoff + timedelta(1)).contains("day_date"))
     scored = (
         predict_month(model, known, tables.holidays, cutoff)
         .join(held_out, ["campaign_id", "day_date"], "left")
         .select("campaign_id", "day_date", or_zero("revenue").alias("actual"), "baseline", "predicted")
     )
-    scored = publish_table(scored, f"{output_dir}/predictions")
+    scored = publish_table(scored, f"{folder}/predictions")
     errors = [F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("predicted", "baseline")]
-    write_report(spark, output_dir, "errors.json", scored.agg(*errors).first().asDict())
+    write_report(spark, folder, "errors.json", scored.agg(*errors).first().asDict())
     return scored

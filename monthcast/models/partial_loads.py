@@ -11,13 +11,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthcast.functions.amounts import array_median, from_cents, share_of, to_cents, total
+from monthcast.functions.amounts import array_median, cents_total, from_cents, or_zero, share_of, to_cents
 from monthcast.functions.dates import load_deadline
 from monthcast.operators.extract import REVENUE, clean_facts
 from monthcast.operators.holidays import with_modifier
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
+from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize, new_folder, write_report
+from monthcast.storage import run_folder, scratch_table, write_report
 
 # A day was partial if less than this share of its revenue was in by the deadline.
 PARTIAL_PCT = 60
@@ -25,8 +26,6 @@ PARTIAL_PCT = 60
 # Earlier days are judged by what was in this many days after their deadline.
 SETTLING_DAYS = 7
 
-TRAINING_DAYS = 365
-
 
 def _is_partial(seen: Column, whole: Column) -> Column:
     return (whole > 0) & (seen * 100 < whole * PARTIAL_PCT)
@@ -40,7 +39,7 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy("media_channel").orderBy(F.unix_date("day_date"))
 
 
-def channel_loads(facts: DataFrame, days: DayRange) -> DataFrame:
+def channel_loads(facts: DataFrame, last_day: date) -> DataFrame:
     """Per channel and day, the rows and cents that were ``seen`` by the deadline, ``settled``, and ``final``.
 
     Each day with facts is followed by up to a week of empty days, since a morning with nothing is a case too.
@@ -51,14 +50,14 @@ def channel_loads(facts: DataFrame, days: DayRange) -> DataFrame:
     sums = {
         "n_seen": F.count_if(on_time),
         "n_settled": F.count_if(settled),
-        "seen": total(F.when(on_time, cents)),
-        "settled": total(F.when(settled, cents)),
-        "final": total(cents),
+        "seen": or_zero(cents_total(F.when(on_time, cents))),
+        "settled": or_zero(cents_total(F.when(settled, cents))),
+        "final": cents_total(cents),
     }
-    last_covered = F.least(F.date_sub(F.lead(day).over(_by_day()), 1), F.date_add(day, 7), F.lit(days.last))
+    last_covered = F.least(F.date_sub(F.lead(day).over(_by_day()), 1), F.date_add(day, 7), F.lit(last_day))
     return (
         clean_facts(facts, REVENUE)
-        .where(days.contains("day_date"))
+        .where(day <= last_day)
         .withColumn("cents", to_cents("revenue"))
         .groupBy("media_channel", day)
         .agg(*(value.alias(name) for name, value in sums.items()))
@@ -117,36 +116,17 @@ def fit_classifier(cases: DataFrame) -> GeneralizedLinearRegressionModel:
     return regression.fit(labelled)
 
 
-def partial_load_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_day: date = DEFAULT_RUN_DAY,
-    held_out_months: int = 2,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Train on what was loaded before the last whole months, and estimate for their mornings.
-
-    A new folder gets the ``model``, and ``errors.json`` with its mean squared error and the best constant's.
-    Without any morning to learn from there is no model, and the probability is the missing share of revenue.
-    """
-    tables = Tables(spark, data_dir)
-    output_dir = output_dir or new_folder(spark, "partial-loads")
-    held_out = DayRange.months_before(run_day, held_out_months)
-    days = DayRange(held_out.first - timedelta(TRAINING_DAYS), held_out.last)
-    mornings = channel_mornings(channel_loads(tables.facts, days), tables.holidays)
-    mornings = with_features(materialize(mornings, "mornings"))
-    # These days had settled before the first held-out day began.
+def score_mornings(mornings: DataFrame, held_out: DayRange, model_path: str) -> DataFrame:
+    """Train on all mornings that had settled before the held-out days began, save the model, and score those days."""
     cases = mornings.where(F.col("day_date") < held_out.first - timedelta(SETTLING_DAYS + 1))
     scored = mornings.where(held_out.contains("day_date"))
     if cases.isEmpty():
         scored = scored.withColumn("probability", _missing_share(F.col("seen"), F.col("expected")))
     else:
         model = fit_classifier(cases)
-        model.save(f"{output_dir}/model")
+        model.save(model_path)
         scored = model.transform(scored)
-
-    scored = scored.select(
+    return scored.select(
         "media_channel",
         "day_date",
         from_cents(F.col("seen")).alias("seen_revenue"),
@@ -154,9 +134,32 @@ def partial_load_classifier(
         _is_partial(F.col("seen"), F.col("final")).alias("is_partial"),
         F.round("probability", 6).alias("probability"),
     )
+
+
+def partial_load_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    held_out_months: int = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train on all that was loaded before the last whole months, and estimate for their mornings.
+
+    The next ``run-NNNN`` folder gets the ``model``, its ``predictions``, and ``errors.json`` with its mean squared
+    error and the best constant's. Without any morning to learn from there is no model, and the probability is the
+    missing share of revenue.
+    """
+    tables = Tables(spark, data_dir)
+    folder = run_folder(spark, output_dir, "partial-loads")
+    held_out = DayRange.months_before(run_day, held_out_months)
+    loads = channel_loads(tables.facts, held_out.last)
+    with scratch_table(channel_mornings(loads, tables.holidays), "mornings") as mornings:
+        scored = score_mornings(with_features(mornings), held_out, f"{folder}/model")
+        scored = publish_table(scored, f"{folder}/predictions")
     outcome = F.col("is_partial").cast("double")
     errors = scored.agg(
         F.avg((F.col("probability") - outcome) ** 2).alias("model_error"), F.var_pop(outcome).alias("constant_error")
     )
-    write_report(spark, output_dir, "errors.json", errors.first().asDict())
+    write_report(spark, folder, "errors.json", errors.first().asDict())
     return scored

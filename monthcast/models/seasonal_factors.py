@@ -26,7 +26,7 @@ from monthcast.periods import DEFAULT_RUN_DAY, MAX_MONTH_DAYS
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.calendar_files import write_calendar_file
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize, new_folder, write_report
+from monthcast.storage import Store, run_folder, scratch_tables, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -45,18 +45,17 @@ class SeasonalFit:
     mismatch: float
 
 
-def _summarize(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _summarize(cells: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """From one pass over the cells: revenue per pattern, and revenue and number of cells per day."""
     campaign, month, day = F.col("campaign_id"), F.col("month"), F.col("day_date")
     sums = [F.sum(name).alias(name) for name in ("revenue", "n_cells")]
-    both = materialize(
+    both = store(
         cells.withColumns({"month": F.trunc(day, "month"), "bit": day_of_month_bit(day), "n_cells": F.lit(1)})
         .withColumn("revenue", F.col("revenue").cast("double"))
         .groupingSets([[campaign, month], [month, day]], campaign, month, day)
         .agg(F.bit_or("bit").alias("present"), *sums)
         .groupBy(month, day, "present")
-        .agg(*sums),
-        "seasonal-patterns",
+        .agg(*sums)
     )
     return both.where(day.isNull()).select(month, "present", "revenue"), both.where(day.isNotNull())
 
@@ -107,7 +106,13 @@ def fit_seasonal_factors(
     cells: DataFrame, holidays: DataFrame, tolerance: float = 1e-10, max_iterations: int = 50
 ) -> SeasonalFit:
     """Fit a factor for every weekday and every listed day that has cells. The weekday factors average 1."""
-    patterns, per_day = _summarize(cells)
+    with scratch_tables(cells.sparkSession, "seasonal-patterns") as store:
+        return _fit(*_summarize(cells, store), holidays, tolerance, max_iterations)
+
+
+def _fit(
+    patterns: DataFrame, per_day: DataFrame, holidays: DataFrame, tolerance: float, max_iterations: int
+) -> SeasonalFit:
     days = with_modifier(per_day, holidays, flag="is_holiday").collect()
     months = sorted({day.month for day in days})
     keys = sorted({key for day in days for key in _factor_keys(day.day_date, day.is_holiday)})
@@ -135,7 +140,7 @@ def fit_seasonal_factors(
     if keys:
         factors[is_weekday] /= factors[is_weekday].mean()
     table = pa.table([[kind for kind, _ in keys], [key for _, key in keys], n_cells, factors], schema=_FACTOR_SCHEMA)
-    fitted = cells.sparkSession.createDataFrame(table).coalesce(1)
+    fitted = patterns.sparkSession.createDataFrame(table).coalesce(1)
     return SeasonalFit(fitted, mismatch <= tolerance, iterations, mismatch)
 
 
@@ -151,14 +156,17 @@ def proposed_calendar(factors: DataFrame) -> DataFrame:
 def seasonal_factor_fit(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the ``factors`` on the whole history, and write ``proposed_calendar.csv`` and ``convergence.json``."""
+    """Fit the factors on the whole history.
+
+    The next ``run-NNNN`` folder gets the ``factors``, ``proposed_calendar.csv`` and ``convergence.json``.
+    """
     tables = Tables(spark, data_dir)
-    output_dir = output_dir or new_folder(spark, "seasonal-factors")
+    folder = run_folder(spark, output_dir, "seasonal-factors")
     cells = campaign_revenue(tables.facts).where((F.col("day_date") < run_day) & (F.col("revenue") > 0))
     fit = fit_seasonal_factors(cells, tables.holidays)
     if not fit.converged:
         logger.warning("the seasonal fit stopped after %d iterations with sums off by %g", fit.iterations, fit.mismatch)
     report = {"converged": fit.converged, "iterations": fit.iterations, "mismatch": fit.mismatch}
-    write_report(spark, output_dir, "convergence.json", report)
-    write_calendar_file(proposed_calendar(fit.factors), f"{output_dir}/proposed_calendar.csv")
-    return publish_table(fit.factors, f"{output_dir}/factors")
+    write_report(spark, folder, "convergence.json", report)
+    write_calendar_file(proposed_calendar(fit.factors), f"{folder}/proposed_calendar.csv")
+    return publish_table(fit.factors, f"{folder}/factors")

@@ -14,7 +14,7 @@ from monthcast.periods import DEFAULT_RUN_DAY
 from monthcast.session import run_together
 from monthcast.sinks.versioned import publish_table
 from monthcast.sources.tables import Tables
-from monthcast.storage import materialize, new_folder
+from monthcast.storage import Store, materialize, new_folder, scratch_tables
 
 SHARES = tuple(f"share_{name}" for name in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 MIN_DAYS_PER_WEEKDAY = 4
@@ -33,13 +33,13 @@ def weekday_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def cluster_centers(profiles: DataFrame, n_clusters: int, n_starts: int) -> list[list[float]]:
+def cluster_centers(profiles: DataFrame, n_clusters: int, n_starts: int, store: Store) -> list[list[float]]:
     """The centers of the best of several k-means runs, ordered by their weekend share.
 
     Equal profiles enter once, with a weight, so that many copies of one cannot take up several starting points.
     """
     distinct = profiles.groupBy(F.array(*(comparable(name, 12) for name in SHARES)).alias("shares")).count()
-    points = materialize(distinct, "distinct-profiles").withColumn("features", array_to_vector(F.col("shares")))
+    points = store(distinct).withColumn("features", array_to_vector(F.col("shares")))
 
     def fit(seed: int) -> tuple[int, float, list[list[float]]]:
         model = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, maxIter=100, weightCol="count").fit(points)
@@ -75,7 +75,9 @@ def weekday_profile_clusters(
     output_dir = output_dir or new_folder(spark, "weekday-clusters")
     daily = campaign_revenue(tables.facts).where(F.col("day_date") < run_day)
     profiles = materialize(weekday_profiles(remove_holiday_effect(daily, tables.holidays, REVENUE)), "profiles")
-    clustered = profiles.withColumn("cluster_id", nearest_center(cluster_centers(profiles, n_clusters, n_starts)))
+    with scratch_tables(spark, "distinct-profiles") as store:
+        centers = cluster_centers(profiles, n_clusters, n_starts, store)
+    clustered = profiles.withColumn("cluster_id", nearest_center(centers))
     summary = clustered.groupBy("cluster_id").agg(
         F.count("*").alias("n_campaigns"), *(F.avg(name).alias(name) for name in SHARES)
     )

@@ -27,6 +27,7 @@ from tests.support import (
     defined_rows,
     fact,
     modifiers_of,
+    morning_after,
     paired,
     rows_of,
     table_rows,
@@ -125,8 +126,8 @@ def test_seasonal_factors_make_fitted_and_observed_sums_equal(spark, any_data, t
         assert fitted == pytest.approx(observed, rel=1e-9)
     weekdays = [row["factor"] for row in fit.values() if row["factor_kind"] == "weekday"]
     assert sum(weekdays) == pytest.approx(len(weekdays))
-    assert json.loads((tmp_path / "convergence.json").read_text())["converged"]
-    assert read_calendar_file(spark, f"{tmp_path}/proposed_calendar.csv").count() == len(fit) - len(weekdays)
+    assert json.loads((tmp_path / "run-0001" / "convergence.json").read_text())["converged"]
+    assert read_calendar_file(spark, f"{tmp_path}/run-0001/proposed_calendar.csv").count() == len(fit) - len(weekdays)
 
 
 def test_seasonal_fit_recovers_extreme_factors_and_copes_with_one_that_is_free(spark, tmp_path):
@@ -180,7 +181,7 @@ def test_the_learned_forecast_beats_the_run_rate_on_held_out_days(spark, any_dat
             for name in ("predicted", "baseline")
         }
         assert errors["predicted_error"] < errors["baseline_error"]
-        assert json.loads((tmp_path / "errors.json").read_text()) == pytest.approx(errors)
+        assert json.loads((tmp_path / "run-0001" / "errors.json").read_text()) == pytest.approx(errors)
 
 
 def test_the_learned_forecast_wins_clearly_with_enough_campaigns(spark, larger_sample):
@@ -188,6 +189,34 @@ def test_the_learned_forecast_wins_clearly_with_enough_campaigns(spark, larger_s
     assert (scored.predicted - scored.actual).abs().sum() < 0.85 * (scored.baseline - scored.actual).abs().sum()
 
 
+@pytest.mark.parametrize("cutoff", [date(2024, 6, 13), date(2024, 8, 13)])
+def test_the_learned_forecast_also_wins_on_days_that_its_features_were_not_chosen_on(spark, larger_sample, cutoff):
+    rows = rows_of(learned_month_forecast(spark, larger_sample, cutoff=cutoff))
+    scored = pd.DataFrame(rows).astype({"actual": float})
+    assert (scored.predicted - scored.actual).abs().sum() < 0.9 * (scored.baseline - scored.actual).abs().sum()
+
+
+@pytest.mark.parametrize("job", [seasonal_factor_fit, learned_month_forecast, partial_load_classifier])
+def test_a_model_can_be_fitted_again_into_the_same_folder(spark, empty, tmp_path, job):
+    for _ in range(2):
+        job(spark, empty, output_dir=str(tmp_path))
+    assert sorted(report.parent.name for report in tmp_path.glob("*/*.json")) == ["run-0001", "run-0002"]
+
+
+def test_the_classifier_learns_from_days_more_than_a_year_back(spark, tmp_path):
+    long_ago = days(date(2022, 1, 1), date(2022, 3, 31))
+    facts = [fact(day, loaded_at=morning_after(day, 12 if day.day % 5 == 0 else 3)) for day in long_ago]
+    data_dir = write_tables(tmp_path, revenue_facts=[*facts, fact(date(2024, 9, 5))])
+    partial_load_classifier(spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert (tmp_path / "out" / "run-0001" / "model").exists()
+
+
+def test_every_week_of_the_history_is_a_scenario_but_no_empty_one(spark, tmp_path):
+    facts = [fact(date(2024, 11, 13) - timedelta(weeks=back)) for back in [*range(80), 500]]
+    forecast = coherent_interval_forecast(spark, write_tables(tmp_path, revenue_facts=facts))
+    assert len(forecast.first().draws) == 80 - 3
+
+
 def test_the_learned_forecast_does_not_see_the_held_out_days(spark, sample, tmp_path):
     changed = with_changed_facts(sample, tmp_path, lambda row: (row["created_day"] or date.min) > date(2024, 10, 13))
     predictions = [without(rows_of(learned_month_forecast(spark, folder)), "actual") for folder in (sample, changed)]
@@ -204,9 +233,9 @@ def test_the_classifier_beats_the_best_constant_guess(spark, larger_sample, tmp_
     scored = pd.DataFrame(rows_of(partial_load_classifier(spark, larger_sample, output_dir=str(tmp_path))))
     error, constant = ((scored.probability - scored.is_partial) ** 2).mean(), scored.is_partial.var(ddof=0)
     assert error <= 0.9 * constant
-    report = json.loads((tmp_path / "errors.json").read_text())
+    report = json.loads((tmp_path / "run-0001" / "errors.json").read_text())
     assert report == pytest.approx({"model_error": error, "constant_error": constant})
-    assert (tmp_path / "model" / "metadata").exists()
+    assert (tmp_path / "run-0001" / "model" / "metadata").exists()
 
 
 def test_the_classifier_sees_nothing_that_is_loaded_after_a_morning(spark, sample, tmp_path):
