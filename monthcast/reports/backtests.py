@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import (
     add_up,
+    cents_total,
     comparable,
     from_cents,
     money_total,
@@ -17,7 +18,7 @@ from monthcast.functions.amounts import (
     total,
     totals_by_slot,
 )
-from monthcast.functions.dates import month_position, source_day, whole_weeks
+from monthcast.functions.dates import load_deadline, month_position, source_day, whole_weeks
 from monthcast.operators.extract import REVENUE, SERIES, channel_revenue, clean_facts, covered_facts
 from monthcast.operators.holidays import with_holiday_factor
 from monthcast.operators.projection import future_dates, source_weights
@@ -32,6 +33,10 @@ def _slot(day: str) -> Column:
     return F.datediff(day, "month") + _LEAD_DAYS
 
 
+def _with_lead_days(months: DayRange) -> DayRange:
+    return DayRange(months.first - timedelta(_LEAD_DAYS), months.last)
+
+
 def month_vectors(rows: DataFrame, keys: Sequence[str], months: DayRange) -> DataFrame:
     """Per key and ``month``, the revenue in ``cents`` of every day that a projection of that month can draw on.
 
@@ -40,7 +45,7 @@ def month_vectors(rows: DataFrame, keys: Sequence[str], months: DayRange) -> Dat
     """
     served = F.array_distinct(F.array(*(F.trunc(F.date_add("day_date", days), "month") for days in (0, _LEAD_DAYS))))
     return (
-        rows.where(DayRange(months.first - timedelta(_LEAD_DAYS), months.last).contains("day_date"))
+        rows.where(_with_lead_days(months).contains("day_date"))
         .select(*keys, "day_date", to_cents("revenue").alias("cents"))
         .withColumn("month", F.explode(served))
         .withColumn("slot", _slot("day_date"))
@@ -48,15 +53,19 @@ def month_vectors(rows: DataFrame, keys: Sequence[str], months: DayRange) -> Dat
         .agg(
             totals_by_slot("cents", "slot", range(_LEAD_DAYS + MAX_MONTH_DAYS)).alias("cents"),
             F.max("day_date").alias("last_seen"),
+            cents_total(F.abs("cents")).alias("turnover"),
         )
+        # No sum of a vector's slots can wrap once its checked turnover is known to fit.
+        .where(F.col("turnover") >= 0)
+        .drop("turnover")
     )
 
 
-def backtest(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataFrame:
+def backtest(rows: DataFrame, holidays: DataFrame, months: DayRange, series: Sequence[str] = SERIES) -> DataFrame:
     """Each series' ``projected`` month revenue from every day of some whole months, beside the ``actual``.
 
     A projection is what was booked before the source week plus a weighted sum of that week, so no projected day
-    is ever built.
+    is ever built. ``in_week`` and ``seen_later`` say if the series has facts in that week, and later in the month.
     """
     # One row per anchor.
     anchors = (
@@ -73,14 +82,23 @@ def backtest(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataFram
         lambda so_far, cents: F.array_append(so_far, F.element_at(so_far, -1) + or_zero(cents)),
     )
     before_week = F.col("running")[F.greatest(F.col("days_elapsed") - 7, F.lit(0))]
-    week = add_up(F.col("cents")[F.col("slot") - age] * F.col("weights")[age] for age in range(7))
+    source_week = [F.col("cents")[F.col("slot") - age] for age in range(7)]
+    week = add_up(cents * F.col("weights")[age] for age, cents in enumerate(source_week))
     return (
-        month_vectors(rows, SERIES, months)
+        month_vectors(rows, series, months)
         .withColumn("running", running)
         .withColumn("actual", from_cents(F.element_at("running", -1)))
         .join(F.broadcast(anchors), "month")
         .where(F.col("last_seen") >= F.least("month", F.date_sub("anchor_day", 6)))
-        .select("anchor_day", *SERIES, "days_left", ((before_week + week) / 100).alias("projected"), "actual")
+        .select(
+            "anchor_day",
+            *series,
+            "days_left",
+            ((before_week + week) / 100).alias("projected"),
+            "actual",
+            F.coalesce(*source_week).isNotNull().alias("in_week"),
+            (F.col("last_seen") > F.col("anchor_day")).alias("seen_later"),
+        )
     )
 
 
@@ -88,7 +106,52 @@ def forecast_backtest(spark: SparkSession, data_dir: str, *, run_day: date = DEF
     """Replay the projection from every day of the past year, and set it beside what each month came to."""
     tables = Tables(spark, data_dir)
     cases = backtest(covered_facts(tables.facts, REVENUE), tables.holidays, DayRange.months_before(run_day))
-    return cases.withColumn("ratio", F.try_divide("projected", "actual"))
+    return cases.drop("in_week", "seen_later").withColumn("ratio", F.try_divide("projected", "actual"))
+
+
+def unseen_revenue(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataFrame:
+    """Per anchor and vertical, what the ``late_facts`` that its morning could not see would add to its projection."""
+    load_day = F.col("loaded_at").cast("date")
+    eve = F.date_sub(load_day, 1)
+    first_anchor = F.when(F.col("loaded_at") <= load_deadline(eve), eve).otherwise(load_day)
+    # Fewer than forty rows per anchor.
+    weights = source_weights(months.to_frame(rows.sparkSession, "anchor_day"), holidays)
+    return (
+        rows.where(_with_lead_days(months).contains("day_date") & (F.col("loaded_at") > load_deadline("day_date")))
+        .groupBy("vertical", "day_date", first_anchor.alias("first_anchor"))
+        .agg(money_total("revenue").alias("revenue"))
+        .join(F.broadcast(weights), "day_date")
+        .where(F.col("anchor_day") < F.col("first_anchor"))
+        .groupBy("anchor_day", "vertical")
+        .agg(F.sum(F.col("revenue") * F.col("weight")).alias("late_facts"))
+    )
+
+
+def forecast_miss_attribution(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Split the miss of each past morning's projection, per vertical, into four causes that add up to it.
+
+    ``late_facts`` had not been loaded yet. The rest belongs to campaigns that ``started`` after the source week,
+    that ``stopped`` with it, or that were ``continuing``.
+    """
+    tables, months = Tables(spark, data_dir), DayRange.months_before(run_day)
+    rows = covered_facts(tables.facts, REVENUE)
+    in_week, seen_later, miss = F.col("in_week"), F.col("seen_later"), F.col("actual") - F.col("projected")
+    started, stopped = seen_later & ~in_week, in_week & ~seen_later & (F.col("days_left") > 0)
+    causes = {"started": started, "stopped": stopped, "continuing": ~started & ~stopped}
+    return (
+        backtest(rows, tables.holidays, months, ["vertical", "campaign_id"])
+        .groupBy("anchor_day", "vertical")
+        .agg(
+            F.sum("projected").alias("with_all_facts"),
+            *(total(F.when(applies, miss)).alias(name) for name, applies in causes.items()),
+            money_total("actual").alias("actual"),
+        )
+        .join(unseen_revenue(rows, tables.holidays, months), ["anchor_day", "vertical"], "left")
+        .fillna(0.0, ["late_facts"])
+        .withColumn("projected", F.col("with_all_facts") - F.col("late_facts"))
+        .withColumns({name: comparable(name) for name in ("projected", "late_facts", *causes)})
+        .select("anchor_day", "vertical", "projected", "late_facts", *causes, "actual")
+    )
 
 
 def forecast_error_bands(
@@ -134,11 +197,11 @@ def copy_errors(rows: DataFrame, holidays: DataFrame, months: DayRange) -> DataF
         .groupBy("month", "target", "source")
         .agg(
             F.count("*").alias("n_cases"),
-            from_cents(F.sum(actual)).alias("actual"),
-            from_cents(F.sum(F.abs(actual))).alias("abs_actual"),
+            from_cents(cents_total(actual)).alias("actual"),
+            from_cents(cents_total(F.abs(actual))).alias("abs_actual"),
             (F.sum(projected) / 100).alias("projected"),
             (F.sum(F.abs(projected - actual)) / 100).alias("abs_error"),
-            from_cents(F.sum(F.abs(copied - actual))).alias("abs_error_unadjusted"),
+            from_cents(cents_total(F.abs(copied - actual))).alias("abs_error_unadjusted"),
         )
         .join(F.broadcast(copies), ["month", "target", "source"])
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import add_up, comparable, money_total, share_of, total
@@ -12,7 +12,9 @@ from monthcast.operators.extract import (
     REVENUE_AND_COST,
     REVENUE_MEASURES,
     SERIES,
+    clean_vertical,
     covered_facts,
+    covered_verticals,
     extract,
 )
 from monthcast.operators.frames import fill_slots
@@ -29,6 +31,7 @@ from monthcast.operators.projection import (
 from monthcast.operators.rollup import trailing_days
 from monthcast.periods import DEFAULT_RUN_DAY, DayRange
 from monthcast.sources.tables import Tables
+from monthcast.storage import materialize
 
 
 def projected_month_totals(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
@@ -124,34 +127,73 @@ def top_margin_movers(
     )
 
 
-def sampled_copies(n_copies: Column, rate: float, *identity: str) -> Column:
-    """How many of a row's equal copies fall into a sample that takes each with probability ``rate``.
+def month_target_pacing(spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Set each vertical's projected month against its budget, with the daily revenue needed to reach it.
 
-    The draw is a hash of the row's identity, so order and partitioning do not matter. Equal copies would share
-    that draw, so they are sampled systematically instead: every ``1 / rate``-th one, from a random start.
+    ``status`` is ``NO_BUDGET``, ``REACHED`` by what is booked, ``ON_TRACK`` by the projection, or ``BEHIND``.
     """
-    start = F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(2**53)
-    return F.floor(n_copies * rate + start)
+    tables = Tables(spark, data_dir)
+    daily = materialize(extract(tables.facts, run_day, REVENUE, ["vertical"]), "vertical-days")
+    anchor = F.lit(anchor_date(daily)).cast("date")
+    month_start, month_end = F.trunc(anchor, "month"), F.last_day(anchor)
+    revenue, budget, booked, projected = map(F.col, ["revenue", "budget", "booked", "projected"])
+
+    forecast = forecast_month(daily, tables.holidays, ["vertical"], REVENUE, placeholders=False)
+    bookings = daily.where(F.col("day_date") >= month_start).select("vertical", revenue.alias("booked"))
+    lines = covered_verticals(tables.budgets.where(F.col("budget_month").between(month_start, month_end)))
+    totals = (
+        forecast.unionByName(bookings, allowMissingColumns=True)
+        .unionByName(lines.select(clean_vertical(F.col("vertical")).alias("vertical"), "amount"), True)
+        .groupBy("vertical")
+        .agg(
+            F.when(F.count("amount") > 0, money_total("amount")).alias("budget"),
+            money_total(booked).alias("booked"),
+            total(revenue).alias("projected"),
+            total(F.when(F.col("record_type") == FORECAST, revenue)).alias("ahead"),
+        )
+    )
+    gap, days_left = comparable(projected - budget), F.datediff(month_end, anchor)
+    still_needed = F.when(booked >= budget, 0).otherwise(budget - booked)
+    status = (
+        F.when(budget.isNull(), "NO_BUDGET")
+        .when(booked >= budget, "REACHED")
+        .when(gap >= 0, "ON_TRACK")
+        .otherwise("BEHIND")
+    )
+    return totals.select(
+        "vertical",
+        budget,
+        booked,
+        projected,
+        gap.alias("gap"),
+        share_of(projected, budget).alias("attainment"),
+        days_left.alias("days_left"),
+        share_of(F.col("ahead"), days_left).alias("projected_daily"),
+        share_of(still_needed, days_left).alias("needed_daily"),
+        status.alias("status"),
+    )
 
 
 def sampled_forecast_preview(
     spark: SparkSession, data_dir: str, *, run_day: date = DEFAULT_RUN_DAY, rate: float = 0.1
 ) -> DataFrame:
-    """Estimate each vertical's projected month revenue from a sample of the facts, with a standard error."""
+    """Estimate each vertical's projected month revenue from a sample of the facts, with a standard error.
+
+    A row's draw is a hash of its id and its place in its file. Equal copies are thus drawn apart without a shuffle,
+    and the same files give the same sample however Spark splits them.
+    """
     tables = Tables(spark, data_dir)
-    recent = trailing_days(covered_facts(tables.facts, REVENUE), run_day)
+    draw = F.shiftrightunsigned(F.xxhash64("fact_id", "_metadata.file_name", "_metadata.row_index"), 11) / float(2**53)
+    recent = trailing_days(covered_facts(tables.facts.withColumn("is_chosen", draw < rate), REVENUE), run_day)
     weights = source_weights(anchor_days(recent), tables.holidays)
-    chosen, contribution = F.col("n_chosen"), F.col("contribution")
+    contribution = F.when(F.col("is_chosen"), F.col("revenue") * F.col("weight"))
     return (
         recent.join(F.broadcast(weights), "day_date")
-        .groupBy("fact_id", "loaded_at", "vertical", (F.col("revenue") * F.col("weight")).alias("contribution"))
-        .agg(F.count("*").alias("n_copies"))
-        .withColumn("n_chosen", sampled_copies(F.col("n_copies"), rate, "fact_id", "loaded_at"))
         .groupBy("vertical")
         .agg(
-            F.sum("n_copies").alias("n_facts"),
-            F.sum(chosen).alias("n_sampled"),
-            (F.sum(chosen * contribution) / rate).alias("estimate"),
-            (F.sqrt(F.sum(chosen * contribution * contribution) * (1 - rate)) / rate).alias("std_error"),
+            F.count("*").alias("n_facts"),
+            F.count_if("is_chosen").alias("n_sampled"),
+            (total(contribution) / rate).alias("estimate"),
+            (F.sqrt(total(contribution * contribution) * (1 - rate)) / rate).alias("std_error"),
         )
     )

@@ -210,4 +210,8 @@ def awkward_tables(anchor: date, seed: int) -> dict[str, list]:
         "job_specs": SPECS,
         "job_runs": RUNS,
         "lineitem": _shipments(rng),
+        "revenue_budgets": [
+            (line, rng.choice([anchor, anchor, date(2024, 9, 1), None]), vertical, None, rng.choice(controls))
+            for line, vertical in enumerate(rng.choices([*VERTICALS, "Unsold Insurance"], k=30))
+        ],
     }

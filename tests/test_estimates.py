@@ -3,13 +3,15 @@
 import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from monthcast.reports.arrivals import approx_load_delay_quantiles
 from monthcast.reports.backtests import forecast_error_bands
 from monthcast.reports.campaigns import approx_active_campaigns
 from monthcast.reports.outlook import sampled_forecast_preview
-from tests.support import assert_same_rows, days, defined_rows, fact, paired, rows_of, write_tables
+from monthcast.sources.tables import FACT_SCHEMA
+from tests.support import arrow_table, assert_same_rows, days, defined_rows, fact, paired, rows_of, write_tables
 
 
 def assert_near_quantile(value, ordered, quantile, rank_error):
@@ -66,10 +68,14 @@ def test_sampled_preview(spark, any_data):
     assert_sample_in_bounds(spark, any_data)
 
 
-def test_the_sample_splits_equal_copies_and_ignores_row_order(spark, tmp_path):
+def test_the_sample_splits_equal_copies_and_ignores_how_the_files_are_split(spark, tmp_path):
     last_of_month = date(2024, 10, 31)
     facts = [fact(last_of_month, 2)] * 3000 + [fact(last_of_month, 2) for _ in range(6000)]
-    [preview] = assert_sample_in_bounds(spark, write_tables(tmp_path / "a", revenue_facts=facts))
+    data_dir = write_tables(tmp_path)
+    pq.write_table(arrow_table(facts, FACT_SCHEMA), tmp_path / "revenue_facts.parquet", row_group_size=1000)
+    [preview] = assert_sample_in_bounds(spark, data_dir)
     assert preview["estimate"] == pytest.approx(20 * preview["n_sampled"])
     assert preview["std_error"] == pytest.approx(math.sqrt(90 * 4 * preview["n_sampled"]))
-    assert_same_rows(assert_sample_in_bounds(spark, write_tables(tmp_path / "b", revenue_facts=facts[::-1])), [preview])
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    assert_same_rows(assert_sample_in_bounds(many_tasks, data_dir), [preview])

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from monthcast.operators.extract import first_deliveries
 from monthcast.operators.holidays import holidays_of
 from monthcast.operators.projection import forecast_month
-from monthcast.plans import daily_run, feeds, projections
+from monthcast.plans import daily_run, feeds, projections, replay
 from monthcast.reports import arrivals, backtests, campaigns, fact_quality, gate, outlook, snapshots
 from monthcast.sources.tables import Tables
-from tests.support import jobs_of
+from tests.support import jobs_of, write_tables
 
 
 def plan_of(rows) -> str:
@@ -23,13 +23,14 @@ def plan_of(rows) -> str:
 
 @contextmanager
 def settings(spark, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize(
@@ -60,6 +61,28 @@ def test_the_forecast_reads_the_amounts_once_and_shuffles_for_no_join(spark, sam
     assert not re.search("SortMergeJoin|ShuffledHashJoin", plan)
 
 
+def test_the_replay_reads_only_the_days_of_its_runs(spark, tmp_path):
+    runs = [(1, datetime(2024, 3, 1, 6), True), (2, datetime(2024, 11, 13, 6), True), (3, datetime(2024, 11, 14), True)]
+    tables = Tables(spark, write_tables(tmp_path, job_runs=runs))
+    plan = plan_of(replay.arrivals(tables.facts, replay.RunTimes(tables.job_runs)))
+    [scan] = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<created_day", plan)
+    assert re.findall(r"\d+-\d+-\d+", scan) == ["2024-01-29", "2024-02-29", "2024-10-12", "2024-11-13"]
+
+
+def test_the_latest_view_reads_only_the_newest_uploads(spark, sample):
+    scans = re.findall("PushedFilters: (.*)", plan_of(snapshots.snapshot_latest_view(spark, sample)))
+    assert len(scans) == 2 and all("upload_date,2024-11-14" in scan for scan in scans)
+
+
+def test_the_feeds_are_read_once_for_their_anchors_and_once_for_their_rows(spark, sample):
+    plan = plan_of(feeds.feed_forecasts(spark, sample))
+    assert plan.count("daily_feeds.parquet") == 1 and "ShuffledHashJoin" not in plan
+
+
+def test_the_preview_shuffles_no_facts(spark, sample):
+    assert not re.search(r"hashpartitioning\([^)]*fact_id", plan_of(outlook.sampled_forecast_preview(spark, sample)))
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample):
     for rows in (outlook.top_margin_movers(spark, sample), first_deliveries(Tables(spark, sample).facts)):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(rows))
@@ -72,10 +95,12 @@ def test_too_many_inputs_are_shuffled_and_a_hot_one_is_split(spark):
         F.rand(1).alias("value"),
     )
     small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, small_cluster):
         forecast = forecast_month(daily, holidays_of(spark, {}), [], ["value"], ["feed"], n_inputs=10**6)
         assert len(forecast.toArrow()) == 200_000
-        assert "ShuffledHashJoin(skew=true)" in plan_of(forecast)
+        assert "SortMergeJoin(skew=true)" in plan_of(forecast)
