@@ -5,7 +5,16 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from monthcast.models import trend
+from monthcast.models import (
+    intervals,
+    learned_forecast,
+    level_shifts,
+    partial_loads,
+    seasonal_factors,
+    smoothing,
+    trend,
+    weekday_clusters,
+)
 from monthcast.operators import frames
 from monthcast.plans import calendars, daily_run, daily_table, feeds, projections, publishing, replay, specs
 from monthcast.reports import (
@@ -21,6 +30,7 @@ from monthcast.reports import (
 )
 from monthcast.stages import checking, forecasting, preparation
 from monthcast.streaming import daily_rollup, intake, live_forecast, readiness
+from tests.result_schemas import assert_promised_schema
 from tests.support import assert_same_rows, defined_rows, jobs_of, rows_of
 
 JOBS = [
@@ -35,6 +45,7 @@ JOBS = [
     publishing.snapshot_database_publish,
     publishing.overlapping_runs_publish,
     publishing.snapshot_rollback,
+    publishing.snapshot_history_archive,
     publishing.forecast_text_export,
     replay.run_verdicts,
     replay.snapshot_backfill,
@@ -57,6 +68,7 @@ JOBS = [
     outlook.cumulative_month_curve,
     outlook.period_comparison,
     outlook.top_margin_movers,
+    outlook.month_target_pacing,
     holiday_effects.holiday_adjustment_trace,
     holiday_effects.holiday_normalized_history,
     holiday_effects.holiday_modifier_estimates,
@@ -64,6 +76,7 @@ JOBS = [
     gate.channel_completeness_gate,
     gate.gate_threshold_sweep,
     backtests.forecast_backtest,
+    backtests.forecast_miss_attribution,
     backtests.forecast_error_by_horizon,
     backtests.best_method_per_channel,
     fact_quality.fact_profile,
@@ -92,8 +105,14 @@ JOBS = [
 def results(request, spark, any_data) -> Iterator[dict[object, Future]]:
     """The selected jobs, started side by side: on tables this small a single job leaves most cores idle."""
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+
+    def run(job) -> list[dict]:
+        result = job(spark, any_data)
+        assert_promised_schema(job.__name__, result)
+        return rows_of(result)
+
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda job=job: rows_of(job(spark, any_data))) for job in dict.fromkeys(selected)}
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -102,6 +121,22 @@ def test_job_equals_its_definition(job, results, any_data):
     assert_same_rows(results[job].result(), defined_rows(job.__name__, any_data))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        specs.spec_driven_forecasts,
+        outlook.sampled_forecast_preview,
+        backtests.forecast_error_bands,
+        campaigns.approx_active_campaigns,
+        arrivals.approx_load_delay_quantiles,
+        *jobs_of(intervals, learned_forecast, level_shifts, partial_loads, seasonal_factors, smoothing),
+        weekday_clusters.weekday_profile_clusters,
+    ],
+)
+def test_a_job_without_a_definition_has_its_promised_columns(spark, empty, job):
+    assert_promised_schema(job.__name__, job(spark, empty))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -109,6 +144,7 @@ def test_job_equals_its_definition(job, results, any_data):
         fact_quality.repeated_delivery_audit,
         feeds.feed_forecasts,
         feeds.feed_gated_publish,
+        feeds.reconcile_totals,
         intake.stream_fact_intake,
         replay.snapshot_backfill,
         snapshots.snapshot_accuracy,
