@@ -24,26 +24,34 @@ def _gini(n_true: np.ndarray, n: np.ndarray) -> np.ndarray:
     return n_true * (n - n_true) / n
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split greedily by Gini impurity. Ties go to the first feature and threshold, and in a leaf to ``True``."""
+def _grow(features: np.ndarray, labels: np.ndarray, max_depth: int, leaf_cost: float) -> tuple[Tree, float]:
+    """The pruned tree, and its cost: the rows that it gets wrong, plus ``leaf_cost`` for each leaf."""
     n, n_true = len(labels), int(labels.sum())
-    majority = 2 * n_true >= n
-    if max_depth == 0 or n_true in (0, n):
-        return majority
+    leaf, cost = 2 * n_true >= n, min(n_true, n - n_true) + leaf_cost
+    if max_depth == 0 or cost <= 2 * leaf_cost:
+        return leaf, cost
 
     order = np.argsort(features.T, axis=1)
     values = np.take_along_axis(features.T, order, axis=1)
     n_left, true_left = np.arange(1, n), np.cumsum(labels[order], axis=1)[:, :-1]
     impurity = _gini(true_left, n_left) + _gini(n_true - true_left, n - n_left)
-    impurity[(values[:, :-1] == values[:, 1:]) | (np.minimum(n_left, n - n_left) < min_leaf)] = np.inf
+    impurity[values[:, :-1] == values[:, 1:]] = np.inf
     feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
-    if impurity[feature, cut] >= _gini(n_true, n):
-        return majority
+    if impurity[feature, cut] == np.inf:
+        return leaf, cost
 
     threshold = float(values[feature, cut : cut + 2].mean())
     low = features[:, feature] <= threshold
-    at_most, above = (fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low))
-    return at_most if at_most == above else Split(int(feature), threshold, at_most, above)
+    branches, costs = zip(*(_grow(features[side], labels[side], max_depth - 1, leaf_cost) for side in (low, ~low)))
+    return (Split(int(feature), threshold, *branches), sum(costs)) if sum(costs) < cost else (leaf, cost)
+
+
+def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, leaf_cost: float) -> Tree:
+    """Split greedily by Gini impurity, and prune away leaves that do not put ``leaf_cost`` rows right.
+
+    Ties go to the first feature and threshold, and in a leaf to ``True``.
+    """
+    return _grow(features, labels, max_depth, leaf_cost)[0]
 
 
 def decide(tree: Tree, feature: Callable[[int], Column]) -> Column:

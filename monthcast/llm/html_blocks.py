@@ -9,21 +9,27 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
+from operator import attrgetter
 
 FEATURES = {
-    "words": "words in the block",
+    "words": "words in the block; in a script without spaces, one for every ten characters",
     "link_density": "share of its characters that lie in links",
     "previous_words": "words in the block before",
     "previous_link_density": "link density of the block before",
     "next_words": "words in the block after",
     "next_link_density": "link density of the block after",
     "role": "4 in a title, 3 in a heading, 2 in a paragraph, 1 in a list item or cell, else 0",
-    "furniture": "1 inside an element that its tag or its name marks as a menu, advert, comment or the like",
+    "furniture": "2 inside what a tag or a name marks as a menu, advert, comment or the like, 1 in a header, else 0",
     "mark": "2 inside an element marked as an article, 1 inside one marked as the main content, else 0",
     "mark_gap": "how far the mark falls short of the highest on the page",
-    "in_richest": "1 inside the container with the most text of its own",
-    "with_title": "1 inside the smallest container that holds the title and some text",
+    "with_title": "1 inside the smallest container with the title and some text, -1 outside it, 0 without a title",
+    "side": "0 inside the richest container, by its own text and its tie to the title; -1 before it, 1 after it",
+    "before_title": "1 if the block comes before the title",
     "container_share": "the text of the block's own container, as a share of the richest one's",
+    "role_share": "the share of that container's text that is in blocks with this block's role",
+    "container_links": "the link density of the blocks in the block's own container",
+    "sibling": "1 if the block's own container is of the same kind as the richest one, and lies beside it",
     "depth_gap": "how many containers deeper than the richest one the block's own container lies",
 }
 
@@ -43,17 +49,22 @@ _BLOCKS = _CONTAINERS | _ROLES.keys() | set("address br dl figure hgroup hr lege
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": _BLOCKS - {"br"}}
 _CLOSED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
+_HEADER, _FURNITURE = 1, 2
+# These are furniture too, unless they turn out to frame the whole page.
+_SUSPECT_TAGS = {"header": _HEADER, "form": _FURNITURE}
 
 # Words that page authors use in a class, id or role.
 _FURNITURE_NAMES = set(
     """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline
     comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot
-    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
     popup promo recommended related replies reply responses search share sharing side sidebar signup social
     sponsor sponsored subscribe tags toolbar topbar widget widgets""".split()
 )
 _MARKS = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
 
+_MIN_ARTICLE_WORDS = 20
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>])(?:[^>]*/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
@@ -73,15 +84,16 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class _Element:
     tag: str = ""
     parent: "_Element | None" = None
-    named_furniture: bool = False
+    named_furniture: int = 0
     mark: int = 0
     unseen: bool = False
     in_link: bool = False
     role: int = 0
+    nesting: int = 0
     # The blocks ``first_block:end_block`` lie inside it.
     first_block: int = 0
     end_block: int = 0
-    furniture: bool = False
+    furniture: int = 0
     container: "_Element | None" = None
     depth: int = 0
 
@@ -96,6 +108,10 @@ class _Block:
     link_density: float
     element: _Element
 
+    @property
+    def is_title(self) -> bool:
+        return self.element.role == _ROLES["h1"]
+
 
 @dataclass
 class _Page:
@@ -131,10 +147,11 @@ class _Page:
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (words := "".join([text for text, _ in pieces]).split()):
-            sizes = [len(text.strip()) for text, _ in pieces]
-            linked = sum([size for size, (_, element) in zip(sizes, pieces) if element.in_link])
-            _, element = pieces[sizes.index(max(sizes))]
-            self.blocks.append(_Block(" ".join(words), len(words), linked / sum(sizes), element))
+            filled = [(size, element) for text, element in pieces if (size := len(text.strip()))]
+            linked = sum([size for size, element in filled if element.in_link]) / sum([size for size, _ in filled])
+            outermost = min([element for _, element in filled], key=attrgetter("nesting"))
+            text = " ".join(words)
+            self.blocks.append(_Block(text, max(len(words), len(text) // 10), linked, outermost))
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -161,7 +178,8 @@ class _Page:
             return
 
         parent = self._open[-1]
-        element = _Element(tag, parent, tag in ("form", "header"), _MARKS.get(tag, 0), first_block=len(self.blocks))
+        element = _Element(tag, parent, _SUSPECT_TAGS.get(tag, 0), _MARKS.get(tag, 0))
+        element.nesting, element.first_block = len(self._open), len(self.blocks)
         element.unseen, element.in_link = parent.unseen or tag in _UNSEEN, parent.in_link
         element.role = _ROLES.get(tag, 0) if tag in _BLOCKS else parent.role
         if attribute_text and tag not in ("body", "html"):
@@ -178,47 +196,54 @@ def _apply_attributes(element: _Element, attributes: dict[str, str]) -> None:
     element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     if labels := " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]):
         names = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", labels))}
-        element.named_furniture |= not names.isdisjoint(_FURNITURE_NAMES)
+        # A heading is often named after what it says.
+        if element.role < _ROLES["h2"]:
+            named = _FURNITURE if names & _FURNITURE_NAMES else _HEADER * ("header" in names)
+            element.named_furniture = max(element.named_furniture, named)
         if element.tag in _CONTAINERS:
             element.mark = max([element.mark, *(_MARKS.get(name, 0) for name in names)])
 
 
 def _place_elements(page: _Page) -> None:
     """Hand marks down from parents to children, and give each element its nearest container of several blocks."""
-    words_before, titles_before = [0], [0]
-    for block in page.blocks:
-        words_before.append(words_before[-1] + block.words)
-        titles_before.append(titles_before[-1] + (block.element.role == _ROLES["h1"] and block.link_density < 1))
+    words_before = [0, *accumulate(block.words for block in page.blocks)]
+    titles_before = [0, *accumulate(block.is_title and block.link_density < 1 for block in page.blocks)]
+
+    def is_frame(element: _Element) -> bool:
+        """Whether an element wraps the article, whatever it is called. Some sites put a form around everything."""
+        first, end = element.first_block, element.end_block
+        words = words_before[end] - words_before[first]
+        if titles_before[end] > titles_before[first]:
+            return element.tag in _MARKS or (2 * words > words_before[-1] and words >= _MIN_ARTICLE_WORDS)
+        return element.tag == "form" and words == words_before[-1] >= _MIN_ARTICLE_WORDS
+
     root, *others = page.elements
     root.container = root
     for element in others:
-        parent, first, end = element.parent, element.first_block, element.end_block
-        # Whatever it is called, an element around the title and most of the text is the page's frame.
-        is_frame = titles_before[end] > titles_before[first] and (
-            element.tag in _MARKS or 2 * (words_before[end] - words_before[first]) > words_before[-1]
-        )
-        element.furniture = (
-            parent.furniture or element.tag in _FURNITURE_TAGS or (element.named_furniture and not is_frame)
-        )
+        parent = element.parent
+        own = element.named_furniture if element.named_furniture and not is_frame(element) else 0
+        element.furniture = max(parent.furniture, own, _FURNITURE * (element.tag in _FURNITURE_TAGS))
         element.mark = parent.mark if element.furniture else max(element.mark, parent.mark)
-        is_container = element.tag in _CONTAINERS and end - first > 1
+        is_container = element.tag in _CONTAINERS and element.end_block - element.first_block > 1
         element.container = element if is_container else parent.container
         element.depth = parent.depth + is_container
 
 
-def _title_container(blocks: list[_Block], prose: list[float]) -> _Element:
-    """The smallest container around the last title that also holds ten words of other text."""
-    titles = [number for number, block in enumerate(blocks) if block.element.role == _ROLES["h1"]]
-    titles = [number for number in titles if prose[number] or blocks[number].element.mark]
+def _title(blocks: list[_Block], prose: list[float]) -> tuple[int, _Element | None]:
+    """The block of the article's title, and the smallest container around it that also holds some text after it."""
+    titles = [
+        number
+        for number, block in enumerate(blocks)
+        if block.is_title and block.element.furniture < _FURNITURE and (prose[number] or block.element.mark)
+    ]
     if not titles:
-        return _Element()
-    before = [0.0]
-    for number, amount in enumerate(prose):
-        before.append(before[-1] + amount * (number != titles[-1]))
-    container = blocks[titles[-1]].element.container
-    while container.parent and before[container.end_block] - before[container.first_block] < 10:
+        return 0, None
+    # Where the site's name is a title too, it is the shorter one.
+    title = max(reversed(titles), key=lambda number: (blocks[number].element.mark, blocks[number].words))
+    before, container = [0, *accumulate(prose)], blocks[title].element.container
+    while container.parent and before[container.end_block] - before[title + 1] < _MIN_ARTICLE_WORDS:
         container = container.parent.container
-    return container
+    return title, container
 
 
 def describe_blocks(page_html: str) -> list[tuple[str, tuple[float, ...]]]:
@@ -227,20 +252,42 @@ def describe_blocks(page_html: str) -> list[tuple[str, tuple[float, ...]]]:
     _place_elements(page)
     blocks = page.blocks
     prose = [0 if block.element.furniture else block.words * (1 - block.link_density) for block in blocks]
-    top_mark = max((block.element.mark for block, amount in zip(blocks, prose) if amount), default=0)
-    wealth = Counter()
+    wealth, by_role, size = Counter(), Counter(), Counter()
     for block, amount in zip(blocks, prose):
         wealth[block.element.container] += amount
-    marked = (block.element.container for block in blocks if block.element.mark == top_mark)
-    richest = max(marked, key=wealth.get, default=None)
-    titled = _title_container(blocks, prose)
+        by_role[block.element.container, block.element.role] += amount
+        size[block.element.container] += 0 if block.element.furniture else block.words
+    title, titled = _title(blocks, prose)
+
+    def with_title(number: int) -> int:
+        return 0 if titled is None else 1 if titled.holds(number) else -1
+
+    # An element that is marked as an article but lies away from the title is a teaser or a comment.
+    marks = (block.element.mark for number, block in enumerate(blocks) if prose[number] and with_title(number) >= 0)
+    top_mark = max(marks, default=0)
+    marked = (block.element.container for block in blocks if block.element.mark >= top_mark)
+    richest = max(marked, key=lambda one: wealth[one] * 2 ** with_title(one.first_block), default=None)
 
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    described = []
-    for number, block in enumerate(blocks):
-        element = block.element
-        marks = element.role, element.furniture, element.mark, top_mark - element.mark
-        share = wealth[element.container] / max(wealth[richest], 1)
-        place = richest.holds(number), titled.holds(number), share, element.depth - richest.depth
-        described.append((block.text, (*shapes[number + 1], *shapes[number], *shapes[number + 2], *marks, *place)))
-    return described
+
+    def features(number: int, element: _Element) -> tuple[float, ...]:
+        container = element.container
+        return (
+            *shapes[number + 1],
+            *shapes[number],
+            *shapes[number + 2],
+            element.role,
+            element.furniture,
+            element.mark,
+            top_mark - element.mark,
+            with_title(number),
+            (number >= richest.end_block) - (number < richest.first_block),
+            number < title,
+            wealth[container] / max(wealth[richest], 1),
+            by_role[container, element.role] / max(wealth[container], 1),
+            (size[container] - wealth[container]) / max(size[container], 1),
+            container.parent is richest.parent and container.tag == richest.tag,
+            element.depth - richest.depth,
+        )
+
+    return [(block.text, features(number, block.element)) for number, block in enumerate(blocks)]

@@ -26,7 +26,7 @@ def text_blocks(html: Column | str) -> Column:
 
 
 def train_block_tree(
-    labelled_pages: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 8
+    labelled_pages: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, leaf_cost: float = 12
 ) -> Tree:
     """Fit the tree on ``(html, main_text)`` rows. A block is main text if it is one of the lines of ``main_text``.
 
@@ -38,7 +38,7 @@ def train_block_tree(
     examples = blocks.select(F.xxhash64("text", "features").alias("draw"), "features", is_main.alias("is_main"))
     sample = examples.orderBy(*examples.columns).limit(max_blocks).toArrow()
     features = to_numpy(sample["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
-    return fit_tree(features, sample["is_main"].to_numpy(), max_depth, min_leaf)
+    return fit_tree(features, sample["is_main"].to_numpy(), max_depth, leaf_cost)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html") -> DataFrame:

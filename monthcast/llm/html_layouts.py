@@ -29,6 +29,7 @@ class _PageWriter:
 
     def __init__(self, random: Random, style: str):
         self.random, self.style, self.main_text = random, style, []
+        self.longest_paragraph, self.most_paragraphs = random.choice([(40, 2), (160, 7), (160, 7)])
 
     def sometimes(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -53,14 +54,15 @@ class _PageWriter:
     def main_block(self, tag: str, fewest: int, most: int, link_chance: float = 0.0) -> str:
         text = inner = self.words(fewest, most)
         if self.sometimes(link_chance):
-            anchor = self.words(1, 6)
+            anchor = self.words(1, 12)
             text, inner = f"{text} {anchor}", f'{text} <a href="/">{anchor}</a>'
         self.main_text.append(text)
         return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
 
     def passage(self, tag: str) -> str:
         """A paragraph, at times followed by a list, a quotation, a table or an insert."""
-        paragraph = self.main_block(tag, *self.random.choice([(1, 15), (15, 160), (15, 160)]), link_chance=0.2)
+        length = (1, 15) if self.sometimes(0.3) else (15, self.longest_paragraph)
+        paragraph = self.main_block(tag, *length, link_chance=0.2)
         match self.random.randrange(24):
             case 0 | 1:
                 return f"{paragraph}<ul>{''.join(self.main_block('li', 1, 20) for _ in range(3))}</ul>"
@@ -70,39 +72,50 @@ class _PageWriter:
                 return f"{paragraph}<table><tr>{''.join(self.main_block('td', 1, 5) for _ in range(4))}</table>"
             case 4 | 5:
                 return paragraph + self.wrap("advert", self.words(2, 40), may_be_plain=False)
-            case 6:
+            case 6 if self.style != "plain":
+                return paragraph + self.main_block("p", 1, 2, link_chance=1)
+            case 7 if self.style != "plain":
+                return f"{paragraph}<div>{self.main_block('p', 1, 30)}{self.main_block('div', 1, 10)}</div>"
+            case 8 | 9:
+                box = f"<h3>{self.words(1, 5)}</h3><p>{self.words(5, 60)}</p>"
+                return paragraph + self.wrap("sidebar", box, may_be_plain=False)
+            case 10:
                 return paragraph + self.wrap("related", self.links(8))
         return paragraph
 
     def section(self, tag: str, headed: bool) -> str:
         heading = self.main_block("h2", 1, 9) if headed else ""
-        return heading + "".join(self.passage(tag) for _ in range(self.random.randint(1, 6)))
+        return heading + "".join(self.passage(tag) for _ in range(self.random.randint(1, self.most_paragraphs)))
 
     def article(self) -> str:
-        title = self.main_block("h1", 1, 16) if self.sometimes(0.85) else ""
+        title = self.main_block("h1" if self.sometimes(0.85) else "h2", 2, 16) if self.sometimes(0.9) else ""
         tag = self.random.choice(["p", "p", "p", "p", "div", "br"])
         sections = [self.section(tag, headed=number > 0) for number in range(self.random.randint(1, 3))]
-        body = "".join(f"<div>{section}</div>" for section in sections) if self.sometimes(0.25) else "".join(sections)
-        if title and self.style == "html5" and self.sometimes(0.25):
+        body = "".join(map(self.random.choice(["{}"] * 6 + ["<section>{}</section>"]).format, sections))
+        if self.sometimes(0.2):
+            body += self.comments(may_be_plain=False)
+        if title and self.style == "html5" and self.sometimes(0.4):
             return f"<article><header>{title}<p>{self.words(2, 8)}</p></header>{body}</article>"
         if title and self.sometimes(0.15):
             return f"<div>{title}{self.wrap('article', body)}</div>"
         return self.wrap("article", title + body)
 
-    def comments(self) -> str:
+    def comments(self, may_be_plain: bool = True) -> str:
         tag = "article" if self.style == "html5" and self.sometimes(0.3) else "div"
         authors = [self.link(2) if self.sometimes(0.5) else self.words(1, 5) for _ in range(self.random.randint(1, 5))]
-        posts = "".join(f"<{tag}><div>{author}</div><p>{self.words(4, 70)}</p></{tag}>" for author in authors)
-        return self.wrap("comments", f"<h3>{self.words(1, 3)}</h3>{posts}")
+        layout = self.random.choice(["<{0}><div>{1}</div><p>{2}</p></{0}>"] * 2 + ["<{0}><p>{1} {2}</p></{0}>"])
+        posts = "".join(layout.format(tag, author, self.words(4, 70)) for author in authors)
+        return self.wrap("comments", self.some_of(f"<h3>{self.words(1, 3)}</h3>") + posts, may_be_plain)
 
     def some_of(self, *parts: str) -> str:
         return "".join(part for part in parts if self.sometimes(0.65))
 
     def page(self) -> tuple[str, str]:
-        brand = self.random.choice(["h1", "div", "div"])
+        name = self.link(3) if self.sometimes(0.7) else self.words(1, 3)
+        brand = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "<div>{}</div>"]).format(name)
         top = self.some_of(
             self.wrap("notice", f"<p>{self.words(6, 45)} {self.some_of(self.link(3))}</p>"),
-            self.wrap("header", f"<{brand}>{self.link(3)}</{brand}>" + self.some_of(f"<p>{self.words(2, 12)}</p>")),
+            self.wrap("header", brand + self.some_of(f"<p>{self.words(2, 12)}</p>")),
             self.wrap("menu", self.links(3)),
             self.wrap("advert", self.words(2, 30)),
         )
@@ -115,7 +128,8 @@ class _PageWriter:
             self.wrap("advert", self.link(12)),
             self.wrap("footer", self.some_of(self.links(3)) + f"<p>{self.words(3, 40)}</p>"),
         )
-        body = top + (self.wrap("main", column) if self.sometimes(0.5) else column) + bottom
+        framed = top + (self.wrap("main", column) if self.sometimes(0.5) else column) + bottom
+        body = framed if self.sometimes(0.95) else article
         return f"<html><body>{f'<div>{body}</div>' if self.sometimes(0.4) else body}", "\n".join(self.main_text)
 
 

@@ -110,4 +110,4 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, tree):
 def test_the_tree_finds_the_splits_that_made_the_labels():
     features = np.array([(words, density) for words in range(20) for density in (0, 0.25, 0.5, 1)])
     labels = (features[:, 0] > 9) & (features[:, 1] < 0.75)
-    assert fit_tree(features, labels, max_depth=5, min_leaf=1) == Split(0, 9.5, False, Split(1, 0.75, True, False))
+    assert fit_tree(features, labels, max_depth=5, leaf_cost=1) == Split(0, 9.5, False, Split(1, 0.75, True, False))
