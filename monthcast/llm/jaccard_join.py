@@ -2,45 +2,47 @@
 
 1. Documents with the same set of shingles become one *node*, however many they are.
 2. Nodes that agree on a band of their MinHash signatures share a *bucket*, and are candidates.
-3. Candidates compare their signatures step by step, and drop out once they can hardly reach the threshold.
-4. Only the nodes that are left fetch their texts, and are compared exactly.
+3. Candidates that lie together form a *family*, which is cut into *blocks* of bounded size. Two blocks *meet* in one
+   task, to which come just those of their nodes that have a candidate in the other's family.
+4. In a first round of meetings, pairs compare their signatures step by step, and drop out once they can hardly reach
+   the threshold. Only the nodes that are left fetch their texts, and are compared exactly in a second round.
 5. The connected components of the links are the classes.
 
-No pair ever becomes a row. A large bucket is cut into parts, and one task compares two parts. For the exact step,
-nodes that lie close together are put into bounded *blocks*; pruning says which nodes of two blocks have to meet, and
-a meeting returns one row per node. The work within a group of different but similar texts still grows with the
-square of its size, since every link is counted, but it is spread over as many tasks as it needs.
+No pair ever becomes a row: a meeting returns one row per node. In a large family, the nodes that are very close to
+its common text form a *core*. They are all linked to each other for certain and need not meet, so a flood of lightly
+edited copies costs linear time. Any other pair of a family has to be looked at to count the links; that work grows
+with the square of the family, but is spread over as many tasks as it needs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from monthcast.llm.arrays import chunks, ranges, to_numpy
 from monthcast.llm.components import connected_components
 from monthcast.llm.frames import broadcast_if_small, look_up, uniform, unpack
 from monthcast.llm.minhash import VALUE_TYPE, Similarity, prune
 from monthcast.llm.texts import map_texts
 from monthcast.storage import Store, materialize, scratch_tables
 
-_PAIRS_AT_ONCE = 1 << 17
-
 
 @dataclass(frozen=True)
 class BlockSize:
-    """About how many texts, and how many words, one side of a comparison holds. They bound a task's memory."""
+    """About how many texts, and how many words, one side of a meeting holds. They bound a task's memory."""
 
     texts: int = 512
     words: int = 250_000
 
+    def n_blocks(self) -> Column:
+        """An aggregate: the blocks that a group of nodes fills."""
+        return F.ceil(F.greatest(F.count("*") / self.texts, F.sum("n_words") / self.words)).alias("n_blocks")
+
 
-def _part(n_parts: Column) -> Column:
-    """A node's part. Buckets and blocks are cut along the same draw, so that a part of one spans few of the other."""
-    return F.floor(uniform("node") * n_parts)
+def _part() -> Column:
+    """Which of its group's ``n_blocks`` a node falls in."""
+    return F.floor(uniform("node") * F.col("n_blocks"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -57,83 +59,100 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return grouped.select("digest", "first.*", "n_copies")
 
 
+def _with_texts(nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    fetched = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(store(nodes)), ["node", "text_hash"])
+    return fetched.dropDuplicates(["node"])
+
+
 def _candidates(nodes: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets`` and their ``block``."""
+    """The nodes that share a bucket, with those ``buckets``, and as their ``leader`` the smallest node in them.
+
+    Crowded buckets take precedence, so that the nodes of one follow few leaders.
+    """
     width = similarity.band_values * VALUE_TYPE.itemsize
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.n_bands)]
     entries = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    candidates = store(
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("smallest"))
+    leader = F.coalesce(F.min(F.when(F.col("size") > block_size.texts, F.col("smallest"))), F.min("smallest"))
+    return (
         look_up(entries, store(sizes.where("size > 1")), ["bucket"], spread_by="node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.min("leader").alias("leader"))
+        .agg(F.collect_list("bucket").alias("buckets"), leader.alias("leader"))
         .join(nodes.drop("digest"), "node")
     )
-    # Near copies mostly have the same smallest candidate, so blocks cut from a leader's followers keep them together.
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_size.texts, F.sum("n_words") / block_size.words))
-    leaders = store(candidates.groupBy("leader").agg(n_blocks.alias("n_blocks")))
-    led = look_up(candidates, leaders, ["leader"], spread_by="node")
-    return led.withColumn("block", F.xxhash64("leader", _part(F.col("n_blocks"))))
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by ``tile`` anew, so that no tile is split."""
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        tiles = to_numpy(rows["tile"])
-        last_start = int(np.searchsorted(tiles, tiles[-1]))
-        if last_start:
-            yield rows[:last_start]
-        rest = [rows[last_start:]]
-    yield from rest
-
-
-def _prune_tiles(rows: pa.RecordBatch, steps: list[tuple[slice, int]]) -> Iterator[pa.RecordBatch]:
-    """For each two blocks, the nodes in those pairs of the tiles that survive pruning.
-
-    Rows are sorted by ``tile`` and ``side``. Side -1 meets side 1, and side 0 meets itself.
-    """
-    tiles, sides, nodes, blocks = (to_numpy(rows[name]) for name in ["tile", "side", "node", "block"])
-    signatures = np.frombuffer(b"".join(to_numpy(rows["signature"])), VALUE_TYPE).reshape(len(rows), -1)
-    row, tile_ends = np.arange(len(rows)), np.searchsorted(tiles, tiles, "right")
-    tile_sides = 3 * tile_ends + sides
-    first_partners = np.where(sides == 0, row + 1, np.searchsorted(tile_sides, tile_sides, "right"))
-    n_partners = tile_ends - first_partners
-    for part in chunks(n_partners, _PAIRS_AT_ONCE):
-        pairs = np.repeat(row[part], n_partners[part]), ranges(first_partners[part], n_partners[part])
-        left, right = prune(signatures, *pairs, steps)
-        own, other = np.concatenate([left, right]), np.concatenate([right, left])
-        low, high = np.minimum(blocks[own], blocks[other]), np.maximum(blocks[own], blocks[other])
-        survivors = pa.table({"low_block": low, "high_block": high, "node": nodes[own]})
-        meetings = survivors.group_by(["low_block", "high_block"], use_threads=False).aggregate([("node", "distinct")])
-        yield from meetings.rename_columns({"node_distinct": "nodes"}).to_batches()
-
-
-def _meetings(candidates: DataFrame, similarity: Similarity, block_size: BlockSize) -> DataFrame:
-    """``(low_block, high_block, node)``: the node is in one of the blocks and may have a link into the other."""
-    n_parts = F.ceil(F.col("size") / block_size.texts)
-    own, other = _part(n_parts), F.col("other")
-    tiles = (
-        candidates.select("node", "block", "signature", F.inline("buckets"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-        .select("tile", F.signum(own - other).cast("int").alias("side"), "node", "block", "signature")
+
+
+def _with_cores(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store
+) -> DataFrame:
+    """Add ``in_core``. The nodes of a core follow the hash of its centre, whoever led them before."""
+    crowds = store(candidates.groupBy("leader").agg(block_size.n_blocks()).where("n_blocks > 1"))
+    if crowds.isEmpty():
+        return candidates.withColumn("in_core", F.lit(False))
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        return pa.table({"leader": block["leader"][:1], "centre": [similarity.centre(block["text"].combine_chunks())]})
+
+    followers = look_up(candidates.select("node", "text_hash", "leader"), crowds, ["leader"], spread_by="node")
+    followers = store(_with_texts(followers, texts, store))
+    first_blocks = followers.where(_part() == 0)
+    centres = store(first_blocks.groupBy("leader").applyInArrow(centre_of, "leader long, centre binary"))
+    cores = (
+        look_up(followers, centres, ["leader"], spread_by="node")
+        .where(map_texts(similarity.near_centre, "boolean", "text", F.col("centre")))
+        .select("node", F.xxhash64("centre").alias("core"))
+    )
+    marks = {"leader": F.coalesce("core", "leader"), "in_core": F.col("core").isNotNull()}
+    return store(candidates.join(cores, "node", "left").withColumns(marks))
+
+
+def _in_blocks(candidates: DataFrame, block_size: BlockSize, store: Store) -> DataFrame:
+    """Add each node's ``family`` and ``block``, and the family's smallest node and number of documents."""
+    keys = ["leader", "in_core"]
+    totals = block_size.n_blocks(), F.min("node").alias("root"), F.sum("n_copies").alias("family_copies")
+    members = look_up(candidates, store(candidates.groupBy(keys).agg(*totals)), keys, spread_by="node")
+    family = F.struct(*keys, "n_blocks")
+    return members.withColumns({"family": family, "block": F.xxhash64(family, _part())})
+
+
+def _meetings(members: DataFrame, store: Store) -> DataFrame:
+    """``(low_block, high_block, node)``: the node is in one of the blocks, and may have a candidate in the other."""
+    entries = members.select("node", "family", "block", F.explode("buckets").alias("bucket"))
+    mixed = entries.groupBy("bucket").agg(F.collect_set("family").alias("families")).where(F.size("families") > 1)
+    abroad = (
+        look_up(entries, store(mixed), ["bucket"], spread_by="node")
+        .groupBy("node", "family", "block")
+        .agg(F.array_except(F.flatten(F.collect_list("families")), F.array("family")).alias("families"))
+        .select("node", "block", F.explode("families"))
+    )
+    visits = members.where(~F.col("in_core")).select("node", "block", "family").union(abroad)
+    other = F.xxhash64("family", "part")
+    return visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("family.n_blocks") - 1))).select(
+        F.least("block", other).alias("low_block"), F.greatest("block", other).alias("high_block"), "node"
     )
+
+
+def _seated(meetings: DataFrame, nodes: DataFrame) -> GroupedData:
+    return meetings.join(nodes, "node").groupBy("low_block", "high_block")
+
+
+def _opponents(meeting: pa.Table) -> np.ndarray:
+    """Which pairs a meeting is about. Two nodes of one block belong to that block's meeting with itself."""
+    sides = meeting["node" if meeting["low_block"][0] == meeting["high_block"][0] else "block"].to_numpy()
+    return sides[:, None] != sides
+
+
+def _pruned(meetings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``meetings`` whose node is in a pair that survives the comparison of signatures."""
     steps = similarity.pruning_steps()
 
-    def prune_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield from _prune_tiles(rows, steps)
+    def survivors(meeting: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(meeting["signature"].to_numpy()), VALUE_TYPE).reshape(len(meeting), -1)
+        pairs = prune(signatures, *np.nonzero(np.triu(_opponents(meeting))), steps)
+        return meeting.select(["low_block", "high_block", "node"]).take(np.union1d(*pairs))
 
-    return (
-        tiles.repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(prune_partition, "low_block long, high_block long, nodes array<long>")
-        .groupBy("low_block", "high_block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-        .select("low_block", "high_block", F.explode("nodes").alias("node"))
-    )
+    schema = "low_block long, high_block long, node long"
+    return _seated(meetings, members.select("node", "block", "signature")).applyInArrow(survivors, schema)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -152,29 +171,31 @@ def _verified_links(meetings: DataFrame, attendees: DataFrame, similarity: Simil
 
     def verify(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
-        nodes, blocks, n_copies = (meeting[name].to_numpy() for name in ["node", "block", "n_copies"])
-        # Two nodes of one block have a meeting of their own, and no link may be counted twice.
-        sides = nodes if meeting["low_block"][0] == meeting["high_block"][0] else blocks
-        similar = similarity.exact(meeting["text"].combine_chunks()) >= similarity.threshold
-        linked = similar & (sides[:, None] != sides)
+        nodes, n_copies = meeting["node"].to_numpy(), meeting["n_copies"].to_numpy()
+        linked = _opponents(meeting) & (similarity.exact(meeting["text"].combine_chunks()) >= similarity.threshold)
         links = pa.table({"node": nodes, "root": nodes[_roots(linked)], "n_links": linked @ n_copies})
         return links.filter(linked.any(axis=1))
 
-    seated = meetings.join(attendees.select("node", "block", "n_copies", "text"), "node")
-    return seated.groupBy("low_block", "high_block").applyInArrow(verify, "node long, root long, n_links long")
+    return _seated(meetings, attendees).applyInArrow(verify, "node long, root long, n_links long")
+
+
+def _links(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store
+) -> DataFrame:
+    """``(node, root, n_links)`` rows. A node's counts add up to its links, and its roots connect it to its class."""
+    candidates = store(_candidates(nodes, similarity, block_size, store))
+    members = _in_blocks(_with_cores(candidates, texts, similarity, block_size, store), block_size, store)
+    meetings = store(_pruned(_meetings(members, store), members, similarity))
+    invited = members.select("node", "text_hash", "block", "n_copies").join(meetings, "node", "semi")
+    certain = members.where("in_core").select("node", "root", F.col("family_copies") - F.col("n_copies"))
+    return _verified_links(meetings, _with_texts(invited, texts, store), similarity).union(certain)
 
 
 def _classes(texts: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
     texts = texts.dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
     sketches = store(_sketches(texts, similarity))
     nodes = store(_nodes(sketches))
-    candidates = _candidates(nodes, similarity, block_size, store)
-    meetings = store(_meetings(candidates, similarity, block_size))
-
-    invited = candidates.select("node", "text_hash", "block", "n_copies").join(meetings, "node", "semi")
-    attendees = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(store(invited)), ["node", "text_hash"])
-    links = store(_verified_links(meetings, attendees.dropDuplicates(["node"]), similarity))
-
+    links = store(_links(nodes, texts, similarity, block_size, store))
     linked_nodes = store(
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(connected_components(links.select("node", "root"), store), "node", "left")

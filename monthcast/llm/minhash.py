@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from monthcast.llm.arrays import ranges
+from monthcast.llm.arrays import bounds_of, ranges
 from monthcast.llm.texts import Words, window_hashes
 
 # A signature keeps 16 bits of each minimum. Chance agreements only let a pair live longer.
@@ -68,22 +68,46 @@ class Similarity:
     def _words(self, texts: pa.Array) -> Words:
         return Words.of(texts).normalized(pc.utf8_lower).padded(self.shingle_words)
 
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's 128-bit digest of its set of shingles, its number of words and its MinHash signature."""
+    def _shingle_sets(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each text's distinct shingles as sorted 64-bit hashes, and its number of words."""
         words = self._words(texts)
         starts, owners = words.windows(self.shingle_words)
         *_, hashes = window_hashes(words.hashes(), self.shingle_words)
-        shingles, bounds = hashes[starts], np.searchsorted(owners, np.arange(len(texts) + 1))
-        digests = [xxhash.xxh3_128_digest(_distinct(own)) for own in np.split(shingles, bounds[1:-1])]
+        per_text = np.split(hashes[starts], np.searchsorted(owners, np.arange(1, len(texts))))
+        return [_distinct(shingles) for shingles in per_text], words.counts
 
-        keys, filled = (shingles >> np.uint64(32)).astype(np.uint32), np.flatnonzero(words.counts)
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's 128-bit digest of its set of shingles, its number of words and its MinHash signature."""
+        sets, n_words = self._shingle_sets(texts)
+        keys, filled = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32), np.flatnonzero(n_words)
+        firsts = bounds_of([len(shingles) for shingles in sets])[filled]
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=self.n_values, dtype=np.uint32) | 1
-        signatures, firsts = np.zeros((len(texts), self.n_values), VALUE_TYPE), bounds[filled]
+        signatures = np.zeros((len(texts), self.n_values), VALUE_TYPE)
         for column, factor in enumerate(factors):
             signatures[filled, column] = np.minimum.reduceat(keys * factor, firsts)
-        fields = [pa.array(digests), words.counts, pa.array([row.tobytes() for row in signatures])]
+        digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+        fields = [pa.array(digests), n_words, pa.array([row.tobytes() for row in signatures])]
         return pa.StructArray.from_arrays(fields, ["digest", "n_words", "signature"])
 
+    def centre(self, texts: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles, n_holders = np.unique(np.concatenate(self._shingle_sets(texts)[0]), return_counts=True)
+        return shingles[2 * n_holders > len(texts)].tobytes()
+
+    def near_centre(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text is so near its centre that it is linked to every other text that is.
+
+        Two texts share at least the centre less what either lacks, and span at most the centre plus what either
+        adds. So it is enough that each would reach the threshold against a partner that strays as far as itself.
+        """
+        verdicts = []
+        for shingles, packed in zip(self._shingle_sets(texts)[0], centres.to_pylist()):
+            centre = np.frombuffer(packed, np.uint64)
+            shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+            lacking, added = len(centre) - shared, len(shingles) - shared
+            verdicts.append((len(centre) - 2 * lacking) / (len(centre) + 2 * added) >= self.threshold)
+        return pa.array(verdicts)
+
     def exact(self, texts: pa.Array) -> np.ndarray:
         """The matrix of similarities of a bounded group of texts with words, from the words and not their hashes."""
         words = self._words(texts)
