@@ -136,9 +136,9 @@ def find_secrets(
     Texts are scanned whole; a null or empty one has no secrets. A null id, repository or owner is a value like any
     other. Repeated rows count once, other columns are ignored, and no rows give no rows.
     """
-    names = {id_column: "doc_id", text_column: "text"}
     rows = documents.select(
-        *(F.col(column).alias(name) for column, name in names.items()),
+        F.col(id_column).alias("doc_id"),
+        F.col(text_column).alias("text"),
         F.col(repository_column).alias("repository"),
         F.col(owner_column).alias("owner"),
         F.xxhash64(text_column).alias("text_hash"),

@@ -44,8 +44,10 @@ def test_the_job_finds_the_base_spans_of_a_plain_matcher(spark, sample, tmp_path
         f"{HEX} " * 5_000,
         *("".join(random.choices(pieces, k=25)) for _ in range(400)),
         *(row["text"] for row in table_rows(sample, "documents")),
+        f"no id, but {HEX}",
     ]
-    folder = write_corpus(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    ids = [*range(len(texts) - 1), None]
+    folder = write_corpus(tmp_path, documents=[{"doc_id": doc_id, "text": text} for doc_id, text in zip(ids, texts)])
     for row, text in zip(by_id(secret_spans(spark, folder)), texts, strict=True):
         spans = matched_by_hand(text)
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
