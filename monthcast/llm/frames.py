@@ -63,8 +63,8 @@ def collect_sample(examples: DataFrame, rate: Column | float, max_texts: int, ma
     Each row is drawn with probability ``rate``. At most ``max_texts`` come back, none longer than ``max_chars``.
     """
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    drawn = examples.select(uniform(F.lit(seed), "doc_id").alias("draw"), text.alias("text"), "label")
-    fitting = drawn.where((F.col("draw") < rate) & (F.length("text") <= max_chars))
+    drawn = examples.select((uniform(F.lit(seed), "doc_id") / rate).alias("draw"), text.alias("text"), "label")
+    fitting = drawn.where((F.col("draw") < 1) & (F.length("text") <= max_chars))
     return fitting.distinct().orderBy("draw", "text", "label").limit(max_texts).toArrow()
 
 

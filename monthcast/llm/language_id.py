@@ -40,7 +40,7 @@ class LanguageTraining:
     max_texts: int = 2_000
     max_chars: int = 20_000
     dimensions: int = 16
-    steps: int = 1_000
+    steps_per_language: int = 250
     learning_rate: float = 0.5
     precision: float = 0.99
     seed: int = 0
@@ -83,7 +83,7 @@ def _descend(
     sizes = np.diff(bounds)
     embeddings = np.zeros((training.dimensions, 1 << _BUCKET_BITS), np.float32)
     weights = random.normal(0, training.dimensions**-0.5, (targets.max() + 1, training.dimensions))
-    for rate in np.linspace(training.learning_rate, 0, training.steps, endpoint=False):
+    for rate in np.linspace(training.learning_rate, 0, training.steps_per_language * len(weights), endpoint=False):
         batch = random.choice(texts, _BATCH_SNIPPETS)
         snippets = _snippets(words, batch, random)
         used = buckets[ranges(bounds[snippets.ids], sizes[snippets.ids])].astype(np.int64)

@@ -60,7 +60,7 @@ def test_only_texts_without_a_letter_are_undetermined_and_long_ones_are_read_who
 def test_a_rare_language_is_in_the_sample_beside_a_hot_one(spark):
     languages = ["cc"] * 2 + ["aa"] * 2000 + [None] * 5
     rows = [(n, prose(n, 20, SYLLABLES[lang or "bb"]), lang, None, None) for n, lang in enumerate(languages)]
-    training = LanguageTraining(max_texts=40, steps=100)
+    training = LanguageTraining(max_texts=40, steps_per_language=50)
     model = train_language_model(frame(spark, [*rows, (9000, "123", "dd", None, None)], DOCUMENTS), training)
     assert model.languages == ("aa", "cc")
 
