@@ -58,7 +58,7 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def collect_sample(examples: DataFrame, rate: Column | float, max_texts: int, max_chars: int, seed: int) -> pa.Table:
-    """Bring a repeatable sample of ``(doc_id, text, label)`` rows to the driver, in random order.
+    """Collect a repeatable sample of ``(doc_id, text, label)`` rows, in random order.
 
     Each row is drawn with probability ``rate``. At most ``max_texts`` come back, none longer than ``max_chars``.
     """

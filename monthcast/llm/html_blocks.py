@@ -50,7 +50,7 @@ _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}
 _CLOSED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 _HEADER, _FURNITURE = 1, 2
-# These are furniture too, unless they turn out to frame the whole page.
+# A header may hold the title, and a form may turn out to frame the whole page.
 _SUSPECT_TAGS = {"header": _HEADER, "form": _FURNITURE}
 
 # Words that page authors use in a class, id or role.
@@ -213,7 +213,7 @@ def _place_elements(page: _Page) -> None:
         """Whether an element wraps the article, whatever it is called. Some sites put a form around everything."""
         first, end = element.first_block, element.end_block
         words = words_before[end] - words_before[first]
-        if titles_before[end] > titles_before[first]:
+        if titles_before[end] > titles_before[first] and element.tag != "header":
             return element.tag in _MARKS or (2 * words > words_before[-1] and words >= _MIN_ARTICLE_WORDS)
         return element.tag == "form" and words == words_before[-1] >= _MIN_ARTICLE_WORDS
 
@@ -230,18 +230,30 @@ def _place_elements(page: _Page) -> None:
 
 
 def _title(blocks: list[_Block], prose: list[float]) -> tuple[int, _Element | None]:
-    """The block of the article's title, and the smallest container around it that also holds some text after it."""
+    """The block of the title, and the smallest container around it that also holds a fair part of the text.
+
+    A container within a marked article stands for all of that article.
+    """
     titles = [
         number
         for number, block in enumerate(blocks)
         if block.is_title and block.element.furniture < _FURNITURE and (prose[number] or block.element.mark)
     ]
+    if 2 * sum(amount for block, amount in zip(blocks, prose) if block.element.mark) > sum(prose):
+        # Beside a marked article, a title of a few words that does not lead into it is the site's name.
+        titles = [
+            number
+            for number in titles
+            if blocks[number].words > 3 or any(block.element.mark for block in blocks[number : number + 2])
+        ]
     if not titles:
         return 0, None
-    # Where the site's name is a title too, it is the shorter one.
     title = max(reversed(titles), key=lambda number: (blocks[number].element.mark, blocks[number].words))
     before, container = [0, *accumulate(prose)], blocks[title].element.container
-    while container.parent and before[container.end_block] - before[title + 1] < _MIN_ARTICLE_WORDS:
+    needed = max(_MIN_ARTICLE_WORDS, before[-1] / 8)
+    while container.parent and (
+        before[container.end_block] - before[title + 1] < needed or container.parent.mark == _MARKS["article"]
+    ):
         container = container.parent.container
     return title, container
 

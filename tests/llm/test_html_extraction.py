@@ -54,6 +54,13 @@ def test_the_same_article_comes_out_of_every_layout(spark, tree):
     assert dict(zip(LAYOUTS, extracted(spark, tree, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
+def test_a_site_name_or_a_second_title_does_not_hide_the_article(spark, tree):
+    part = f"<section><h1>Part</h1><p>{FIRST}</p><p>{SECOND}</p></section>"
+    under_site_name = f"<div><h1>Valley News</h1><p>{ASIDE}</p></div><article>{f'<p>{FIRST}' * 9}</article>"
+    expected = ["\n".join(["Part", FIRST, SECOND] * 2), "\n".join([FIRST] * 9)]
+    assert extracted(spark, tree, [f"<article>{part * 2}</article>", under_site_name]) == expected
+
+
 def test_precision_and_recall_on_pages_that_the_tree_has_not_seen(spark, tree):
     rows = rows_of(extract_main_text(labelled_layouts(spark, 300, seed=1), tree))
     found, wanted = (
