@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm import crf
-from monthcast.llm.arrays import is_repeated, owners_of, pair_codes, segment_means, segment_sums, to_numpy
+from monthcast.llm.arrays import bounds_of, is_repeated, owners_of, pair_codes, segment_means, segment_sums, to_numpy
 from monthcast.llm.frames import collect_sample, with_fields
-from monthcast.llm.texts import Words, line_codes, map_texts, split_lines
+from monthcast.llm.texts import Words, line_codes, map_texts, split_lines, text_chunks
 
 KEEP_THRESHOLD = 0.7
 WORD_BUCKETS = 1 << 16
@@ -78,6 +78,18 @@ class _Lines:
         buckets = (folded.hashes() % WORD_BUCKETS).astype(np.int64)
         return cls(bounds, lengths, np.column_stack(shapes), buckets, words.bounds)
 
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> "_Lines":
+        """Like ``of``, but chunk by chunk, so that the working arrays stay small."""
+        parts = [cls.of(texts[part]) for part in (slice(0), *text_chunks(texts))]
+        return cls(
+            bounds=bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+            lengths=np.concatenate([part.lengths for part in parts]),
+            shapes=np.concatenate([part.shapes for part in parts]),
+            word_buckets=np.concatenate([part.word_buckets for part in parts]),
+            word_bounds=bounds_of(np.concatenate([np.diff(part.word_bounds) for part in parts])),
+        )
+
     def in_context(self, chains: np.ndarray) -> np.ndarray:
         """Each line's shape beside those of its neighbours. At the end of a chain, a line is its own neighbour.
 
@@ -113,7 +125,7 @@ class QualityModel:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray) -> "QualityModel":
         """Maximize the penalized likelihood, with every line labelled like its text."""
-        lines = _Lines.of(texts)
+        lines = _Lines.of_many(texts)
         states = np.repeat(labels, np.diff(lines.bounds))
         chains = _training_chains(lines.bounds)
         context, n_words = lines.in_context(chains), np.diff(lines.word_bounds)

@@ -24,6 +24,10 @@ NOT_ALPHABETIC = bytes(code for code in range(128) if not chr(code).isalpha())
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def text_chunks(texts: pa.Array) -> Iterator[slice]:
+    return chunks(to_numpy(pc.binary_length(texts)), CHUNK_BYTES)
+
+
 def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column) -> Column:
     """Apply ``compute(texts, *others)`` to chunks of whole texts.
 
@@ -31,8 +35,7 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column |
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = chunks(to_numpy(pc.binary_length(columns[0])), CHUNK_BYTES)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in text_chunks(columns[0])])
 
     return F.arrow_udf(apply, result_type)(F.coalesce(F.make_valid_utf8(text), F.lit("")), *others)
 
