@@ -1,14 +1,20 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.llm.arrays import to_numpy
 from monthcast.operators.frames import fits_broadcast
 
+# The largest broadcast that is worth its memory where it spares a shuffle of whole texts.
 MAX_BROADCAST_BYTES = 48 << 20
+# Narrow rows are cheap to shuffle, so to spare them is worth only this share of that.
+NARROW_SHARE = 1 / 12
 
 # A hot key is spread over this many tasks.
 SALTS = 1024
@@ -26,11 +32,12 @@ def unpack(rows: DataFrame, packed: str, added: Mapping[str, Column]) -> DataFra
     return rows.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
-def is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame, share: float = 1.0) -> bool:
     """Whether a stored table may be broadcast, by its counted rows and its measured bytes."""
     if not fits_broadcast(table.count()):
         return False
-    return (table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return n_bytes <= share * MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -38,14 +45,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    narrow: bool = True,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a stored ``table`` that has few rows per key.
 
     A small table is broadcast. Otherwise the rows of a key are salted by ``spread_by``, and the table's rows are
-    copied to just those salts that occur.
+    copied to just those salts that occur. Rows that are not ``narrow`` justify a larger broadcast.
     """
-    if is_small(table):
+    if is_small(table, NARROW_SHARE if narrow else 1.0):
         return rows.join(F.broadcast(table), [*keys], how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*keys, "salt").distinct().join(table, [*keys])
@@ -57,15 +69,31 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def collect_sample(examples: DataFrame, rate: Column | float, max_texts: int, max_chars: int, seed: int) -> pa.Table:
-    """Collect a repeatable sample of ``(doc_id, text, label)`` rows, in random order.
+def fit_on_sample(
+    examples: DataFrame,
+    fit: Callable[[pa.Array, np.ndarray], object],
+    rate: Column | float,
+    max_texts: int,
+    max_chars: int,
+    seed: int,
+) -> dict[str, object]:
+    """The fields of the model that ``fit(texts, labels)`` makes of a repeatable sample of ``(doc_id, text, label)``.
 
-    Each row is drawn with probability ``rate``. At most ``max_texts`` come back, none longer than ``max_chars``.
+    Each row is drawn with probability ``rate``. At most ``max_texts`` are used, in random order, and none longer
+    than ``max_chars``. They stay in the task that gathers them, and only the model comes back.
     """
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     drawn = examples.select((uniform(F.lit(seed), "doc_id") / rate).alias("draw"), text.alias("text"), "label")
     fitting = drawn.where((F.col("draw") < 1) & (F.length("text") <= max_chars))
-    return fitting.distinct().orderBy("draw", "text", "label").limit(max_texts).toArrow()
+    sample = fitting.distinct().orderBy("draw", "text", "label").limit(max_texts)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            rows = pa.concat_batches(gathered)
+            yield pa.record_batch({"model": [pickle.dumps(vars(fit(rows["text"], to_numpy(rows["label"]))))]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else vars(fit(pa.array([], pa.string()), np.array([], int)))
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:

@@ -256,9 +256,9 @@ def drop_near_copies(
 
     packed = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("document"))
     text_hash = F.xxhash64(F.col("document").getField(text_column))
-    kept = look_up(packed, exceptions, ["doc_id"], spread_by=text_hash, how="anti")
+    kept = look_up(packed, exceptions, ["doc_id"], spread_by=text_hash, how="anti", narrow=False)
     if not (repeated_ids := exceptions.where("stays")).isEmpty():
-        repeated = look_up(packed, repeated_ids, ["doc_id"], spread_by=text_hash, how="semi")
+        repeated = look_up(packed, repeated_ids, ["doc_id"], spread_by=text_hash, how="semi", narrow=False)
         first = F.min_by("document", F.struct(text_hash, F.to_json("document")))
         kept = kept.unionByName(repeated.groupBy("doc_id").agg(first.alias("document")))
     return unpack(kept, "document", {})

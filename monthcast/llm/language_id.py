@@ -6,6 +6,7 @@ probabilities. Predictions below a fitted confidence are flagged as rejected.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.arrays import bounds_of, owners_of, ranges, segment_sums, to_numpy
-from monthcast.llm.frames import collect_sample, with_fields
+from monthcast.llm.frames import fit_on_sample, with_fields
 from monthcast.llm.texts import NOT_ALPHABETIC, Words, map_texts, utf8_bytes, window_hashes
 
 UNDETERMINED = "und"
@@ -176,8 +177,8 @@ def train_language_model(documents: DataFrame, training: LanguageTraining = Lang
     rates = F.create_map(*(F.lit(value) for label, size in sizes.items() for value in (label, quota / size)))
     rate = F.try_element_at(rates.cast("map<string, double>"), F.col("label"))
     lettered = examples.where(F.col("text").rlike(r"\p{L}"))
-    sample = collect_sample(lettered, rate, training.max_texts, training.max_chars, training.seed)
-    return LanguageModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    fit = partial(LanguageModel.fit, training=training)
+    return LanguageModel(**fit_on_sample(lettered, fit, rate, training.max_texts, training.max_chars, training.seed))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm import crf
 from monthcast.llm.arrays import bounds_of, is_repeated, owners_of, pair_codes, segment_means, segment_sums, to_numpy
-from monthcast.llm.frames import collect_sample, with_fields
+from monthcast.llm.frames import fit_on_sample, with_fields
 from monthcast.llm.texts import Words, line_codes, map_texts, split_lines, text_chunks
 
 KEEP_THRESHOLD = 0.7
@@ -169,13 +169,13 @@ def train_quality_model(
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
+        .agg(F.min("quality").cast("long").alias("label"), F.max("quality").alias("highest"))
         .where(F.col("label") == F.col("highest"))
     )
     examples = documents.select("doc_id", "text").join(verdicts, "doc_id")
     n_labelled = verdicts.join(documents.select("doc_id").distinct(), "doc_id").count()
-    sample = collect_sample(examples, max_texts / max(n_labelled, 1), max_texts, max_chars, seed)
-    return QualityModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))
+    rate = max_texts / max(n_labelled, 1)
+    return QualityModel(**fit_on_sample(examples, QualityModel.fit, rate, max_texts, max_chars, seed))
 
 
 def _assessment(model: QualityModel, text_column: str) -> Column:
