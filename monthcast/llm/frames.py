@@ -44,6 +44,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Salt the rows of each key by ``spread_by``, and copy the table's rows to just those salts that occur."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "salt").distinct().join(table, [*keys])
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -54,14 +63,11 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a stored ``table`` that has few rows per key.
 
-    A small table is broadcast. Otherwise the rows of a key are salted by ``spread_by``, and the table's rows are
-    copied to just those salts that occur. Rows that are not ``narrow`` justify a larger broadcast.
+    A small table is broadcast, and any other goes to ``salted_join``. Rows that are not ``narrow`` justify more.
     """
     if is_small(table, NARROW_SHARE if narrow else 1.0):
         return rows.join(F.broadcast(table), [*keys], how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "salt").distinct().join(table, [*keys])
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted_join(rows, table, keys, spread_by, how)
 
 
 def uniform(*columns: Column | str) -> Column:

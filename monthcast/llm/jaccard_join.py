@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from monthcast.llm.components import connected_components
-from monthcast.llm.frames import broadcast_if_small, look_up, uniform, unpack
+from monthcast.llm.frames import broadcast_if_small, look_up, salted_join, uniform, unpack
 from monthcast.llm.minhash import VALUE_TYPE, Similarity, prune
 from monthcast.llm.texts import map_texts
 from monthcast.storage import Store, materialize, scratch_tables
@@ -67,7 +67,8 @@ def _with_texts(nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
 def _candidates(nodes: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
     """The nodes that share a bucket, with those ``buckets``, and as their ``leader`` the smallest node in them.
 
-    Crowded buckets take precedence, so that the nodes of one follow few leaders.
+    Crowded buckets take precedence, so that the nodes of one follow few leaders. There are dozens of buckets for each
+    near copy, so they are never broadcast.
     """
     width = similarity.band_values * VALUE_TYPE.itemsize
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.n_bands)]
@@ -75,7 +76,7 @@ def _candidates(nodes: DataFrame, similarity: Similarity, block_size: BlockSize,
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("smallest"))
     leader = F.coalesce(F.min(F.when(F.col("size") > block_size.texts, F.col("smallest"))), F.min("smallest"))
     return (
-        look_up(entries, store(sizes.where("size > 1")), ["bucket"], spread_by="node")
+        salted_join(entries, store(sizes.where("size > 1")), ["bucket"], spread_by="node")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), leader.alias("leader"))
         .join(nodes.drop("digest"), "node")
