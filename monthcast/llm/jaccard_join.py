@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from monthcast.llm.components import connected_components
-from monthcast.llm.frames import broadcast_if_small, look_up, salted_join, uniform, unpack
+from monthcast.llm.frames import broadcast_if_small, look_up, uniform, unpack
 from monthcast.llm.minhash import VALUE_TYPE, Similarity, prune
 from monthcast.llm.texts import map_texts
 from monthcast.storage import Store, materialize, scratch_tables
 
+# A hot bucket holds more than one in so many of all entries. There are thus fewer of them, at 24 bytes each.
+MAX_HOT_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -64,19 +67,31 @@ def _with_texts(nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return fetched.dropDuplicates(["node"])
 
 
-def _candidates(nodes: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets``, and as their ``leader`` the smallest node in them.
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
+    """One row per ``node`` and ``bucket`` that it shares, with the bucket's ``size`` and ``smallest`` node.
 
-    Crowded buckets take precedence, so that the nodes of one follow few leaders. There are dozens of buckets for each
-    near copy, so they are never broadcast.
+    The few hot buckets are broadcast, so their entries stay where they lie. Of the others there are dozens for each
+    near copy, so they are always joined by a shuffle.
     """
     width = similarity.band_values * VALUE_TYPE.itemsize
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.n_bands)]
     entries = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("smallest"))
+    shared = store(sizes.where("size > 1"))
+    is_hot = F.col("size") > max(block_size.texts, nodes.count() * similarity.n_bands // MAX_HOT_BUCKETS)
+    hot = F.broadcast(shared.where(is_hot))
+    others = entries.join(hot, "bucket", "anti").join(shared.where(~is_hot).hint("merge"), "bucket")
+    return entries.join(hot, "bucket").unionByName(others)
+
+
+def _candidates(nodes: DataFrame, similarity: Similarity, block_size: BlockSize, store: Store) -> DataFrame:
+    """The nodes that share a bucket, with those ``buckets``, and as their ``leader`` the smallest node in them.
+
+    Crowded buckets take precedence, so that the nodes of one follow few leaders.
+    """
     leader = F.coalesce(F.min(F.when(F.col("size") > block_size.texts, F.col("smallest"))), F.min("smallest"))
     return (
-        salted_join(entries, store(sizes.where("size > 1")), ["bucket"], spread_by="node")
+        _shared_buckets(nodes, similarity, block_size, store)
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), leader.alias("leader"))
         .join(nodes.drop("digest"), "node")
