@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from monthcast.sources.tables import FACT_SCHEMA, Tables
 from monthcast.storage import Folder
 
-# A replayed batch has one file per core at most, and a file has at most this many rows.
+# A replayed file has at most this many rows, and a batch at most this many per core.
 MAX_FILE_ROWS = 1_000_000
 MIN_REPLAY_BATCHES = 3
 
@@ -66,7 +66,7 @@ def _delivery(tables: Tables, landing: Folder) -> Iterator[int]:
     landing.create_text(f"_{name}/sources.json", json.dumps(sources))
     landing.rename(f"_{name}", f"delivery-{name}")
     copy = Folder(spark, f"{landing.path}/delivery-{name}/facts")
-    yield min(math.ceil(len(copy.names()) / MIN_REPLAY_BATCHES), cores)
+    yield min(math.ceil(len(copy.names()) / MIN_REPLAY_BATCHES), cores * MAX_FILE_ROWS // max(rows_per_file, 1))
     copy.discard()
 
 

@@ -2,13 +2,14 @@
 
 import shutil
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from monthcast.operators.holidays import holidays_of
 from monthcast.sinks import layers
-from monthcast.sources.tables import FACT_SCHEMA
+from monthcast.sources.tables import FACT_SCHEMA, Tables
 from monthcast.streaming import runner
 from monthcast.streaming.daily_rollup import DailyRollup, stream_daily_rollup
 from monthcast.streaming.intake import FactIntake, stream_fact_intake
@@ -61,6 +62,22 @@ def test_a_table_that_gains_a_file_between_starts_gives_what_one_run_gives(spark
     assert not list((tmp_path / "job" / "landing").rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(("max_file_rows", "n_batches"), [(1_000, 3), (10, 4)])
+def test_a_batch_is_bounded_in_rows_and_no_more_are_cut_than_that_needs(
+    spark, tmp_path, monkeypatch, max_file_rows, n_batches
+):
+    monkeypatch.setattr(runner, "MAX_FILE_ROWS", max_file_rows)
+    cores, table, sizes = spark.sparkContext.defaultParallelism, tmp_path / "revenue_facts.parquet", []
+    table.mkdir()
+    for n_rows in (1, 30 * cores - 1):
+        pq.write_table(arrow_table([fact(date(2024, 11, 1))] * n_rows, FACT_SCHEMA), table / f"{n_rows}.parquet")
+    job = SimpleNamespace(
+        path=f"{tmp_path}/job", prepare=lambda facts: facts, apply=lambda rows, _: sizes.append(rows.count())
+    )
+    runner.replay_facts(Tables(spark, str(tmp_path)), job)
+    assert len(sizes) == n_batches and sum(sizes) == 30 * cores and max(sizes) <= cores * max_file_rows
+
+
 def test_one_late_fact_rewrites_no_untouched_day(spark, tmp_path):
     late_day = date(2024, 10, 3)
     for job in (DailyRollup(spark, str(tmp_path)), DayReadiness(spark, str(tmp_path), holidays_of(spark, {}))):
