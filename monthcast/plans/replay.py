@@ -1,7 +1,7 @@
 """Replay the run schedule: what each start could see, whether it could publish, and what it would have written.
 
-All runs are worked out together from one pass over the facts. A fact is visible to up to 32 days of runs, so
-the facts are first reduced to one row per day, series and first run that sees them, and only then repeated.
+All runs are worked out together from one pass over the amounts. A fact is visible to up to 32 days of runs, so
+the facts are first added up by day and by the first run that sees them, and only then repeated.
 """
 
 from datetime import datetime
@@ -56,21 +56,25 @@ class RunTimes:
         return lookup_side(by_date.agg(F.collect_list("run_ts").alias("starts")), self._n_runs)
 
 
-def arrivals(facts: DataFrame, times: RunTimes) -> DataFrame:
-    """The measures per day, series and ``seen_from``, for the days that some run reads.
+def seen_facts(facts: DataFrame, times: RunTimes) -> DataFrame:
+    """The covered facts of the days that some run reads, each with its ``seen_from``.
 
     ``seen_from`` is the load time, moved on to the next start of that date or else to the next midnight. No
     run starts in between, so every run sees the same facts as before, but far fewer times are distinct.
     """
     next_start = F.array_min(F.filter("starts", lambda start: start >= F.col("loaded_at")))
-    seen = (
+    return (
         covered_facts(facts)
         .where(times.reads("day_date"))
         .withColumn("load_day", F.col("loaded_at").cast("date"))
         .join(times.starts_by_date(), "load_day", "left")
         .withColumn("seen_from", F.coalesce(next_start, day_end("load_day")))
     )
-    return daily_rollup(seen, [*SERIES, "seen_from"], MEASURES)
+
+
+def arrivals(facts: DataFrame, times: RunTimes) -> DataFrame:
+    """The measures of ``seen_facts`` per day, series and ``seen_from``."""
+    return daily_rollup(seen_facts(facts, times), [*SERIES, "seen_from"], MEASURES)
 
 
 def visible_to(arrived: DataFrame, times: RunTimes) -> DataFrame:
@@ -92,16 +96,23 @@ def run_extracts(arrived: DataFrame, times: RunTimes) -> DataFrame:
     return visible_to(states, times).where(until.isNull() | (F.col("run_ts") < until))
 
 
+def day_arrivals(arrived: DataFrame) -> DataFrame:
+    """What each ``seen_from`` adds to a day's measures and to its ``n_rows``, from ``seen_facts`` or ``arrivals``.
+
+    A series counts as a row of the extract from its first arrival of the day on. Only that time is shuffled by
+    series; the amounts go straight to day totals.
+    """
+    firsts = arrived.groupBy("day_date", *SERIES).agg(F.min("seen_from").alias("seen_from"))
+    new_rows = firsts.groupBy("day_date", "seen_from").agg(F.count("*").alias("n_rows"))
+    return daily_rollup(arrived, ["seen_from"], MEASURES).unionByName(new_rows, allowMissingColumns=True)
+
+
 def judge_runs(times: RunTimes, arrived: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
     """One row per run, with the ``verdict`` of its checks on the arrivals that it could see.
 
-    The checks need only day totals, so no run's extract is built: a series counts as a row of the extract
-    from its first arrival of the day on.
+    The checks need only day totals, so no run's extract is built.
     """
-    first_arrival = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("day_date", *SERIES))
-    amounts = ["n_rows", *MEASURES]
-    per_day = daily_rollup(arrived.withColumn("n_rows", first_arrival.cast("int")), ["seen_from"], amounts)
-    totals = store(daily_rollup(visible_to(per_day, times), PER_RUN, amounts))
+    totals = store(daily_rollup(visible_to(day_arrivals(arrived), times), PER_RUN, ["n_rows", *MEASURES]))
     verdict = (
         F.when(F.col("extract_rows") < MIN_ROWS, "EMPTY")
         .when(F.col("n_failed") > 0, "INCOMPLETE")
@@ -155,7 +166,8 @@ def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every scheduled start by the facts that were loaded at that moment."""
     tables = Tables(spark, data_dir)
     times = RunTimes(tables.job_runs)
-    return judge_runs(times, arrivals(tables.facts, times), tables.holidays, partial(materialize, purpose="run-totals"))
+    store = partial(materialize, purpose="run-totals")
+    return judge_runs(times, seen_facts(tables.facts, times), tables.holidays, store)
 
 
 def snapshot_backfill(

@@ -69,6 +69,13 @@ def test_the_replay_reads_only_the_days_of_its_runs(spark, tmp_path):
     assert re.findall(r"\d+-\d+-\d+", scan) == ["2024-01-29", "2024-02-29", "2024-10-12", "2024-11-13"]
 
 
+def test_judging_runs_reads_the_amounts_once_and_not_by_series(spark, sample):
+    tables = Tables(spark, sample)
+    plan = plan_of(replay.day_arrivals(replay.seen_facts(tables.facts, replay.RunTimes(tables.job_runs))))
+    [columns] = re.findall("ReadSchema: (.*click_revenue_net.*)", plan)
+    assert "media_channel" not in columns and "Window" not in plan
+
+
 def test_the_latest_view_reads_only_the_newest_uploads(spark, sample):
     scans = re.findall("PushedFilters: (.*)", plan_of(snapshots.snapshot_latest_view(spark, sample)))
     assert len(scans) == 2 and all("upload_date,2024-11-14" in scan for scan in scans)
