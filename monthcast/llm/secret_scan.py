@@ -62,7 +62,7 @@ def character_entropy(value: Column) -> Column:
 
 
 def _matches(text: Column, detector: Detector) -> Column:
-    """Each match's value, and the code points from the end of the previous match to its own end."""
+    """Each match's value and length, and the code points from the end of the previous match to its own end."""
     pattern = F.lit(detector.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -75,6 +75,7 @@ def _matches(text: Column, detector: Detector) -> Column:
             F.lit(detector.kind).alias("kind"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("match_length"),
             piece["value"].alias("value"),
             (F.length(piece["value"]) >= detector.min_length).alias("long_enough"),
         )
@@ -103,11 +104,11 @@ def _candidates(rows: DataFrame, ownership: Ownership) -> DataFrame:
     return (
         found.repartition(*holder)
         .withColumn("end", F.sum("advance").over(in_kind))
-        .withColumn("start", end - F.col("length"))
+        .withColumns({"start": end - F.col("length"), "match_start": end - F.col("match_length")})
         .where("long_enough")
         .withColumn("overlaps_base", F.coalesce(base_before | base_after, F.lit(False)))
         .where(is_base | (F.col("looks_random") & ~F.col("overlaps_base")))
-        .select(*holder, "kind", "start", "end", "secret_hash", "looks_random")
+        .select(*holder, "kind", "start", "end", "match_start", "secret_hash", "looks_random")
     )
 
 
@@ -128,10 +129,11 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret found, read from a new table on shared storage.
 
-    A row has ``doc_id``, ``repository``, ``owner`` and ``text_hash``; the ``kind`` and ``start:end`` in code points;
+    A row has ``doc_id``, ``repository``, ``owner`` and ``text_hash``; the ``kind``; in code points, the value's
+    ``start:end`` and the ``match_start``, which for an assignment is where its keyword begins;
     the value's ``secret_hash``, its ``n_repositories`` and ``n_owners`` in the whole corpus; and the ``verdict``:
     ``live``, ``example`` or ``weak``. Base matches are always reported, even where those of two kinds overlap.
-    ``opaque`` ones are added where they are live and overlap no base match.
+    ``opaque`` ones are added where they are live and overlap no base value.
 
     Texts are scanned whole; a null or empty one has no secrets. A null id, repository or owner is a value like any
     other. Repeated rows count once, other columns are ignored, and no rows give no rows.

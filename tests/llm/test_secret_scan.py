@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -25,7 +26,7 @@ PATTERNS = [
 
 def matched_by_hand(text: str | None) -> list[str]:
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -55,6 +56,26 @@ def test_the_job_finds_the_base_spans_of_a_plain_matcher(spark, sample, tmp_path
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind, *_ in PATTERNS)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": f"\U0001f600 token=short Secret: '{HEX}'"}])
+    [row] = rows_of(secret_spans(spark, folder))
+    assert row["spans"] == "assign:14:63,hex:23:63"
+    assert row["base_sha256"] == hashlib.sha256(b"assign:14:63,hex:23:63").hexdigest()
+
+
+def test_documents_that_share_an_id_keep_their_own_secrets(spark, tmp_path):
+    access = "AKIA" + "Q7" * 8
+    rows = [(1, "a", HEX), (1, "a", HEX), (1, "b", HEX), (1, "a", None), (None, None, access), (None, None, "plain")]
+    folder = write_corpus(tmp_path, documents=[dict(zip(("doc_id", "source", "text"), row)) for row in rows])
+    found = secret_spans(spark, folder).select("doc_id", "n_assign", "n_access", "n_hex", "spans").collect()
+    assert Counter(found) == {
+        (1, 0, 0, 1, "hex:0:40"): 3,
+        (1, 0, 0, 0, ""): 1,
+        (None, 0, 1, 0, "access:0:20"): 1,
+        (None, 0, 0, 0, ""): 1,
+    }
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_ownership_tells_copied_examples_from_live_credentials(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
