@@ -1,5 +1,6 @@
 """The revenue fact table in the terms of the business: its measures, its series and its standard extract."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -53,6 +54,9 @@ VERTICAL_ALIASES = {
     "Life Insurance": "Insurance, Life",
 }
 
+# The sums of this many facts take some tens of megabytes, even if no two share a campaign and day.
+FACTS_PER_TASK = 500_000
+
 
 def clean_vertical(vertical: Column) -> Column:
     return canonical_labels(blank_to_sentinel(vertical), VERTICAL_ALIASES)
@@ -111,8 +115,16 @@ def campaign_facts(facts: DataFrame) -> DataFrame:
 
 
 def campaign_revenue(facts: DataFrame) -> DataFrame:
-    """Revenue per day and known campaign. A filter on the day still reaches the scan."""
-    return daily_rollup(campaign_facts(facts), ["campaign_id"], REVENUE)
+    """Revenue per day and known campaign. A filter on the day still reaches the scan.
+
+    A campaign books about once a day, so adding up before the shuffle would hold a sum for nearly every fact.
+    Instead the facts are counted and dealt out, about ``FACTS_PER_TASK`` to a task, whatever the table's size.
+    A campaign's month stays together, so that later sums per campaign shrink before their own shuffle.
+    """
+    n_tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(facts.count() / FACTS_PER_TASK))
+    keys = ["campaign_id", "month"]
+    dealt = campaign_facts(facts).withColumn("month", F.trunc("day_date", "month")).repartition(n_tasks, *keys)
+    return daily_rollup(dealt, keys, REVENUE).drop("month")
 
 
 def channel_revenue(facts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables would never show up as slow."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -8,13 +9,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.operators.extract import first_deliveries
+from monthcast.operators.extract import campaign_revenue, first_deliveries
 from monthcast.operators.holidays import holidays_of
 from monthcast.operators.projection import forecast_month
 from monthcast.plans import daily_run, feeds, projections, replay
 from monthcast.reports import arrivals, backtests, campaigns, fact_quality, gate, outlook, snapshots
 from monthcast.sources.tables import Tables
-from tests.support import jobs_of, write_tables
+from tests.support import days, fact, jobs_of, write_tables
 
 
 def plan_of(rows) -> str:
@@ -90,6 +91,26 @@ def test_the_preview_shuffles_no_facts(spark, sample):
     assert not re.search(r"hashpartitioning\([^)]*fact_id", plan_of(outlook.sampled_forecast_preview(spark, sample)))
 
 
+@pytest.mark.parametrize("n_campaigns", [100, 400])
+def test_more_campaigns_get_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, n_campaigns):
+    monkeypatch.setattr("monthcast.operators.extract.FACTS_PER_TASK", 500)
+    cells = [(day, campaign) for day in days(date(2024, 10, 17), date(2024, 11, 13)) for campaign in range(n_campaigns)]
+    bookings = [fact(day, campaign_id=campaign) for day, campaign in cells]
+    refund = fact(date(2024, 11, 1), -130, campaign_id=7)
+    daily = campaign_revenue(Tables(spark, write_tables(tmp_path, revenue_facts=[*bookings, refund])).facts)
+    rows = daily.withColumn("task", F.spark_partition_id()).collect()
+    expected = dict.fromkeys(cells, 100) | {(date(2024, 11, 1), 7): -30}
+    assert sorted(((day, campaign), revenue) for day, campaign, revenue, _ in rows) == sorted(expected.items())
+    assert max(Counter(row.task for row in rows).values()) <= 2 * 500
+
+
+def test_campaign_days_are_filtered_in_the_scan_and_summed_only_after_their_one_shuffle(spark, tmp_path):
+    facts = Tables(spark, write_tables(tmp_path, revenue_facts=[fact(date(2024, 11, 1))])).facts
+    plan = plan_of(campaign_revenue(facts).where(F.col("day_date") < date(2024, 11, 14)))
+    assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan) == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert re.search(r"PushedFilters: .*created_day,2024-11-14", plan)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample):
     for rows in (outlook.top_margin_movers(spark, sample), first_deliveries(Tables(spark, sample).facts)):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(rows))
