@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.amounts import comparable
 from monthcast.functions.dates import same_weekday
+from monthcast.operators.frames import stack
 from monthcast.operators.holidays import remove_holiday_effect
 from monthcast.operators.rollup import daily_rollup
 
@@ -49,18 +50,21 @@ def same_weekday_totals(
     partition holds one row per day, however many rows its input has.
     """
     totals = remove_holiday_effect(daily_totals(daily, measures, by), holidays, measures)
+    is_compared = same_weekday("day_date", "anchor_day")
     if by:
-        totals = totals.repartition(*by)
+        totals = totals.withColumn("anchor_day", F.max("day_date").over(Window.partitionBy(*by))).where(is_compared)
     measure = Window.partitionBy(*by, "measure_name")
+    # After an ``unpivot``, Spark forgets that an input's days are together, and shuffles them again per measure.
+    per_measure = [{"measure_name": F.lit(name), "day_total": F.col(name)} for name in measures]
     return (
-        totals.unpivot([*by, "day_date", "is_holiday"], list(measures), "measure_name", "day_total")
+        stack(totals, [*by, "day_date", "is_holiday"], per_measure)
         .withColumns(
             {
                 "anchor_day": F.max("day_date").over(measure),
                 "anchor_total": F.max_by("day_total", "day_date").over(measure),
             }
         )
-        .where(same_weekday("day_date", "anchor_day"))
+        .where(is_compared)
     )
 
 

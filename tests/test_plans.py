@@ -87,6 +87,11 @@ def test_the_feeds_are_read_once_for_their_anchors_and_once_for_their_rows(spark
     assert plan.count("daily_feeds.parquet") == 1 and "ShuffledHashJoin" not in plan
 
 
+def test_the_gate_of_many_feeds_does_not_shuffle_a_row_per_measure(spark, sample):
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(feeds.feed_completeness_gate(spark, sample)))
+    assert [re.sub(r"#\d+L?", "", key) for key in keys if "feed_id" in key] == ["day_date, feed_id", "feed_id"]
+
+
 def test_the_preview_shuffles_no_facts(spark, sample):
     assert not re.search(r"hashpartitioning\([^)]*fact_id", plan_of(outlook.sampled_forecast_preview(spark, sample)))
 
