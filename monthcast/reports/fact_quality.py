repeated_delivery_audit: group only repeated facts by delivery

Symptom: Auditing 0.08 GB of facts wrote and read 136 MB of shuffle, and far more per GB once the repeated facts were too many to broadcast.
Evidence: Every day and channel went through two groupings (56 and 48 MB), though only 1% of the facts repeat. Beyond the broadcast limit, nearly every row was shuffled three times with its labels and amount.
Fix: Tell originals from extras among the repeated facts alone, and add the extras to the day and channel totals in one grouping. Nothing new is broadcast.
Effect: at 1 GB of input CPU 547 -> 375 s, shuffle 4.61 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.86 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 2530 -> 1786 s, shuffle 42.77 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 5.15 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 514 -> 370 s, shuffle 4.21 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.87 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.amounts import cents_times, cents_total, from_cents, money_total, or_zero, to_cents, total
+from monthcast.functions.amounts import cents_times, cents_total, from_cents, money_total, to_cents, total
 from monthcast.functions.labels import is_blank
 from monthcast.operators.extract import AMOUNT_COLUMNS, COVERED_WORD, REVENUE, clean_facts, clean_vertical
-from monthcast.operators.frames import fits_broadcast, lookup_side
+from monthcast.operators.frames import lookup_side
 from monthcast.sources.tables import Tables
 from monthcast.storage import materialize
 
@@ -83,55 +83,52 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries(facts: DataFrame) -> DataFrame:
-    """Each row's day, channel and ``cents``, with the ``first_loaded_at`` of its fact if that has several rows.
-
-    Only the ids are shuffled to find the repeated facts. If they are too many to broadcast, equal copies are
-    first merged into one row with their ``n_copies``, so that a flood of one row does not land in one task.
-    """
-    per_fact = facts.groupBy("fact_id").agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("first_loaded_at"))
-    repeated = materialize(per_fact.where(F.col("n_rows") > 1).drop("n_rows"), "repeated-facts")
-    n_repeated = repeated.count()
-    rows = clean_facts(facts, REVENUE).select(
+    """Each row's fact, load time, day and channel, and its revenue in ``cents``, which is never null."""
+    return clean_facts(facts, REVENUE).select(
         "fact_id", "loaded_at", "created_day", "media_channel", to_cents("revenue").alias("cents")
     )
-    if fits_broadcast(n_repeated):
-        rows = rows.withColumn("n_copies", F.lit(1))
-    else:
-        rows = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
-    return rows.join(lookup_side(repeated, n_repeated), "fact_id", "left")
 
 
-def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days and channels that second deliveries inflate, and by how much.
+def extra_deliveries(rows: DataFrame) -> DataFrame:
+    """``n_extra``, ``extra_cents`` and ``last_repeat_at`` of ``deliveries``, in parts that add up per day and channel.
 
-    One row of a fact's earliest delivery is its original, and all others are extra.
+    Only the ids are shuffled to find the repeated facts, and only their rows are grouped. If they are too many to
+    broadcast, the rows are shuffled once to meet them, and adaptive execution splits a flood of one fact.
     """
+    per_fact = rows.groupBy("fact_id").agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("first_loaded_at"))
+    repeated = materialize(per_fact.where(F.col("n_rows") > 1).drop("n_rows").dropna(), "repeated-facts")
     first_delivery_of = F.when(F.col("loaded_at") == F.col("first_loaded_at"), F.col("fact_id"))
     # Rows of one fact and load time are equal, so a first delivery's group is its original and copies of it.
-    has_original = F.col("first_delivery_of").isNotNull()
-    n_extra = F.when(F.col("is_repeated"), F.col("n_rows") - has_original.cast("int"))
-    extra_cents = F.when(F.col("is_repeated"), F.col("cents") - or_zero(F.when(has_original, F.col("one_copy"))))
+    n_originals = F.col("first_delivery_of").isNotNull().cast("int")
     return (
-        deliveries(Tables(spark, data_dir).facts)
-        .groupBy(
-            "created_day",
-            "media_channel",
-            F.col("first_loaded_at").isNotNull().alias("is_repeated"),
-            first_delivery_of.alias("first_delivery_of"),
-        )
+        rows.join(lookup_side(repeated, repeated.count()), "fact_id")
+        .groupBy("created_day", "media_channel", first_delivery_of.alias("first_delivery_of"))
         .agg(
-            F.sum("n_copies").alias("n_rows"),
-            cents_total(cents_times("cents", "n_copies")).alias("cents"),
-            F.max("cents").alias("one_copy"),
-            F.max("loaded_at").alias("loaded_at"),
+            (F.count("*") - n_originals).alias("n_extra"),
+            (cents_total("cents") - cents_times(F.max("cents"), n_originals)).alias("extra_cents"),
+            F.max("loaded_at").alias("last_repeat_at"),
         )
+        .where(F.col("n_extra") > 0)
+        .drop("first_delivery_of")
+    )
+
+
+def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and channels that second deliveries inflate, and by how much.
+
+    One row of a fact's earliest delivery is its original, and all others are extra. The extras are added up in the
+    same grouping as all rows, since a join would shuffle every day and channel a second time.
+    """
+    rows = deliveries(Tables(spark, data_dir).facts)
+    return (
+        rows.unionByName(extra_deliveries(rows), allowMissingColumns=True)
         .groupBy("created_day", "media_channel")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(n_extra).alias("n_extra"),
+            F.count("cents").alias("n_rows"),
+            total("n_extra").alias("n_extra"),
             from_cents(cents_total("cents")).alias("revenue"),
-            from_cents(cents_total(extra_cents)).alias("extra_revenue"),
-            F.max(F.when(n_extra > 0, F.col("loaded_at"))).alias("last_repeat_at"),
+            from_cents(cents_total("extra_cents")).alias("extra_revenue"),
+            F.max("last_repeat_at").alias("last_repeat_at"),
         )
         .where(F.col("n_extra") > 0)
     )

@@ -92,6 +92,15 @@ def test_the_gate_of_many_feeds_does_not_shuffle_a_row_per_measure(spark, sample
     assert [re.sub(r"#\d+L?", "", key) for key in keys if "feed_id" in key] == ["day_date, feed_id", "feed_id"]
 
 
+@pytest.mark.parametrize(("max_broadcast_rows", "join"), [(1_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_audit_groups_only_repeated_facts_by_delivery(spark, sample, monkeypatch, max_broadcast_rows, join):
+    monkeypatch.setattr("monthcast.operators.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(fact_quality.repeated_delivery_audit(spark, sample))
+    assert re.findall(r"(\w+Join) ([A-Z]\w+)", plan) == [(join, "Inner")]
+    assert not re.search(r"hashpartitioning\([^)]*loaded_at", plan)
+
+
 def test_the_preview_shuffles_no_facts(spark, sample):
     assert not re.search(r"hashpartitioning\([^)]*fact_id", plan_of(outlook.sampled_forecast_preview(spark, sample)))
 

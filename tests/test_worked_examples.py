@@ -239,6 +239,29 @@ def test_an_equal_copy_and_a_later_delivery_are_both_extra(run):
     check(impact, "media_channel n_extra projected deduplicated", ("search", 1, 3 * 21, 3 * 11), ("NULL", 1, 30, 0))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1_000, 0])
+def test_a_repeat_needs_an_id_and_a_load_time_but_no_day_channel_or_amount(run, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("monthcast.operators.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    first, later = morning_after(november(13)), datetime(2024, 11, 14, 9)
+    bare = fact(None, None, media_channel="", loaded_at=first)
+    moved, unequal = fact(november(12), 5, media_channel="moved"), fact(november(13), 2, media_channel="unequal")
+    facts = [
+        *[bare, fact(november(13), fact_id=None), fact(november(13), loaded_at=None)] * 3,
+        fact(None, -7, media_channel=None),
+        moved,
+        *[moved | {"created_day": november(13), "loaded_at": later}] * 2,
+        unequal,
+        fact(november(13), 3, media_channel="unequal", fact_id=unequal["fact_id"]),
+    ]
+    check(
+        run(fact_quality.repeated_delivery_audit, facts),
+        "created_day media_channel n_rows n_extra revenue extra_revenue last_repeat_at",
+        (None, "NULL", 4, 2, -7, 0, first),
+        (november(13), "moved", 2, 2, 10, 10, later),
+        (november(13), "unequal", 2, 1, 5, 2, first),
+    )
+
+
 def test_a_day_that_is_usually_half_in_by_noon_is_doubled(run):
     settled = [fact(october(12), 50, loaded_at=morning_after(october(12), 12, late)) for late in (0, 31, 32)]
     facts = [*settled, fact(november(13), 10), fact(november(13), 7, vertical="New Insurance")]
