@@ -31,7 +31,7 @@ class LayeredTable(VersionedTable):
 
     Layers are merged as a counter carries its digits. The number of layers, and the number of times that a row is
     rewritten, therefore both grow with the logarithm of the number of batches. ``kind`` is a word that keeps some
-    rows in folders apart from others.
+    rows in folders apart from others. A suffix after a hyphen divides a kind further.
     """
 
     def __init__(
@@ -64,7 +64,7 @@ class LayeredTable(VersionedTable):
         return [
             name
             for name, layer in self._layers().items()
-            if kind in (None, layer.kind)
+            if kind in (None, layer.kind, layer.kind.partition("-")[0])
             and (overlapping is None or (layer.lowest <= overlapping[1] and layer.highest >= overlapping[0]))
         ]
 

@@ -1,16 +1,18 @@
 """The order of rows, the cuts between batches and restarts must not change what the streaming jobs leave."""
 
 import shutil
+from collections import Counter
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.operators.holidays import holidays_of
 from monthcast.sinks import layers
 from monthcast.sources.tables import FACT_SCHEMA, Tables
-from monthcast.streaming import runner
+from monthcast.streaming import intake, runner
 from monthcast.streaming.daily_rollup import DailyRollup, stream_daily_rollup
 from monthcast.streaming.intake import FactIntake, stream_fact_intake
 from monthcast.streaming.live_forecast import LiveForecast, stream_forecast_refresh
@@ -138,3 +140,42 @@ def test_an_earlier_delivery_that_is_read_later_moves_its_fact_out_of_quarantine
     assert job.read("quarantine").isEmpty()
     [accepted] = rows_of(job.read("accepted"))
     assert accepted.items() >= (original | {"arrival": "ON_TIME"}).items()
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_finding_displaced_rows_reads_only_those_that_replace_them(spark, tmp_path, monkeypatch, fan_in):
+    monkeypatch.setattr(layers, "FAN_IN", fan_in)
+    job, originals = FactIntake(spark, str(tmp_path)), [fact(date(2024, 9, 1)) for _ in range(50)]
+    apply(spark, job, 0, [originals[0] | {"loaded_at": datetime(2024, 11, 1)}, *originals[1:]])
+    lookups = []
+    monkeypatch.setattr(intake, "counted_lookup", lambda rows: lookups.append(rows) or rows)
+    assert [row.arrival for row in apply(spark, job, 1, originals)] == ["ON_TIME"] * 50
+    [displaced] = lookups
+    assert spark.read.parquet(*displaced.inputFiles()).count() == 1
+
+
+def test_facts_without_an_id_a_day_or_a_load_time_outlast_repeats_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "FAN_IN", 2)
+    job, day = FactIntake(spark, str(tmp_path)), date(2024, 9, 1)
+    undated = [fact(None, fact_id=1, loaded_at=morning_after(day, hour)) for hour in (3, 2, 1)]
+    untimed, unnamed = fact(day, fact_id=2, loaded_at=None), fact(day, fact_id=None)
+    assert apply(spark, job, 0, []) == []
+    apply(spark, job, 1, [undated[0], untimed, unnamed] * 2)
+    apply(spark, job, 2, [undated[1], untimed])
+    rows = apply(spark, job, 3, undated)
+    assert job.read("quarantine").count() == 3 and job.read("accepted").count() == 1
+    assert Counter((row.fact_id, row.loaded_at, row.arrival) for row in rows) == {
+        (1, morning_after(day, 1), "UNDATED"): 1,
+        # Without a load time, a stored fact is not recognized by later batches.
+        (2, None, "UNDATED"): 2,
+        (None, morning_after(day), "ON_TIME"): 1,
+    }
+
+
+def test_a_layer_that_mixes_new_and_replacing_rows_still_displaces(spark, tmp_path):
+    job, original = FactIntake(spark, str(tmp_path)), fact(date(2024, 9, 1))
+    job.table = layers.LayeredTable(spark, job.table.path, lambda rows: rows, F.lit("accepted"))
+    apply(spark, job, 0, [original | {"loaded_at": datetime(2024, 9, 5)}])
+    apply(spark, job, 1, [original, fact(date(2024, 9, 2))])
+    resumed = apply(spark, FactIntake(spark, str(tmp_path)), 2, [fact(date(2024, 9, 3))])
+    assert [row.arrival for row in resumed] == ["ON_TIME"] * 3
