@@ -46,7 +46,8 @@ class FactIntake:
         self.table = LayeredTable(spark, f"{path}/facts", lambda rows: rows.orderBy("fact_id"), kind)
 
     def prepare(self, facts: DataFrame) -> DataFrame:
-        return facts.withColumn("arrival", arrival())
+        """Nothing: ``apply`` passes over a batch twice, and a column added here would be worked out both times."""
+        return facts
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         ids = tuple(bound or 0 for bound in rows.agg(F.min("fact_id"), F.max("fact_id")).first())
@@ -59,6 +60,7 @@ class FactIntake:
         )
         taken = (
             first_deliveries(rows)
+            .withColumn("arrival", arrival())
             .join(known, "fact_id", "left")
             .where(F.col("replaces").isNull() | (F.col("loaded_at") < F.col("replaces")))
         )

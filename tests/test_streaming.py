@@ -29,6 +29,7 @@ from tests.support import (
     rows_of,
     stop_at_commit,
 )
+from tests.test_plans import plan_of
 
 
 def apply(spark, job, batch_id, facts):
@@ -179,3 +180,12 @@ def test_a_layer_that_mixes_new_and_replacing_rows_still_displaces(spark, tmp_pa
     apply(spark, job, 1, [original, fact(date(2024, 9, 2))])
     resumed = apply(spark, FactIntake(spark, str(tmp_path)), 2, [fact(date(2024, 9, 3))])
     assert [row.arrival for row in resumed] == ["ON_TIME"] * 3
+
+
+def test_arrival_is_worked_out_only_for_first_deliveries(spark, sample, tmp_path, monkeypatch):
+    job, taken = FactIntake(spark, str(tmp_path)), []
+    monkeypatch.setattr(job.table, "append", lambda rows, *_: taken.append(rows))
+    job.apply(job.prepare(Tables(spark, sample).facts), 0)
+    plan = plan_of(*taken)
+    assert plan.index("UNDATED") > plan.rindex("row_number()")
+    assert taken[0].columns[-2:] == ["arrival", "replaces"]
